@@ -1,0 +1,33 @@
+"""Folder lookups through Hadoop, so that they work on any storage that Spark can write to."""
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path in Hadoop's form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, scheme included."""
+    storage, location = locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    storage, location = locate(spark, path)
+    return storage.exists(location)
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    storage, location = locate(spark, path)
+    storage.mkdirs(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    storage, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in storage.globStatus(location) or ()]

@@ -1,0 +1,65 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ratemill.warehouse import folders
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
+    return context.getCheckpointDir()
+
+
+class Scratch:
+    """A new folder on shared storage, removed after its `with` block or when the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.name = uuid.uuid4().hex[:16]
+        self.path = f"{shared_folder(spark).rstrip('/')}/ratemill-{self.name}"
+        self._storage, self._location = folders.locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write the rows once and read them back, which cuts their lineage and tells Spark their size."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._storage.cancelDeleteOnExit(self._location)
+        self._storage.delete(self._location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Keep rows until the application ends, for lazy results that read them more than once."""
+    return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a `with` block. Lost blocks are recomputed from their lineage."""
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

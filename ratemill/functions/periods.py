@@ -26,6 +26,26 @@ def month_text(day: Column) -> Column:
     return F.trunc(day, "month").cast("string")
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """A zoneless timestamp as exact seconds since 1970.
+
+    This and the next two functions avoid `timestampdiff`, `date_trunc` and `date_format`, which pass
+    through the session's time zone and so move the times that its summer time skips.
+    """
+    return (moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(19,6)")
+
+
+def hour_start(moment: Column) -> Column:
+    """The beginning of a zoneless timestamp's clock hour."""
+    return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
+
+
+def iso_text(moment: Column) -> Column:
+    """A zoneless timestamp in the form 2026-01-31T08:05:09.000000."""
+    text = F.translate(moment.cast("string"), " ", "T")
+    return F.concat(text.substr(1, 19), F.lit("."), F.rpad(text.substr(21, 6), 6, "0"))
+
+
 def value_at(value: Column, series: WindowSpec, offset: int) -> Column:
     """The value exactly `offset` periods away in a series ordered by a whole-numbered period.
 

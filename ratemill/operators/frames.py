@@ -22,6 +22,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a frame reads, as Spark knows it without running a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.periods import epoch_seconds
 from ratemill.operators import ROWS_PER_TASK
 from ratemill.operators.slicing import has_group_over, with_slice
+from ratemill.warehouse.scratch import materialize
 
 
 def _changes_only(readings: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -21,8 +23,8 @@ def _numbered(changes: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _versions_by_slice(readings: DataFrame, keys: Sequence[str], value: str, rows_per_task: int) -> DataFrame:
     """Find versions within slices of time, then stitch the slices together through their summaries."""
-    micros = F.expr("double(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', valid_from))")
-    sliced = with_slice(readings.withColumn("_micros", micros), "_micros", rows_per_task).drop("_micros")
+    timed = readings.withColumn("_seconds", epoch_seconds(F.col("valid_from")).cast("double"))
+    sliced = with_slice(materialize(timed), "_seconds", rows_per_task)
     cell = [*keys, "slice"]
     changes = _changes_only(sliced, cell, value)
     local = _numbered(changes, cell)

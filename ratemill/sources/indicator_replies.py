@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import json_text
 from ratemill.functions.numbers import finite_number
+from ratemill.functions.periods import iso_text
 from ratemill.operators.frames import with_computed
 from ratemill.sources.replies import body_if_failed, verdict
 
@@ -28,7 +29,6 @@ TEXT_FIELDS = {
 }
 
 MAX_PAGES = 10_000
-RETRIEVAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _nested_element(index: int, opener: str, child: str) -> Column:
@@ -93,7 +93,7 @@ def parse_indicator_replies(responses: DataFrame) -> DataFrame:
 
 def indicator_rows(replies: DataFrame) -> DataFrame:
     """One raw indicator row per observation of the parsed replies, with the id of its reply."""
-    stamped = replies.withColumn("date_retrieved", F.date_format("fetched_at", RETRIEVAL_FORMAT))
+    stamped = replies.withColumn("date_retrieved", iso_text(F.col("fetched_at")))
     return stamped.select("response_id", "date_retrieved", F.explode("observations").alias("seen")).selectExpr(
         "response_id",
         *(f"nullif(seen.{path}, '') AS {column}" for column, path in TEXT_FIELDS.items()),

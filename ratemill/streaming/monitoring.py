@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratemill.functions.periods import epoch_seconds, hour_start
 from ratemill.jobs.intake import FEEDS
 from ratemill.operators.frames import union_all
 from ratemill.sources.inputs import Inputs
@@ -45,11 +46,9 @@ def hourly_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
         for name, responses in feeds.items()
     )
     status = F.col("http_status")
-    # `date_trunc` would go by way of the session's time zone.
-    hour = F.timestamp_add("HOUR", F.hour("fetched_at"), F.col("fetched_at").cast("date").cast("timestamp_ntz"))
     hours = (
         calls.dropDuplicates(["feed", "response_id"])
-        .groupBy("feed", hour.alias("hour_start"))
+        .groupBy("feed", hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),
             F.count_if(status.isNull()).alias("transport_errors"),
@@ -71,8 +70,7 @@ def start_health_watch(warehouse: Warehouse, feeds: Mapping[str, DataFrame], eve
 
 def _in_slots(calls: DataFrame) -> DataFrame:
     """Calls by time slots as long as the recovery window. A success also serves the slot before its own."""
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', fetched_at)")
-    slot = F.floor(seconds / RECOVERY_WINDOW.total_seconds())
+    slot = F.floor(F.floor(epoch_seconds(F.col("fetched_at"))) / RECOVERY_WINDOW.total_seconds())
     return calls.withColumn("slot", F.explode(F.when(F.col("succeeded"), F.array(slot - 1, slot)).otherwise(F.array(slot))))
 
 

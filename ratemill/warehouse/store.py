@@ -9,12 +9,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.operators.frames import small_frame
+from ratemill.operators.frames import input_bytes, small_frame
 from ratemill.operators.merge import merge
 from ratemill.warehouse import folders
 from ratemill.warehouse.scratch import Scratch, cached
 from ratemill.warehouse.table import BY_LOAD, WHOLE, Table
 
+SMALL_WRITE_BYTES = 32 << 20
+
 
 class Warehouse:
     """Reads and writes the tables under `root`, kept in folders named `layer/table`.
@@ -164,14 +166,20 @@ class Warehouse:
         columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema]
         return rows.selectExpr(*columns, *(f"{expression} AS {name}" for name, expression in table.layout))
 
+    def _clustered(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files. A hot partition is split."""
+        if input_bytes(rows) > SMALL_WRITE_BYTES:
+            return rows.hint("rebalance", *levels)
+        # Here the cost lies in creating files, and rebalancing would leave them all to one task.
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *levels)
+
     def _write(self, table: Table, rows: DataFrame, superseded: Collection[str] = ()) -> None:
         """Overwrite the partitions that the rows belong to, and empty the other `superseded` ones."""
         self._require_writable(table)
         levels = table.partition_columns
         rows = self._with_partitions(table, rows)
         if table.layout not in (WHOLE, BY_LOAD):
-            # Few files per partition, while a hot partition is still split over many tasks.
-            rows = rows.hint("rebalance", *levels)
+            rows = self._clustered(rows, levels)
         written = Observation()
         if superseded:
             rows = rows.observe(written, F.collect_set(F.concat_ws("/", *levels)).alias("partitions"))

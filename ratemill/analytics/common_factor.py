@@ -9,7 +9,7 @@ from ratemill.functions.periods import month_start
 from ratemill.operators.frames import small_frame
 from ratemill.operators.vectors import sum_over_blocks, to_matrix, to_vectors
 from ratemill.plans.rate_series import log_returns, read_series
-from ratemill.warehouse.scratch import cached
+from ratemill.scratch import cached
 
 # Returns are limited to this size, so that one devaluation cannot pass for a worldwide move.
 RETURN_LIMIT = 0.1
@@ -41,7 +41,8 @@ def common_factor(returns: DataFrame) -> DataFrame:
         factor = factor * np.sign(factor[np.abs(factor).round(12).argmax()])
         share = eigenvalues[-1] / gram.trace()
         rows = [(month, currencies[month], entry, share) for month, entry in zip(months, factor)]
-    result = small_frame(returns.sparkSession, rows, "month int, currencies bigint, factor double, explained_share double")
+    schema = "month int, currencies bigint, factor double, explained_share double"
+    result = small_frame(returns.sparkSession, rows, schema)
     return result.select(month_start(F.col("month")).alias("month_start"), *result.columns[1:])
 
 

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.operators.components import connected_components, local_components
+from ratemill.operators.joins import lookup
 from ratemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
 from ratemill.operators.vectors import to_matrix, to_vectors
 from ratemill.plans.rate_series import log_returns, read_series
+from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
-from ratemill.warehouse.scratch import materialize
 
 MIN_SHARED_MONTHS = 36
 MIN_CORRELATION = 0.9
 
+_TILE_RESULT = "node string, other string, links long"
+
 
 def _is_linked(x: np.ndarray, y: np.ndarray) -> bool:
     shared = ~np.isnan(x + y)
@@ -41,8 +44,9 @@ def link_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     linked = possible & (correlation >= MIN_CORRELATION)
 
     # Sums of squares cannot settle near-constant series or near-ties, so those few are worked out singly.
-    doubtful = (spread_x < 1e-6 * scale_x) | (spread_y < 1e-6 * scale_y) | (np.abs(correlation - MIN_CORRELATION) < 1e-7)
-    for row, column in np.argwhere(possible & doubtful):
+    nearly_constant = (spread_x < 1e-6 * scale_x) | (spread_y < 1e-6 * scale_y)
+    nearly_tied = np.abs(correlation - MIN_CORRELATION) < 1e-7
+    for row, column in np.argwhere(possible & (nearly_constant | nearly_tied)):
         linked[row, column] = _is_linked(left[row], right[column])
     return linked
 
@@ -68,23 +72,22 @@ def currency_blocs(returns: DataFrame, countries: DataFrame, block_size: int = B
         .select("country_code", *identity)
     )
     # Identical series, as in a currency union, are linked to each other and are compared only once.
-    nodes = materialize(linkable.groupBy(*identity).agg(F.min("country_code").alias("node"), F.count("*").alias("copies")))
-    found = materialize(
-        compare_in_tiles(nodes, ["region_name"], "node", _link_tile, "node string, other string, links long", block_size)
-    )
-    members = (
-        linkable.join(nodes, identity)
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    nodes = linkable.groupBy(*identity).agg(F.min("country_code").alias("node"), F.count("*").alias("copies"))
+    nodes = materialize(nodes)
+    found = materialize(compare_in_tiles(nodes, ["region_name"], "node", _link_tile, _TILE_RESULT, block_size))
+    placed = (
+        nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found), "node", "left")
         .select(
-            "country_code",
+            *identity,
+            "copies",
             F.coalesce("component", "node").alias("bloc_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
     )
-    sized = members.join(members.groupBy("bloc_id").agg(F.count("*").alias("bloc_size")), "bloc_id")
+    sized = lookup(placed, placed.groupBy("bloc_id").agg(F.sum("copies").alias("bloc_size")), "bloc_id")
     return (
-        countries.join(sized, "country_code", "left")
+        countries.join(lookup(linkable, sized, identity), "country_code", "left")
         .select("country_code", F.coalesce("bloc_id", "country_code").alias("bloc_id"), "bloc_size", "links")
         .fillna({"bloc_size": 1, "links": 0})
     )

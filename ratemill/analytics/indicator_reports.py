@@ -110,9 +110,11 @@ def trend_and_cycle(values: DataFrame) -> DataFrame:
         .agg(F.min("year").alias("run_start"), F.sort_array(F.collect_list(F.struct("year", gdp)))["gdp"].alias("gdp"))
         .where(F.size("gdp") >= MIN_TREND_YEARS)
     )
-    smoothed = runs.withColumn("trend", F.pandas_udf(_hodrick_prescott, "array<double>")(F.expr("transform(gdp, x -> ln(x))")))
+    smooth = F.pandas_udf(_hodrick_prescott, "array<double>")
+    smoothed = runs.withColumn("trend", smooth(F.transform("gdp", F.ln)))
+    points = smoothed.select("*", F.posexplode(F.arrays_zip("gdp", "trend")).alias("step", "point"))
     trend_gdp = F.exp("point.trend")
-    return smoothed.select("country_code", "run_start", F.posexplode(F.arrays_zip("gdp", "trend")).alias("step", "point")).select(
+    return points.select(
         "country_code",
         (F.col("run_start") + F.col("step")).alias("year"),
         "run_start",

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.codes import LARGE_DEVALUATION_PCT, MAIN_INDICATORS, MONTH_SPAN, YEAR_SPAN
-from ratemill.functions.numbers import ratio
+from ratemill.functions.numbers import clamp, ratio
 from ratemill.functions.periods import month_number, value_at
 from ratemill.operators.ranking import rank_within, ranked_median
-from ratemill.plans.indicator_series import LOAD_ORDER, valid_readings
+from ratemill.plans.indicator_series import LOAD_ORDER, SERIES_KEY, valid_readings
 from ratemill.plans.panel import MACRO_MEASURES, by_country_in_years, read_panel
 from ratemill.plans.rate_series import by_country_in_time, read_series
+from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
-from ratemill.warehouse.scratch import materialize
 
 EVENT_REACH_YEARS = 3
 ROLLUP_LEVELS = {"region_year": ("region_name", "year"), "region": ("region_name",), "year": ("year",), "total": ()}
@@ -22,11 +22,12 @@ def real_rate_index(panel: DataFrame) -> DataFrame:
     average, inflation, link = F.col("avg_usd_exchange_rate"), F.col("inflation"), F.col("link")
     previous = value_at(average, by_country_in_years(), -1)
     chain = Window.partitionBy("country_code", "base_year").orderBy("year")
+    index = F.product(F.coalesce(link, F.lit(100.0))).over(chain)
     return (
         panel.where(average.isNotNull())
         .withColumn("link", F.when(inflation > -100, (1 + inflation / 100) * ratio(previous, average)))
         .withColumn("base_year", F.max(F.when(link.isNull(), F.col("year"))).over(by_country_in_years()))
-        .select("country_code", "year", "base_year", F.product(F.coalesce(link, F.lit(100.0))).over(chain).alias("real_index"))
+        .select("country_code", "year", "base_year", index.alias("real_index"))
     )
 
 
@@ -34,24 +35,22 @@ def as_known_then(series: DataFrame, raw_indicators: DataFrame) -> DataFrame:
     """Each monthly rate with the most recent year's main indicators, as loaded when the month began.
 
     A loaded value stays known until it is revised, so what is known is a running maximum over loads,
-    ordered by year and then by load. Loads are reduced to one row per country and month and laid into
+    ordered by year and then by load. Loads are reduced to one row per series and month and laid into
     the rate series, which replaces a range join by one window that the calendar bounds.
     """
     code = F.col("indicator_code")
-    loads = valid_readings(raw_indicators.where(code.isin(*MAIN_INDICATORS.values()))).dropna(subset="retrieved_at")
-    known_from = month_number(F.expr("retrieved_at - INTERVAL 1 MICROSECOND")) + 1
-    reading = F.struct("year", *LOAD_ORDER)
-    news = loads.groupBy("country_code", F.least(F.greatest(known_from, F.lit(0)), F.lit(MONTH_SPAN)).alias("month_number")).agg(
-        *(F.max(F.when(code == main, reading)).alias(name) for name, main in MAIN_INDICATORS.items())
-    )
-    timeline = series.unionByName(news, allowMissingColumns=True)
-    known = timeline.withColumns({name: F.max(name).over(by_country_in_time()) for name in MAIN_INDICATORS})
-    return known.where(F.col("rate").isNotNull()).selectExpr(
-        "country_code",
-        "month_start",
-        "rate",
-        *(part for name in MAIN_INDICATORS for part in (f"{name}.year AS {name}_year", f"{name}.indicator_value AS {name}")),
-    )
+    loads = valid_readings(raw_indicators.where(code.isin(*MAIN_INDICATORS.values())))
+    known_from = clamp(month_number(F.expr("retrieved_at - INTERVAL 1 MICROSECOND")) + 1, 0, MONTH_SPAN)
+    # A load without a readable time is never known, so it is placed after the last month.
+    placed = loads.withColumn("month_number", F.coalesce(known_from, F.lit(MONTH_SPAN)))
+    news = placed.groupBy(*SERIES_KEY, "month_number").agg(F.max(F.struct("year", *LOAD_ORDER)).alias("reading"))
+
+    known = {}
+    for name, main in MAIN_INDICATORS.items():
+        reading = F.max(F.when(code == main, F.col("reading"))).over(by_country_in_time())
+        known |= {f"{name}_year": reading["year"], name: reading["indicator_value"]}
+    timeline = series.unionByName(news, allowMissingColumns=True).withColumns(known)
+    return timeline.where(F.col("rate").isNotNull()).select("country_code", "month_start", "rate", *known)
 
 
 def around_devaluations(panel: DataFrame, country_count: int) -> DataFrame:
@@ -69,7 +68,11 @@ def around_devaluations(panel: DataFrame, country_count: int) -> DataFrame:
     return (
         rank_within(values, group, "value", country_count * YEAR_SPAN)
         .groupBy(*group)
-        .agg(F.count("*").alias("events"), F.avg("value").alias("mean_value"), ranked_median("value").alias("median_value"))
+        .agg(
+            F.count("*").alias("events"),
+            F.avg("value").alias("mean_value"),
+            ranked_median("value").alias("median_value"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.codes import HOME_CURRENCIES, MONTH_SPAN
@@ -30,21 +30,33 @@ def fill_gaps(series: DataFrame) -> DataFrame:
 
 
 def period_summary(series: DataFrame) -> DataFrame:
-    """Open, high, low, close and median per country, by quarter and by year. A period has at most 12 rates."""
-    periods = F.array(
-        *(F.struct(F.lit(grain).alias("grain"), F.trunc("month_start", grain).alias("period_start")) for grain in ("quarter", "year"))
-    )
+    """Open, high, low, close and median per country, by quarter and by year."""
+    # One row holds a year's twelve months, so each period is a slice of it.
+    by_month = F.array(*(F.max(F.when(F.col("month") == month, F.col("rate"))) for month in range(1, 13)))
+    dated = series.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
+    years = dated.groupBy("country_code", "year").agg(by_month.alias("by_month"))
+
+    def period(grain: str, first_month: int, length: int) -> Column:
+        return F.struct(
+            F.lit(grain).alias("grain"),
+            F.make_date("year", F.lit(first_month), F.lit(1)).alias("period_start"),
+            F.array_compact(F.slice("by_month", first_month, length)).alias("rates"),
+        )
+
+    periods = F.array(period("year", 1, 12), *(period("quarter", month, 3) for month in (1, 4, 7, 10)))
     return (
-        series.repartition("country_code")
-        .select("country_code", "month_start", "rate", F.inline(periods))
-        .groupBy("country_code", "grain", "period_start")
-        .agg(
-            F.count("*").cast("int").alias("months"),
-            F.min_by("rate", "month_start").alias("open_rate"),
-            F.max("rate").alias("high_rate"),
-            F.min("rate").alias("low_rate"),
-            F.max_by("rate", "month_start").alias("close_rate"),
-            median_rate(F.sort_array(F.collect_list("rate"))).alias("median_rate"),
+        years.select("country_code", F.inline(periods))
+        .where(F.size("rates") > 0)
+        .select(
+            "country_code",
+            "grain",
+            "period_start",
+            F.size("rates").alias("months"),
+            F.element_at("rates", 1).alias("open_rate"),
+            F.array_max("rates").alias("high_rate"),
+            F.array_min("rates").alias("low_rate"),
+            F.element_at("rates", -1).alias("close_rate"),
+            median_rate(F.sort_array("rates")).alias("median_rate"),
         )
     )
 

@@ -23,10 +23,11 @@ def rolling_volatility(series: DataFrame) -> DataFrame:
     year = by_country_in_time().rangeBetween(-11, 0)
     count = F.count("log_return").over(year)
     volatility = F.stddev_samp("log_return").over(year) * math.sqrt(12)
-    return with_returns(series).select(
+    months = with_returns(series).withColumn("thousandths", thousandths(F.col("rate")))
+    return months.select(
         "country_code",
         "month_start",
-        (F.sum(thousandths(F.col("rate"))).over(year) / (1000 * F.count("*").over(year))).alias("moving_avg"),
+        (F.sum("thousandths").over(year) / (1000 * F.count("*").over(year))).alias("moving_avg"),
         count.cast("int").alias("return_count"),
         F.when(count >= MIN_RETURNS_FOR_VOLATILITY, volatility).alias("volatility"),
     )
@@ -74,9 +75,8 @@ def peg_spells(series: DataFrame, min_months: int = MIN_PEG_MONTHS) -> DataFrame
     in_time, rate, step = by_country_in_time(), F.col("rate"), F.col("months_to_next")
     previous = value_at(rate, in_time, -1)
     holds = F.abs(rate - previous) * 1000 <= previous * PEG_BAND_PER_MILLE
-    months = series.withColumns(
-        {"breaks": ~holds.eqNullSafe(True), "months_to_next": F.lead("month_number").over(in_time) - F.col("month_number")}
-    )
+    to_next = F.lead("month_number").over(in_time) - F.col("month_number")
+    months = series.withColumns({"breaks": ~holds.eqNullSafe(True), "months_to_next": to_next})
     return (
         months.withColumn("spell", F.sum(F.col("breaks").cast("int")).over(in_time))
         .groupBy("country_code", "spell")

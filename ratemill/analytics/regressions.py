@@ -1,24 +1,21 @@
 """Regressions of yearly depreciation on the macro measures of the panel."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.codes import FIRST_YEAR, YEAR_SPAN
+from ratemill.operators.fixed_effects import two_way_slopes
 from ratemill.operators.frames import small_frame
-from ratemill.operators.regression import COLLINEAR, fit_huber, least_squares
-from ratemill.operators.vectors import sum_over_blocks
+from ratemill.operators.regression import fit_huber, least_squares
 from ratemill.plans.panel import MACRO_MEASURES, read_panel
 
 MIN_MODEL_ROWS = 30
 HUBER_THRESHOLD = 10.0
-COEFFICIENT_NAMES = {"inflation": "inflation_coef", "unemployment": "unemployment_coef", "gdp_growth_pct": "growth_coef"}
-
-# A fixed-effects summary is a square matrix over the year dummies, the measure and the outcome. One
-# more row holds the number of observations of each year and, after them, the number of countries.
-_MEASURE, _OUTCOME, _COUNTS = YEAR_SPAN, YEAR_SPAN + 1, YEAR_SPAN + 2
-_SUMMARY_SHAPE = (YEAR_SPAN + 3, YEAR_SPAN + 2)
+COEFFICIENT_NAMES = {
+    "inflation": "inflation_coef",
+    "unemployment": "unemployment_coef",
+    "gdp_growth_pct": "growth_coef",
+}
 
 
 def macro_regressions(panel: DataFrame) -> DataFrame:
@@ -44,65 +41,16 @@ def robust_inflation_fit(panel: DataFrame) -> DataFrame:
     """One row with the Huber line of the log change on inflation; null unless inflation varies."""
     fit = fit_huber(panel.dropna(subset=["log_change", "inflation"]), "log_change", ["inflation"], HUBER_THRESHOLD)
     line = (fit.intercept, *fit.coefficients, fit.mean_loss) if fit and fit.features_vary else (None, None, None)
-    row = (fit.observations if fit else 0, *line)
-    return small_frame(panel.sparkSession, [row], "observations bigint, intercept double, slope double, mean_loss double")
-
-
-def _within_country_summary(country: np.ndarray, year: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Cross products of year dummies and (measure, outcome) values, each taken about its country's mean."""
-    _, first, country, years = np.unique(country, return_index=True, return_inverse=True, return_counts=True)
-    # Starting from a country's own first value makes a constant series exactly zero.
-    values = values - values[first][country]
-    values -= np.column_stack([np.bincount(country, column) / years for column in values.T])[country]
-    present = np.zeros((len(years), YEAR_SPAN))
-    present[country, year] = 1
-
-    summary = np.zeros(_SUMMARY_SHAPE)
-    summary[:_MEASURE, :_MEASURE] = np.diag(present.sum(axis=0)) - present.T / years @ present
-    summary[_MEASURE:_COUNTS, :_MEASURE] = [np.bincount(year, column, YEAR_SPAN) for column in values.T]
-    summary[_MEASURE:_COUNTS, _MEASURE:] = values.T @ values
-    summary[_COUNTS, :_OUTCOME] = [*present.sum(axis=0), len(years)]
-    return summary
-
-
-def _summarise_countries(block: pd.DataFrame) -> np.ndarray:
-    country = np.repeat(np.arange(len(block)), block["year"].map(len))
-    year, outcome, *measures = (np.concatenate(block[name].to_list()) for name in ("year", "log_change", *MACRO_MEASURES))
-    summaries = np.zeros((len(measures), *_SUMMARY_SHAPE))
-    for summary, measure in zip(summaries, measures):
-        values = np.column_stack([measure, outcome]).astype(float)
-        used = ~np.isnan(values[:, 0])
-        if used.any():
-            summary += _within_country_summary(country[used], year[used] - FIRST_YEAR, values[used])
-    return summaries
-
-
-def _slope_net_of_years(summary: np.ndarray) -> float | None:
-    by_year, products = summary[_MEASURE:_COUNTS, :_MEASURE], summary[_MEASURE:_COUNTS, _MEASURE:]
-    # Scaled by the size of each year, a thinly observed year is not mistaken for a redundant dummy.
-    scale = np.sqrt(np.maximum(summary[_COUNTS, :_MEASURE], 1))
-    inverse = np.linalg.pinv(summary[:_MEASURE, :_MEASURE] / np.outer(scale, scale), rcond=COLLINEAR, hermitian=True)
-    left = products - (by_year / scale) @ inverse @ (by_year / scale).T
-    return float(left[0, 1] / left[0, 0]) if left[0, 0] > COLLINEAR * products[0, 0] else None
+    schema = "observations bigint, intercept double, slope double, mean_loss double"
+    return small_frame(panel.sparkSession, [(fit.observations if fit else 0, *line)], schema)
 
 
 def fixed_effects(panel: DataFrame) -> DataFrame:
-    """The slope of the log change on each measure, with an intercept for every country and every year.
-
-    Country effects are removed by centring within each country. That leaves one dummy per year, whose
-    normal equations Spark sums in one pass. The result is the exact minimiser on an unbalanced panel.
-    """
-    columns = ("year", "log_change", *MACRO_MEASURES)
-    years = F.collect_list(F.struct(*columns))
-    countries = panel.dropna(subset="log_change").groupBy("country_code").agg(*(years[name].alias(name) for name in columns))
-    summaries = sum_over_blocks(countries, _summarise_countries, (len(MACRO_MEASURES), *_SUMMARY_SHAPE))
-    rows = []
-    for measure, summary in zip(MACRO_MEASURES, summaries):
-        per_year, country_count = summary[_COUNTS, :_MEASURE], summary[_COUNTS, _MEASURE]
-        rows.append((measure, int(per_year.sum()), int(country_count), np.count_nonzero(per_year), _slope_net_of_years(summary)))
-    return small_frame(
-        panel.sparkSession, rows, "measure string, observations bigint, country_count bigint, year_count int, slope double"
-    )
+    """The slope of the log change on each measure, with an intercept for every country and every year."""
+    rows = panel.withColumn("period", F.col("year") - FIRST_YEAR)
+    fits = two_way_slopes(rows, "country_code", "period", YEAR_SPAN, "log_change", MACRO_MEASURES)
+    schema = "measure string, observations bigint, country_count bigint, year_count int, slope double"
+    return small_frame(panel.sparkSession, [(measure, *fit) for measure, fit in fits.items()], schema)
 
 
 def fx_macro_regression(spark: SparkSession, data_dir: str) -> DataFrame:

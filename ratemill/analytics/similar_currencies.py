@@ -6,6 +6,7 @@ and the search is exact. A crowded bucket is tiled, never cut short.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from ratemill.codes import MONTH_SPAN
 from ratemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
 from ratemill.operators.vectors import to_matrix, to_vectors, used_positions
 from ratemill.plans.rate_series import log_returns, read_series
-from ratemill.warehouse.scratch import materialize
+from ratemill.scratch import materialize
 
 MIN_MOVES = 36
 MIN_SIMILARITY = 0.8
@@ -49,20 +50,26 @@ def _buckets(tables: int, bits: int) -> Column:
     return F.pandas_udf(hash_block, "array<long>")("positions", "values") if bits else F.lit([0])
 
 
+def _best_per_row(cosines: np.ndarray, own: np.ndarray, others: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each row's best column, then its second best, and so on. Ties go to the first column."""
+    remaining, rows = cosines.copy(), np.arange(len(own))
+    for _ in range(NEIGHBOURS):
+        best = remaining.argmax(axis=1)
+        yield pd.DataFrame({"country_code": own, "neighbour_code": others[best], "similarity": remaining[rows, best]})
+        remaining[rows, best] = -1
+
+
 def _nearest_in_tile(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-    matrix = to_matrix(tile)
+    matrix, codes = to_matrix(tile), tile["country_code"].to_numpy()
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     # Rounding lets equal similarities tie, whatever the order in which their terms were summed.
     cosines = (matrix[left] @ matrix[right].T).round(13)
     cosines[left[:, None] == right] = -1
-    codes, found = tile["country_code"].to_numpy(), []
-    for own, others, similarity in [(left, right, cosines), (right, left, cosines.T.copy())][: 1 + (left[0] != right[0])]:
-        rows = np.arange(len(own))
-        for _ in range(NEIGHBOURS):
-            best = similarity.argmax(axis=1)
-            found.append(pd.DataFrame({"country_code": codes[own], "neighbour_code": codes[others[best]], "similarity": similarity[rows, best]}))
-            similarity[rows, best] = -1
-    return pd.concat(found).query(f"similarity >= {MIN_SIMILARITY}")
+    found = list(_best_per_row(cosines, codes[left], codes[right]))
+    if left[0] != right[0]:
+        found += _best_per_row(cosines.T, codes[right], codes[left])
+    nearest = pd.concat(found)
+    return nearest[nearest["similarity"] >= MIN_SIMILARITY]
 
 
 def similar_currencies(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -26,6 +26,11 @@ def thousandths(rate: Column) -> Column:
     return F.rint(rate.cast("double") * 1000).cast("long")
 
 
+def from_thousandths(whole: Column, precision: int) -> Column:
+    """The three-place decimal that a whole number of thousandths stands for."""
+    return (whole * F.expr("0.001")).cast(f"decimal({precision},3)")
+
+
 def ratio(rate: Column, base: Column) -> Column:
     """One rate over another as the nearest double; equal fractions give equal results."""
     return thousandths(rate) / thousandths(base)
@@ -57,8 +62,11 @@ def rounded_mean(total: Column, count: Column) -> Column:
 
     `avg` will not do: it rounds to seven places first, which tips near-ties the wrong way.
     """
-    nearest = _nearest_quotient(total.cast("decimal(28,3)") * 1000, count)
-    return F.when(count > 0, nearest * F.expr("0.001")).cast("decimal(10,3)")
+    wide = total.cast("decimal(28,3)") * 1000
+    # Decimal division is slow, so it is kept for the totals that a long cannot hold.
+    narrow = F.when(F.abs(wide) < 2**61, wide.cast("long"))
+    nearest = F.coalesce(_nearest_quotient(narrow, count), _nearest_quotient(wide, count))
+    return from_thousandths(F.when(count > 0, nearest), 10)
 
 
 def rounded_percent_change(rate: Column, earlier: Column) -> Column:

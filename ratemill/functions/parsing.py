@@ -39,9 +39,14 @@ def day(column: str) -> str:
     return f"CASE WHEN {_is(column, _DAY)} THEN try_cast({column} AS DATE) END"
 
 
+def is_year(column: str) -> str:
+    """Whether the text is one to nine digits, unlike periods such as 2020Q1."""
+    return _is(column, " *[0-9]{1,9} *")
+
+
 def year(column: str) -> str:
-    """An integer, if the text is one to nine digits; periods such as 2020Q1 give null."""
-    return f"CASE WHEN {_is(column, ' *[0-9]{1,9} *')} THEN try_cast({column} AS INT) END"
+    """An integer, if the text `is_year`."""
+    return f"CASE WHEN {is_year(column)} THEN try_cast({column} AS INT) END"
 
 
 def instant(column: str) -> str:

@@ -11,9 +11,14 @@ def plausible_year(year: Column) -> Column:
     return year.between(FIRST_YEAR, LAST_YEAR)
 
 
-def month_number(day: Column) -> Column:
+def months_since_start(year: Column, month: Column) -> Column:
     """Months since the start of the plausible span, so that consecutive months differ by one."""
-    return (F.year(day) - FIRST_YEAR) * 12 + F.month(day) - 1
+    return (year - FIRST_YEAR) * 12 + month - 1
+
+
+def month_number(day: Column) -> Column:
+    """The `months_since_start` of a date or timestamp."""
+    return months_since_start(F.year(day), F.month(day))
 
 
 def month_start(number: Column) -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill import schemas
 from ratemill.jobs.intake import INDICATOR_FEED, taken_in
 from ratemill.operators.frames import small_frame
+from ratemill.scratch import Scratch
 from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.indicator_replies import indicator_rows
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.replies import call_succeeded
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.scratch import Scratch
 
 
 def export_indicators(warehouse: Warehouse, responses: DataFrame, folder: str) -> str | None:

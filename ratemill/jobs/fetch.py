@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.operators.merge import latest_per_key
+from ratemill.scratch import materialize
 from ratemill.sources.indicator_replies import missing_pages, open_envelopes
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import FETCH_ORDER, parse_rate_replies
@@ -14,7 +15,6 @@ from ratemill.sources.replies import distinct_replies
 from ratemill.sources.requests import INDICATOR_API, RATE_API, indicator_requests, with_indicator_url, with_rate_url
 from ratemill.sources.transports import Transport, replay
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.scratch import materialize
 from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPLIES
 
 RETRIES = 3
@@ -46,7 +46,8 @@ def fetch_rates(
         loads.append(warehouse.append(LANDED_RATE_REPLIES, transport(wave)))
 
     tried = parse_rate_replies(warehouse.read(LANDED_RATE_REPLIES, loads))
-    last = latest_per_key(tried.select("request_id", "attempt", "response_id", "http_status", "failed"), ["request_id"], ["attempt"])
+    attempts = tried.select("request_id", "attempt", "response_id", "http_status", "failed")
+    last = latest_per_key(attempts, ["request_id"], ["attempt"])
     return (
         with_rate_url(requests, api)
         .join(last, "request_id", "left")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from ratemill.jobs.build import trial_warehouse
 from ratemill.jobs.rate_refresh import upsert_rates
 from ratemill.operators.merge import all_present, require_unique
+from ratemill.scratch import Scratch, cached
 from ratemill.sources.csv_files import read_csv
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import RATE_KEY, RATE_VALUES
 from ratemill.sources.staged_files import parse_files, validate_files
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.scratch import Scratch, cached
 from ratemill.warehouse.table import BY_LOAD
 from ratemill.warehouse.tables import RAW_INDICATORS, RAW_RATES
 

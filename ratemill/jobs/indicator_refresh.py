@@ -8,10 +8,10 @@ from ratemill.jobs.build import INDICATORS, build_models, trial_warehouse
 from ratemill.jobs.intake import INDICATOR_FEED, taken_in
 from ratemill.operators.merge import latest_per_key
 from ratemill.plans.indicator_series import LOAD_ORDER, VALUE_KEY, is_valid_reading, latest_values, valid_readings
+from ratemill.scratch import materialize
 from ratemill.sources.indicator_replies import indicator_rows
 from ratemill.sources.inputs import Inputs
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.scratch import materialize
 from ratemill.warehouse.table import BY_LOAD, by_hash
 from ratemill.warehouse.tables import FCT_INDICATOR, RAW_INDICATORS
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import finite_number
 from ratemill.operators.frames import union_all
+from ratemill.scratch import Scratch
 from ratemill.sources.indicator_replies import indicator_rows, parse_indicator_replies
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import parse_rate_replies, rate_rows, with_country_name
 from ratemill.sources.replies import distinct_replies
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.scratch import Scratch
 from ratemill.warehouse.tables import FAILED_INDICATOR_REPLIES, FAILED_RATE_REPLIES, RAW_RATES
 
 

@@ -12,10 +12,10 @@ from ratemill.functions.periods import month_text
 from ratemill.jobs.build import RATES, build_models, trial_warehouse
 from ratemill.jobs.intake import RATE_FEED, taken_in
 from ratemill.jobs.rate_refresh import upsert_rates
+from ratemill.scratch import Scratch
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import RATE_KEY, latest_rates, with_country_name
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.scratch import Scratch
 from ratemill.warehouse.tables import COUNTRIES, RAW_RATES
 
 LEDGER = Table(

@@ -13,10 +13,10 @@ from ratemill.jobs.intake import RATE_FEED, taken_in
 from ratemill.operators.merge import with_action
 from ratemill.plans.marts import yearly_averages
 from ratemill.plans.staging import stage_rates
+from ratemill.scratch import cached, materialize
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import RATE_KEY, RATE_VALUES, latest_rates, with_country_name
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.scratch import cached, materialize
 from ratemill.warehouse.tables import COUNTRIES, FCT_USD_AVG, RAW_RATES
 
 AVERAGE_KEY = ("country_code", "year")

@@ -27,7 +27,9 @@ HISTORY = Table(
     "country_code string, indicator_code string, year int, version int, indicator_value double, "
     "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
 )
-CHECKED_AVERAGES = Table("marts", "fct_usd_avg_checked", f"{FCT_USD_AVG.ddl}, passed_rows bigint, quarantined_rows bigint")
+CHECKED_AVERAGES = Table(
+    "marts", "fct_usd_avg_checked", f"{FCT_USD_AVG.ddl}, passed_rows bigint, quarantined_rows bigint"
+)
 QUARANTINED_RATES = Table(
     "audit",
     "quarantined_rates",

@@ -15,7 +15,9 @@ from ratemill.sources.inputs import Inputs
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.tables import COUNTRIES, RAW_INDICATORS, RAW_RATES
 
-RATE_CHECK_REPORT = Table("audit", "rate_checks", "column_name string, check_name string, failing_rows bigint, status string")
+RATE_CHECK_REPORT = Table(
+    "audit", "rate_checks", "column_name string, check_name string, failing_rows bigint, status string"
+)
 
 
 def check_rates(warehouse: Warehouse) -> bool:

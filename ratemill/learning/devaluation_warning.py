@@ -12,8 +12,8 @@ from ratemill.functions.numbers import clamp
 from ratemill.functions.periods import value_at
 from ratemill.learning.linear_model import LAST_TRAINING_YEAR, LinearModel
 from ratemill.plans.panel import by_country_in_years, read_panel
+from ratemill.scratch import materialize
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.scratch import materialize
 
 MODEL_NAME = "devaluation_warning"
 FEATURES = ("prices", "jobless", "growth", "recession", "slide", "usual_prices", "usual_slide", "usual_swing")
@@ -60,8 +60,8 @@ def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
     return rows.select("country_code", "year", "devalued", (1 / (1 + F.exp(-model.score()))).alias("probability"))
 
 
-def devaluation_classifier(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+def devaluation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the warning on the years up to 2018, and score all later years with the stored model."""
     rows, warehouse = materialize(examples(read_panel(spark, data_dir))), Warehouse.temporary(spark)
-    train(rows.where(F.col("year") <= last_training_year)).save(warehouse, MODEL_NAME)
-    return predict(rows.where(F.col("year") > last_training_year), LinearModel.load(warehouse, MODEL_NAME))
+    train(rows.where(F.col("year") <= LAST_TRAINING_YEAR)).save(warehouse, MODEL_NAME)
+    return predict(rows.where(F.col("year") > LAST_TRAINING_YEAR), LinearModel.load(warehouse, MODEL_NAME))

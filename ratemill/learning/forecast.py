@@ -14,7 +14,7 @@ from ratemill.functions.numbers import clamp
 from ratemill.functions.periods import month_number
 from ratemill.plans.panel import by_country_in_years
 from ratemill.plans.rate_series import read_series, with_returns
-from ratemill.warehouse.scratch import materialize
+from ratemill.scratch import materialize
 
 FORECAST_YEAR = 2025
 MIN_HISTORY_MONTHS = 24
@@ -49,14 +49,16 @@ def _origins(history: DataFrame) -> DataFrame:
     recent = by_country_in_years().rangeBetween(1 - LOOKBACK_YEARS, 0)
     years = years.withColumns({name: F.sum(name).over(recent) for name in ("moves", "total", "squares")})
     moves, mean = F.col("moves"), F.try_divide("total", "moves")
-    variance = F.when(moves > 2, F.greatest((F.col("squares") - moves * mean**2) / (moves - 1), F.lit(MIN_VOLATILITY**2)))
+    sample_variance = (F.col("squares") - moves * mean**2) / (moves - 1)
+    variance = F.when(moves > 2, F.greatest(sample_variance, F.lit(MIN_VOLATILITY**2)))
+    significance = mean**2 / (mean**2 + variance / moves)
     return years.select(
         "country_code",
         (F.col("year") + 1).alias("target_year"),
         "last.last_month",
         "last.last_rate",
         F.sum("months").over(by_country_in_years()).alias("history_months"),
-        F.coalesce(mean**3 / (mean**2 + variance / moves), F.lit(0.0)).alias("drift"),
+        F.coalesce(mean * significance, F.lit(0.0)).alias("drift"),
         F.coalesce(F.sqrt(variance), F.lit(DEFAULT_VOLATILITY)).alias("volatility"),
     ).where(F.col("history_months") >= MIN_HISTORY_MONTHS)
 
@@ -77,7 +79,8 @@ def _band_width(history: DataFrame, origins: DataFrame) -> float:
     total = sum(counts.values())
     if total < MIN_PAST_ERRORS:
         return NORMAL_BAND_WIDTH
-    return next(edge for edge, held in zip(counts, accumulate(counts.values())) if held >= COVERAGE * total) / ERROR_BINS_PER_UNIT
+    held = zip(counts, accumulate(counts.values()))
+    return next(edge for edge, count in held if count >= COVERAGE * total) / ERROR_BINS_PER_UNIT
 
 
 def forecast_rates(series: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ratemill.functions.numbers import clamp
 from ratemill.operators.comoments import pairwise_correlations
 from ratemill.operators.frames import small_frame
+from ratemill.operators.joins import lookup
 from ratemill.operators.vectors import to_matrix, to_vectors
-from ratemill.plans.indicator_series import SERIES_KEY, VALUE_KEY, read_listed_values
+from ratemill.plans.indicator_series import VALUE_KEY, read_listed_values
+from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
-from ratemill.warehouse.scratch import materialize
 
 TRAITS = 4
 SCORE_LIMIT = 4.0
@@ -43,8 +44,10 @@ def _yearly_norms(values: DataFrame) -> DataFrame:
         F.max(value).alias("highest"),
     )
     # On a logarithmic scale, a stray zero would outweigh all real levels.
-    usual = values.join(kinds, "indicator_code").where(~F.col("is_level") | (value > 0))
-    return usual.groupBy(*kinds.columns, "year").agg(F.avg(_scaled(value)).alias("mean"), F.stddev_pop(_scaled(value)).alias("spread"))
+    usual = lookup(values, kinds, "indicator_code").where(~F.col("is_level") | (value > 0))
+    return usual.groupBy(*kinds.columns, "year").agg(
+        F.avg(_scaled(value)).alias("mean"), F.stddev_pop(_scaled(value)).alias("spread")
+    )
 
 
 def fit_loadings(correlation: np.ndarray, overlap: np.ndarray) -> np.ndarray:
@@ -83,14 +86,36 @@ def _traits(codes: list[str], loadings: np.ndarray) -> Column:
     return F.pandas_udf(posterior, "array<double>")("positions", "values")
 
 
+def _scored_cases(values: DataFrame, norms: DataFrame) -> DataFrame:
+    """One vector of scores per country and year."""
+    distance = (_scaled(F.col("indicator_value")) - F.col("mean")) / F.col("spread")
+    score = F.when(F.col("spread") > 0, clamp(distance, -SCORE_LIMIT, SCORE_LIMIT)).otherwise(0.0)
+    scores = values.join(norms, ["indicator_code", "year"]).withColumn("score", score)
+    return to_vectors(scores, ["country_code", "year"], "indicator_code", "score")
+
+
 def _with_silent_countries(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Add countries that report nothing, with their region's mean traits; those without a region count as one."""
     regions = countries.select("country_code", F.struct("region_name").alias("region"))
-    typical = profiles.join(regions, "country_code").groupBy("region", "year").agg(
-        F.array(*(F.avg(F.col("traits")[trait]) for trait in range(TRAITS))).alias("traits"), F.lit(0).alias("known_indicators")
-    )
-    silent = regions.join(profiles, "country_code", "left_anti")
-    return profiles.unionByName(silent.join(typical, "region").drop("region"))
+    mean_traits = F.array(*(F.avg(F.col("traits")[trait]) for trait in range(TRAITS)))
+    typical = profiles.join(regions, "country_code").groupBy("region", "year").agg(mean_traits.alias("traits"))
+    silent = regions.join(profiles, "country_code", "left_anti").join(typical, "region")
+    return profiles.unionByName(silent.drop("region").withColumn("known_indicators", F.lit(0)))
+
+
+def _unreported(profiles: DataFrame, values: DataFrame, codes: list[str]) -> DataFrame:
+    """Each profile once for every listed indicator that its country never reports."""
+    reported = values.groupBy("country_code").agg(F.collect_set("indicator_code").alias("reported"))
+    lacking = F.array_except(F.lit(codes).cast("array<string>"), F.coalesce("reported", F.array()))
+    return profiles.join(reported, "country_code", "left").withColumn("indicator_code", F.explode(lacking))
+
+
+def _estimate() -> Column:
+    """The expected score in the indicator's own unit. Single precision hides the order of summation."""
+    score = sum(F.col("traits")[trait] * F.col("loadings")[trait] for trait in range(TRAITS))
+    scaled = F.col("mean") + F.col("spread") * score
+    value = F.when(F.col("is_level"), F.sinh(scaled)).otherwise(scaled)
+    return F.least(F.greatest(value.cast("float"), "lowest"), "highest")
 
 
 def impute_series(values: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -104,33 +129,20 @@ def impute_series(values: DataFrame, countries: DataFrame, indicators: DataFrame
         raise ValueError(f"One factor model covers at most {MAX_INDICATORS} indicators; impute them topic by topic.")
     values = materialize(values.where(F.col("indicator_code").isin(codes)).select(*VALUE_KEY, "indicator_value"))
     norms = materialize(_yearly_norms(values))
+    cases = materialize(_scored_cases(values, norms))
 
-    score = clamp((_scaled(F.col("indicator_value")) - F.col("mean")) / F.col("spread"), -SCORE_LIMIT, SCORE_LIMIT)
-    scores = values.join(norms, ["indicator_code", "year"]).withColumn("score", F.when(F.col("spread") > 0, score).otherwise(0.0))
-    cases = materialize(to_vectors(scores, ["country_code", "year"], "indicator_code", "score"))
     loadings = _learn_loadings(cases, codes)
-    profiles = cases.select("country_code", "year", _traits(codes, loadings).alias("traits"), F.size("values").alias("known_indicators"))
-
     model = small_frame(
         values.sparkSession,
         zip(codes, loadings.tolist(), (loadings**2).sum(axis=1).round(6)),
         "indicator_code string, loadings array<double>, explained_share double",
     )
-    expected = F.col("mean") + F.col("spread") * sum(F.col("traits")[trait] * F.col("loadings")[trait] for trait in range(TRAITS))
-    estimate = F.when(F.col("is_level"), F.sinh(expected)).otherwise(expected)
-    reported = values.groupBy("country_code").agg(F.collect_set("indicator_code").alias("reported"))
-    return (
-        _with_silent_countries(materialize(profiles), countries)
-        .join(reported, "country_code", "left")
-        .withColumn("indicator_code", F.explode(F.array_except(F.lit(codes).cast("array<string>"), F.coalesce("reported", F.array()))))
-        .join(norms.join(model, "indicator_code"), ["indicator_code", "year"])
-        .select(
-            *SERIES_KEY,
-            "year",
-            F.least(F.greatest(estimate.cast("float"), "lowest"), "highest").alias("estimated_value"),
-            "known_indicators",
-            "explained_share",
-        )
+    profiles = cases.select(
+        "country_code", "year", _traits(codes, loadings).alias("traits"), F.size("values").alias("known_indicators")
+    )
+    wanted = _unreported(_with_silent_countries(materialize(profiles), countries), values, codes)
+    return wanted.join(norms.join(model, "indicator_code"), ["indicator_code", "year"]).select(
+        *VALUE_KEY, _estimate().alias("estimated_value"), "known_indicators", "explained_share"
     )
 
 

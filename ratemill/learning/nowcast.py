@@ -12,8 +12,8 @@ from ratemill.functions.periods import value_at
 from ratemill.learning.linear_model import LAST_TRAINING_YEAR, LinearModel
 from ratemill.operators.regression import fit_huber
 from ratemill.plans.panel import by_country_in_years, read_panel
+from ratemill.scratch import materialize
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.scratch import materialize
 
 MODEL_NAME = "inflation_nowcast"
 FEATURES = ("previous_inflation", "usual_inflation", "slide", "previous_slide", "usual_slide", "previous_growth")
@@ -52,8 +52,8 @@ def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
     return rows.select("country_code", "year", "previous_inflation", "inflation", estimate.alias("predicted_inflation"))
 
 
-def inflation_nowcast(spark: SparkSession, data_dir: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+def inflation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the nowcast on the years up to 2018, and estimate all later years with the stored model."""
     rows, warehouse = materialize(examples(read_panel(spark, data_dir))), Warehouse.temporary(spark)
-    train(rows.where(F.col("year") <= last_training_year)).save(warehouse, MODEL_NAME)
-    return predict(rows.where(F.col("year") > last_training_year), LinearModel.load(warehouse, MODEL_NAME))
+    train(rows.where(F.col("year") <= LAST_TRAINING_YEAR)).save(warehouse, MODEL_NAME)
+    return predict(rows.where(F.col("year") > LAST_TRAINING_YEAR), LinearModel.load(warehouse, MODEL_NAME))

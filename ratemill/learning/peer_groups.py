@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import varies
 from ratemill.plans.panel import MACRO_MEASURES, read_panel
-from ratemill.warehouse.scratch import materialize
+from ratemill.scratch import materialize
 
 GROUPS = 4
 PROFILE = {f"median_{measure}": measure for measure in ("log_change", *MACRO_MEASURES)}
@@ -20,7 +20,8 @@ SEED = 7
 
 def country_profiles(panel: DataFrame) -> DataFrame:
     """Each country's exact medians, which one crisis year does not move. All four must exist."""
-    return panel.groupBy("country_code").agg(*(F.median(measure).alias(name) for name, measure in PROFILE.items())).dropna()
+    medians = (F.median(measure).alias(name) for name, measure in PROFILE.items())
+    return panel.groupBy("country_code").agg(*medians).dropna()
 
 
 def peer_groups(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
@@ -31,10 +32,14 @@ def peer_groups(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     if count < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    standardised = (F.round((F.col(name) - mean) / (spread or math.inf), 9) for name, (mean, spread) in zip(PROFILE, scales))
+    standardised = [
+        F.round((F.col(name) - mean) / spread, 9) if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(PROFILE, scales)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     # The seeded start depends on how points are partitioned and ordered, so the data alone must decide both.
-    arranged = points.repartition(math.ceil(count / POINTS_PER_TASK), "country_code").sortWithinPartitions("country_code")
+    tasks = math.ceil(count / POINTS_PER_TASK)
+    arranged = points.repartition(tasks, "country_code").sortWithinPartitions("country_code")
     model = KMeans(k=groups, seed=SEED, maxIter=MAX_ITERATIONS, tol=1e-3).fit(arranged)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -16,7 +16,7 @@ from ratemill.analytics.rate_risk import with_spike_flag
 from ratemill.functions.periods import month_start
 from ratemill.operators.vectors import sum_over_blocks, to_matrix, to_vectors, used_positions
 from ratemill.plans.rate_series import log_returns, read_series
-from ratemill.warehouse.scratch import materialize
+from ratemill.scratch import materialize
 
 # The ranges of each regime's mean and standard deviation of monthly log returns. Learning stays within
 # them, so a regime keeps its meaning even if the data holds no example of it.
@@ -47,7 +47,8 @@ class RegimeModel:
     @classmethod
     def initial(cls) -> "RegimeModel":
         sticky = 0.9 * np.eye(_STATES) + 0.1 / _STATES
-        return cls(np.full(_STATES, 1 / _STATES), sticky, _MEAN_RANGE.mean(axis=0) / 2, np.sqrt(_SPREAD_RANGE.prod(axis=0)))
+        mean, spread = _MEAN_RANGE.mean(axis=0) / 2, np.sqrt(_SPREAD_RANGE.prod(axis=0))
+        return cls(np.full(_STATES, 1 / _STATES), sticky, mean, spread)
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "RegimeModel":
@@ -131,10 +132,13 @@ def label_regimes(vectors: DataFrame, model: RegimeModel) -> DataFrame:
                 }
             )
 
-    labelled = vectors.mapInPandas(label, "country_code string, month int, log_return double, state int, probability double")
-    regime = F.lit(list(REGIMES))[F.col("state")]
-    return labelled.select(
-        "country_code", month_start(F.col("month")).alias("month_start"), "log_return", regime.alias("regime"), "probability"
+    schema = "country_code string, month int, log_return double, state int, probability double"
+    return vectors.mapInPandas(label, schema).select(
+        "country_code",
+        month_start(F.col("month")).alias("month_start"),
+        "log_return",
+        F.lit(list(REGIMES))[F.col("state")].alias("regime"),
+        "probability",
     )
 
 

@@ -1,4 +1 @@
 """DataFrame operators that know nothing about rates or indicators."""
-
-# The most rows of one group that a single task is asked to sort. Larger groups are split.
-ROWS_PER_TASK = 2_000_000

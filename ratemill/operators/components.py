@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.warehouse.scratch import Scratch
+from ratemill.operators.joins import lookup
+from ratemill.scratch import Scratch
 
 
 def local_components(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -33,13 +34,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the least of the node and its neighbours."""
     arcs = _both_ways(edges)
     least = arcs.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return arcs.where("other > node").join(least, "node").selectExpr("other AS node", "least AS other")
+    return lookup(arcs.where("other > node"), least, "node").selectExpr("other AS node", "least AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours over to the least of those. Edges must point downwards."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    moved = edges.join(least, "node").selectExpr("IF(other = least, node, other) AS node", "least AS other")
+    moved = lookup(edges, least, "node").selectExpr("IF(other = least, node, other) AS node", "least AS other")
     return moved.distinct()
 
 

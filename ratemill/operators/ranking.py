@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.operators import ROWS_PER_TASK
-from ratemill.operators.slicing import with_slice
-from ratemill.warehouse.scratch import materialize
+from ratemill.operators.joins import lookup
+from ratemill.operators.slicing import ROWS_PER_TASK, with_slice
+from ratemill.scratch import materialize
 
 
 def _ranked_locally(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -22,12 +22,11 @@ def _ranked_by_slice(rows: DataFrame, groups: Sequence[str], value: str, rows_pe
     cell = ["_group", "slice"]
     group = Window.partitionBy("_group")
     cells = sliced.groupBy(*cell).agg(F.count("*").alias("_size"))
-    cells = cells.withColumns(
-        {"_below": F.sum("_size").over(group.orderBy("slice")) - F.col("_size"), "group_size": F.sum("_size").over(group)}
-    )
+    below = F.sum("_size").over(group.orderBy("slice")) - F.col("_size")
+    cells = cells.withColumns({"_below": below, "group_size": F.sum("_size").over(group)})
     # A slice of equal values may be huge, but needs no sorting.
     is_tie = F.col("slice") % 2 == 1
-    ties = sliced.where(is_tie).join(cells, cell).withColumns({"smaller": F.col("_below"), "equal": F.col("_size")})
+    ties = lookup(sliced.where(is_tie), cells, cell).withColumns({"smaller": F.col("_below"), "equal": F.col("_size")})
     others = _ranked_locally(sliced.where(~is_tie), cell, value).join(cells, cell)
     return ties.unionByName(others.withColumn("smaller", F.col("smaller") + F.col("_below")))
 

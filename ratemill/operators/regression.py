@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import varies
 from ratemill.operators.vectors import sum_over_blocks
-from ratemill.warehouse.scratch import cached
+from ratemill.scratch import cached
 
 # A variable counts as fully explained by others if less than this share of its variance is left.
 COLLINEAR = 1e-11
@@ -41,8 +41,12 @@ def least_squares(rows: DataFrame, groups: Sequence[str], target: str, features:
     means, variances = F.col("_means"), F.col("_variances")
     for k in range(last):
         pivot = F.when(cell(k, k) > COLLINEAR * variances[k], cell(k, k))
-        eliminated = {(i, j): cell(k, j) / pivot if i == k else cell(i, j) - cell(i, k) * cell(k, j) / pivot for i, j in cells if j > k}
-        fits = fits.withColumns({f"_c{i}_{j}": value for (i, j), value in eliminated.items()})
+        eliminated = {
+            f"_c{i}_{j}": cell(k, j) / pivot if i == k else cell(i, j) - cell(i, k) * cell(k, j) / pivot
+            for i, j in cells
+            if j > k
+        }
+        fits = fits.withColumns(eliminated)
     coefficients = [cell(k, last) for k in range(last)]
     return fits.select(
         *groups,

@@ -1,18 +1,15 @@
 """Split ordered work on groups that are too large for one task."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CUTS = 20_000
-
-
-def has_group_over(rows: DataFrame, groups: Sequence[str], limit: int) -> bool:
-    """Whether any group has more than `limit` rows."""
-    return not rows.groupBy(*groups).count().where(F.col("count") > limit).isEmpty()
+# The most rows of one group that a single task is asked to sort.
+ROWS_PER_TASK = 500_000
+# The cuts travel with the plan, which limits their number. Beyond it, slices grow instead.
+MAX_CUTS = 50_000
 
 
 def with_slice(rows: DataFrame, value: str, rows_per_task: int) -> DataFrame:

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.joins import lookup
+
 BLOCK_SIZE = 1500
 
 # Gets a tile's members and the row numbers of its two sides, which are the same within one block.
@@ -32,9 +34,10 @@ def compare_in_tiles(
     blocks = sizes.select(*groups, F.ceil(F.col("count") / block_size).alias("_blocks"))
     tile = [*groups, "_left", "_right"]
     # Tiles are small in bytes but heavy in work, so their partitions must not be coalesced.
-    tasks = max(members.sparkSession.sparkContext.defaultParallelism, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = members.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        members.join(blocks, list(groups))
+        lookup(members, blocks, list(groups))
         .withColumn("_block", F.pmod(F.xxhash64(key), "_blocks"))
         .withColumn("_other", F.explode(F.expr("sequence(0L, _blocks - 1)")))
         .withColumns({"_left": F.least("_block", "_other"), "_right": F.greatest("_block", "_other")})

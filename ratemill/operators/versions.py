@@ -6,54 +6,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.periods import epoch_seconds
-from ratemill.operators import ROWS_PER_TASK
-from ratemill.operators.slicing import has_group_over, with_slice
-from ratemill.warehouse.scratch import materialize
+from ratemill.operators.slicing import ROWS_PER_TASK, with_slice
+from ratemill.scratch import materialize
 
 
-def _changes_only(readings: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    before = F.lag(value).over(Window.partitionBy(*group).orderBy("valid_from"))
-    return readings.withColumn("_same", before.eqNullSafe(F.col(value))).where(~F.col("_same")).drop("_same")
-
-
-def _numbered(changes: DataFrame, group: Sequence[str]) -> DataFrame:
+def _versions_within(readings: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     in_time = Window.partitionBy(*group).orderBy("valid_from")
-    return changes.withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
+    return (
+        readings.withColumn("_unchanged", F.lag(value).over(in_time).eqNullSafe(F.col(value)))
+        .where(~F.col("_unchanged"))
+        .select(
+            *group,
+            F.row_number().over(in_time).alias("version"),
+            value,
+            "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"),
+        )
+    )
 
 
-def _versions_by_slice(readings: DataFrame, keys: Sequence[str], value: str, rows_per_task: int) -> DataFrame:
-    """Find versions within slices of time, then stitch the slices together through their summaries."""
-    timed = readings.withColumn("_seconds", epoch_seconds(F.col("valid_from")).cast("double"))
-    sliced = with_slice(materialize(timed), "_seconds", rows_per_task)
-    cell = [*keys, "slice"]
-    changes = _changes_only(sliced, cell, value)
-    local = _numbered(changes, cell)
-    summaries = local.groupBy(*cell).agg(
-        F.min_by(value, "valid_from").alias("opening"),
-        F.max_by(value, "valid_from").alias("closing"),
+def _seams(local: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per slice: whether it only `continued` a version, the `versions_before` it, and the `next_change`."""
+    slices = local.groupBy(*keys, "slice").agg(
+        F.min_by(value, "version").alias("opening"),
+        F.max_by(value, "version").alias("closing"),
         F.min("valid_from").alias("first_start"),
         F.min("valid_to").alias("second_start"),
         F.count("*").alias("changes"),
     )
+    forwards, backwards = (Window.partitionBy(*keys).orderBy(order("slice")) for order in (F.asc, F.desc))
+    continued = F.col("continued")
+    started = F.col("changes") - continued
+    first_change = F.when(continued == 1, F.col("second_start")).otherwise(F.col("first_start"))
+    opens_unchanged = F.lag("closing").over(forwards).eqNullSafe(F.col("opening"))
+    return slices.withColumn("continued", opens_unchanged.cast("int")).select(
+        *keys,
+        "slice",
+        continued,
+        (F.sum(started).over(forwards) - started).alias("versions_before"),
+        F.min(first_change).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("next_change"),
+    )
 
-    in_order = Window.partitionBy(*keys).orderBy("slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    # A slice that opens with the value on which the one before closed only continues that version.
-    continued = F.lag("closing").over(in_order).eqNullSafe(F.col("opening")).cast("int")
-    first_change = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    seams = summaries.withColumn("continued", continued).select(
-        *cell,
-        "continued",
-        F.coalesce(F.sum(F.col("changes") - F.col("continued")).over(earlier), F.lit(0)).alias("versions_before"),
-        F.min(first_change).over(later).alias("next_change"),
+
+def _versions_by_slice(readings: DataFrame, keys: Sequence[str], value: str, rows_per_task: int) -> DataFrame:
+    """Find versions within slices of time, then stitch the slices together."""
+    timed = readings.withColumn("_seconds", epoch_seconds(F.col("valid_from")).cast("double"))
+    cell, version = [*keys, "slice"], F.col("version") - F.col("continued")
+    local = materialize(_versions_within(with_slice(materialize(timed), "_seconds", rows_per_task), cell, value))
+    return (
+        local.join(_seams(local, keys, value), cell)
+        .where(version > 0)
+        .select(
+            *keys,
+            (F.col("versions_before") + version).cast("int").alias("version"),
+            value,
+            "valid_from",
+            F.coalesce("valid_to", "next_change").alias("valid_to"),
+        )
     )
-    stitched = {
-        "version": (F.col("versions_before") + F.col("version") - F.col("continued")).cast("int"),
-        "valid_to": F.coalesce("valid_to", "next_change"),
-    }
-    started = local.join(seams, cell).where(F.col("version") > F.col("continued"))
-    return started.withColumns(stitched).drop("slice", "continued", "versions_before", "next_change")
 
 
 def versions(
@@ -62,12 +72,16 @@ def versions(
     """One row per key and `version`, with its value, `valid_from` and the exclusive `valid_to`.
 
     Each change of value starts a version; of two values at one instant, the greater counts. Keys,
-    times and values must not be null. If a key has more rows than one task should sort, the work is
-    split by time.
+    times and values must not be null. Keys with more rows than one task should sort are split by time.
     """
-    readings = rows.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-    if has_group_over(rows, keys, rows_per_task):
-        numbered = _versions_by_slice(readings, keys, value, rows_per_task)
-    else:
-        numbered = _numbered(_changes_only(readings, keys, value), keys)
-    return numbered.select(*keys, "version", value, "valid_from", "valid_to")
+
+    def readings(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
+
+    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > rows_per_task))
+    # No remaining key is hot, so one shuffle by key serves both the aggregate and the windows.
+    usual = _versions_within(readings(rows.join(hot, list(keys), "left_anti").repartition(*keys)), keys, value)
+    if hot.isEmpty():
+        return usual
+    hot_readings = readings(rows.join(hot, list(keys), "left_semi"))
+    return usual.union(_versions_by_slice(hot_readings, keys, value, rows_per_task))

@@ -17,14 +17,13 @@ LOAD_ORDER = ("retrieved_at", "indicator_value")
 
 def is_valid_reading() -> Column:
     """Whether a raw row has both codes, a plausible whole year and a finite value; never null."""
-    valid = all_present(SERIES_KEY) & is_finite(F.col("value")) & plausible_year(F.expr(parsing.year("year")))
-    return valid.eqNullSafe(True)
+    has_year = F.expr(parsing.is_year("year")) & plausible_year(F.col("year").try_cast("int"))
+    return all_present([*VALUE_KEY, "value"]) & is_finite(F.col("value")) & has_year
 
 
 def valid_readings(raw_indicators: DataFrame, *carried: str) -> DataFrame:
     """The valid raw rows, typed. `retrieved_at` is null where the load time is unreadable."""
-    present = raw_indicators.dropna(subset=[*VALUE_KEY, "value"])
-    return present.where(is_valid_reading()).selectExpr(
+    return raw_indicators.where(is_valid_reading()).selectExpr(
         *SERIES_KEY,
         "try_cast(year AS INT) AS year",
         "value AS indicator_value",

@@ -45,7 +45,8 @@ def listed_yearly_averages(raw_rates: DataFrame, countries: DataFrame) -> DataFr
 
 def country_dimension(raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
     """The distinct codes, names and currencies of the rate data. Two spellings give two rows."""
-    return with_country_code(typed_rates(raw_rates).select("country_name", "country_currency_code").distinct(), countries)
+    spellings = typed_rates(raw_rates).select("country_name", "country_currency_code").distinct()
+    return with_country_code(spellings, countries)
 
 
 def indicator_facts(staged_indicators: DataFrame) -> DataFrame:

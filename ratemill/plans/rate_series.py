@@ -7,12 +7,12 @@ country's series are therefore small, and all of them share a single shuffle.
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratemill.functions.numbers import percent_change, ratio
-from ratemill.functions.periods import month_number, plausible_year, value_at
+from ratemill.functions.numbers import from_thousandths, percent_change, ratio, thousandths
+from ratemill.functions.periods import month_start, months_since_start, plausible_year, value_at
 from ratemill.plans.staging import typed_rates, with_country_code
 from ratemill.sources.inputs import Inputs
 
-_ABOVE_ANY_RATE = 100_000
+_ABOVE_ANY_RATE = 100_000_000
 
 
 def by_country_in_time() -> WindowSpec:
@@ -22,16 +22,25 @@ def by_country_in_time() -> WindowSpec:
 
 def monthly_series(raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
     """Per listed country and month, the positive rate of the latest day, and of those the greatest."""
-    usable = typed_rates(raw_rates).where(plausible_year(F.col("year")) & (F.col("exchange_rate") > 0))
+    year, rate = F.col("year"), F.col("exchange_rate")
     # Day and rate share one number, because the maximum of a struct would force a sort.
-    latest = F.max(F.col("day").cast("decimal(2,0)") * _ABOVE_ANY_RATE + F.col("exchange_rate"))
-    months = usable.groupBy("country_currency_code", F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
-        (latest % _ABOVE_ANY_RATE).cast("decimal(8,3)").alias("rate"), F.count("*").alias("candidates")
+    day_and_rate = F.col("day").cast("long") * _ABOVE_ANY_RATE + thousandths(rate)
+    # Unusable rows are left out by the aggregate, because a filter would parse their texts again.
+    candidate = F.when(plausible_year(year) & (rate > 0), day_and_rate)
+    months = (
+        typed_rates(raw_rates)
+        .withColumns({"month_number": months_since_start(year, F.col("month")), "candidate": candidate})
+        .groupBy("country_currency_code", "month_number")
+        .agg(F.max("candidate").alias("latest"), F.count("candidate").alias("candidates"))
+        .where(F.col("candidates") > 0)
     )
-    return (
-        with_country_code(months, countries, "inner")
-        .withColumnRenamed("country_currency_code", "currency_code")
-        .withColumn("month_number", month_number(F.col("month_start")))
+    return with_country_code(months, countries, "inner").select(
+        "country_code",
+        F.col("country_currency_code").alias("currency_code"),
+        month_start(F.col("month_number")).alias("month_start"),
+        from_thousandths(F.col("latest") % _ABOVE_ANY_RATE, 8).alias("rate"),
+        "candidates",
+        "month_number",
     )
 
 

@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.joins import lookup
 from ratemill.operators.merge import all_present
 
 # The supported date formats, and the shape of text that each stands for.
@@ -60,7 +61,7 @@ class ListedIn:
 
     def look_up(self, rows: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
         listed = code_lists[self.code_list].select(F.col(self.list_column).alias(self.marker)).distinct()
-        return rows.join(listed, F.col(self.column) == F.col(self.marker), "left")
+        return lookup(rows, listed, F.col(self.column) == F.col(self.marker), "left")
 
     def fails(self) -> Column:
         return F.col(self.column).isNotNull() & F.col(self.marker).isNull()

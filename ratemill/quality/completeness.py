@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ratemill.functions.periods import month_start
 from ratemill.plans.indicator_series import valid_readings
 from ratemill.plans.rate_series import by_country_in_time, read_series
+from ratemill.scratch import materialize
 from ratemill.sources.indicator_replies import missing_pages
 from ratemill.sources.inputs import Inputs
-from ratemill.warehouse.scratch import materialize
 
 INDICATOR_CADENCE_DAYS = 365
 
@@ -27,7 +27,8 @@ def missing_months(series: DataFrame, countries: DataFrame) -> DataFrame:
             F.min(month).over(by_country_in_time()).alias("begins"),
         ).where(resumes.isNull() | (resumes > month + 1))
     )
-    earliest, horizon = (F.lit(bound).cast("int") for bound in last_before_gaps.agg(F.min("begins"), F.max(month)).first())
+    span = last_before_gaps.agg(F.min("begins"), F.max(month)).first()
+    earliest, horizon = (F.lit(bound).cast("int") for bound in span)
     first, last = F.coalesce(month + 1, earliest), F.coalesce(resumes - 1, horizon)
     return (
         countries.join(last_before_gaps, "country_code", "left")

@@ -59,7 +59,12 @@ def name_variants(raw_rates: DataFrame, raw_indicators: DataFrame, countries: Da
         spellings("indicator", raw_indicators, "country_code", "country_code")
     )
     return variants.select(
-        "feed", "country_code", "raw_name", listed_name.alias("listed_name"), match_kind.alias("match_kind"), "row_count"
+        "feed",
+        "country_code",
+        "raw_name",
+        listed_name.alias("listed_name"),
+        match_kind.alias("match_kind"),
+        "row_count",
     )
 
 

@@ -48,10 +48,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share_pct: float = HEA
 def store_load_sketches(warehouse: Warehouse, raw_indicators: DataFrame) -> None:
     """Store a sketch of the keys of each load month. The rows must hold whole months; other months stay."""
     month = F.trunc(F.col("retrieved_at").cast("date"), "month").alias("load_month")
-    sketches = (
-        valid_readings(raw_indicators)
-        .groupBy(month)
-        .agg(F.count("retrieved_at").alias("row_count"), F.hll_sketch_agg(F.xxhash64(*VALUE_KEY), SKETCH_BITS).alias("keys"))
+    sketches = valid_readings(raw_indicators).groupBy(month).agg(
+        F.count("retrieved_at").alias("row_count"), F.hll_sketch_agg(F.xxhash64(*VALUE_KEY), SKETCH_BITS).alias("keys")
     )
     warehouse.upsert(LOAD_SKETCHES, sketches.where(F.col("row_count") > 0), ["load_month"])
 

@@ -65,17 +65,19 @@ def indicator_report(raw_indicators: DataFrame, countries: DataFrame, indicators
 
 def date_shapes(rows: DataFrame, column: str, date_formats: tuple[str, ...] = tuple(DATE_SHAPES)) -> DataFrame:
     """Per format, how many of a column's non-null texts do not fit it, and the smallest of them."""
-    checks = [DateShape(column, date_format) for date_format in date_formats]
+    checks = {f"misfit_{index}": DateShape(column, date_format) for index, date_format in enumerate(date_formats)}
+    misfits = rows.withColumns({name: F.when(check.fails(), F.col(column)) for name, check in checks.items()})
     outcomes = [
         F.struct(
+            F.lit(column).alias("column_name"),
             F.lit(check.date_format).alias("date_format"),
             F.count(column).alias("checked_rows"),
-            F.count_if(check.fails()).alias("failing_rows"),
-            F.min(F.when(check.fails(), F.col(column))).alias("first_failing"),
+            F.count(name).alias("failing_rows"),
+            F.min(name).alias("first_failing"),
         )
-        for check in checks
+        for name, check in checks.items()
     ]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.lit(column).alias("column_name"), F.inline("outcomes"))
+    return misfits.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def fx_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.analytics import common_factor, correlations, currency_blocs, indicator_reports, macro_reports, rate_reports, rate_risk, regressions, similar_currencies
-from ratemill.jobs import build, exports, fetch, file_loads, indicator_refresh, intake, rate_backfill, rate_refresh, reporting, workflow
+from ratemill.analytics import (
+    common_factor,
+    correlations,
+    currency_blocs,
+    indicator_reports,
+    macro_reports,
+    rate_reports,
+    rate_risk,
+    regressions,
+    similar_currencies,
+)
+from ratemill.jobs import (
+    build,
+    exports,
+    fetch,
+    file_loads,
+    indicator_refresh,
+    intake,
+    rate_backfill,
+    rate_refresh,
+    reporting,
+    workflow,
+)
 from ratemill.learning import devaluation_warning, forecast, imputation, nowcast, peer_groups, regimes
 from ratemill.plans import indicator_series, rate_series
 from ratemill.quality import completeness, consistency, profiles, suites

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.warehouse import folders
+from ratemill import folders
 
 
 def shared_folder(spark: SparkSession) -> str:

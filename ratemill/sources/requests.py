@@ -1,5 +1,7 @@
 """Tables of requests to the two providers. No URL here holds an access key."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,16 @@ def _in_chunks(codes: DataFrame, column: str, size: int) -> tuple[DataFrame, int
     return codes.groupBy(chunk).agg(F.sort_array(F.collect_list(column)).alias("codes")), chunks
 
 
-def rate_requests(countries: DataFrame, first_day: str, last_day: str | None = None) -> DataFrame:
+def rate_requests(countries: DataFrame, first_day: date, last_day: date | None = None) -> DataFrame:
     """Requests for every listed currency in each month from `first_day` to `last_day`.
 
     Long code lists are spread over several requests, to keep URLs within what servers accept.
     """
-    first, last = (F.trunc(F.lit(day).cast("date"), "month") for day in (first_day, last_day or first_day))
+    first, last = (F.trunc(F.lit(day), "month") for day in (first_day, last_day or first_day))
     chunks, _ = _in_chunks(countries, "currency_code", SYMBOLS_PER_REQUEST)
     months = chunks.withColumn("run_date", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-    return months.select(F.xxhash64("run_date", "codes").alias("request_id"), "run_date", F.col("codes").alias("symbols"))
+    request_id = F.xxhash64("run_date", "codes")
+    return months.select(request_id.alias("request_id"), "run_date", F.col("codes").alias("symbols"))
 
 
 def with_rate_url(requests: DataFrame, api: str = RATE_API) -> DataFrame:

@@ -22,7 +22,8 @@ RECOVERY_WINDOW = timedelta(minutes=20)
 HOURLY_HEALTH = Table(
     "live",
     "provider_health",
-    "feed string, hour_start timestamp_ntz, responses bigint, transport_errors bigint, http_errors bigint, outage boolean",
+    "feed string, hour_start timestamp_ntz, responses bigint, "
+    "transport_errors bigint, http_errors bigint, outage boolean",
     by_year("year(hour_start)"),
 )
 RATE_CALLS = Table(
@@ -59,7 +60,9 @@ def hourly_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return hours.withColumn("outage", (responses >= OUTAGE_MIN_RESPONSES) & (2 * errors >= responses))
 
 
-def start_health_watch(warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
+def start_health_watch(
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: str | None = None
+) -> StreamingQuery:
     """Keep the hourly health of the named feeds current. A late reply counts in its own hour."""
 
     def write(hours: DataFrame, _: int) -> None:
@@ -71,7 +74,8 @@ def start_health_watch(warehouse: Warehouse, feeds: Mapping[str, DataFrame], eve
 def _in_slots(calls: DataFrame) -> DataFrame:
     """Calls by time slots as long as the recovery window. A success also serves the slot before its own."""
     slot = F.floor(F.floor(epoch_seconds(F.col("fetched_at"))) / RECOVERY_WINDOW.total_seconds())
-    return calls.withColumn("slot", F.explode(F.when(F.col("succeeded"), F.array(slot - 1, slot)).otherwise(F.array(slot))))
+    slots = F.when(F.col("succeeded"), F.array(slot - 1, slot)).otherwise(F.array(slot))
+    return calls.withColumn("slot", F.explode(slots))
 
 
 def _match_recoveries(slotted_calls: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ratemill.scratch import Scratch
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.scratch import Scratch
 
 
 def start(

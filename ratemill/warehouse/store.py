@@ -4,15 +4,18 @@ import atexit
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill import folders
 from ratemill.operators.frames import input_bytes, small_frame
 from ratemill.operators.merge import merge
-from ratemill.warehouse import folders
-from ratemill.warehouse.scratch import Scratch, cached
+from ratemill.scratch import Scratch, cached
 from ratemill.warehouse.table import BY_LOAD, WHOLE, Table
 
 SMALL_WRITE_BYTES = 32 << 20
@@ -47,7 +50,8 @@ class Warehouse:
         return warehouse
 
     def _drop_databases(self) -> None:
-        if SparkSession.getActiveSession() is not None:
+        """Take a temporary warehouse's own databases out of the catalog, unless Spark has already stopped."""
+        with suppress(PySparkException, Py4JError, OSError):
             for database in self._databases:
                 SparkSession.active().sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 

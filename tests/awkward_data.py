@@ -31,28 +31,37 @@ COUNTRIES = [
 INDICATORS = [(code, "label") for code in (GDP, UNEMPLOYMENT, INFLATION, "FLAT", "NEVER")]
 
 NAMES = [None, "", "egypt ", "Egypt, Rep.", " Egypt", "CÔTE D'AZUR, NORTH", 'a "b"\\\r\nc']
-RATES = [None, "", "N/A", "NaN", "Infinity", "0", "0.0004", "-1.0005", "3,75", " 3.6725 ", "1e-05", "2.5E1", "+.5", "7."]
-RATES += ["99999.9994", "99999.9995", "1e999", "0x10", "5d", "\t2", "2\n", "٣"]
+RATES = [None, "", "N/A", "NaN", "Infinity", "0", "0.0004", "-1.0005", "3,75", " 3.6725 ", "1e-05", "2.5E1"]
+RATES += ["+.5", "7.", "99999.9994", "99999.9995", "1e999", "0x10", "5d", "\t2", "2\n", "٣"]
 DATES = [None, "", "2021", "2021-02-30", "2021-2-1", "2021/02/01", "2021-02-01\n", "2021-02-01 00:00:00", "2021-13-01"]
 DATES += ["1899-12-01", "2101-01-01", "2020-02-29", "2021-03-15", "2021-03-31"]
 YEARS = [None, "", "2020Q1", "2020.0", " 2020 ", "+2020", "02020", "1899", "2101", "1234567890", "2020\n"]
 LOADS = [None, "unknown", "2021-02-30T00:00:00", "2021-03-01T00:00:00", "2021-03-01 00:00:00.0", "2021-03-14T02:30:00"]
 LOADS += ["2021-03-01T00:00:00.000001", "2019-12-31 23:59:59.999999", "2024-06-01T12:00:00", "2024-06-01T12:00:00Z"]
 
-RATE_BODIES = [None, "", "<html>", "null", "[]", '{"rates":{}}', '{"timestamp":1}', '{"rates":{"EGP":1}}']
-RATE_BODIES += ['{"timestamp":1,"rates":[1]}', '{"timestamp":null,"rates":{"EGP":1}}', '{"timestamp":1,"rates":{"EGP":1']
-RATE_BODIES += ['{"timestamp":1,"rates":{"EGP":1}} x', '[{"timestamp":1,"rates":{"EGP":1}}]', "{'rates':{}}"]
-RATE_BODIES += ['{"timestamp":"soon","rates":{"EGP":1,"SAR":2,"EGP":3}}']
-INDICATOR_BODIES = [None, "", "<html>", "{}", "[]", '[{"message":"no"}]', "[{},null]", "[{},[]]", "[{},[ ]]", "[{},[{}]"]
-INDICATOR_BODIES += ['[{"pages":2},[{}]] x', '[{"pages":2},[null]]', '[{"pages":"2"},[{}]]', '[{"pages":2},{"a":1}]']
-INDICATOR_BODIES += [json.dumps([{"pages": 1}, json.dumps([observation(2020, 1)])])]
+RATE_BODIES = [
+    *(None, "", "<html>", "null", "[]", "{'rates':{}}", '{"rates":{}}', '{"timestamp":1}', '{"rates":{"EGP":1}}'),
+    '{"timestamp":1,"rates":[1]}',
+    '{"timestamp":null,"rates":{"EGP":1}}',
+    '{"timestamp":1,"rates":{"EGP":1',
+    '{"timestamp":1,"rates":{"EGP":1}} x',
+    '[{"timestamp":1,"rates":{"EGP":1}}]',
+    '{"timestamp":"soon","rates":{"EGP":1,"SAR":2,"EGP":3}}',
+]
+INDICATOR_BODIES = [
+    *(None, "", "<html>", "{}", "[]", '[{"message":"no"}]', "[{},null]", "[{},[]]", "[{},[ ]]", "[{},[{}]"),
+    *('[{"pages":2},[{}]] x', '[{"pages":2},[null]]', '[{"pages":"2"},[{}]]', '[{"pages":2},{"a":1}]'),
+    json.dumps([{"pages": 1}, json.dumps([observation(2020, 1)])]),
+]
 
 
 def _raw_rates(draw: random.Random) -> list[tuple]:
     months = [f"{year}-{month:02d}-01" for year in range(2014, 2026) for month in range(1, 13)]
     shocks = [draw.gauss(0.01, 0.04) for _ in months]
     rows = []
-    for (_, name, currency, _), follows, noise in zip(COUNTRIES, (1, 0, 0, 1, 0, 1, 1, 1), (0, 0, 0.004, 0.01, 0.05, 0, 0, 0)):
+    for _, name, currency, _ in COUNTRIES[:-1]:
+        follows = currency not in ("SAR", "AED", "KWD")
+        noise = {"AED": 0.004, "QAR": 0.01, "KWD": 0.05}.get(currency, 0)
         level = 4.0
         for month, shock in zip(months, shocks):
             level *= math.exp(follows * shock + draw.gauss(0, noise))
@@ -98,7 +107,8 @@ def _rate_replies(draw: random.Random) -> list[tuple]:
         content = RATE_BODIES[len(rows)] if len(rows) < len(RATE_BODIES) else rates
         status = _status(draw) if content is rates else 200
         run_date = draw.choice(["2021-03-15", "2025-11-30", "2025-12-01", "2026-01-01", "2026-02-28", "1899-12-31"])
-        rows.append(rate_reply(response_id, run_date, content, _moment(draw), status, draw.randrange(1, 40), draw.randrange(1, 4)))
+        request, attempt = draw.randrange(1, 40), draw.randrange(1, 4)
+        rows.append(rate_reply(response_id, run_date, content, _moment(draw), status, request, attempt))
     return [*rows, *draw.sample(rows, 20)]
 
 
@@ -120,16 +130,19 @@ def _indicator_replies(draw: random.Random) -> list[tuple]:
 
 def _staged_files(draw: random.Random) -> list[tuple]:
     texts = ["Egypt", "", '""', " padded ", '"a, ""b"""', '"two\r\nlines"', 'mid"quote', "bare\rreturn", "back\\slash"]
+    currencies, dates = ["EGP", "SAR", "ZZZ", ""], ["2025-12-01", "2030-01-01", "x", ""]
+    values = ["1.5", '"-2e3"', " 4 ", "", "", "7", "NaN"]
     fields = {
-        "exchange_rate_raw": [texts, ["EGP", "SAR", "ZZZ", ""], ["1.5", "", "many"], ["7"], ["2025-12-01", "2030-01-01", "x", ""], texts],
-        "indicator_raw": [["EGY", ""], texts, [GDP], texts, ["2025"], ["1.5", '"-2e3"', " 4 ", "", "", "7", "NaN"], texts],
+        "exchange_rate_raw": [texts, currencies, values, ["7"], dates, texts],
+        "indicator_raw": [["EGY", ""], texts, [GDP], texts, ["2025"], values, texts],
     }
     rows = []
     for file_id in draw.sample(range(1, 1000), 120):
         target, end = draw.choice(list(fields)), draw.choice(["\n", "\r\n", "\n\n"])
         records = end.join(",".join(map(draw.choice, fields[target])) for _ in range(draw.randrange(4)))
         records += draw.choice(["", end, end, end, end, end, ",", '\n"open', '\n"a"b,1,1,1,1,1', "\n "])
-        rows.append(staged_file(file_id, target if draw.random() < 0.95 else "other", records, _moment(draw), draw.choice("ab")))
+        target = target if draw.random() < 0.95 else "other"
+        rows.append(staged_file(file_id, target, records, _moment(draw), draw.choice("ab")))
     return [*rows, *((1000 + row[0], *row[1:]) for row in rows[:25]), (*staged_file(0, "indicator_raw", "")[:4], "")]
 
 

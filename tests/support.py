@@ -36,7 +36,8 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
 
 def land(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file to an input table."""
-    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schemas.INPUTS[name].split(", ")))
+    columns = map(str.split, schemas.INPUTS[name].split(", "))
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns)
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -58,7 +59,9 @@ def raw_indicator(country, indicator, year, value, retrieved="2025-01-01T00:00:0
     return (country, "Somewhere", indicator, "Something", None if year is None else str(year), value, retrieved)
 
 
-def rate_reply(response_id, run_date, content, fetched="2026-01-01T00:00", status=200, request=None, attempt=1) -> tuple:
+def rate_reply(
+    response_id, run_date, content, fetched="2026-01-01T00:00", status=200, request=None, attempt=1
+) -> tuple:
     """A rate reply whose content is a dict of rates, or else the body itself."""
     body = json.dumps({"timestamp": response_id, "rates": content}) if isinstance(content, dict) else content
     error = "timed out" if status is None else None

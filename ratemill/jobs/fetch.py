@@ -1,7 +1,7 @@
 """Send requests to the providers through a transport, and land every reply before it is used."""
 
-import time
 import uuid
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def fetch_rates(
             pending = replies.where("failed").select("request_id", "run_date", "symbols")
             if pending.isEmpty():
                 break
-            time.sleep(retry_pause)
+            sleep(retry_pause)
         wave = with_rate_url(pending, api).withColumn("attempt", F.lit(attempt))
         loads.append(warehouse.append(LANDED_RATE_REPLIES, transport(wave)))
 

@@ -7,11 +7,11 @@ callers land the replies in a table before they use them.
 
 import os
 import secrets
-import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -77,7 +77,7 @@ class HttpTransport:
         address = quote(url, safe=":/?&=,%")
         if key:
             address += f"&{self.key_parameter}={quote(key, safe='')}"
-        time.sleep(self.connections / self.requests_per_second)
+        sleep(self.connections / self.requests_per_second)
         reply = {"response_id": secrets.randbits(63), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
         try:
             status, body = self.get(address, self.timeout)

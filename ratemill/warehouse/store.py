@@ -132,12 +132,12 @@ class Warehouse:
         self.register(table)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> str:
-        """Append rows as one load and return its id. Writing a load again replaces it."""
+        """Append rows as one load and return its partition. Writing a named load again replaces it."""
         if table.layout != BY_LOAD:
             raise ValueError(f"{table.name} is not partitioned by load.")
-        load_id = re.sub(r"[^\w.-]", "_", load_id) if load_id else uuid.uuid4().hex
-        self._write(table, rows.withColumn("load_id", F.lit(load_id)))
-        return load_id
+        partition = re.sub(r"[^A-Za-z0-9_.-]", lambda odd: f"~{ord(odd[0]):x}~", load_id or uuid.uuid4().hex)
+        self._write(table, rows.withColumn("load_id", F.lit(partition)))
+        return partition
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key the table lacks, so that a repeat adds nothing."""

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from ratemill.session import build_session
@@ -9,6 +10,17 @@ from ratemill.warehouse.tables import COUNTRIES
 from tests import awkward_data
 from tests.support import COUNTRY_ROWS, table, write_inputs
 
+# An example costs a Spark job, so properties take few examples, each a long list of inputs.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +33,7 @@ def spark(tmp_path_factory):
         # Many small, different queries never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with a half-hour offset and summer time exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

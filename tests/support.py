@@ -2,14 +2,16 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratemill import schemas, statements
 from ratemill.codes import HOME_COUNTRIES, MAIN_INDICATORS
@@ -136,3 +138,34 @@ def assert_as_stated(result: DataFrame | pa.Table, folder: str, name: str) -> No
     found, expected = result if isinstance(result, pa.Table) else result.toArrow(), stated(folder, name)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     assert_rows(found, rows_of(expected))
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
+    """The value of an expression over the column `text`, for each text in turn."""
+    rows = small_frame(spark, enumerate(texts), "place int, text string").select("place", expression)
+    return [value for _, value in sorted(rows_of(rows), key=lambda row: row[0])]
+
+
+def data_files(path: str) -> set[Path]:
+    """The Parquet files under a local path."""
+    return set(Path(path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def plan_of(result: DataFrame) -> str:
+    """A frame's physical plan; after `collect`, the final one."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

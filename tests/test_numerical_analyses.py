@@ -1,0 +1,211 @@
+"""Analyses that SQL cannot state, against dense linear algebra and exact counts."""
+
+from datetime import date
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from ratemill.analytics import regressions
+from ratemill.analytics.currency_blocs import currency_blocs, link_matrix
+from ratemill.analytics.similar_currencies import hashing_shape, similar_currencies
+from ratemill.operators.frames import small_frame
+from ratemill.operators.regression import fit_huber
+from ratemill.plans.panel import MACRO_MEASURES
+from ratemill.plans.rate_series import log_returns, read_series
+from ratemill.quality import profiles
+from ratemill.queries import QUERIES
+from ratemill.sources.inputs import Inputs
+from tests.support import GDP, assert_as_stated, assert_rows, raw_indicator, rows_of, run_sql, stated, table
+
+PANEL = "country_code string, year int, region_name string, log_change double, " + ", ".join(
+    f"{measure} double" for measure in MACRO_MEASURES
+)
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def folder(request, folders):
+    return folders[request.param]
+
+
+def return_matrix(folder):
+    returns = stated(folder, "fx_returns").to_pandas().dropna(subset="log_return")
+    return returns.pivot(index="country_code", columns="month_start", values="log_return")
+
+
+def test_common_factor(spark, folder):
+    returns = return_matrix(folder)
+    _, singular, right = np.linalg.svd(returns.clip(-0.1, 0.1).fillna(0), full_matrices=False)
+    factor = right[0] * np.sign(right[0][np.abs(right[0]).argmax()])
+    share = singular[0] ** 2 / (singular**2).sum()
+    expected = [(month, int(returns[month].count()), entry, share) for month, entry in zip(returns, factor)]
+    assert_rows(QUERIES["fx_common_factor"](spark, folder), expected)
+
+
+def test_fixed_effects(spark, folder):
+    panel, expected = stated(folder, "country_year_panel").to_pandas(), []
+    for measure in MACRO_MEASURES:
+        rows = panel.dropna(subset=[measure, "log_change"])
+        design = np.column_stack([rows[measure], pd.get_dummies(rows["country_code"]), pd.get_dummies(rows["year"])])
+        slope = np.linalg.lstsq(design, rows["log_change"])[0][0]
+        expected.append((measure, len(rows), rows["country_code"].nunique(), rows["year"].nunique(), slope))
+    assert_rows(QUERIES["fx_fixed_effects"](spark, folder), expected)
+
+
+def test_a_measure_that_the_intercepts_explain_has_no_slope(spark):
+    cells = [(country, year) for country in range(5) for year in range(2000 + country, 2010)]
+    rows = [(str(c), y, None, float(c * y % 7), 0.1 * c + 0.3 * y**0.5, 0.1 * c, None) for c, y in cells]
+    expected = [("inflation", 40, 5, 10, None), ("unemployment", 40, 5, 10, None), ("gdp_growth_pct", 0, 0, 0, None)]
+    assert_rows(regressions.fixed_effects(small_frame(spark, rows, PANEL)), expected)
+
+
+def test_macro_regression(spark, folder):
+    panel = stated(folder, "country_year_panel").to_pandas().dropna(subset=["log_change", *MACRO_MEASURES])
+    expected = []
+    for region, rows in [(None, panel), *panel.groupby("region_name")]:
+        if len(rows) >= 30:
+            design, outcome = np.column_stack([np.ones(len(rows)), rows[list(MACRO_MEASURES)]]), rows["log_change"]
+            weights, [residual], *_ = np.linalg.lstsq(design, outcome)
+            r_squared = 1 - residual / outcome.var(ddof=0) / len(rows)
+            expected.append(("region" if region else "world", region, len(rows), *weights, r_squared))
+    assert expected
+    assert_rows(QUERIES["fx_macro_regression"](spark, folder), expected)
+
+
+def test_degenerate_regions_get_nulls(spark):
+    draws = np.random.default_rng(1).normal(size=(30, 3)).tolist()
+    rows = [("A", 2000, "collinear", c, a, b, 0.1 * a - 0.7 * b + 3) for a, b, c in draws]
+    rows += [("A", 2000, "flat measure", c, a, 0.1, b) for a, b, c in draws]
+    rows += [("A", 2000, "pegged", 0.1, a, b, c) for a, b, c in draws]
+    fits = regressions.macro_regressions(small_frame(spark, rows, PANEL)).where("scope = 'region'").drop("scope")
+    unsolved = [(region, 30, *[None] * 5) for region in ("collinear", "flat measure")]
+    assert_rows(fits, [*unsolved, ("pegged", 30, 0.1, 0.0, 0.0, 0.0, None)])
+
+
+def assert_huber_minimum(x, y, intercept, slope, mean_loss):
+    residuals = y - intercept - slope * x
+    pull = residuals.clip(-10, 10)
+    assert [pull.mean(), (pull * x).mean() / x.std()] == pytest.approx([0, 0], abs=1e-8)
+    assert mean_loss == pytest.approx(np.where(abs(residuals) <= 10, residuals**2 / 2, 10 * abs(residuals) - 50).mean())
+
+
+def test_robust_regression(spark, folder):
+    rows = stated(folder, "country_year_panel").to_pandas().dropna(subset=["log_change", "inflation"])
+    [(observations, *line)] = rows_of(QUERIES["fx_robust_regression"](spark, folder))
+    assert observations == len(rows)
+    assert_huber_minimum(rows["inflation"], rows["log_change"], *line)
+
+
+@pytest.mark.parametrize("count", [3, 200])
+def test_the_huber_fit_converges_when_nearly_all_rows_are_outliers(spark, count):
+    draw = np.random.default_rng(count)
+    x = np.append(draw.normal(size=count - 1), 1e6)
+    y = 500 + 300 * draw.standard_cauchy(count)
+    fit = fit_huber(small_frame(spark, zip(x, y), "x double, y double").coalesce(2), "y", ["x"], 10)
+    assert_huber_minimum(x, y, fit.intercept, *fit.coefficients, fit.mean_loss)
+
+
+def test_constant_inflation_gives_no_line(spark):
+    panel = small_frame(spark, [("A", year, None, float(year), 0.1, None, None) for year in range(3)], PANEL)
+    assert_rows(regressions.robust_inflation_fit(panel), [(3, None, None, None)])
+
+
+def test_gdp_trend(spark, folder):
+    gdp = stated(folder, "indicator_latest").to_pandas().query(f"indicator_code == '{GDP}' and indicator_value > 0")
+    gdp, expected = gdp.sort_values(["country_code", "year"], ignore_index=True), []
+    for (country, _), run in gdp.groupby(["country_code", gdp["year"] - gdp.index]):
+        if len(run) >= 5:
+            identity = np.eye(len(run))
+            design = np.vstack([identity, 10 * (identity[2:] - 2 * identity[1:-1] + identity[:-2])])
+            trend = np.exp(np.linalg.lstsq(design, np.pad(np.log(run["indicator_value"]), (0, len(run) - 2)))[0])
+            for year, value, smooth in zip(run["year"], run["indicator_value"], trend):
+                expected.append((country, year, min(run["year"]), value, smooth, value / smooth))
+    assert_rows(QUERIES["gdp_trend_cycle"](spark, folder), expected)
+
+
+def test_blocs_are_the_same_when_regions_are_split_into_tiles(spark, folder):
+    blocs = currency_blocs(log_returns(read_series(spark, folder)), Inputs(spark, folder).countries, block_size=2)
+    assert_as_stated(blocs, folder, "fx_currency_blocs")
+
+
+def test_a_side_that_is_constant_over_the_shared_months_gives_no_link():
+    crawling_later = np.append(np.linspace(-0.2, -0.1, 60), np.full(40, 0.013))
+    only_later = np.append(np.full(60, np.nan), 0.013 + 1e-3 * np.sin(np.arange(40)))
+    short = np.where(np.arange(100) < 65, np.nan, only_later)
+    series = np.array([crawling_later, only_later, 2 * only_later, short])
+    assert np.argwhere(np.triu(link_matrix(series, series), 1)).tolist() == [[1, 2]]
+
+
+def true_neighbours(returns):
+    returns = returns.fillna(0)
+    returns = returns[(returns != 0).sum(axis=1) >= 36]
+    unit = returns.div(np.linalg.norm(returns, axis=1), axis=0)
+    cosines = (unit @ unit.T).round(12)
+    best = {own: row.drop(own).sort_values(ascending=False, kind="stable")[:5] for own, row in cosines.iterrows()}
+    return cosines, [(own, other, value) for own in best for other, value in best[own].items() if value >= 0.8]
+
+
+def test_few_currencies_are_searched_exactly(spark, folder):
+    assert_rows(QUERIES["fx_similar_currencies"](spark, folder), true_neighbours(return_matrix(folder))[1])
+
+
+def test_hashing_finds_nine_in_ten_neighbours_beside_a_crowd_of_copies(spark):
+    draw = np.random.default_rng(2)
+    followers = np.repeat(draw.normal(size=(200, 48)), 4, axis=0) + 0.47 * draw.normal(size=(800, 48))
+    returns = pd.DataFrame(np.vstack([followers, followers[[0] * 400]]), [f"C{index:04d}" for index in range(1200)])
+    rows = [(*key, value) for key, value in returns.stack().items()]
+    frame = small_frame(spark, rows, "country_code string, month_number int, log_return double")
+    assert hashing_shape(805, 60) == (7, 4)
+
+    found = similar_currencies(frame, block_size=60).toPandas()
+    cosines, expected = true_neighbours(returns)
+    pairs = set(zip(found["country_code"], found["neighbour_code"]))
+    assert len(pairs) == len(found) and found["country_code"].value_counts().max() == 5
+    for own, other, value in found.values:
+        assert own != other and 0.8 <= value == pytest.approx(cosines[own][other])
+    for crowded in (False, True):
+        assert np.mean([pair[:2] in pairs for pair in expected if (pair[0] >= "C0800") == crowded]) >= 0.9
+
+
+def test_quantile_bands(spark, folder):
+    listed = run_sql(folder, "SELECT country_code FROM countries").to_pandas()
+    groups = stated(folder, "indicator_latest").to_pandas().merge(listed).groupby(["indicator_code", "year"])
+    bands = rows_of(QUERIES["indicator_quantiles"](spark, folder))
+    assert len(bands) == len(groups)
+    for code, year, count, *estimates in bands:
+        values = np.sort(groups.get_group((code, year))["indicator_value"])
+        assert count == len(values) and estimates == sorted(estimates)
+        for share, estimate in zip((0.05, 0.25, 0.5, 0.75, 0.95), estimates):
+            assert abs(np.flatnonzero(values == estimate) + 1 - share * count).min() <= 0.01 * count + 1
+
+
+def roughly(count):
+    return pytest.approx(count, rel=0.05, abs=2)
+
+
+def test_column_profile(spark, folder):
+    found = rows_of(QUERIES["raw_column_profile"](spark, folder))
+    assert len(found) == 13
+    for name, column, *exact, estimate in found:
+        lengths = "NULL, NULL" if column == "value" else f"count(*) FILTER ({column} = ''), max(length({column}))"
+        counts = f"SELECT count(*), count(*) - count({column}), {lengths}, count(DISTINCT {column}) FROM {name}"
+        [(*expected, distinct)] = rows_of(run_sql(folder, counts))
+        assert (exact, estimate) == (expected, roughly(distinct))
+
+
+def test_load_sketches(spark, folder):
+    readings = stated(folder, "valid_readings").to_pandas().dropna(subset="retrieved_at")
+    expected, seen = [], set()
+    for month, rows in readings.groupby(readings["retrieved_at"].dt.to_period("M")):
+        keys = set(zip(rows["country_code"], rows["indicator_code"], rows["year"]))
+        seen |= keys
+        expected.append((month.start_time.date(), len(rows), roughly(len(keys)), roughly(len(seen))))
+    assert sorted(rows_of(QUERIES["indicator_load_sketches"](spark, folder))) == expected
+
+
+def test_stored_sketches_answer_ranges_of_months(spark, warehouse):
+    for month, years in [(1, [2000, 2001]), (2, [2001, 2002, 2002]), (3, [2003])]:
+        rows = [raw_indicator("EGY", GDP, year, 1.0, f"2025-0{month}-09T00:00:00") for year in years]
+        profiles.store_load_sketches(warehouse, table(spark, "indicator_raw", rows))
+    spans = [(date(2025, first, 1), date(2025, last, 1)) for first, last in [(1, 2), (1, 3), (4, 5)]]
+    assert [profiles.keys_loaded_between(warehouse, *span) for span in spans] == [3, 4, 0]

@@ -6,89 +6,61 @@ report reveal its traits, and it is then given the values of countries with such
 that reports nothing takes the traits of its region.
 """
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.numbers import clamp
-from ratemill.operators.comoments import pairwise_correlations
+from ratemill.functions.numbers import clamp, varies
+from ratemill.learning.factor_model import TRAITS, fit_factors
 from ratemill.operators.frames import small_frame
 from ratemill.operators.joins import lookup
-from ratemill.operators.vectors import to_matrix, to_vectors
+from ratemill.operators.vectors import to_vectors
 from ratemill.plans.indicator_series import VALUE_KEY, read_listed_values
 from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
 
-TRAITS = 4
+# Beyond this many standard deviations, a value is more likely a keying error than an extreme.
 SCORE_LIMIT = 4.0
-# No indicator is taken to be free of noise of its own.
-MIN_NOISE = 0.1
-# In country-years: how much overlap with others it takes before an indicator's loadings are believed.
-LOADING_RIDGE = 30.0
-LOADING_PASSES = 200
+# A non-negative indicator that is typically above this is a level, such as GDP, and not a percentage.
+LEVEL_FROM = 100
 # The model is a matrix over the indicator list, which is short and does not grow with the data.
 MAX_INDICATORS = 2000
 
 
-def _scaled(value: Column) -> Column:
-    return F.when(F.col("is_level"), F.asinh(value)).otherwise(value)
+def _scaled(value: Column, is_level: Column) -> Column:
+    """Levels differ by orders of magnitude, so they are compared on a logarithmic scale."""
+    return F.when(is_level, F.asinh(value)).otherwise(value)
 
 
 def _yearly_norms(values: DataFrame) -> DataFrame:
-    """Mean and spread across countries per indicator and year. Levels, such as GDP, use a logarithmic scale."""
+    """Mean, spread and range of the credible values of each indicator and year."""
     value = F.col("indicator_value")
-    kinds = values.groupBy("indicator_code").agg(
-        ((F.min(value) >= 0) & (F.avg(F.asinh(value)) > np.arcsinh(100))).alias("is_level"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
+    is_level = (F.min(value) >= 0) & (F.avg(F.asinh(value)) > math.asinh(LEVEL_FROM))
+    overall = values.groupBy("indicator_code").agg(
+        is_level.alias("is_level"),
+        F.when(is_level, F.avg(F.asinh(value))).otherwise(F.avg(value)).alias("centre"),
+        F.when(is_level, F.stddev_pop(F.asinh(value))).otherwise(F.stddev_pop(value)).alias("width"),
+        varies(value).alias("varies"),
     )
-    # On a logarithmic scale, a stray zero would outweigh all real levels.
-    usual = lookup(values, kinds, "indicator_code").where(~F.col("is_level") | (value > 0))
-    return usual.groupBy(*kinds.columns, "year").agg(
-        F.avg(_scaled(value)).alias("mean"), F.stddev_pop(_scaled(value)).alias("spread")
+    scaled = _scaled(value, F.col("is_level"))
+    credible = ~F.col("varies") | (F.abs(scaled - F.col("centre")) <= SCORE_LIMIT * F.col("width"))
+    return (
+        lookup(values, overall, "indicator_code")
+        .where(credible)
+        .groupBy("indicator_code", "year", "is_level")
+        .agg(
+            F.avg(scaled).alias("mean"),
+            F.stddev_pop(scaled).alias("spread"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+        )
     )
 
 
-def fit_loadings(correlation: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-    """Loadings whose products match the correlations, each weighted by the cases behind it."""
-    eigenvalues, eigenvectors = np.linalg.eigh(correlation * overlap / (overlap + LOADING_RIDGE) + np.eye(len(overlap)))
-    loadings = eigenvectors[:, -TRAITS:] * np.sqrt(eigenvalues[-TRAITS:].clip(0))
-    for _ in range(LOADING_PASSES):
-        loadings = (loadings + _weighted_fit(correlation, overlap, loadings, LOADING_RIDGE)) / 2
-        loadings /= np.maximum(1, np.linalg.norm(loadings, axis=1, keepdims=True) / np.sqrt(1 - MIN_NOISE))
-    return loadings
-
-
-def _weighted_fit(targets: np.ndarray, weights: np.ndarray, loadings: np.ndarray, ridge: float) -> np.ndarray:
-    """For each row of targets, the ridge regression on the loadings under that row's weights."""
-    normal = np.tensordot(weights, loadings[:, :, None] * loadings[:, None, :], 1) + ridge * np.eye(loadings.shape[1])
-    return np.linalg.solve(normal, ((weights * targets) @ loadings)[..., None])[..., 0]
-
-
-def _learn_loadings(cases: DataFrame, codes: list[str]) -> np.ndarray:
-    pairs = pairwise_correlations(cases).dropna().toArrow().to_pandas()
-    x, y = (pd.Index(codes).get_indexer(pairs[side]) for side in "xy")
-    correlation, overlap = np.zeros((2, len(codes), len(codes)))
-    correlation[x, y], overlap[x, y] = pairs["correlation"].round(6), pairs["pairs"]
-    loadings = fit_loadings(correlation + correlation.T, overlap + overlap.T)
-    return np.pad(loadings, ((0, 0), (0, TRAITS - loadings.shape[1])))
-
-
-def _traits(codes: list[str], loadings: np.ndarray) -> Column:
-    """The expected traits of a country-year, given the scores that it has."""
-    precision = 1 / (1 - (loadings**2).sum(axis=1))
-
-    def posterior(positions: pd.Series, values: pd.Series) -> pd.Series:
-        scores = to_matrix(pd.DataFrame({"positions": positions, "values": values}), codes, missing=np.nan)
-        return pd.Series(list(_weighted_fit(np.nan_to_num(scores), ~np.isnan(scores) * precision, loadings, 1.0)))
-
-    return F.pandas_udf(posterior, "array<double>")("positions", "values")
-
-
 def _scored_cases(values: DataFrame, norms: DataFrame) -> DataFrame:
     """One vector of scores per country and year."""
-    distance = (_scaled(F.col("indicator_value")) - F.col("mean")) / F.col("spread")
+    distance = (_scaled(F.col("indicator_value"), F.col("is_level")) - F.col("mean")) / F.col("spread")
     score = F.when(F.col("spread") > 0, clamp(distance, -SCORE_LIMIT, SCORE_LIMIT)).otherwise(0.0)
     scores = values.join(norms, ["indicator_code", "year"]).withColumn("score", score)
     return to_vectors(scores, ["country_code", "year"], "indicator_code", "score")
@@ -112,7 +84,7 @@ def _unreported(profiles: DataFrame, values: DataFrame, codes: list[str]) -> Dat
 
 def _estimate() -> Column:
     """The expected score in the indicator's own unit. Single precision hides the order of summation."""
-    score = sum(F.col("traits")[trait] * F.col("loadings")[trait] for trait in range(TRAITS))
+    score = F.col("offset") + sum(F.col("traits")[trait] * F.col("loadings")[trait] for trait in range(TRAITS))
     scaled = F.col("mean") + F.col("spread") * score
     value = F.when(F.col("is_level"), F.sinh(scaled)).otherwise(scaled)
     return F.least(F.greatest(value.cast("float"), "lowest"), "highest")
@@ -131,17 +103,17 @@ def impute_series(values: DataFrame, countries: DataFrame, indicators: DataFrame
     norms = materialize(_yearly_norms(values))
     cases = materialize(_scored_cases(values, norms))
 
-    loadings = _learn_loadings(cases, codes)
-    model = small_frame(
+    model = fit_factors(cases, codes)
+    parameters = small_frame(
         values.sparkSession,
-        zip(codes, loadings.tolist(), (loadings**2).sum(axis=1).round(6)),
-        "indicator_code string, loadings array<double>, explained_share double",
+        zip(codes, model.loadings.tolist(), model.offsets, (1 - model.noise).clip(0)),
+        "indicator_code string, loadings array<double>, offset double, explained_share double",
     )
     profiles = cases.select(
-        "country_code", "year", _traits(codes, loadings).alias("traits"), F.size("values").alias("known_indicators")
+        "country_code", "year", model.traits().alias("traits"), F.size("values").alias("known_indicators")
     )
     wanted = _unreported(_with_silent_countries(materialize(profiles), countries), values, codes)
-    return wanted.join(norms.join(model, "indicator_code"), ["indicator_code", "year"]).select(
+    return wanted.join(norms.join(parameters, "indicator_code"), ["indicator_code", "year"]).select(
         *VALUE_KEY, _estimate().alias("estimated_value"), "known_indicators", "explained_share"
     )
 

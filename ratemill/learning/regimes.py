@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratemill.analytics.rate_risk import with_spike_flag
 from ratemill.functions.periods import month_start
-from ratemill.operators.vectors import sum_over_blocks, to_matrix, to_vectors, used_positions
+from ratemill.operators.vectors import repeatable, sum_over_blocks, to_matrix, to_vectors, used_positions
 from ratemill.plans.rate_series import log_returns, read_series
 from ratemill.scratch import materialize
 
@@ -52,13 +52,13 @@ class RegimeModel:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "RegimeModel":
-        """The most likely model given the `expected_counts`. Rounding hides the order of summation."""
+        """The most likely model given the `expected_counts`."""
         _, starts, months, total, squares = counts[:5]
         starts, moves, months = starts + 1, counts[5:] + 0.1, months + 1e-9
         mean = np.clip(total / months, *_MEAN_RANGE)
         variance = np.clip((squares - 2 * mean * total) / months + mean**2, *_SPREAD_RANGE**2)
         parts = (starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), mean, np.sqrt(variance))
-        return cls(*(part.astype(np.float32).astype(float) for part in parts))
+        return cls(*map(repeatable, parts))
 
     def smooth(self, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Regime probabilities, expected transitions and log-likelihood of a month-by-currency matrix.

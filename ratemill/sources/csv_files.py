@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's defaults would escape with backslashes, trim spaces and guess the line ending.
+# Spark's defaults would escape with backslashes, swallow a NUL before a quote and trim spaces.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

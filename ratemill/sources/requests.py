@@ -1,5 +1,6 @@
 """Tables of requests to the two providers. No URL here holds an access key."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ INDICATORS_PER_CHUNK = 1000
 
 
 def _in_chunks(codes: DataFrame, column: str, size: int) -> tuple[DataFrame, int]:
-    """A code list as numbered arrays of about `size` codes, and the number of those arrays."""
-    chunks = max(1, -(-codes.count() // size))
+    """A code list as arrays of at most `size` codes, hashed into numbered chunks, and the number of chunks."""
+    chunks = max(1, math.ceil(codes.count() / size))
     chunk = F.pmod(F.xxhash64(column), F.lit(chunks)).alias("chunk")
-    return codes.groupBy(chunk).agg(F.sort_array(F.collect_list(column)).alias("codes")), chunks
+    hashed = codes.groupBy(chunk).agg(F.sort_array(F.collect_list(column)).alias("codes"))
+    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("codes"), F.lit(size))))
+    return starts.select("chunk", F.slice("codes", "start", size).alias("codes")), chunks
 
 
 def rate_requests(countries: DataFrame, first_day: date, last_day: date | None = None) -> DataFrame:

@@ -143,7 +143,6 @@ def test_held_out_series_are_estimated_better_than_by_the_yearly_median(spark, l
     assert len(tested) >= 0.99 * values["hidden"].sum()
     errors = tested[["estimated_value", "median"]].sub(tested["indicator_value"], axis=0).abs()
     errors = errors.groupby(tested["indicator_code"]).mean()
-    print((errors["estimated_value"] / errors["median"]).describe())
     assert (errors["estimated_value"] / errors["median"]).mean() <= 0.8
 
 

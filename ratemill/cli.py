@@ -2,17 +2,18 @@
 
 import argparse
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.jobs import build, exports, fetch, file_loads, reporting, workflow
+from ratemill.jobs import build, exports, fetch, file_loads, reporting, training, workflow
 from ratemill.jobs.indicator_refresh import merge_indicators, refresh_indicators
 from ratemill.jobs.intake import FEEDS
 from ratemill.jobs.rate_backfill import backfill_rates
-from ratemill.jobs.rate_refresh import refresh_rates
+from ratemill.jobs.rate_refresh import refresh_rates, refresh_rates_incrementally
+from ratemill.quality.profiles import store_load_sketches
 from ratemill.queries import QUERIES
 from ratemill.session import build_session
 from ratemill.sources.inputs import Inputs
@@ -21,7 +22,13 @@ from ratemill.sources.transports import HttpTransport
 from ratemill.streaming import indicators, monitoring, rates
 from ratemill.streaming.runner import wait_for
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPLIES, RAW_RATES
+from ratemill.warehouse.tables import (
+    FAILED_INDICATOR_REPLIES,
+    LANDED_INDICATOR_REPLIES,
+    LANDED_RATE_REPLIES,
+    RAW_INDICATORS,
+    RAW_RATES,
+)
 
 SHOWN_ROWS = 50
 
@@ -42,6 +49,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        _show(result)
+
+
 def _replies(warehouse: Warehouse, inputs: Inputs, options: Namespace, landing: Table) -> DataFrame:
     replies = warehouse.read(landing) if options.landed else inputs.read(landing.name)
     return replies.where(F.col("fetched_at") >= options.fetched_since) if options.fetched_since else replies
@@ -79,7 +93,11 @@ def _fetch_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace)
 def _refresh_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Merge rate replies into the raw table and rebuild the rate models."""
     build.load_code_list(warehouse, inputs)
-    refresh_rates(warehouse, _replies(warehouse, inputs, options, LANDED_RATE_REPLIES), options.run_date)
+    replies = _replies(warehouse, inputs, options, LANDED_RATE_REPLIES)
+    if options.incremental:
+        _show(refresh_rates_incrementally(warehouse, replies, options.run_date))
+    else:
+        refresh_rates(warehouse, replies, options.run_date)
 
 
 def _backfill_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
@@ -112,9 +130,10 @@ def _load_files(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> Non
 
 
 def _export_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
-    """Write the fetched indicator observations as CSV."""
+    """Write the fetched indicator observations as CSV, and show the failed requests."""
     replies = _replies(warehouse, inputs, options, LANDED_INDICATOR_REPLIES)
     print(exports.export_indicators(warehouse, replies, options.output) or "There are no observations to export.")
+    _show(warehouse.read(FAILED_INDICATOR_REPLIES).drop("body"))
 
 
 def _export_rates(warehouse: Warehouse, _: Inputs, options: Namespace) -> None:
@@ -123,10 +142,19 @@ def _export_rates(warehouse: Warehouse, _: Inputs, options: Namespace) -> None:
 
 
 def _publish_reports(warehouse: Warehouse, *_) -> None:
-    """Rebuild the country-year panel, the indicator history and the checked averages."""
+    """Rebuild the country-year panel, the indicator history, the checked averages and the load sketches."""
     reporting.publish_panel(warehouse)
     reporting.publish_history(warehouse)
     reporting.publish_checked_averages(warehouse)
+    store_load_sketches(warehouse, warehouse.read(RAW_INDICATORS))
+
+
+def _predict(warehouse: Warehouse, _: Inputs, options: Namespace) -> None:
+    """Score the published panel with a stored model, which can first be trained on the earlier years."""
+    examples = training.LEARNERS[options.model].examples(warehouse.read(reporting.PANEL))
+    if options.train:
+        training.train_model(warehouse, options.model, examples, options.from_year)
+    _deliver(training.score(warehouse, options.model, examples, options.from_year), options)
 
 
 def _check(warehouse: Warehouse, *_) -> int:
@@ -142,75 +170,78 @@ def _stream(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Run streams until they have caught up, or at an interval until they are stopped."""
     build.load_code_list(warehouse, inputs)
     started = []
-    for start, table in map(STREAMS.get, options.names):
+    for start, table in map(STREAMS.get, options.streams):
         source = inputs.stream(table) if table else {feed.name: inputs.stream(feed.input_table) for feed in FEEDS}
         started.append(start(warehouse, source, options.every))
     wait_for(*started)
 
 
-def _query(_: None, inputs: Inputs, options: Namespace) -> None:
+def _query(_: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Run one query on the input tables, and show its first rows or save all of them."""
-    result = QUERIES[options.name](inputs.spark, inputs.folder)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
-
+    _deliver(QUERIES[options.name](inputs.spark, inputs.folder), options)
+
+
+_ARGUMENTS = {
+    "--input": dict(help="folder of the input tables"),
+    "--warehouse": dict(help="folder of the warehouse"),
+    "--prefix": dict(default="", help="prefix of the warehouse's catalog databases"),
+    "--select": dict(choices=build.MODELS, help="build only this model and its descendants"),
+    "--reset": dict(action="store_true", help="drop the stored raw rows first"),
+    "--api": dict(help="base URL of the provider"),
+    "--key-variable": dict(help="the executors' environment variable that holds the access key"),
+    "--requests-per-second": dict(type=float, default=HttpTransport.requests_per_second),
+    "--connections": dict(type=int, default=HttpTransport.connections),
+    "--retry-pause": dict(type=float, default=fetch.RETRY_PAUSE_SECONDS, help="in seconds"),
+    "--run-date": dict(type=date.fromisoformat, help="any day of the month to work on"),
+    "--until": dict(type=date.fromisoformat, help="go on through this day's month"),
+    "--landed": dict(action="store_true", help="read the replies that a fetch landed in the warehouse"),
+    "--fetched-since": dict(type=date.fromisoformat, help="leave out replies from before this day"),
+    "--incremental": dict(action="store_true", help="update only the touched yearly averages"),
+    "--load-id": dict(help="name of this load; a rerun under the same name replaces it"),
+    "--rate-csv": dict(help="folder of rate load files"),
+    "--indicator-csv": dict(help="folder of indicator load files"),
+    "--output": dict(help="folder in which the export gets a subfolder"),
+    "--from-year": dict(type=int, help="first year to score"),
+    "--train": dict(action="store_true", help="first train the model on the years before"),
+    "--every": dict(help="interval between batches, such as '1 minute'"),
+    "--save": dict(help="new folder for the whole result as Parquet"),
+    "model": dict(choices=list(training.LEARNERS)),
+    "streams": dict(nargs="+", choices=list(STREAMS)),
+    "name": dict(choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s"),
+}
 
-def _shared_options() -> list[argparse.ArgumentParser]:
-    groups = data, store, landed, since, http, output = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    data.add_argument("--input", required=True, help="folder of the input tables")
-    store.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    store.add_argument("--prefix", default="", help="prefix of the warehouse's catalog databases")
-    landed.add_argument("--landed", action="store_true", help="read the replies that a fetch landed in the warehouse")
-    since.add_argument("--fetched-since", type=date.fromisoformat, help="leave out replies from before this day")
-    http.add_argument("--api", required=True, help="base URL of the provider")
-    http.add_argument("--key-variable", help="executors' environment variable that holds the access key")
-    http.add_argument("--requests-per-second", type=float, default=HttpTransport.requests_per_second)
-    http.add_argument("--connections", type=int, default=HttpTransport.connections)
-    output.add_argument("--output", required=True, help="folder in which the export gets a subfolder")
-    return groups
+_HTTP = "--key-variable --requests-per-second --connections"
+_REPLIES = "--landed --fetched-since"
+
+# Per command: what it runs, the arguments that it needs, and those that it may have.
+_COMMANDS = {
+    "refresh-all": (_refresh_all, "--input --warehouse", ""),
+    "build": (_build, "--input --warehouse", "--select --reset"),
+    "fetch-rates": (_fetch_rates, "--input --warehouse --api --run-date", f"--until --retry-pause {_HTTP}"),
+    "fetch-indicators": (_fetch_indicators, "--input --warehouse --api", _HTTP),
+    "refresh-rates": (_refresh_rates, "--input --warehouse", f"--run-date --incremental {_REPLIES}"),
+    "backfill-rates": (_backfill_rates, "--input --warehouse", "--landed"),
+    "refresh-indicators": (_refresh_indicators, "--input --warehouse", f"--load-id {_REPLIES}"),
+    "merge-indicators": (_merge_indicators, "--input --warehouse", _REPLIES),
+    "load-files": (_load_files, "--input --warehouse", "--rate-csv --indicator-csv"),
+    "export-indicators": (_export_indicators, "--input --output", f"--warehouse {_REPLIES}"),
+    "export-rates": (_export_rates, "--warehouse --output", ""),
+    "publish-reports": (_publish_reports, "--warehouse", ""),
+    "predict": (_predict, "model --warehouse --from-year", "--train --save"),
+    "check": (_check, "--warehouse", ""),
+    "stream": (_stream, "streams --input --warehouse", "--every"),
+    "query": (_query, "name --input", "--save"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    data, store, landed, since, http, output = _shared_options()
-
-    def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    command(_refresh_all, data, store)
-    options = command(_build, data, store)
-    options.add_argument("--select", choices=build.MODELS, help="build only this model and its descendants")
-    options.add_argument("--reset", action="store_true", help="drop the stored raw rows first")
-    options = command(_fetch_rates, data, store, http)
-    options.add_argument("--run-date", type=date.fromisoformat, required=True, help="a day of the first month")
-    options.add_argument("--until", type=date.fromisoformat, help="a day of the last month")
-    options.add_argument("--retry-pause", type=float, default=fetch.RETRY_PAUSE_SECONDS, help="in seconds")
-    command(_fetch_indicators, data, store, http)
-    options = command(_refresh_rates, data, store, landed, since)
-    options.add_argument("--run-date", type=date.fromisoformat, help="load only this day's month")
-    command(_backfill_rates, data, store, landed)
-    options = command(_refresh_indicators, data, store, landed, since)
-    options.add_argument("--load-id", help="name of this load; a rerun under the same name replaces it")
-    command(_merge_indicators, data, store, landed, since)
-    options = command(_load_files, data, store)
-    options.add_argument("--rate-csv", help="folder of rate load files")
-    options.add_argument("--indicator-csv", help="folder of indicator load files")
-    command(_export_indicators, data, store, landed, since, output)
-    command(_export_rates, store, output)
-    command(_publish_reports, store)
-    command(_check, store)
-    options = command(_stream, data, store)
-    options.add_argument("names", nargs="+", choices=list(STREAMS))
-    options.add_argument("--every", help="interval between batches, such as '1 minute'")
-    options = command(_query, data)
-    options.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
-    options.add_argument("--output", help="new folder for the result as Parquet")
+    for name, (run, needed, optional) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, input=None, warehouse=None)
+        for argument in f"{needed} {optional} --prefix".split():
+            command.add_argument(argument, **_ARGUMENTS[argument]).required = argument in needed.split()
     return parser
 
 
@@ -218,6 +249,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    warehouse = Warehouse(spark, options.warehouse, options.prefix) if "warehouse" in options else None
-    inputs = Inputs(spark, options.input) if "input" in options else None
-    return options.run(warehouse, inputs, options) or 0
+    warehouse = Warehouse(spark, options.warehouse, options.prefix) if options.warehouse else Warehouse.temporary(spark)
+    return options.run(warehouse, Inputs(spark, options.input), options) or 0

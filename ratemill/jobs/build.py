@@ -113,6 +113,14 @@ def build_warehouse(warehouse: Warehouse, inputs: Inputs, select: str | None = N
     build_models(warehouse, select)
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Make a built warehouse visible to SQL in a new session, whose catalog may not remember it."""
+    for branch in BRANCHES:
+        publish_view(warehouse, branch)
+        for mart in branch.marts:
+            warehouse.register(mart.table)
+
+
 def report_unreadable_rates(warehouse: Warehouse) -> None:
     """List the rate and date texts that the staging view shows as null."""
     warehouse.replace(UNREADABLE_RATES, staging.unreadable_rates(warehouse.read(RAW_RATES)))
@@ -131,7 +139,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         return relation.agg(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("relation"),
-            F.lit("view" if layer == "staging" else "table").alias("kind"),
+            F.lit("view" if warehouse.is_view(layer, name) else "table").alias("kind"),
             F.count("*").alias("row_count"),
             F.lit(",".join(relation.columns)).alias("column_names"),
         )

@@ -104,9 +104,17 @@ def fx_source_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_rates(Warehouse.temporary(spark), requests, transport, retry_pause=0)
 
 
+def _replayed_indicator_fetch(inputs: Inputs, all_pages: bool) -> DataFrame:
+    transport = replay(latest_per_key(inputs.indicator_responses, PAGE_KEY, FETCH_ORDER), PAGE_KEY)
+    warehouse = Warehouse.temporary(inputs.spark)
+    return fetch_indicators(warehouse, inputs.countries, inputs.indicators, transport, all_pages)
+
+
 def indicator_source_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the recorded replies for the first page of every series, and report how each request ended."""
-    inputs = Inputs(spark, data_dir)
-    transport = replay(latest_per_key(inputs.indicator_responses, PAGE_KEY, FETCH_ORDER), PAGE_KEY)
-    warehouse = Warehouse.temporary(spark)
-    return fetch_indicators(warehouse, inputs.countries, inputs.indicators, transport, all_pages=False).drop("page")
+    return _replayed_indicator_fetch(Inputs(spark, data_dir), all_pages=False).drop("page")
+
+
+def indicator_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the recorded replies for every announced page of every series, so that no long series is cut short."""
+    return _replayed_indicator_fetch(Inputs(spark, data_dir), all_pages=True)

@@ -11,6 +11,7 @@ from ratemill.plans.indicator_series import LOAD_ORDER, VALUE_KEY, is_valid_read
 from ratemill.scratch import materialize
 from ratemill.sources.indicator_replies import indicator_rows
 from ratemill.sources.inputs import Inputs
+from ratemill.sources.replies import distinct_replies
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.table import BY_LOAD, by_hash
 from ratemill.warehouse.tables import FCT_INDICATOR, RAW_INDICATORS
@@ -30,7 +31,7 @@ def refresh_indicators(warehouse: Warehouse, responses: DataFrame, load_id: str
 
     Each run appends again. A scheduler that retries should pass its run's id as `load_id`.
     """
-    with taken_in(warehouse, INDICATOR_FEED, responses) as replies:
+    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
         warehouse.append(RAW_INDICATORS, indicator_rows(replies), load_id)
     build_models(warehouse, INDICATORS.view)
 
@@ -54,7 +55,7 @@ def merge_indicators(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     if not warehouse.partitions(CURRENT_VALUES):
         original = latest_values(warehouse.read(RAW_INDICATORS))
         warehouse.replace(CURRENT_VALUES, original.withColumn("response_id", F.lit(None)))
-    with taken_in(warehouse, INDICATOR_FEED, responses) as replies:
+    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
         rows = indicator_rows(replies)
         warehouse.append_new(UNKEYED_OBSERVATIONS, rows.where(~is_valid_reading()), ["response_id"])
         batch = latest_per_key(valid_readings(rows, "response_id"), VALUE_KEY, (*LOAD_ORDER, "response_id"))

@@ -35,25 +35,25 @@ FEEDS = (RATE_FEED, INDICATOR_FEED)
 
 def quarantine_failed(warehouse: Warehouse, feed: Feed, replies: DataFrame) -> None:
     """Add the failed ones among parsed replies to the feed's quarantine, each only once."""
-    warehouse.append_new(feed.quarantine, replies.where("failed"), ["response_id"])
+    warehouse.append_new(feed.quarantine, distinct_replies(replies.where("failed")), ["response_id"])
 
 
 def _take_in(warehouse: Warehouse, feed: Feed, responses: DataFrame, scratch: Scratch) -> DataFrame:
-    replies = scratch.keep(feed.parse(distinct_replies(responses)))
+    replies = scratch.keep(feed.parse(responses))
     quarantine_failed(warehouse, feed, replies)
     return replies
 
 
 @contextmanager
 def taken_in(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Iterator[DataFrame]:
-    """The distinct, parsed replies for the length of a `with` block, their failures quarantined."""
+    """The parsed replies for the length of a `with` block, their failures quarantined."""
     with Scratch(warehouse.spark) as scratch:
         yield _take_in(warehouse, feed, responses, scratch)
 
 
 def _trial_intake(inputs: Inputs, feed: Feed) -> DataFrame:
-    spark = inputs.spark
-    return _take_in(Warehouse.temporary(spark), feed, inputs.read(feed.input_table), Scratch(spark))
+    responses = distinct_replies(inputs.read(feed.input_table))
+    return _take_in(Warehouse.temporary(inputs.spark), feed, responses, Scratch(inputs.spark))
 
 
 def fx_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

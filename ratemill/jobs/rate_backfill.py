@@ -62,7 +62,11 @@ def load_due_months(warehouse: Warehouse, responses: DataFrame) -> None:
         with taken_in(warehouse, RATE_FEED, responses.join(due, month == F.col("date"), "left_semi")) as replies:
             batch = scratch.keep(with_country_name(latest_rates(replies), warehouse.read(COUNTRIES)))
             upsert_rates(warehouse, batch)
-            failed = replies.groupBy(month.alias("date")).agg(F.count_if("failed").alias("failed_responses"))
+            failed = (
+                replies.where("failed")
+                .groupBy(month.alias("date"))
+                .agg(F.count_distinct("response_id").alias("failed_responses"))
+            )
             stored = (
                 warehouse.read(RAW_RATES, partitions)
                 .join(batch.select(*RATE_KEY, "response_id"), list(RATE_KEY), "left")

@@ -1,8 +1,9 @@
 """The monthly rate refresh: merge landed replies into the raw table, then rebuild what depends on it."""
 
+from calendar import monthrange
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,28 +30,38 @@ def upsert_rates(warehouse: Warehouse, batch: DataFrame) -> None:
 
 @contextmanager
 def rate_batch(warehouse: Warehouse, responses: DataFrame) -> Iterator[DataFrame]:
-    """The last fetched rate per currency and month, ready to merge. Unusable replies go to quarantine."""
+    """The last fetched rate per currency and month, ready to merge. Unusable replies go to quarantine.
+
+    A repeated delivery cannot change which rate came last, so bodies are never shuffled to remove it.
+    """
     with taken_in(warehouse, RATE_FEED, responses) as replies:
         with cached(with_country_name(latest_rates(replies), warehouse.read(COUNTRIES))) as batch:
             yield batch
 
 
+def _for_month_of(responses: DataFrame, run_date: date | None) -> DataFrame:
+    if run_date is None:
+        return responses
+    days = monthrange(run_date.year, run_date.month)[1]
+    return responses.where(F.col("run_date").between(run_date.replace(day=1), run_date.replace(day=days)))
+
+
 def refresh_rates(warehouse: Warehouse, responses: DataFrame, run_date: date | None = None) -> None:
     """Load the replies for the month of `run_date`, or for all months. Running again changes nothing."""
-    if run_date:
-        first = run_date.replace(day=1)
-        following = (first + timedelta(days=31)).replace(day=1)
-        responses = responses.where((F.col("run_date") >= first) & (F.col("run_date") < following))
-    with rate_batch(warehouse, responses) as batch:
+    with rate_batch(warehouse, _for_month_of(responses, run_date)) as batch:
         upsert_rates(warehouse, batch)
     build_models(warehouse, RATES.view)
 
 
-def refresh_touched_averages(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """After `upsert_rates`, bring the yearly mart up to date and return how the touched averages moved.
+def refresh_rates_incrementally(warehouse: Warehouse, responses: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Load like `refresh_rates`, but update only the touched yearly averages, and return how they moved."""
+    with rate_batch(warehouse, _for_month_of(responses, run_date)) as batch:
+        upsert_rates(warehouse, batch)
+        return _refresh_touched_averages(warehouse, batch)
 
-    Only the batch's years are read from the raw table, and only they are rewritten in the mart.
-    """
+
+def _refresh_touched_averages(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Read only the batch's years from the raw table, and rewrite only the years of the mart that moved."""
     countries = warehouse.read(COUNTRIES)
     group = F.struct(*AVERAGE_KEY).alias("group")
     touched = stage_rates(batch, countries)
@@ -99,6 +110,4 @@ def fct_usd_avg_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, RAW_RATES)
     warehouse.replace(FCT_USD_AVG, yearly_averages(inputs.raw_rates, inputs.countries))
-    with rate_batch(warehouse, inputs.rate_responses) as batch:
-        upsert_rates(warehouse, batch)
-        return refresh_touched_averages(warehouse, batch)
+    return refresh_rates_incrementally(warehouse, inputs.rate_responses)

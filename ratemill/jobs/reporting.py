@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.numbers import rate_total, rounded_mean
+from ratemill.functions.numbers import rounded_mean
 from ratemill.jobs.build import trial_warehouse
 from ratemill.plans.indicator_series import value_history
+from ratemill.plans.marts import currency_year_totals
 from ratemill.plans.panel import build_panel
-from ratemill.plans.staging import stage_rates
+from ratemill.plans.staging import stage_rates, typed_rates, with_country_code
 from ratemill.quality.checks import with_failed_checks
 from ratemill.quality.suites import RATE_CHECKS
 from ratemill.sources.inputs import Inputs
@@ -49,23 +50,30 @@ def publish_history(warehouse: Warehouse) -> None:
 
 
 def publish_checked_averages(warehouse: Warehouse) -> None:
-    """Quarantine the staged rates that fail any check, then publish yearly averages of the others."""
-    countries = warehouse.read(COUNTRIES)
-    rates = with_failed_checks(stage_rates(warehouse.read(RAW_RATES), countries), RATE_CHECKS, countries=countries)
-    failed = F.col("failed_checks").isNotNull()
-    warehouse.replace(QUARANTINED_RATES, rates.where(failed))
-
-    rate = F.col("passed_rate")
+    """Quarantine the staged rates that fail any check, then publish yearly averages of the others.
+
+    Totals are exact, so those of the passing rows are those of all rows less those of the quarantine.
+    That spares a second run of the checks, and no row can end up on both sides or on neither.
+    """
+    raw_rates, countries = warehouse.read(RAW_RATES), warehouse.read(COUNTRIES)
+    checked = with_failed_checks(stage_rates(raw_rates, countries), RATE_CHECKS, countries=countries)
+    warehouse.replace(QUARANTINED_RATES, checked.where(F.col("failed_checks").isNotNull()))
+
+    key = ["country_currency_code", "year"]
+    quarantined = currency_year_totals(warehouse.read(QUARANTINED_RATES)).select(
+        *key, F.col("rate_total").alias("quarantined_total"), F.col("row_count").alias("quarantined_rows")
+    )
+    totals = with_country_code(currency_year_totals(typed_rates(raw_rates)), countries, "inner")
+    passed_total = F.col("rate_total") - F.zeroifnull("quarantined_total")
     averages = (
-        rates.withColumn("passed_rate", F.when(~failed, F.col("exchange_rate")))
-        .groupBy("country_code", "year")
-        .agg(
-            rounded_mean(rate_total(rate), F.count(rate)).alias("avg_usd_exchange_rate"),
-            F.count(rate).alias("passed_rows"),
-            F.count_if(rate.isNull()).alias("quarantined_rows"),
-        )
+        totals.dropna(subset=key)
+        .join(quarantined, key, "left")
+        .fillna({"quarantined_rows": 0})
+        .withColumn("passed_rows", F.col("row_count") - F.col("quarantined_rows"))
+        .where(F.col("passed_rows") > 0)
+        .withColumn("avg_usd_exchange_rate", rounded_mean(passed_total, F.col("passed_rows")))
     )
-    warehouse.replace(CHECKED_AVERAGES, averages.where(F.col("passed_rows") > 0))
+    warehouse.replace(CHECKED_AVERAGES, averages)
 
 
 def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:

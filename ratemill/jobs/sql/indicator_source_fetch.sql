@@ -1,13 +1,3 @@
 -- The last reply to the first page of every country's every indicator.
--- uses: opened_indicator_replies
-SELECT country_code, indicator_code,
-       'https://stats.example/v2/countries/' || country_code || '/indicators/' || indicator_code
-           || '?format=json&per_page=100' AS url,
-       response_id, http_status,
-       CASE WHEN response_id IS NULL THEN 'no_reply' WHEN doc IS NULL THEN 'failed'
-            WHEN has_data THEN 'has_data' ELSE 'no_data' END AS outcome
-FROM (SELECT country_code, unnest((SELECT list(indicator_code) FROM indicators)) AS indicator_code FROM countries)
-LEFT JOIN (SELECT * FROM opened_indicator_replies WHERE page = 1
-           QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code
-                                      ORDER BY fetched_at DESC, response_id DESC) = 1)
-USING (country_code, indicator_code)
+-- uses: indicator_paged_fetch
+SELECT * EXCLUDE (page) FROM indicator_paged_fetch WHERE page = 1

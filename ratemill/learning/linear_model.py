@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from ratemill.operators.frames import small_frame
 from ratemill.warehouse import Table, Warehouse
 
-LAST_TRAINING_YEAR = 2018
-
 # Partial sums reach a fit in any order and disturb its last digits, which are therefore not kept.
 KEPT_DECIMALS = 6
 

@@ -1,22 +1,19 @@
 """An estimate of a year's inflation before it is published, from its rates and from earlier years.
 
-The model predicts the change from last year's inflation. Its Huber loss keeps a few crises from
-setting the coefficients for everyone.
+The model predicts the change from last year's inflation. Its Huber loss and the limits on its
+features keep a few crises and keying errors from setting the coefficients for everyone.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import clamp
 from ratemill.functions.periods import value_at
-from ratemill.learning.linear_model import LAST_TRAINING_YEAR, LinearModel
+from ratemill.learning.linear_model import LinearModel
 from ratemill.operators.regression import fit_huber
-from ratemill.plans.panel import by_country_in_years, read_panel
-from ratemill.scratch import materialize
-from ratemill.warehouse import Warehouse
+from ratemill.plans.panel import by_country_in_years
 
-MODEL_NAME = "inflation_nowcast"
-FEATURES = ("previous_inflation", "usual_inflation", "slide", "previous_slide", "usual_slide", "previous_growth")
+FEATURES = ("recent_inflation", "usual_inflation", "slide", "previous_slide", "usual_slide", "previous_growth")
 HUBER_THRESHOLD = 2.0
 MIN_EXAMPLES = 10 * len(FEATURES)
 
@@ -24,17 +21,20 @@ MIN_EXAMPLES = 10 * len(FEATURES)
 def examples(panel: DataFrame) -> DataFrame:
     """Features from the rates up to each year, and from the indicators of earlier years only."""
     years = by_country_in_years()
-    inflation, slide = F.col("inflation"), clamp(F.col("log_change"), -30, 60)
+    inflation = F.col("inflation")
+    prices, slide = clamp(inflation, -20, 100), clamp(F.col("log_change"), -30, 60)
     features = {
         "previous_inflation": value_at(inflation, years, -1),
-        "usual_inflation": F.avg(clamp(inflation, -20, 100)).over(years.rangeBetween(Window.unboundedPreceding, -1)),
+        "recent_inflation": value_at(prices, years, -1),
+        "usual_inflation": F.avg(prices).over(years.rangeBetween(Window.unboundedPreceding, -1)),
         "slide": slide,
         "previous_slide": value_at(slide, years, -1),
         "usual_slide": F.avg(slide).over(years),
         "previous_growth": value_at(clamp(F.col("gdp_growth_pct"), -25, 25), years, -1),
     }
     rows = panel.withColumns(features).dropna(subset=["log_change", "previous_inflation"])
-    return rows.select("country_code", "year", inflation, *FEATURES).fillna(0.0, subset=list(FEATURES))
+    rows = rows.fillna(0.0, subset=list(FEATURES))
+    return rows.select("country_code", "year", "previous_inflation", inflation, *FEATURES)
 
 
 def train(rows: DataFrame) -> LinearModel:
@@ -50,10 +50,3 @@ def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Each example's estimated inflation, beside last year's and, once it is published, its own."""
     estimate = F.col("previous_inflation") + model.score()
     return rows.select("country_code", "year", "previous_inflation", "inflation", estimate.alias("predicted_inflation"))
-
-
-def inflation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the nowcast on the years up to 2018, and estimate all later years with the stored model."""
-    rows, warehouse = materialize(examples(read_panel(spark, data_dir))), Warehouse.temporary(spark)
-    train(rows.where(F.col("year") <= LAST_TRAINING_YEAR)).save(warehouse, MODEL_NAME)
-    return predict(rows.where(F.col("year") > LAST_TRAINING_YEAR), LinearModel.load(warehouse, MODEL_NAME))

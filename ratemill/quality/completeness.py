@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.functions.numbers import finite_number
 from ratemill.functions.periods import month_start
 from ratemill.plans.indicator_series import valid_readings
 from ratemill.plans.rate_series import by_country_in_time, read_series
 from ratemill.scratch import materialize
 from ratemill.sources.indicator_replies import missing_pages
 from ratemill.sources.inputs import Inputs
+from ratemill.sources.rate_replies import parse_rate_replies
+from ratemill.sources.replies import distinct_replies
 
 INDICATOR_CADENCE_DAYS = 365
 
@@ -86,6 +89,34 @@ def coverage(raw_indicators: DataFrame, countries: DataFrame, indicators: DataFr
     return filled.withColumns({"missing": listed - reporting, "coverage": reporting / listed})
 
 
+def symbol_answers(responses: DataFrame) -> DataFrame:
+    """Per currency, how often usable replies were asked for it, and how often they fell short.
+
+    A reply is compared with its own request inside its row, so nothing is joined.
+    """
+    replies = parse_rate_replies(distinct_replies(responses)).where(~F.col("failed"))
+    asked, given = F.array_distinct(F.array_compact("symbols")), F.col("rates.key")
+    worthless = F.filter("rates", lambda rate: ~(finite_number(rate["value"]) > 0).eqNullSafe(True))["key"]
+    findings = {
+        "requested": asked,
+        "left_out": F.array_except(asked, given),
+        "unusable": F.array_intersect(asked, worthless),
+        "unrequested": F.array_except(given, asked),
+    }
+    return (
+        replies.withColumns(findings)
+        .unpivot([], list(findings), "finding", "currencies")
+        .select("finding", F.explode("currencies").alias("currency_code"))
+        .groupBy("currency_code")
+        .agg(*(F.count_if(F.col("finding") == name).alias(name) for name in findings))
+    )
+
+
+def fx_symbol_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currencies that seemingly successful replies leave out, give no positive rate for, or add unasked."""
+    return symbol_answers(Inputs(spark, data_dir).rate_responses)
+
+
 def fx_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of months for which each currency still lacks a usable rate."""
     return missing_months(read_series(spark, data_dir), Inputs(spark, data_dir).countries)

@@ -2,9 +2,7 @@
 -- uses: opened_indicator_replies
 WITH fetches AS (
     SELECT request_id, country_code, indicator_code, max(pages) AS pages_expected, list(page) AS received
-    FROM (SELECT *, CASE WHEN json_type(doc, '$[0].pages') = 'UBIGINT' THEN TRY_CAST(doc ->> '$[0].pages' AS INT) END AS pages
-          FROM opened_indicator_replies WHERE has_data)
-    WHERE pages BETWEEN 1 AND 10000 GROUP BY ALL
+    FROM opened_indicator_replies WHERE has_data AND pages BETWEEN 1 AND 10000 GROUP BY ALL
 )
 SELECT request_id, country_code, indicator_code, pages_expected, (pages_expected - len(lacking))::INT AS pages_received,
        coalesce(array_to_string(lacking, ','), '') AS missing_pages, len(lacking) = 0 AS complete

@@ -25,9 +25,10 @@ from ratemill.jobs import (
     rate_backfill,
     rate_refresh,
     reporting,
+    training,
     workflow,
 )
-from ratemill.learning import devaluation_warning, forecast, imputation, nowcast, peer_groups, regimes
+from ratemill.learning import forecast, imputation, peer_groups, regimes
 from ratemill.plans import indicator_series, rate_series
 from ratemill.quality import completeness, consistency, profiles, suites
 from ratemill.streaming import indicators, monitoring, rates
@@ -48,6 +49,7 @@ QUERIES: dict[str, Query] = {
         exports.fx_csv_round_trip,
         fetch.fx_source_fetch,
         fetch.indicator_source_fetch,
+        fetch.indicator_paged_fetch,
         file_loads.staged_file_validation,
         file_loads.fx_file_load,
         file_loads.indicator_file_load,
@@ -67,6 +69,7 @@ QUERIES: dict[str, Query] = {
         indicator_series.indicator_latest,
         rate_series.fx_monthly_series,
         rate_series.fx_returns,
+        completeness.fx_symbol_audit,
         completeness.fx_backfill_plan,
         completeness.source_freshness,
         completeness.indicator_coverage,
@@ -108,10 +111,10 @@ QUERIES: dict[str, Query] = {
         regressions.fx_robust_regression,
         regressions.fx_fixed_effects,
         similar_currencies.fx_similar_currencies,
-        devaluation_warning.devaluation_classifier,
+        training.devaluation_classifier,
         forecast.fx_forecast,
         imputation.indicator_imputation,
-        nowcast.inflation_nowcast,
+        training.inflation_nowcast,
         peer_groups.country_clusters,
         regimes.fx_regime_detection,
         indicators.indicator_stream_append,

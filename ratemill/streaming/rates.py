@@ -13,7 +13,6 @@ from ratemill.plans.marts import averages_from_totals, currency_year_totals
 from ratemill.plans.staging import typed_rates
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import FETCH_ORDER, latest_rates, parse_rate_replies, rate_rows, with_country_name
-from ratemill.sources.replies import distinct_replies
 from ratemill.streaming.runner import start, wait_for
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.table import by_year
@@ -50,7 +49,7 @@ def start_rate_quarantine(warehouse: Warehouse, responses: DataFrame, every: str
     """List unusable rate replies as they land."""
 
     def write(failed: DataFrame, _: int) -> None:
-        quarantine_failed(warehouse, RATE_FEED, distinct_replies(failed))
+        quarantine_failed(warehouse, RATE_FEED, failed)
 
     return start(warehouse, "rate_quarantine", parse_rate_replies(responses).where("failed"), write, every)
 

@@ -94,6 +94,10 @@ class Warehouse:
         """A table or view as SQL users see it."""
         return self.spark.table(f"{self.prefix}{layer}.{name}")
 
+    def is_view(self, layer: str, name: str) -> bool:
+        """Whether the catalog knows a relation as a view and not as a table."""
+        return self.spark.catalog.getTable(f"{self.prefix}{layer}.{name}").tableType == "VIEW"
+
     def partitions(self, table: Table) -> set[str]:
         """The stored partitions of a table, each named by its values joined with slashes."""
         levels = table.partition_columns

@@ -75,6 +75,7 @@ def test_fetched_replies_reach_the_panel(spark, data, store, prefix, monkeypatch
     ("arguments", "written"),
     [
         (["build", "--select", "dim_countries", "--reset"], "marts.dim_countries"),
+        (["refresh-rates", "--incremental", "--run-date", "2026-02-28"], "marts.fct_usd_avg"),
         (["backfill-rates"], "audit.rate_refresh_ledger"),
         (["merge-indicators"], "marts.indicator_current"),
         (["stream", "provider-health", "yearly-averages"], "live.fct_usd_avg"),
@@ -86,13 +87,23 @@ def test_a_command_writes_its_table(spark, data, store, prefix, arguments, writt
 
 
 def test_exports_can_be_loaded_again(spark, tmp_path, data, store, prefix, capsys):
-    cli.main(["export-indicators", *data, *store, "--output", str(tmp_path)])
     cli.main(["export-rates", *store, "--output", str(tmp_path)])
-    indicators, rates = capsys.readouterr().out.splitlines()
+    cli.main(["export-indicators", *data, "--output", str(tmp_path)])
+    rates, indicators, *_ = capsys.readouterr().out.splitlines()
     cli.main(["load-files", *data, *store, "--indicator-csv", indicators, "--rate-csv", rates])
     assert spark.table(f"{prefix}raw.indicator_raw").count() == 1
 
 
+def test_a_trained_model_scores_in_a_later_run(spark, folders, store, capsys):
+    cli.main(["build", "--input", folders["awkward"], *store, "--select", "dim_indicators"])
+    cli.main(["publish-reports", *store])
+    shown = []
+    for extra in (["--train"], []):
+        cli.main(["predict", "devaluation_warning", *store, "--from-year", "2024", *extra])
+        shown.append(capsys.readouterr().out)
+    assert shown[0] == shown[1] and "EGY" in shown[0]
+
+
 def test_a_query_result_can_be_saved(spark, tmp_path, data):
-    cli.main(["query", "dim_countries", *data, "--output", str(tmp_path / "result")])
+    cli.main(["query", "dim_countries", *data, "--save", str(tmp_path / "result")])
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("EGY", "Egypt", "EGP")])

@@ -14,6 +14,7 @@ from ratemill.warehouse import Warehouse, tables
 from tests.support import (
     COUNTRY_ROWS,
     GDP,
+    assert_as_stated,
     assert_rows,
     data_files,
     indicator_reply,
@@ -87,6 +88,13 @@ def test_staging_is_a_view_that_follows_the_raw_table(spark, seeded):
     assert seeded.published("staging", "stg_exchange_rate").count() == 5
 
 
+def test_a_built_warehouse_can_be_attached_to_another_catalog(spark, warehouse, inputs):
+    build.build_warehouse(warehouse, inputs)
+    attached = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_")
+    build.attach(attached)
+    assert_as_stated(build.inventory(attached), inputs.folder, "warehouse_build")
+
+
 def test_unreadable_texts_are_reported(seeded):
     build.report_unreadable_rates(seeded)
     assert_rows(seeded.read(build.UNREADABLE_RATES), [("date", "x", 1), ("usd_exchange_rate", "N/A", 1)])
@@ -110,9 +118,7 @@ def test_a_run_date_selects_its_month(warehouse, inputs):
 def test_the_incremental_mart_equals_a_rebuild_and_leaves_other_years(seeded, inputs):
     seeded.replace(tables.FCT_USD_AVG, yearly_averages(inputs.raw_rates, inputs.countries))
     before = data_files(seeded.path(tables.FCT_USD_AVG))
-    with rate_refresh.rate_batch(seeded, inputs.rate_responses) as batch:
-        rate_refresh.upsert_rates(seeded, batch)
-        rate_refresh.refresh_touched_averages(seeded, batch)
+    rate_refresh.refresh_rates_incrementally(seeded, inputs.rate_responses)
     assert_rows(seeded.read(tables.FCT_USD_AVG), REFRESHED)
     assert [path.parent.name for path in before - data_files(seeded.path(tables.FCT_USD_AVG))] == ["part_year=2025"]
 

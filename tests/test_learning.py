@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out data, no look-ahead, and equal reruns."""
 
 import math
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -22,7 +23,7 @@ from ratemill.queries import QUERIES
 from ratemill.sources.inputs import Inputs
 from tests.support import assert_rows, rows_of, settings_changed, stated
 
-MODELS = [name for name, query in QUERIES.items() if ".learning." in query.__module__]
+MODELS = [name for name, query in QUERIES.items() if re.search("learning|training", query.__module__)]
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from ratemill.functions.periods import month_start
 from ratemill.operators.frames import small_frame
 from ratemill.operators.vectors import sum_over_blocks, to_matrix, to_vectors
 from ratemill.plans.rate_series import log_returns, read_series
-from ratemill.scratch import cached
+from ratemill.scratch import Scratch
 
 # Returns are limited to this size, so that one devaluation cannot pass for a worldwide move.
 RETURN_LIMIT = 0.1
@@ -29,7 +29,8 @@ def common_factor(returns: DataFrame) -> DataFrame:
     It is the leading eigenvector of the month-by-month Gram matrix, which Spark sums over countries
     and whose size only the calendar decides.
     """
-    with cached(to_vectors(returns, ["country_code"], "month_number", "log_return")) as vectors:
+    with Scratch(returns.sparkSession) as scratch:
+        vectors = scratch.keep(to_vectors(returns, ["country_code"], "month_number", "log_return"))
         currencies = dict(vectors.select(F.explode("positions").alias("month")).groupBy("month").count().collect())
         months = sorted(currencies)
         gram = _gram_matrix(vectors, months)

@@ -16,6 +16,8 @@ from ratemill.warehouse.tables import (
     DIM_INDICATORS,
     FCT_INDICATOR,
     FCT_USD_AVG,
+    MERGED_RATE_FILES,
+    RATE_LEDGER,
     RAW_INDICATORS,
     RAW_RATES,
 )
@@ -66,12 +68,13 @@ MODELS = tuple(name for branch in BRANCHES for name in (branch.view, *(mart.tabl
 
 
 def set_up(warehouse: Warehouse, reset: bool = False) -> None:
-    """Create the layers and the typed raw tables. Stored raw rows are dropped only on `reset`."""
+    """Create the layers and the typed raw tables. Only `reset` drops raw rows, and the record of their loads."""
     for layer in LAYERS:
         warehouse.create_layer(layer)
     for table in RAW_TABLES:
         warehouse.register(table)
-        if reset:
+    if reset:
+        for table in (RATE_LEDGER, MERGED_RATE_FILES, *RAW_TABLES):
             warehouse.truncate(table)
 
 

@@ -16,7 +16,7 @@ from ratemill.sources.rate_replies import RATE_KEY, RATE_VALUES
 from ratemill.sources.staged_files import parse_files, validate_files
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.table import BY_LOAD
-from ratemill.warehouse.tables import RAW_INDICATORS, RAW_RATES
+from ratemill.warehouse.tables import MERGED_RATE_FILES, RAW_INDICATORS, RAW_RATES
 
 REJECTED_FILES = Table(
     "audit",
@@ -24,7 +24,6 @@ REJECTED_FILES = Table(
     "file_id bigint, file_name string, target_table string, staged_at timestamp_ntz, verdict string",
     BY_LOAD,
 )
-MERGED_RATE_FILES = Table("audit", "merged_rate_files", "file_id bigint", BY_LOAD)
 INDICATOR_FILE_CLAIMS = Table("audit", "indicator_file_claims", "file_name string, digest string", BY_LOAD)
 
 STAGING_ORDER = ("staged_at", "file_id")
@@ -58,11 +57,15 @@ def net_effect(records: DataFrame) -> DataFrame:
 
 
 def load_rate_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
-    """Merge the staged rate files that no earlier run has merged, all in one pass."""
-    with _accepted(warehouse, parse_files(staged_files, RAW_RATES.name)) as files:
-        waiting = files.join(warehouse.read(MERGED_RATE_FILES), "file_id", "left_anti")
-        upsert_rates(warehouse, net_effect(waiting.select(*STAGING_ORDER, F.inline("records"))))
-        warehouse.append(MERGED_RATE_FILES, waiting)
+    """Merge the staged rate files that no earlier run has merged, all in one pass.
+
+    After a stop between the merge and its record, the files are merged again. That changes nothing,
+    except that records without a key are inserted a second time.
+    """
+    waiting = staged_files.join(warehouse.read(MERGED_RATE_FILES), "file_id", "left_anti")
+    with _accepted(warehouse, parse_files(waiting, RAW_RATES.name)) as files:
+        upsert_rates(warehouse, net_effect(files.select(*STAGING_ORDER, F.inline("records"))))
+        warehouse.append(MERGED_RATE_FILES, files)
 
 
 def load_indicator_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
@@ -74,10 +77,10 @@ def load_indicator_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
     identity = ["file_name", "digest"]
     loaded = warehouse.read(INDICATOR_FILE_CLAIMS, warehouse.partitions(RAW_INDICATORS))
     digested = staged_files.withColumn("digest", F.sha2("csv_text", 256))
-    with _accepted(warehouse, parse_files(digested, RAW_INDICATORS.name)) as files:
-        waiting = files.dropDuplicates(identity).join(loaded, identity, "left_anti")
-        load_id = warehouse.append(INDICATOR_FILE_CLAIMS, waiting)
-        warehouse.append(RAW_INDICATORS, waiting.select(F.inline("records")), load_id)
+    waiting = digested.dropDuplicates(["target_table", *identity]).join(loaded, identity, "left_anti")
+    with _accepted(warehouse, parse_files(waiting, RAW_INDICATORS.name)) as files:
+        load_id = warehouse.append(INDICATOR_FILE_CLAIMS, files)
+        warehouse.append(RAW_INDICATORS, files.select(F.inline("records")), load_id)
 
 
 def load_rate_csv(warehouse: Warehouse, path: str) -> None:

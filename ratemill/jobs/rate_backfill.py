@@ -15,15 +15,8 @@ from ratemill.jobs.rate_refresh import upsert_rates
 from ratemill.scratch import Scratch
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import RATE_KEY, latest_rates, with_country_name
-from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.tables import COUNTRIES, RAW_RATES
-
-LEDGER = Table(
-    "audit",
-    "rate_refresh_ledger",
-    "date string, state string, responses bigint, fingerprint bigint, original_rows bigint, "
-    "failed_responses bigint, merged_rows bigint, stored_rows bigint",
-)
+from ratemill.warehouse import Warehouse
+from ratemill.warehouse.tables import COUNTRIES, RATE_LEDGER, RAW_RATES
 
 DRILL_STOPS_BEFORE = "2026-01-01"
 
@@ -36,7 +29,7 @@ def _due_months(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         .groupBy("date")
         .agg(F.count("*").alias("responses"), F.bit_xor(F.xxhash64("response_id")).alias("fingerprint"))
     )
-    return landed.join(warehouse.read(LEDGER).where(F.col("state") != "opened"), landed.columns, "left_anti")
+    return landed.join(warehouse.read(RATE_LEDGER).where(F.col("state") != "opened"), landed.columns, "left_anti")
 
 
 def _record(warehouse: Warehouse, months: DataFrame, state: str, *counts: DataFrame) -> None:
@@ -45,7 +38,7 @@ def _record(warehouse: Warehouse, months: DataFrame, state: str, *counts: DataFr
     months = months.fillna(0).withColumn("state", F.lit(state))
     # The original count is written once and then kept, so a replay cannot turn inserts into updates.
     updated = [column for column in months.columns if column not in ("date", "original_rows")]
-    warehouse.upsert(LEDGER, months, ["date"], updated)
+    warehouse.upsert(RATE_LEDGER, months, ["date"], updated)
 
 
 def load_due_months(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -78,7 +71,7 @@ def load_due_months(warehouse: Warehouse, responses: DataFrame) -> None:
 
 def publish_loaded_months(warehouse: Warehouse) -> None:
     """Rebuild the rate view and marts if any loaded month is not in them yet."""
-    waiting = warehouse.read(LEDGER).where(F.col("state") == "loaded").select("date")
+    waiting = warehouse.read(RATE_LEDGER).where(F.col("state") == "loaded").select("date")
     if not waiting.isEmpty():
         build_models(warehouse, RATES.view)
         _record(warehouse, waiting, "published")
@@ -89,7 +82,7 @@ def backfill_rates(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     load_due_months(warehouse, responses)
     publish_loaded_months(warehouse)
     inserted = F.col("stored_rows") - F.col("original_rows")
-    return warehouse.read(LEDGER).select(
+    return warehouse.read(RATE_LEDGER).select(
         F.col("date").cast("date").alias("month_start"),
         "responses",
         "failed_responses",

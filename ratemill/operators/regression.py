@@ -1,7 +1,7 @@
 """Linear fits that MLlib lacks: one model per group, and the Huber loss with a fixed threshold."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import varies
 from ratemill.operators.vectors import sum_over_blocks
-from ratemill.scratch import cached
+from ratemill.scratch import Scratch
 
 # A variable counts as fully explained by others if less than this share of its variance is left.
 COLLINEAR = 1e-11
@@ -83,14 +83,35 @@ def _huber_terms(design: np.ndarray, residuals: np.ndarray, threshold: float) ->
     )
 
 
+def _descend(evaluate: Callable[[np.ndarray], list[np.ndarray]], width: int) -> tuple[np.ndarray, float]:
+    """The weights that minimise the loss whose `_huber_terms` are given by `evaluate`, and that loss.
+
+    Steps start as reweighted least squares, which always descends, and turn into Newton's, which ends
+    on the exact minimiser once it is settled which rows are outliers.
+    """
+    weights, damping = np.zeros(width), 1.0
+    loss, downhill, inlying, outlying = evaluate(weights)
+    for _ in range(MAX_PASSES):
+        step = np.linalg.lstsq(inlying + damping * outlying, downhill)[0]
+        if np.abs(step).max() <= STEP_TOLERANCE * (1 + np.abs(weights).max()):
+            return weights, float(loss)
+        trial = evaluate(weights + step)
+        if trial[0] <= loss * (1 + 1e-14) or damping == 1:
+            weights, damping = weights + step, damping / 100
+            loss, downhill, inlying, outlying = trial
+        else:
+            damping = min(1.0, damping * 10)
+    raise RuntimeError(f"The Huber fit did not converge in {MAX_PASSES} passes.")
+
+
 def fit_huber(rows: DataFrame, target: str, features: Sequence[str], threshold: float) -> HuberFit | None:
     """Minimise the summed Huber loss of a linear model over non-null rows; None if there are none.
 
-    Each step is one pass over the cached rows. Steps start as reweighted least squares, which always
-    descends, and turn into Newton's, which ends on the exact minimiser once the outliers are known.
+    The rows are stored once, and each step is one distributed pass over them.
     """
     width = len(features) + 1
-    with cached(rows.select(target, *features)) as points:
+    with Scratch(rows.sparkSession) as scratch:
+        points = scratch.keep(rows.select(target, *features))
         spreads = (F.when(varies(F.col(name)), F.stddev_pop(name)).otherwise(np.inf) for name in features)
         count, centre, scale = points.agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*spreads)).first()
         if not count:
@@ -105,21 +126,8 @@ def fit_huber(rows: DataFrame, target: str, features: Sequence[str], threshold:
             totals = sum_over_blocks(points, terms, (1 + width + 2 * width**2,))
             return [totals[0], totals[1 : width + 1], *totals[width + 1 :].reshape(2, width, width)]
 
-        weights, damping = np.zeros(width), 1.0
-        loss, downhill, inlying, outlying = evaluate(weights)
-        for _ in range(MAX_PASSES):
-            step = np.linalg.lstsq(inlying + damping * outlying, downhill)[0]
-            if np.abs(step).max() <= STEP_TOLERANCE * (1 + np.abs(weights).max()):
-                break
-            trial = evaluate(weights + step)
-            if trial[0] <= loss * (1 + 1e-14) or damping == 1:
-                weights, damping = weights + step, damping / 100
-                loss, downhill, inlying, outlying = trial
-            else:
-                damping = min(1.0, damping * 10)
-        else:
-            raise RuntimeError(f"The Huber fit of {target} did not converge in {MAX_PASSES} passes.")
+        weights, loss = _descend(evaluate, width)
 
     slopes = weights[1:] / scale
     intercept = float(weights[0] - slopes @ centre)
-    return HuberFit(count, intercept, tuple(slopes.tolist()), float(loss / count), bool(np.isfinite(scale).all()))
+    return HuberFit(count, intercept, tuple(slopes.tolist()), loss / count, bool(np.isfinite(scale).all()))

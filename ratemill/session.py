@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON bodies and rate series compress so well that a megabyte of shuffle is a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterative fits run the same plans again and again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -81,7 +81,7 @@ class HttpTransport:
         reply = {"response_id": secrets.randbits(63), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
         try:
             status, body = self.get(address, self.timeout)
-        except (OSError, HTTPException) as error:
+        except (OSError, HTTPException, ValueError) as error:
             # Only the kind of error is kept, because its message may quote the address and the key.
             return {**reply, "error_text": type(error).__name__}
         if key:

@@ -11,6 +11,15 @@ LANDED_INDICATOR_REPLIES = Table("landing", "indicator_responses", schemas.INDIC
 RAW_RATES = Table("raw", "exchange_rate_raw", schemas.EXCHANGE_RATE_RAW, by_month("date"))
 RAW_INDICATORS = Table("raw", "indicator_raw", schemas.INDICATOR_RAW, BY_LOAD)
 
+# What has been merged into the raw rates so far.
+RATE_LEDGER = Table(
+    "audit",
+    "rate_refresh_ledger",
+    "date string, state string, responses bigint, fingerprint bigint, original_rows bigint, "
+    "failed_responses bigint, merged_rows bigint, stored_rows bigint",
+)
+MERGED_RATE_FILES = Table("audit", "merged_rate_files", "file_id bigint", BY_LOAD)
+
 FCT_USD_AVG = Table(
     "marts", "fct_usd_avg", "country_code string, avg_usd_exchange_rate decimal(10,3), year int", by_year("year")
 )

@@ -145,6 +145,13 @@ def test_a_backfill_resumes_from_stored_state(spark, seeded, inputs, monkeypatch
     assert data_files(reopened.root) == finished
 
 
+def test_a_backfill_starts_over_after_a_reset(warehouse, inputs):
+    rate_backfill.load_due_months(warehouse, inputs.rate_responses)
+    build.set_up(warehouse, reset=True)
+    rate_backfill.load_due_months(warehouse, inputs.rate_responses)
+    assert warehouse.read(tables.RAW_RATES).count() == 3
+
+
 def test_each_indicator_refresh_appends_and_rebuilds(seeded, inputs):
     nothing, replies = inputs.indicator_responses.where("false"), inputs.indicator_responses
     for responses, facts, names in [(nothing, 1, 1), (replies, 3, 2), (replies, 5, 2)]:

@@ -2,7 +2,7 @@
 -- uses: last_fetched_rates
 WITH rates AS (
     SELECT country_currency_code AS currency_code, date::DATE AS month_start,
-           TRY_CAST(trim(usd_exchange_rate) AS DECIMAL(8, 3)) AS rate
+           TRY_CAST(TRY_CAST(trim(usd_exchange_rate) AS DECIMAL(38, 20)) AS DECIMAL(8, 3)) AS rate
     FROM last_fetched_rates WHERE usd_rate IS NOT NULL
 )
 SELECT r.currency_code, r.month_start, p.rate AS previous_rate, r.rate,

@@ -31,7 +31,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "6g",
         # Many small, different queries never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Checksum files would double the number of tiny files that the tests write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "1000",
         # A zone with a half-hour offset and summer time exposes any dependence on the session's zone.

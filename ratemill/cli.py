@@ -65,6 +65,11 @@ def _transport(options: Namespace) -> HttpTransport:
     return HttpTransport(options.requests_per_second, options.connections, key_variable=options.key_variable)
 
 
+def _init(_: Warehouse, inputs: Inputs, __: Namespace) -> None:
+    """Start an input folder with the five home countries and the three main indicators."""
+    inputs.create_missing()
+
+
 def _build(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Set up the warehouse, fill raw tables that are empty and build the models."""
     build.build_warehouse(warehouse, inputs, options.select, options.reset)
@@ -215,6 +220,7 @@ _REPLIES = "--landed --fetched-since"
 
 # Per command: what it runs, the arguments that it needs, and those that it may have.
 _COMMANDS = {
+    "init": (_init, "--input", ""),
     "refresh-all": (_refresh_all, "--input --warehouse", ""),
     "build": (_build, "--input --warehouse", "--select --reset"),
     "fetch-rates": (_fetch_rates, "--input --warehouse --api --run-date", f"--until --retry-pause {_HTTP}"),

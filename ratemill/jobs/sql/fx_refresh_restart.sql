@@ -4,6 +4,6 @@ SELECT month_start, responses, failed_responses, count(*) FILTER (action = 'inse
        count(*) FILTER (action = 'updated') AS rows_updated, count(action) AS stored_rows
 FROM (SELECT date_trunc('month', run_date)::DATE AS month_start, count(*) AS responses,
              count(*) FILTER (NOT usable) AS failed_responses
-      FROM judged_rate_replies GROUP BY ALL)
+      FROM opened_rate_replies GROUP BY ALL)
 LEFT JOIN merged_rates ON date = month_start::VARCHAR
 GROUP BY ALL

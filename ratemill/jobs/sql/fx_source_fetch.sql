@@ -1,8 +1,8 @@
 -- How far each request gets within four attempts.
--- uses: judged_rate_replies
+-- uses: opened_rate_replies
 WITH tries AS (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY attempt, response_id) AS turn
-    FROM judged_rate_replies QUALIFY turn <= 4
+    FROM opened_rate_replies QUALIFY turn <= 4
 ), ends AS (
     SELECT request_id, coalesce(min(turn) FILTER (usable), max(turn)) AS turn FROM tries GROUP BY ALL
 )

@@ -3,7 +3,7 @@
 WITH replies AS (
     SELECT 'fx' AS feed, response_id, http_status, doc, NOT usable AS invalid,
            (SELECT count(*) FROM fx_flatten f WHERE f.response_id = r.response_id) AS row_count
-    FROM judged_rate_replies r
+    FROM opened_rate_replies r
     UNION ALL
     SELECT 'indicator', response_id, http_status, doc,
            response_id IN (SELECT response_id FROM kept_observations WHERE NOT sound),

@@ -1,7 +1,7 @@
 """A year of monthly rate forecasts: a random walk whose drift counts only as far as it is significant.
 
 The same forecast is made from the end of every earlier year, and the bands are made just wide enough
-to have held 80% of those forecasts' outcomes. That is more honest than assuming normal returns.
+to have held 80% of those forecasts' outcomes, so they do not rest on returns being normal.
 """
 
 from itertools import accumulate
@@ -35,11 +35,12 @@ def _origins(history: DataFrame) -> DataFrame:
     """Per country and year: the last sound rate, and the drift and volatility known by then."""
     move = clamp(F.col("log_return"), -RETURN_LIMIT, RETURN_LIMIT)
     flagged = with_spike_flag(history).withColumn("last_rate", F.col("rate").cast("double"))
+    sound_then_late = F.struct(~F.col("is_spike"), F.col("month_number").alias("last_month"), "last_rate")
     years = (
         with_returns(flagged.withColumn("rate", F.when(~F.col("is_spike"), F.col("rate"))))
         .groupBy("country_code", F.year("month_start").alias("year"))
         .agg(
-            F.max(F.struct(~F.col("is_spike"), F.col("month_number").alias("last_month"), "last_rate")).alias("last"),
+            F.max(sound_then_late).alias("last"),
             F.count("*").alias("months"),
             F.count(move).alias("moves"),
             F.sum(move).alias("total"),

@@ -18,6 +18,7 @@ from ratemill.quality.checks import (
 )
 from ratemill.sources.inputs import Inputs
 
+# The sixteen checks on staged rates: every column has a value, and that value is a plausible one.
 RATE_CHECKS = (
     NotNull("country_code"),
     ListedIn("country_code", "countries", "country_code"),
@@ -37,6 +38,7 @@ RATE_CHECKS = (
     Between("day", 1, 31),
 )
 
+# The same kinds of check on staged indicators, and one on their key, which repeated loads break.
 INDICATOR_CHECKS = (
     NotNull("country_code"),
     ListedIn("country_code", "countries", "country_code"),

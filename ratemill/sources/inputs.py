@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill import schemas
+from ratemill.codes import HOME_COUNTRIES, MAIN_INDICATORS
+from ratemill.operators.frames import small_frame
 
 # Bounds one micro-batch, and with it the share of a hot key that one task can receive.
 BYTES_PER_TRIGGER = 16 << 30
@@ -32,6 +34,15 @@ class Inputs:
         # A stream accepts a single file only if the path is written as a pattern.
         return reader.parquet(self.path(f"{{{table}}}"))
 
+    def create_missing(self) -> None:
+        """Add the tables that the folder lacks: the home countries, the main indicators, and the rest empty."""
+        starters = {
+            "countries": [(*country, None) for country in HOME_COUNTRIES],
+            "indicators": [(code, label) for label, code in MAIN_INDICATORS.items()],
+        }
+        for table, ddl in schemas.INPUTS.items():
+            small_frame(self.spark, starters.get(table, []), ddl).write.parquet(self.path(table), mode="ignore")
+
     @property
     def countries(self) -> DataFrame:
         return self.read("countries")

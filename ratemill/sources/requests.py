@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.periods import month_text
+from ratemill.operators.joins import lookup
 
 RATE_API = "https://rates.example/api"
 INDICATOR_API = "https://stats.example/v2"
@@ -52,7 +53,7 @@ def indicator_requests(countries: DataFrame, indicators: DataFrame, fetch_id: st
     """
     chunks, count = _in_chunks(indicators, "indicator_code", INDICATORS_PER_CHUNK)
     per_chunk = countries.select("country_code", F.explode(F.expr(f"sequence(0L, {count - 1}L)")).alias("chunk"))
-    pairs = per_chunk.join(chunks, "chunk").select("country_code", F.explode("codes").alias("indicator_code"))
+    pairs = lookup(per_chunk, chunks, "chunk").select("country_code", F.explode("codes").alias("indicator_code"))
     request_id = F.xxhash64(F.lit(fetch_id), "country_code", "indicator_code")
     return pairs.withColumns({"request_id": request_id, "page": F.lit(1)})
 

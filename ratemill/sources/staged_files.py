@@ -58,8 +58,8 @@ def parse_files(files: DataFrame, target: str) -> DataFrame:
     )
     files = files.where(F.col("target_table") == target)
     parsed = with_computed(files, "records", F.when(csv_text.is_well_formed(text, len(columns)), named))
-    judged = with_computed(parsed, "verdict", verdict)
-    return judged.withColumn("records", F.when(F.col("verdict") == "ok", records)).drop("csv_text")
+    assessed = with_computed(parsed, "verdict", verdict)
+    return assessed.withColumn("records", F.when(F.col("verdict") == "ok", records)).drop("csv_text")
 
 
 def validate_files(files: DataFrame) -> DataFrame:

@@ -55,14 +55,15 @@ def test_layers_have_their_own_names_and_failed_checks_set_the_exit_status(spark
     assert cli.main(["check", *store]) == 1
 
 
-def test_fetched_replies_reach_the_panel(spark, data, store, prefix, monkeypatch):
+def test_a_new_user_gets_from_the_providers_to_the_panel(spark, tmp_path, store, prefix, monkeypatch):
     series = json.dumps([{"pages": 1}, [observation(2026, 5)]])
 
     def provider(url, timeout):
         return 200, series if "/countries/" in url else '{"timestamp": 1, "rates": {"EGP": 50}}'
 
     monkeypatch.setattr(cli, "_transport", lambda _: HttpTransport(1000, 1, get=provider))
-    api = ["--api", "https://provider.example"]
+    data, api = ["--input", str(tmp_path / "new")], ["--api", "https://provider.example"]
+    cli.main(["init", *data])
     assert cli.main(["fetch-rates", *data, *store, *api, "--run-date", "2026-03-09"]) == 0
     cli.main(["fetch-indicators", *data, *store, *api])
     for command in ("refresh-rates", "refresh-indicators"):
@@ -104,6 +105,7 @@ def test_a_trained_model_scores_in_a_later_run(spark, folders, store, capsys):
     assert shown[0] == shown[1] and "EGY" in shown[0]
 
 
-def test_a_query_result_can_be_saved(spark, tmp_path, data):
+def test_init_keeps_existing_tables_and_a_query_result_can_be_saved(spark, tmp_path, data):
+    cli.main(["init", *data])
     cli.main(["query", "dim_countries", *data, "--save", str(tmp_path / "result")])
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("EGY", "Egypt", "EGP")])

@@ -56,7 +56,7 @@ def is_number(text):
         return False
 
 
-def judge(target, text):
+def assess(target, text):
     if target not in WIDTHS:
         return "unknown_target", []
     records = read_records(text, WIDTHS[target])
@@ -94,7 +94,7 @@ def folder(request, folders):
 def test_validation(spark, folder):
     expected = []
     for file_id, _, target, _, text in rows_of(run_sql(folder, "FROM staged_files")):
-        verdict, records = judge(target, text)
+        verdict, records = assess(target, text)
         expected.append((file_id, target, verdict, len(records)))
     assert_rows(file_loads.staged_file_validation(spark, folder), expected)
 
@@ -103,7 +103,7 @@ def test_one_pass_equals_merging_the_rate_files_one_by_one(spark, folder):
     rows = [list(row) for row in rows_of(run_sql(folder, "FROM exchange_rate_raw"))]
     files = run_sql(folder, "FROM staged_files WHERE target_table = 'exchange_rate_raw' ORDER BY staged_at, file_id")
     for text in files["csv_text"].to_pylist():
-        for record in judge("exchange_rate_raw", text)[1]:
+        for record in assess("exchange_rate_raw", text)[1]:
             matches = [row for row in rows if row[1] == record[1] and row[4] == record[4] and record[1] and record[4]]
             for row in matches:
                 row[1:] = record[1:]
@@ -116,7 +116,8 @@ def test_each_distinct_indicator_file_is_appended(spark, folder):
     rows = rows_of(run_sql(folder, "FROM indicator_raw"))
     files = "SELECT DISTINCT file_name, csv_text FROM staged_files WHERE target_table = 'indicator_raw'"
     for _, text in rows_of(run_sql(folder, files)):
-        rows += [(*record[:5], record[5] and float(record[5]), record[6]) for record in judge("indicator_raw", text)[1]]
+        for *names, value, retrieved in assess("indicator_raw", text)[1]:
+            rows.append((*names, value and float(value), retrieved))
     assert_rows(file_loads.indicator_file_load(spark, folder), rows)
 
 

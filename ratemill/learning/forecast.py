@@ -29,6 +29,8 @@ ERROR_BINS_PER_UNIT = 100
 MAX_ERROR_BIN = 1000
 MIN_PAST_ERRORS = 100
 NORMAL_BAND_WIDTH = 1.2816
+# Where nearly all currencies are pegged, past errors would leave the few others no band at all.
+MIN_BAND_WIDTH = NORMAL_BAND_WIDTH / 2
 
 
 def _origins(history: DataFrame) -> DataFrame:
@@ -71,17 +73,18 @@ def _projection() -> tuple[Column, Column]:
 
 
 def _band_width(history: DataFrame, origins: DataFrame) -> float:
-    """How many standard deviations held `COVERAGE` of past outcomes. Hard pegs say nothing about that."""
+    """How many standard deviations held `COVERAGE` of past outcomes, from an exact histogram of errors."""
     forecast, spread = _projection()
     outcomes = history.withColumn("target_year", F.year("month_start")).join(origins, ["country_code", "target_year"])
     error = F.abs(F.log(F.col("rate") / forecast)) / spread
     error_bin = F.least(F.ceil(error * ERROR_BINS_PER_UNIT), F.lit(MAX_ERROR_BIN))
-    counts = dict(sorted(outcomes.where(F.col("volatility") > 2 * MIN_VOLATILITY).groupBy(error_bin).count().collect()))
+    counts = dict(sorted(outcomes.groupBy(error_bin).count().collect()))
     total = sum(counts.values())
     if total < MIN_PAST_ERRORS:
         return NORMAL_BAND_WIDTH
     held = zip(counts, accumulate(counts.values()))
-    return next(edge for edge, count in held if count >= COVERAGE * total) / ERROR_BINS_PER_UNIT
+    edge = next(edge for edge, count in held if count >= COVERAGE * total)
+    return max(edge / ERROR_BINS_PER_UNIT, MIN_BAND_WIDTH)
 
 
 def forecast_rates(series: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.functions.periods import epoch_seconds, hour_start
 from ratemill.jobs.intake import FEEDS
 from ratemill.operators.frames import union_all
+from ratemill.operators.joins import lookup
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.replies import FIRST_ERROR_STATUS, call_succeeded, distinct_replies
 from ratemill.streaming.runner import start, wait_for
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.table import by_quarter, by_year
+from ratemill.warehouse.table import BY_LOAD, by_year
 
 OUTAGE_MIN_RESPONSES = 3
 RECOVERY_WINDOW = timedelta(minutes=20)
@@ -29,14 +30,14 @@ HOURLY_HEALTH = Table(
 RATE_CALLS = Table(
     "live",
     "rate_calls",
-    "response_id bigint, request_id bigint, fetched_at timestamp_ntz, succeeded boolean",
-    by_quarter("fetched_at"),
+    "response_id bigint, request_id bigint, fetched_at timestamp_ntz, succeeded boolean, slot bigint",
+    BY_LOAD,
 )
 RECOVERIES = Table(
     "live",
     "rate_call_recoveries",
     "response_id bigint, request_id bigint, failed_at timestamp_ntz, recovery_id bigint, recovered_at timestamp_ntz",
-    by_quarter("failed_at"),
+    by_year("year(failed_at)"),
 )
 
 
@@ -101,20 +102,20 @@ def _match_recoveries(slotted_calls: DataFrame) -> DataFrame:
 def start_recovery_watch(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every failed rate call matched with the retry that recovered it, if there is one.
 
-    A join of two streams would need a watermark and lose late replies. Instead, calls are logged in a
-    table, and each batch matches again only the request slots that it touches.
+    A join of two streams would need a watermark and lose late replies. Instead, calls are appended to
+    a log, and each batch matches again only the request slots that it touches.
     """
 
-    def write(calls: DataFrame, _: int) -> None:
-        warehouse.upsert(RATE_CALLS, calls, ["response_id"])
-        reach = F.array(*(F.col("fetched_at") + windows * RECOVERY_WINDOW for windows in (-2, 2)))
-        nearby = warehouse.partitions_of(RATE_CALLS, calls.select(F.explode(reach).alias("fetched_at")))
-        touched = _in_slots(calls).select("request_id", "slot").distinct()
-        logged = _in_slots(warehouse.read(RATE_CALLS, nearby)).join(touched, touched.columns, "left_semi")
+    def write(calls: DataFrame, batch_id: int) -> None:
+        load = warehouse.append(RATE_CALLS, _in_slots(distinct_replies(calls)), f"batch-{batch_id}")
+        touched = warehouse.read(RATE_CALLS, [load]).select("request_id", "slot")
+        first, last = touched.agg(F.min("slot"), F.max("slot")).first()
+        nearby = warehouse.read(RATE_CALLS).where(F.col("slot").between(first, last))
+        logged = lookup(nearby, touched.distinct(), touched.columns).distinct()
         warehouse.upsert(RECOVERIES, _match_recoveries(logged), ["response_id"])
 
     calls = responses.select("response_id", "request_id", "fetched_at", call_succeeded().alias("succeeded"))
-    return start(warehouse, "rate_call_recoveries", distinct_replies(calls), write, every)
+    return start(warehouse, "rate_call_recoveries", calls, write, every)
 
 
 def source_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:

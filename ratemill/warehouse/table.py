@@ -28,11 +28,6 @@ def by_month(date_text: str) -> Layout:
     return (*by_year(year), ("part_month", f"IF({is_month}, substr({date_text}, 6, 2), 'other')"))
 
 
-def by_quarter(timestamp: str) -> Layout:
-    """One partition per calendar quarter of a non-null timestamp."""
-    return (("part_quarter", f"concat(string(year({timestamp})), 'Q', string(quarter({timestamp})))"),)
-
-
 def by_hash(column: str, buckets: int = 8) -> Layout:
     """A fixed number of partitions, chosen by the hash of a column."""
     return (("part_bucket", f"string(pmod(xxhash64({column}), {buckets}))"),)

@@ -60,6 +60,11 @@ def folders(data_root, tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def folder(request, folders) -> str:
+    return folders[request.param]
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     """A new warehouse that knows the home countries."""

@@ -86,11 +86,6 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     assert evaluate(spark, records, texts) == [[["a", 'b"c']] * 100_000, [["x", 'y",\n' * 100_000]]]
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def folder(request, folders):
-    return folders[request.param]
-
-
 def test_validation(spark, folder):
     expected = []
     for file_id, _, target, _, text in rows_of(run_sql(folder, "FROM staged_files")):

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill import folders
 from ratemill.jobs import build, exports, fetch, file_loads, reporting, training, workflow
 from ratemill.jobs.indicator_refresh import merge_indicators, refresh_indicators
 from ratemill.jobs.intake import FEEDS
@@ -16,7 +17,7 @@ from ratemill.jobs.rate_refresh import refresh_rates, refresh_rates_incrementall
 from ratemill.quality.profiles import store_load_sketches
 from ratemill.queries import QUERIES
 from ratemill.session import build_session
-from ratemill.sources.inputs import Inputs
+from ratemill.sources.inputs import Inputs, stream_files
 from ratemill.sources.requests import rate_requests
 from ratemill.sources.transports import HttpTransport
 from ratemill.streaming import indicators, monitoring, rates
@@ -97,7 +98,7 @@ def _fetch_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace)
 
 def _refresh_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Merge rate replies into the raw table and rebuild the rate models."""
-    build.load_code_list(warehouse, inputs)
+    build.prepare(warehouse, inputs, RAW_RATES)
     replies = _replies(warehouse, inputs, options, LANDED_RATE_REPLIES)
     if options.incremental:
         _show(refresh_rates_incrementally(warehouse, replies, options.run_date))
@@ -107,24 +108,27 @@ def _refresh_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) ->
 
 def _backfill_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Start or resume a rate refresh over many months, skipping those that are done."""
-    build.load_code_list(warehouse, inputs)
+    build.prepare(warehouse, inputs, RAW_RATES)
     replies = warehouse.read(LANDED_RATE_REPLIES) if options.landed else inputs.rate_responses
     _show(backfill_rates(warehouse, replies).orderBy(F.desc("month_start")))
 
 
 def _refresh_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Append indicator replies to the raw table and rebuild the indicator models."""
+    build.prepare(warehouse, inputs, RAW_INDICATORS)
     refresh_indicators(warehouse, _replies(warehouse, inputs, options, LANDED_INDICATOR_REPLIES), options.load_id)
 
 
 def _merge_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Merge indicator replies into the table of current values."""
+    build.prepare(warehouse, inputs, RAW_INDICATORS)
     changes = merge_indicators(warehouse, _replies(warehouse, inputs, options, LANDED_INDICATOR_REPLIES))
     _show(changes.groupBy("action").count())
 
 
 def _load_files(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Bulk-load the staged files, or the given folders of CSV files, into the raw tables."""
+    build.prepare(warehouse, inputs, *build.RAW_TABLES)
     if options.rate_csv:
         file_loads.load_rate_csv(warehouse, options.rate_csv)
     if options.indicator_csv:
@@ -173,10 +177,17 @@ def _check(warehouse: Warehouse, *_) -> int:
 
 def _stream(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Run streams until they have caught up, or at an interval until they are stopped."""
-    build.load_code_list(warehouse, inputs)
+    landed = {table.name: table for table in (LANDED_RATE_REPLIES, LANDED_INDICATOR_REPLIES) if options.landed}
+
+    def follow(name: str) -> DataFrame:
+        if name in landed:
+            return stream_files(inputs.spark, f"{warehouse.path(landed[name])}/part_*", landed[name].ddl)
+        return inputs.stream(name)
+
+    build.prepare(warehouse, inputs, RAW_RATES)
     started = []
     for start, table in map(STREAMS.get, options.streams):
-        source = inputs.stream(table) if table else {feed.name: inputs.stream(feed.input_table) for feed in FEEDS}
+        source = follow(table) if table else {feed.name: follow(feed.input_table) for feed in FEEDS}
         started.append(start(warehouse, source, options.every))
     wait_for(*started)
 
@@ -235,7 +246,7 @@ _COMMANDS = {
     "publish-reports": (_publish_reports, "--warehouse", ""),
     "predict": (_predict, "model --warehouse --from-year", "--train --save"),
     "check": (_check, "--warehouse", ""),
-    "stream": (_stream, "streams --input --warehouse", "--every"),
+    "stream": (_stream, "streams --input --warehouse", "--every --landed"),
     "query": (_query, "name --input", "--save"),
 }
 
@@ -253,7 +264,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
+    if not options.input and not folders.exists(spark, options.warehouse):
+        parser.error(f"there is no warehouse at {options.warehouse}")
     warehouse = Warehouse(spark, options.warehouse, options.prefix) if options.warehouse else Warehouse.temporary(spark)
     return options.run(warehouse, Inputs(spark, options.input), options) or 0

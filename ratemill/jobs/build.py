@@ -67,20 +67,18 @@ BRANCHES = (RATES, INDICATORS)
 MODELS = tuple(name for branch in BRANCHES for name in (branch.view, *(mart.table.name for mart in branch.marts)))
 
 
-def set_up(warehouse: Warehouse, reset: bool = False) -> None:
-    """Create the layers and the typed raw tables. Only `reset` drops raw rows, and the record of their loads."""
+def set_up(warehouse: Warehouse) -> None:
+    """Create the layers and the typed raw tables. What is stored already stays."""
     for layer in LAYERS:
         warehouse.create_layer(layer)
     for table in RAW_TABLES:
         warehouse.register(table)
-    if reset:
-        for table in (RATE_LEDGER, MERGED_RATE_FILES, *RAW_TABLES):
-            warehouse.truncate(table)
 
 
-def load_code_list(warehouse: Warehouse, inputs: Inputs) -> None:
-    """Replace the warehouse's list of countries, through which the rate view finds country codes."""
-    warehouse.replace(COUNTRIES, inputs.countries)
+def reset_raw(warehouse: Warehouse) -> None:
+    """Empty the raw tables and the records of what was loaded into them."""
+    for table in (RATE_LEDGER, MERGED_RATE_FILES, *RAW_TABLES):
+        warehouse.truncate(table)
 
 
 def seed_raw(warehouse: Warehouse, inputs: Inputs, *tables: Table) -> None:
@@ -90,6 +88,13 @@ def seed_raw(warehouse: Warehouse, inputs: Inputs, *tables: Table) -> None:
             warehouse.replace(table, inputs.read(table.name).withColumn("load_id", F.lit("initial")))
 
 
+def prepare(warehouse: Warehouse, inputs: Inputs, *raw_tables: Table) -> None:
+    """Get a new or used warehouse ready for a load: its layers, the current code list and the earlier raw rows."""
+    set_up(warehouse)
+    warehouse.replace(COUNTRIES, inputs.countries)
+    seed_raw(warehouse, inputs, *raw_tables)
+
+
 def publish_view(warehouse: Warehouse, branch: Branch) -> None:
     """Publish a branch's staging view."""
     warehouse.publish_view("staging", branch.view, branch.view_sql(warehouse))
@@ -110,9 +115,9 @@ def build_models(warehouse: Warehouse, select: str | None = None) -> None:
 
 def build_warehouse(warehouse: Warehouse, inputs: Inputs, select: str | None = None, reset: bool = False) -> None:
     """Set up a warehouse, fill raw tables that are still empty and build the selected models."""
-    set_up(warehouse, reset)
-    load_code_list(warehouse, inputs)
-    seed_raw(warehouse, inputs, *RAW_TABLES)
+    if reset:
+        reset_raw(warehouse)
+    prepare(warehouse, inputs, *RAW_TABLES)
     build_models(warehouse, select)
 
 

@@ -55,6 +55,8 @@ def refresh_rates(warehouse: Warehouse, responses: DataFrame, run_date: date | N
 
 def refresh_rates_incrementally(warehouse: Warehouse, responses: DataFrame, run_date: date | None = None) -> DataFrame:
     """Load like `refresh_rates`, but update only the touched yearly averages, and return how they moved."""
+    if not warehouse.partitions(FCT_USD_AVG):
+        build_models(warehouse, FCT_USD_AVG.name)
     with rate_batch(warehouse, _for_month_of(responses, run_date)) as batch:
         upsert_rates(warehouse, batch)
         return _refresh_touched_averages(warehouse, batch)

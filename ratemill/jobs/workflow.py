@@ -6,7 +6,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.jobs.build import inventory, load_code_list, seed_raw, set_up
+from ratemill.jobs.build import inventory, prepare, seed_raw
 from ratemill.jobs.indicator_refresh import refresh_indicators
 from ratemill.jobs.rate_refresh import refresh_rates
 from ratemill.quality.checks import all_passed
@@ -42,8 +42,7 @@ def refresh_everything(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
         seed_raw(warehouse, inputs, RAW_INDICATORS)
         refresh_indicators(warehouse, inputs.indicator_responses)
 
-    set_up(warehouse)
-    load_code_list(warehouse, inputs)
+    prepare(warehouse, inputs)
     with ThreadPoolExecutor() as pool:
         feeds = [pool.submit(inheritable_thread_target(warehouse.spark)(feed)) for feed in (rates, indicators)]
     errors = [feed.exception() for feed in feeds if feed.exception()]

@@ -12,6 +12,13 @@ from ratemill.operators.frames import small_frame
 BYTES_PER_TRIGGER = 16 << 30
 
 
+def stream_files(spark: SparkSession, pattern: str, ddl: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """Follow the Parquet files and folders that match a pattern, in batches of bounded size."""
+    reader = spark.readStream.schema(ddl).option("maxBytesPerTrigger", bytes_per_trigger)
+    # By default, Spark passes over a file that is a week older than the newest one it has seen.
+    return reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(pattern)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with a Parquet file or folder `<table>.parquet` for each table that a job reads."""
@@ -28,11 +35,8 @@ class Inputs:
 
     def stream(self, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """Follow a table as files are added to it."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[table]).option("maxBytesPerTrigger", bytes_per_trigger)
-        # By default, Spark passes over a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
         # A stream accepts a single file only if the path is written as a pattern.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        return stream_files(self.spark, self.path(f"{{{table}}}"), schemas.INPUTS[table], bytes_per_trigger)
 
     def create_missing(self) -> None:
         """Add the tables that the folder lacks: the home countries, the main indicators, and the rest empty."""

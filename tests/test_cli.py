@@ -70,13 +70,15 @@ def test_a_new_user_gets_from_the_providers_to_the_panel(spark, tmp_path, store,
         cli.main([command, *data, *store, "--landed", "--fetched-since", "2020-01-01"])
     cli.main(["publish-reports", *store])
     assert_rows(spark.table(f"{prefix}marts.country_year_panel").select("year", "gdp_local"), [(2026, 250.0)])
+    cli.main(["stream", "provider-health", *data, *store, "--landed"])
+    health = spark.table(f"{prefix}live.provider_health").groupBy("feed").sum("responses")
+    assert_rows(health, [("fx", 1), ("indicator", 15)])
 
 
 @pytest.mark.parametrize(
     ("arguments", "written"),
     [
         (["build", "--select", "dim_countries", "--reset"], "marts.dim_countries"),
-        (["refresh-rates", "--incremental", "--run-date", "2026-02-28"], "marts.fct_usd_avg"),
         (["backfill-rates"], "audit.rate_refresh_ledger"),
         (["merge-indicators"], "marts.indicator_current"),
         (["stream", "provider-health", "yearly-averages"], "live.fct_usd_avg"),
@@ -88,11 +90,22 @@ def test_a_command_writes_its_table(spark, data, store, prefix, arguments, writt
 
 
 def test_exports_can_be_loaded_again(spark, tmp_path, data, store, prefix, capsys):
+    cli.main(["build", *data, *store, "--select", "dim_countries"])
     cli.main(["export-rates", *store, "--output", str(tmp_path)])
     cli.main(["export-indicators", *data, "--output", str(tmp_path)])
     rates, indicators, *_ = capsys.readouterr().out.splitlines()
     cli.main(["load-files", *data, *store, "--indicator-csv", indicators, "--rate-csv", rates])
-    assert spark.table(f"{prefix}raw.indicator_raw").count() == 1
+    assert [spark.table(f"{prefix}raw.{name}").count() for name in ("indicator_raw", "exchange_rate_raw")] == [1, 1]
+
+
+def test_a_first_refresh_starts_from_the_earlier_raw_rows(spark, data, store, prefix):
+    cli.main(["refresh-rates", *data, *store, "--incremental", "--run-date", "2026-02-28"])
+    assert_rows(spark.table(f"{prefix}marts.fct_usd_avg"), [("EGY", Decimal("49.500"), 2026)])
+
+
+def test_a_mistyped_warehouse_does_not_pass_the_checks(spark, store):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["check", *store])
 
 
 def test_a_trained_model_scores_in_a_later_run(spark, folders, store, capsys):

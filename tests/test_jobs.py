@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 from ratemill.jobs import build, indicator_refresh, rate_backfill, rate_refresh, reporting, workflow
-from ratemill.plans.marts import yearly_averages
 from ratemill.scratch import shared_folder
 from ratemill.sources.inputs import Inputs
 from ratemill.warehouse import Warehouse, tables
@@ -116,7 +115,7 @@ def test_a_run_date_selects_its_month(warehouse, inputs):
 
 
 def test_the_incremental_mart_equals_a_rebuild_and_leaves_other_years(seeded, inputs):
-    seeded.replace(tables.FCT_USD_AVG, yearly_averages(inputs.raw_rates, inputs.countries))
+    build.build_models(seeded, "fct_usd_avg")
     before = data_files(seeded.path(tables.FCT_USD_AVG))
     rate_refresh.refresh_rates_incrementally(seeded, inputs.rate_responses)
     assert_rows(seeded.read(tables.FCT_USD_AVG), REFRESHED)
@@ -147,7 +146,7 @@ def test_a_backfill_resumes_from_stored_state(spark, seeded, inputs, monkeypatch
 
 def test_a_backfill_starts_over_after_a_reset(warehouse, inputs):
     rate_backfill.load_due_months(warehouse, inputs.rate_responses)
-    build.set_up(warehouse, reset=True)
+    build.reset_raw(warehouse)
     rate_backfill.load_due_months(warehouse, inputs.rate_responses)
     assert warehouse.read(tables.RAW_RATES).count() == 3
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.periods import month_start
 from ratemill.operators.frames import small_frame
-from ratemill.operators.vectors import sum_over_blocks, to_matrix, to_vectors
-from ratemill.plans.rate_series import log_returns, read_series
+from ratemill.operators.vectors import sum_over_blocks, to_matrix
+from ratemill.plans.rate_series import log_returns, read_series, return_vectors
 from ratemill.scratch import Scratch
 
 # Returns are limited to this size, so that one devaluation cannot pass for a worldwide move.
@@ -30,7 +30,7 @@ def common_factor(returns: DataFrame) -> DataFrame:
     and whose size only the calendar decides.
     """
     with Scratch(returns.sparkSession) as scratch:
-        vectors = scratch.keep(to_vectors(returns, ["country_code"], "month_number", "log_return"))
+        vectors = scratch.keep(return_vectors(returns))
         currencies = dict(vectors.select(F.explode("positions").alias("month")).groupBy("month").count().collect())
         months = sorted(currencies)
         gram = _gram_matrix(vectors, months)

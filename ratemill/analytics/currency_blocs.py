@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ratemill.operators.components import connected_components, local_components
 from ratemill.operators.joins import lookup
 from ratemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
-from ratemill.operators.vectors import to_matrix, to_vectors
-from ratemill.plans.rate_series import log_returns, read_series
+from ratemill.operators.vectors import to_matrix
+from ratemill.plans.rate_series import log_returns, read_series, return_vectors
 from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
 
@@ -66,7 +66,7 @@ def currency_blocs(returns: DataFrame, countries: DataFrame, block_size: int = B
     """Every country with its bloc's smallest code, the bloc's size and its own number of links."""
     identity = ["region_name", "positions", "values"]
     linkable = materialize(
-        to_vectors(returns, ["country_code"], "month_number", "log_return")
+        return_vectors(returns)
         .where((F.size("values") >= MIN_SHARED_MONTHS) & (F.array_min("values") < F.array_max("values")))
         .join(countries.dropna(subset="region_name"), "country_code")
         .select("country_code", *identity)

@@ -9,7 +9,7 @@ from ratemill.functions.periods import month_number, value_at
 from ratemill.operators.ranking import rank_within, ranked_median
 from ratemill.plans.indicator_series import LOAD_ORDER, SERIES_KEY, valid_readings
 from ratemill.plans.panel import MACRO_MEASURES, by_country_in_years, read_panel
-from ratemill.plans.rate_series import by_country_in_time, read_series
+from ratemill.plans.rate_series import read_series
 from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
 
@@ -45,9 +45,9 @@ def as_known_then(series: DataFrame, raw_indicators: DataFrame) -> DataFrame:
     placed = loads.withColumn("month_number", F.coalesce(known_from, F.lit(MONTH_SPAN)))
     news = placed.groupBy(*SERIES_KEY, "month_number").agg(F.max(F.struct("year", *LOAD_ORDER)).alias("reading"))
 
-    known = {}
+    known, so_far = {}, Window.partitionBy("country_code").orderBy("month_number")
     for name, main in MAIN_INDICATORS.items():
-        reading = F.max(F.when(code == main, F.col("reading"))).over(by_country_in_time())
+        reading = F.max(F.when(code == main, F.col("reading"))).over(so_far)
         known |= {f"{name}_year": reading["year"], name: reading["indicator_value"]}
     timeline = series.unionByName(news, allowMissingColumns=True).withColumns(known)
     return timeline.where(F.col("rate").isNotNull()).select("country_code", "month_start", "rate", *known)

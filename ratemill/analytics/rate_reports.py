@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.codes import HOME_CURRENCIES, MONTH_SPAN
 from ratemill.functions.numbers import median_rate, ratio
 from ratemill.plans.panel import yearly_depreciation
-from ratemill.plans.rate_series import by_country_in_time, read_series
+from ratemill.plans.rate_series import RATE_SERIES_KEY, by_country_in_time, read_series
 from ratemill.sources.inputs import Inputs
 
 MAX_BROADCAST_ROWS = 500_000
@@ -34,7 +34,7 @@ def period_summary(series: DataFrame) -> DataFrame:
     # One row holds a year's twelve months, so each period is a slice of it.
     by_month = F.array(*(F.max(F.when(F.col("month") == month, F.col("rate"))) for month in range(1, 13)))
     dated = series.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
-    years = dated.groupBy("country_code", "year").agg(by_month.alias("by_month"))
+    years = dated.groupBy(*RATE_SERIES_KEY, "year").agg(by_month.alias("by_month"))
 
     def period(grain: str, first_month: int, length: int) -> Column:
         return F.struct(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import median_rate, ratio, thousandths, whole_quotient
 from ratemill.functions.periods import value_at
-from ratemill.plans.rate_series import by_country_in_time, log_returns, read_series, with_returns
+from ratemill.plans.rate_series import RATE_SERIES_KEY, by_country_in_time, log_returns, read_series, with_returns
 
 MIN_RETURNS_FOR_VOLATILITY = 6
 VARIANCE_DECAY = 0.94
@@ -57,8 +57,8 @@ def max_drawdown(series: DataFrame) -> DataFrame:
     recovered = (trough_rate > peak_rate) & (month > worst["trough_month"]) & (rate <= peak_rate)
     return (
         series.withColumn("peak", F.min(F.struct(rate, month)).over(by_country_in_time()))
-        .withColumn("worst", F.min(fall).over(Window.partitionBy("country_code")))
-        .groupBy("country_code", "worst")
+        .withColumn("worst", F.min(fall).over(Window.partitionBy(*RATE_SERIES_KEY)))
+        .groupBy(*RATE_SERIES_KEY, "worst")
         .agg(F.min(F.when(recovered, month)).alias("recovery_month"))
         .select(
             "country_code",
@@ -79,7 +79,7 @@ def peg_spells(series: DataFrame, min_months: int = MIN_PEG_MONTHS) -> DataFrame
     months = series.withColumns({"breaks": ~holds.eqNullSafe(True), "months_to_next": to_next})
     return (
         months.withColumn("spell", F.sum(F.col("breaks").cast("int")).over(in_time))
-        .groupBy("country_code", "spell")
+        .groupBy(*RATE_SERIES_KEY, "spell")
         .agg(
             F.min("month_start").alias("start_month"),
             F.max("month_start").alias("end_month"),
@@ -90,7 +90,7 @@ def peg_spells(series: DataFrame, min_months: int = MIN_PEG_MONTHS) -> DataFrame
         )
         .where(F.col("months") >= min_months)
         .withColumn("ended_by", F.when(step == 1, "move").when(step > 1, "gap").otherwise("end_of_data"))
-        .drop("spell", "months_to_next")
+        .drop("currency_code", "spell", "months_to_next")
     )
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ratemill.codes import MONTH_SPAN
 from ratemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
-from ratemill.operators.vectors import to_matrix, to_vectors, used_positions
-from ratemill.plans.rate_series import log_returns, read_series
+from ratemill.operators.vectors import to_matrix, used_positions
+from ratemill.plans.rate_series import log_returns, read_series, return_vectors
 from ratemill.scratch import materialize
 
 MIN_MOVES = 36
@@ -74,7 +74,7 @@ def _nearest_in_tile(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) ->
 
 def similar_currencies(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Up to five neighbours per country, by the cosine of their monthly returns."""
-    moves = to_vectors(returns.where(F.col("log_return") != 0), ["country_code"], "month_number", "log_return")
+    moves = return_vectors(returns.where(F.col("log_return") != 0))
     vectors = materialize(moves.where(F.size("values") >= MIN_MOVES))
 
     # Ties go to the smaller code, so only the first few of many identical series can be anyone's neighbour.

@@ -6,14 +6,13 @@ to have held 80% of those forecasts' outcomes, so they do not rest on returns be
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.analytics.rate_risk import with_spike_flag
 from ratemill.functions.numbers import clamp
 from ratemill.functions.periods import month_number
-from ratemill.plans.panel import by_country_in_years
-from ratemill.plans.rate_series import read_series, with_returns
+from ratemill.plans.rate_series import RATE_SERIES_KEY, read_series, with_returns
 from ratemill.scratch import materialize
 
 FORECAST_YEAR = 2025
@@ -40,7 +39,7 @@ def _origins(history: DataFrame) -> DataFrame:
     sound_then_late = F.struct(~F.col("is_spike"), F.col("month_number").alias("last_month"), "last_rate")
     years = (
         with_returns(flagged.withColumn("rate", F.when(~F.col("is_spike"), F.col("rate"))))
-        .groupBy("country_code", F.year("month_start").alias("year"))
+        .groupBy(*RATE_SERIES_KEY, F.year("month_start").alias("year"))
         .agg(
             F.max(sound_then_late).alias("last"),
             F.count("*").alias("months"),
@@ -49,7 +48,8 @@ def _origins(history: DataFrame) -> DataFrame:
             F.sum(move * move).alias("squares"),
         )
     )
-    recent = by_country_in_years().rangeBetween(1 - LOOKBACK_YEARS, 0)
+    so_far = Window.partitionBy(*RATE_SERIES_KEY).orderBy("year")
+    recent = so_far.rangeBetween(1 - LOOKBACK_YEARS, 0)
     years = years.withColumns({name: F.sum(name).over(recent) for name in ("moves", "total", "squares")})
     moves, mean = F.col("moves"), F.try_divide("total", "moves")
     sample_variance = (F.col("squares") - moves * mean**2) / (moves - 1)
@@ -60,7 +60,7 @@ def _origins(history: DataFrame) -> DataFrame:
         (F.col("year") + 1).alias("target_year"),
         "last.last_month",
         "last.last_rate",
-        F.sum("months").over(by_country_in_years()).alias("history_months"),
+        F.sum("months").over(so_far).alias("history_months"),
         F.coalesce(mean * significance, F.lit(0.0)).alias("drift"),
         F.coalesce(F.sqrt(variance), F.lit(DEFAULT_VOLATILITY)).alias("volatility"),
     ).where(F.col("history_months") >= MIN_HISTORY_MONTHS)
@@ -89,7 +89,7 @@ def _band_width(history: DataFrame, origins: DataFrame) -> float:
 
 def forecast_rates(series: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """Forecasts and bands for the months of `year`, learned from earlier rates only, beside the actual rates."""
-    series = materialize(series.select("country_code", "month_start", "month_number", "rate"))
+    series = materialize(series.drop("candidates"))
     history = series.where(F.year("month_start") < year)
     origins = materialize(_origins(history))
     width = _band_width(history, origins)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ratemill.analytics.rate_risk import with_spike_flag
 from ratemill.functions.periods import month_start
-from ratemill.operators.vectors import repeatable, sum_over_blocks, to_matrix, to_vectors, used_positions
-from ratemill.plans.rate_series import log_returns, read_series
+from ratemill.operators.vectors import repeatable, sum_over_blocks, to_matrix, used_positions
+from ratemill.plans.rate_series import log_returns, read_series, return_vectors
 from ratemill.scratch import materialize
 
 # The ranges of each regime's mean and standard deviation of monthly log returns. Learning stays within
@@ -145,7 +145,7 @@ def label_regimes(vectors: DataFrame, model: RegimeModel) -> DataFrame:
 def detect_regimes(series: DataFrame) -> DataFrame:
     """Learn the regimes and label every month that has a return. Keying errors count as missing months."""
     returns = log_returns(with_spike_flag(series).where(~F.col("is_spike")))
-    vectors = materialize(to_vectors(returns, ["country_code"], "month_number", "log_return"))
+    vectors = materialize(return_vectors(returns))
     return label_regimes(vectors, learn_regimes(vectors))
 
 

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import from_thousandths, percent_change, ratio, thousandths
 from ratemill.functions.periods import month_start, months_since_start, plausible_year, value_at
+from ratemill.operators.vectors import to_vectors
 from ratemill.plans.staging import typed_rates, with_country_code
 from ratemill.sources.inputs import Inputs
 
+# Either code identifies a series. Grouping by both lets Spark reuse the shuffle of the country lookup.
+RATE_SERIES_KEY = ("country_code", "currency_code")
+
 _ABOVE_ANY_RATE = 100_000_000
 
 
 def by_country_in_time() -> WindowSpec:
     """One country's series, ordered so that range frames count calendar months."""
-    return Window.partitionBy("country_code").orderBy("month_number")
+    return Window.partitionBy(*RATE_SERIES_KEY).orderBy("month_number")
 
 
 def monthly_series(raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
@@ -60,7 +64,12 @@ def with_returns(series: DataFrame) -> DataFrame:
 def log_returns(series: DataFrame) -> DataFrame:
     """The months of a series that have a `log_return`."""
     returns = with_returns(series).where(F.col("log_return").isNotNull())
-    return returns.select("country_code", "month_start", "month_number", "log_return")
+    return returns.select(*RATE_SERIES_KEY, "month_start", "month_number", "log_return")
+
+
+def return_vectors(returns: DataFrame) -> DataFrame:
+    """One row per country, with the month numbers of its log returns as `positions` and their `values`."""
+    return to_vectors(returns, RATE_SERIES_KEY, "month_number", "log_return").drop("currency_code")
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Only `NotNull` fails a null. Text is compared exactly and bounds are inclusive.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
@@ -136,27 +136,33 @@ def violations(rows: DataFrame, checks: Sequence[RowCheck], **code_lists: DataFr
     return with_failed_checks(rows, checks, **code_lists).select(F.inline("failed_checks"), *rows.columns)
 
 
-def check_report(rows: DataFrame, checks: Sequence[Check], **code_lists: DataFrame) -> DataFrame:
+def check_report(
+    rows: DataFrame,
+    checks: Sequence[Check],
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    **code_lists: DataFrame,
+) -> DataFrame:
     """The number of `failing_rows` and the `status` of each check, from one scan of the model.
 
     Rows are first counted per combination of the columns that need a lookup or a uniqueness test,
-    so the joins to the code lists see each combination once and have no hot key.
+    so the joins to the code lists see each combination once and have no hot key. If some columns of
+    the model follow from those by a join, leave them out of `rows` and let `derive` add them later.
     """
-    grouping: list[str] = []
-    counts = [F.count("*").alias("_rows")]
-    totals = []
+    keys = {column for check in checks if isinstance(check, Unique) for column in check.key}
+    keys |= {check.column for check in checks if isinstance(check, ListedIn)}
+    counts, totals = [F.count("*").alias("_rows")], []
     for index, check in enumerate(checks):
         if isinstance(check, Unique):
-            grouping += check.key
             failing = F.sum(F.when(all_present(check.key), F.col("_rows"))) - F.count_distinct(*check.key)
-        elif isinstance(check, ListedIn):
-            grouping.append(check.column)
+        elif check.column in keys:
             failing = F.sum(F.when(check.fails(), F.col("_rows")))
         else:
             counts.append(F.count_if(check.fails()).alias(f"_failing_{index}"))
             failing = F.sum(f"_failing_{index}")
-        totals.append(_label(check, F.coalesce(failing, F.lit(0)).alias("failing_rows")))
-    groups = _looked_up(rows.groupBy(*dict.fromkeys(grouping)).agg(*counts), checks, code_lists)
+        totals.append(_label(check, F.zeroifnull(failing).alias("failing_rows")))
+
+    groups = rows.groupBy(*(column for column in rows.columns if column in keys)).agg(*counts)
+    groups = _looked_up(derive(groups) if derive else groups, checks, code_lists)
     report = groups.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
     return report.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
 

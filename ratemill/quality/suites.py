@@ -1,11 +1,13 @@
 """The checks on the two staging models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.codes import FIRST_YEAR, LAST_YEAR
 from ratemill.operators.frames import union_all
-from ratemill.plans.staging import stage_indicators, stage_rates
+from ratemill.plans.staging import stage_indicators, stage_rates, typed_rates, with_country_code
 from ratemill.quality.checks import (
     DATE_SHAPES,
     Between,
@@ -56,8 +58,9 @@ DATE_TEXT_COLUMNS = {"exchange_rate_raw": "date", "indicator_raw": "date_retriev
 
 
 def rate_report(raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
-    """The outcome of each of the `RATE_CHECKS`."""
-    return check_report(stage_rates(raw_rates, countries), RATE_CHECKS, countries=countries)
+    """The outcome of each of the `RATE_CHECKS`. Only counts are shuffled, never rows."""
+    add_country_code = partial(with_country_code, countries=countries)
+    return check_report(typed_rates(raw_rates), RATE_CHECKS, add_country_code, countries=countries)
 
 
 def indicator_report(raw_indicators: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def test_hashing_finds_nine_in_ten_neighbours_beside_a_crowd_of_copies(spark):
     returns = pd.DataFrame(np.vstack([followers, followers[[0] * 400]]), [f"C{index:04d}" for index in range(1200)])
     rows = [(*key, value) for key, value in returns.stack().items()]
     frame = small_frame(spark, rows, "country_code string, month_number int, log_return double")
+    frame = frame.withColumn("currency_code", frame["country_code"])
     assert hashing_shape(805, 60) == (7, 4)
 
     found = similar_currencies(frame, block_size=60).toPandas()

@@ -161,7 +161,7 @@ def test_planted_regimes_are_recovered(spark):
                 if draw.random() > 0.03:
                     rows.append((country, day, 1200 + month, Decimal(f"{rate:.3f}")))
     series = small_frame(spark, rows, "country_code string, month_start date, month_number int, rate decimal(8,3)")
-    labels = detect_regimes(series).toArrow().to_pandas()
+    labels = detect_regimes(series.withColumn("currency_code", series["country_code"])).toArrow().to_pandas()
     planted = pd.Series([truth[key] for key in zip(labels["country_code"], labels["month_start"])])
     assert len(labels) >= 0.9 * len(rows)
     assert (labels["regime"] == planted).groupby(planted).mean().min() >= 0.85

@@ -50,6 +50,13 @@ def test_the_raw_table_is_scanned_once(inputs, name):
 )
 def test_all_windows_over_a_series_share_one_shuffle(inputs, name):
     assert planned(inputs, name).count("Exchange hashpartitioning") == 2
+    with settings_changed(inputs.spark, CLUSTER_IN_MINIATURE):
+        assert "Exchange hashpartitioning(country_code" not in planned(inputs, name)
+
+
+def test_the_rate_checks_count_rows_before_they_join(inputs):
+    plan = planned(inputs, "fx_quality_suite")
+    assert plan.rindex("Join") < plan.rindex("partial_count")
 
 
 @pytest.mark.parametrize("name", ["fx_real_rate_index", "fx_point_in_time_join", "gdp_trend_cycle"])

@@ -7,6 +7,8 @@ cannot tell a sound reply from one with debris after it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratemill.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
@@ -33,9 +35,8 @@ def is_complete(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The elements of a complete JSON array, each as text; null for any other text."""
-    parsed = F.array(decode(_sealed(text), "array<array<string>>"))
-    seal = F.array(_seal(text))
-    return F.transform(parsed, lambda pair: F.when(F.get(pair, 1) == seal, F.get(pair, 0)))[0]
+    parsed, seal = decode(_sealed(text), "array<array<string>>"), F.array(_seal(text))
+    return let(parsed, lambda pair: F.when(F.get(pair, 1) == seal, F.get(pair, 0)))
 
 
 def quote_numbers(text: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.codes import RATE_SOURCE
 from ratemill.functions import json_text
+from ratemill.functions.binding import let
 from ratemill.functions.periods import month_text
 from ratemill.operators.frames import with_computed
 from ratemill.operators.merge import latest_per_key
@@ -18,12 +19,17 @@ FETCH_ORDER = ("fetched_at", "response_id")
 
 def _last_of_each_key(rates: Column) -> Column:
     """A decoded object's entries. JSON may repeat a key, and then the last one counts."""
-    keys, entries = F.map_keys(rates), F.map_entries(rates)
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
+    def last_of_runs(ordered: Column) -> Column:
+        last = F.filter(ordered, lambda entry, index: ~entry["key"].eqNullSafe(F.get(ordered, index + 1)["key"]))
+        return F.transform(last, lambda entry: entry.dropFields("place"))
+
+    def placed(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), index.alias("place"), entry["value"].alias("value"))
 
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
+    keys, entries = F.map_keys(rates), F.map_entries(rates)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, let(F.sort_array(F.transform(entries, placed)), last_of_runs)).otherwise(entries)
 
 
 def parse_rate_replies(responses: DataFrame) -> DataFrame:

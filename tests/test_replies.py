@@ -32,6 +32,13 @@ def test_rates_keep_every_digit_and_the_last_of_a_repeated_key(spark):
     assert_rows(rows, [(*entry, "1730437200.0", "2026-04-01") for entry in entries])
 
 
+def test_a_huge_reply_with_a_repeated_key_is_read_whole(spark):
+    entries = ", ".join(f'"C{index}": {index}' for index in range(100_000))
+    rows = rate_rows(rates(spark, rate_reply(1, "2026-04-01", f'{{"timestamp": 1, "rates": {{"C7": 0, {entries}}}}}')))
+    found = rows.select("country_currency_code", "usd_exchange_rate")
+    assert_rows(found, [(f"C{index}", str(index)) for index in range(100_000)])
+
+
 def test_the_last_fetched_rate_wins_even_if_it_is_null(spark):
     replies = rates(
         spark,

@@ -11,7 +11,7 @@ from ratemill.plans.indicator_series import VALUE_KEY, valid_readings
 from ratemill.sources.inputs import Inputs
 from ratemill.warehouse import Table, Warehouse
 
-# 2**14 registers give a standard error of 0.8%, in a sketch of at most 16 KB.
+# A sketch with 2**14 slots has a standard error of 0.8%, however many values it has seen.
 SKETCH_BITS = 14
 HEAVY_SHARE_PCT = 1
 
@@ -49,7 +49,9 @@ def store_load_sketches(warehouse: Warehouse, raw_indicators: DataFrame) -> None
     """Store a sketch of the keys of each load month. The rows must hold whole months; other months stay."""
     month = F.trunc(F.col("retrieved_at").cast("date"), "month").alias("load_month")
     sketches = valid_readings(raw_indicators).groupBy(month).agg(
-        F.count("retrieved_at").alias("row_count"), F.hll_sketch_agg(F.xxhash64(*VALUE_KEY), SKETCH_BITS).alias("keys")
+        F.count("retrieved_at").alias("row_count"),
+        # Unlike HyperLogLog's, a theta sketch's estimate depends on the set of keys alone, not on their order.
+        F.theta_sketch_agg(F.xxhash64(*VALUE_KEY), SKETCH_BITS).alias("keys"),
     )
     warehouse.upsert(LOAD_SKETCHES, sketches.where(F.col("row_count") > 0), ["load_month"])
 
@@ -57,17 +59,17 @@ def store_load_sketches(warehouse: Warehouse, raw_indicators: DataFrame) -> None
 def keys_loaded_between(warehouse: Warehouse, first_month: date, last_month: date) -> int:
     """Estimate the distinct keys loaded in a range of months from the stored sketches alone."""
     months = warehouse.read(LOAD_SKETCHES).where(F.col("load_month").between(first_month, last_month))
-    return months.agg(F.hll_sketch_estimate(F.hll_union_agg("keys"))).first()[0]
+    return months.agg(F.theta_sketch_estimate(F.theta_union_agg("keys", SKETCH_BITS))).first()[0]
 
 
 def load_novelty(sketches: DataFrame) -> DataFrame:
     """Distinct keys of each load month, and of all months up to it. The window has one row per month."""
-    so_far = F.hll_union_agg("keys").over(Window.orderBy("load_month"))
+    so_far = F.theta_union_agg("keys", SKETCH_BITS).over(Window.orderBy("load_month"))
     return sketches.select(
         "load_month",
         "row_count",
-        F.hll_sketch_estimate("keys").alias("distinct_keys"),
-        F.hll_sketch_estimate(so_far).alias("cumulative_keys"),
+        F.theta_sketch_estimate("keys").alias("distinct_keys"),
+        F.theta_sketch_estimate(so_far).alias("cumulative_keys"),
     )
 
 

@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries return, written independently of their Spark code.
 
-Each lies in the `sql` folder of its query's package, in a file named for what it computes. A statement
-reads the input tables, and the other statements that a `-- uses:` line names, as if they were views.
+Each lies in the `sql` folder beside that code, in a file named for what it computes. A statement reads
+the input tables, and the other statements that a `-- uses:` line names, as if they were views.
 """
 
 import re

@@ -7,6 +7,8 @@ import pytest
 
 from ratemill.quality import profiles
 from ratemill.queries import QUERIES
+from ratemill.sources.inputs import Inputs
+from ratemill.warehouse import Warehouse
 from tests.support import GDP, raw_indicator, rows_of, run_sql, stated, table
 
 
@@ -46,6 +48,17 @@ def test_load_sketches(spark, folder):
     assert sorted(rows_of(QUERIES["indicator_load_sketches"](spark, folder))) == expected
 
 
+def test_repeating_and_reordering_rows_changes_no_estimate(spark, data_root):
+    raw, estimates = Inputs(spark, str(data_root / "sf0.1")).raw_indicators, []
+    for copies, rows in [(1, raw), (2, raw.union(raw).repartition(5))]:
+        warehouse = Warehouse.temporary(spark)
+        profiles.store_load_sketches(warehouse, rows)
+        novelty = profiles.load_novelty(warehouse.read(profiles.LOAD_SKETCHES))
+        estimates.append(sorted((month, count / copies, *keys) for month, count, *keys in rows_of(novelty)))
+    assert estimates[0] == estimates[1]
+    assert estimates[0][-1][-1] == roughly(stated(str(data_root / "sf0.1"), "indicator_latest").num_rows)
+
+
 def test_stored_sketches_answer_ranges_of_months(spark, warehouse):
     for month, years in [(1, [2000, 2001]), (2, [2001, 2002, 2002]), (3, [2003])]:
         rows = [raw_indicator("EGY", GDP, year, 1.0, f"2025-0{month}-09T00:00:00") for year in years]

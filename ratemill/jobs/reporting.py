@@ -8,9 +8,9 @@ from ratemill.jobs.build import trial_warehouse
 from ratemill.plans.indicator_series import value_history
 from ratemill.plans.marts import currency_year_totals
 from ratemill.plans.panel import build_panel
-from ratemill.plans.staging import stage_rates, typed_rates, with_country_code
+from ratemill.plans.staging import typed_rates, with_country_code
 from ratemill.quality.checks import with_failed_checks
-from ratemill.quality.suites import RATE_CHECKS
+from ratemill.quality.suites import run_rate_checks
 from ratemill.sources.inputs import Inputs
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.tables import COUNTRIES, FCT_USD_AVG, RAW_INDICATORS, RAW_RATES
@@ -56,7 +56,7 @@ def publish_checked_averages(warehouse: Warehouse) -> None:
     That spares a second run of the checks, and no row can end up on both sides or on neither.
     """
     raw_rates, countries = warehouse.read(RAW_RATES), warehouse.read(COUNTRIES)
-    checked = with_failed_checks(stage_rates(raw_rates, countries), RATE_CHECKS, countries=countries)
+    checked = run_rate_checks(with_failed_checks, raw_rates, countries)
     warehouse.replace(QUARANTINED_RATES, checked.where(F.col("failed_checks").isNotNull()))
 
     key = ["country_currency_code", "year"]

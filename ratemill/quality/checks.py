@@ -12,9 +12,17 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.frames import input_bytes
 from ratemill.operators.joins import lookup
 from ratemill.operators.merge import all_present
 
+CodeLists = Mapping[str, DataFrame]
+# Adds the model's columns that follow from its listed ones by a join, which can then run on far fewer rows.
+Derive = Callable[[DataFrame], DataFrame] | None
+
+# Up to this size Spark broadcasts a code list by default, and a lookup costs no shuffle.
+BROADCAST_LIST_BYTES = 10 << 20
+
 # The supported date formats, and the shape of text that each stands for.
 DATE_SHAPES = {
     "%Y-%m-%d": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
@@ -59,7 +67,7 @@ class ListedIn:
     def marker(self) -> str:
         return f"_{self.column}_in_{self.code_list}_{self.list_column}"
 
-    def look_up(self, rows: DataFrame, code_lists: Mapping[str, DataFrame]) -> DataFrame:
+    def look_up(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         listed = code_lists[self.code_list].select(F.col(self.list_column).alias(self.marker)).distinct()
         return lookup(rows, listed, F.col(self.column) == F.col(self.marker), "left")
 
@@ -117,36 +125,50 @@ def _label(check: Check, *more: Column) -> Column:
     return F.struct(F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name"), *more)
 
 
-def _looked_up(rows: DataFrame, checks: Sequence[Check], code_lists: Mapping[str, DataFrame]) -> DataFrame:
+def _looked_up(rows: DataFrame, checks: Sequence[Check], derive: Derive, code_lists: CodeLists) -> DataFrame:
+    rows = derive(rows) if derive else rows
     for check in checks:
         if isinstance(check, ListedIn):
             rows = check.look_up(rows, code_lists)
     return rows
 
 
-def with_failed_checks(rows: DataFrame, checks: Sequence[RowCheck], **code_lists: DataFrame) -> DataFrame:
+def _looked_up_in_one_join(
+    rows: DataFrame, checks: Sequence[Check], derive: Derive, code_lists: CodeLists
+) -> DataFrame:
+    """Look up each combination of codes once, so that the rows are shuffled once and not once per list."""
+    listed = {check.column for check in checks if isinstance(check, ListedIn)}
+    codes = [column for column in rows.columns if column in listed]
+    found = _looked_up(rows.select(*codes).distinct(), checks, derive, code_lists)
+    combination = F.struct(*codes).alias("_codes")
+    return lookup(rows.select("*", combination), found.select("*", combination).drop(*codes), "_codes")
+
+
+def with_failed_checks(
+    rows: DataFrame, checks: Sequence[RowCheck], derive: Derive = None, **code_lists: DataFrame
+) -> DataFrame:
     """Add `failed_checks`: the column and name of every check that the row fails, or null if none."""
+    lists_are_small = all(input_bytes(codes) <= BROADCAST_LIST_BYTES for codes in code_lists.values())
+    look_up = _looked_up if lists_are_small else _looked_up_in_one_join
+    columns = derive(rows).columns if derive else rows.columns
     fails_any = reduce(operator.or_, (check.fails() for check in checks))
     labels = F.concat(*(F.when(check.fails(), F.array(_label(check))).otherwise(F.array()) for check in checks))
-    return _looked_up(rows, checks, code_lists).select(*rows.columns, F.when(fails_any, labels).alias("failed_checks"))
+    return look_up(rows, checks, derive, code_lists).select(*columns, F.when(fails_any, labels).alias("failed_checks"))
 
 
-def violations(rows: DataFrame, checks: Sequence[RowCheck], **code_lists: DataFrame) -> DataFrame:
+def violations(
+    rows: DataFrame, checks: Sequence[RowCheck], derive: Derive = None, **code_lists: DataFrame
+) -> DataFrame:
     """Each row once for every check that it fails, behind that check's column and name."""
-    return with_failed_checks(rows, checks, **code_lists).select(F.inline("failed_checks"), *rows.columns)
+    flagged = with_failed_checks(rows, checks, derive, **code_lists)
+    return flagged.select(F.inline("failed_checks"), "*").drop("failed_checks")
 
 
-def check_report(
-    rows: DataFrame,
-    checks: Sequence[Check],
-    derive: Callable[[DataFrame], DataFrame] | None = None,
-    **code_lists: DataFrame,
-) -> DataFrame:
+def check_report(rows: DataFrame, checks: Sequence[Check], derive: Derive = None, **code_lists: DataFrame) -> DataFrame:
     """The number of `failing_rows` and the `status` of each check, from one scan of the model.
 
     Rows are first counted per combination of the columns that need a lookup or a uniqueness test,
-    so the joins to the code lists see each combination once and have no hot key. If some columns of
-    the model follow from those by a join, leave them out of `rows` and let `derive` add them later.
+    so the joins to the code lists see each combination once and have no hot key.
     """
     keys = {column for check in checks if isinstance(check, Unique) for column in check.key}
     keys |= {check.column for check in checks if isinstance(check, ListedIn)}
@@ -162,7 +184,7 @@ def check_report(
         totals.append(_label(check, F.zeroifnull(failing).alias("failing_rows")))
 
     groups = rows.groupBy(*(column for column in rows.columns if column in keys)).agg(*counts)
-    groups = _looked_up(derive(groups) if derive else groups, checks, code_lists)
+    groups = _looked_up(groups, checks, derive, code_lists)
     report = groups.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
     return report.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
 

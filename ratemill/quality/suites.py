@@ -1,5 +1,6 @@
 """The checks on the two staging models."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.codes import FIRST_YEAR, LAST_YEAR
 from ratemill.operators.frames import union_all
-from ratemill.plans.staging import stage_indicators, stage_rates, typed_rates, with_country_code
+from ratemill.plans.staging import stage_indicators, typed_rates, with_country_code
 from ratemill.quality.checks import (
     DATE_SHAPES,
     Between,
@@ -57,10 +58,15 @@ INDICATOR_CHECKS = (
 DATE_TEXT_COLUMNS = {"exchange_rate_raw": "date", "indicator_raw": "date_retrieved"}
 
 
+def run_rate_checks(run: Callable[..., DataFrame], raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
+    """Apply `check_report`, `violations` or `with_failed_checks` to the staged rates."""
+    add_country_code = partial(with_country_code, countries=countries)
+    return run(typed_rates(raw_rates), RATE_CHECKS, add_country_code, countries=countries)
+
+
 def rate_report(raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
     """The outcome of each of the `RATE_CHECKS`. Only counts are shuffled, never rows."""
-    add_country_code = partial(with_country_code, countries=countries)
-    return check_report(typed_rates(raw_rates), RATE_CHECKS, add_country_code, countries=countries)
+    return run_rate_checks(check_report, raw_rates, countries)
 
 
 def indicator_report(raw_indicators: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def fx_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rate rows behind each failed check, for whoever has to repair them."""
     inputs = Inputs(spark, data_dir)
-    return violations(stage_rates(inputs.raw_rates, inputs.countries), RATE_CHECKS, countries=inputs.countries)
+    return run_rate_checks(violations, inputs.raw_rates, inputs.countries)
 
 
 def indicator_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:

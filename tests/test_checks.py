@@ -4,8 +4,8 @@ import pytest
 
 from ratemill.operators.frames import small_frame
 from ratemill.quality.checks import AcceptedValues, Between, DateShape, Unique, all_passed, check_report, violations
-from ratemill.quality.suites import RATE_CHECKS, date_shapes
-from tests.support import COUNTRY_ROWS, assert_rows, rows_of, table
+from ratemill.quality.suites import RATE_CHECKS, date_shapes, fx_quality_violations
+from tests.support import COUNTRY_ROWS, assert_as_stated, assert_rows, rows_of, table
 
 STAGED = (
     "country_code string, country_name string, country_currency_code string, exchange_rate decimal(8,3), "
@@ -42,6 +42,11 @@ def test_every_check_can_fail_and_shows_its_rows(spark, countries):
     assert_rows(failures.groupBy("date").count(), per_row)
 
 
+def test_code_lists_too_large_to_broadcast_give_the_same_violations(spark, folders, monkeypatch):
+    monkeypatch.setattr("ratemill.quality.checks.BROADCAST_LIST_BYTES", 0)
+    assert_as_stated(fx_quality_violations(spark, folders["awkward"]), folders["awkward"], "fx_quality_violations")
+
+
 def test_checks_apply_to_any_model(spark):
     rows = small_frame(spark, [("a", 1), ("a", 1), ("A", 9), (None, 1), (None, 1), ("b", None)], "tag string, size int")
     checks = [AcceptedValues("tag", ("a", "b")), Between("size", high=9), Unique("key", ("tag", "size"))]

@@ -138,7 +138,7 @@ def _meetings(groups: DataFrame, probes: DataFrame) -> DataFrame:
     smaller = probes.where("as_smaller").select("token", sized.alias("one"))
     met = smaller.join(probes.select("token", sized.alias("two")), "token").where("one != two")
     pairs = met.selectExpr("least(one, two).group AS query_group", "greatest(one, two).group AS group").distinct()
-    queries = groups.select(F.col(name).alias(f"query_{name}") for name in groups.columns)
+    queries = groups.toDF(*(f"query_{name}" for name in groups.columns))
     return pairs.join(queries, "query_group").join(groups, "group")
 
 

@@ -13,7 +13,8 @@ import numpy as np
 
 from ratemill.llm.shards import run_starts
 
-# Stirling numbers are tabulated up to this many customers, and approximated at their saddle point beyond.
+# Up to this many customers of a dish, draws are exact. Beyond, a saddle point gives their mean to within a few
+# percent and their spread to within a quarter; tables then hardly affect the dish's probability any more.
 TABULATED = 256
 
 

@@ -1,14 +1,17 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
+import json
 import os
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from ratemill.llm.shards import among, expand, map_shards, offsets_of, text_bytes
 
@@ -16,6 +19,10 @@ from ratemill.llm.shards import among, expand, map_shards, offsets_of, text_byte
 TOKEN_SHARD_BYTES = 16 << 20
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# How a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Alphabets, punctuation, kana, Han and Hangul, which libraries classify alike whatever their Unicode version.
+_SETTLED_CHARACTERS = r"\x00-\u07ff\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
 _WORDS_PER_CALL = 256
 
 
@@ -27,44 +34,66 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The bytes of each token of a plain byte-level BPE whose ids follow its merges; None for any other tokenizer."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    if (
+        (model.get("type"), splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
+        or splitter["add_prefix_space"]
+        or definition["normalizer"]
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        or not all(re.fullmatch("[!-~]+", token["content"]) for token in added)
+    ):
+        return None
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    # The vocabulary spells a visible Latin-1 byte as itself, and the others in order as the characters from 256 on.
+    visible = [code for code in range(256) if chr(code).isprintable() and chr(code) != " "]
+    hidden = dict(enumerate(sorted(set(range(256)).difference(visible)), 256))
+    tokens = [*map(chr, [*visible, *hidden]), *merged]
+    if ids != sorted(set(ids)) or not all(token in model["vocab"] for token in tokens):
+        return None
+    return {token.translate(hidden).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 class Encoder:
-    """A tokenizer of the `tokenizers` library, applied to Arrow arrays without special tokens, padding or truncation.
+    """Gives the ids of a `tokenizers` definition for Arrow arrays, without special tokens, padding or truncation.
 
-    A byte-level tokenizer always starts a new token at a space that is followed by something other than white space.
-    Texts are cut there, and only their distinct words go through the tokenizer, which gives the same ids several
-    times faster. Any other kind of tokenizer is given the whole texts.
+    A byte-level BPE always starts a new token at a space that is followed by something other than white space. Its
+    texts are cut there and only their distinct words are encoded. Those with nothing unusual in them go through
+    `tiktoken`, which applies the same merges ten times faster. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self._definition, parsed = definition, json.loads(definition)
+        ranks, added = _merge_ranks(parsed) or {}, {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self._merges = ranks and Encoding("merges", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._unusual = re.compile("|".join([f"[^{_SETTLED_CHARACTERS}]", *map(re.escape, added)]))
+        excluded = _WIDE_SPACE_LEADS + b"".join(token.encode()[:1] for token in added)
+        self._word_leads = bytes(code for code in range(ord("!"), 256) if code not in excluded)
+        tokens = ranks | added
+        self._token_bytes = np.zeros(max(tokens.values(), default=0) + 1, np.int32)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_words = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-            and all(token.content.isascii() and " " not in token.content for token in added)
-        )
-        excluded = _WIDE_SPACE_LEADS + bytes(token.content.encode()[0] for token in added)
-        self._word_leads = bytes(code for code in range(ord("!"), 256) if code not in excluded)
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the texts' offsets in them. A null text has none."""
-        if not self._by_words:
+        if not self._merges:
             return self._encode_whole(texts.fill_null(""))
         data, bounds = text_bytes(texts)
         cuts = self._word_starts(data, bounds)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         words = _strings(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        ids, offsets = text_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return np.frombuffer(ids, "<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         """For each position up to the end, whether a space is there and the next byte of its text leads a word."""
@@ -79,12 +108,22 @@ class Encoder:
         joins_previous = self._word_starts(data, bounds)[bounds]
         joins_previous[::_WORDS_PER_CALL] = False
         ids, _ = self._encode_whole(_strings(data, bounds[~joins_previous]))
-        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
+        return _id_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4") for text in texts]
+        ids = list(map(self._encode_one, texts.to_pylist()))
         return np.concatenate([np.zeros(0, "<u4"), *ids]), offsets_of([len(part) for part in ids])
 
+    def _encode_one(self, text: str) -> np.ndarray:
+        if self._merges and not self._unusual.search(text):
+            return self._merges.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+
+def _id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(ids.itemsize * offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
 
 def _strings(data: bytes, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
@@ -110,10 +149,8 @@ def token_pieces(
         owners, pieces = expand(-(-sizes // capacity))
         ends = (sizes[owners] - 1) % capacity + 1 + pieces * capacity
         lengths = np.minimum(ends, capacity)
-        buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ids)]
         places = {"piece": pieces.astype(np.int32), "start": ends - lengths, "length": lengths}
-        packed = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
-        return {"doc_id": shard["doc_id"].take(owners), **places, "ids": packed}
+        return {"doc_id": shard["doc_id"].take(owners), **places, "ids": _id_bytes(ids, offsets_of(lengths))}
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.octet_length("text").alias("weight"))
     ddl = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ratemill.llm.shards import Words, expand, offsets_of
+from ratemill.llm.shards import Words, expand, factorize, offsets_of, sort_with_order
 
 # One text position in so many is stored, so locating an occurrence takes fewer steps than this.
 SAMPLE_RATE = 16
@@ -11,17 +11,17 @@ SAMPLE_RATE = 16
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text that ends in a unique symbol, by doubling the prefixes of those still tied."""
     size = len(text)
-    order, unsettled, rank = np.arange(size), np.arange(size), np.zeros(size, np.int64)
+    order, rank = np.arange(size), np.zeros(size, np.int32)
+    unsettled = suffixes = np.arange(size)
     key, compared = text * (text.max() + 1) + np.roll(text, -1), 2
     while len(unsettled):
-        by_key = np.argsort(key)
-        key, suffixes = key[by_key], order[unsettled][by_key]
-        order[unsettled] = suffixes
+        key, by_key = sort_with_order(key)
+        order[unsettled] = suffixes = suffixes[by_key] if compared > 2 else by_key
         new = np.concatenate([[True], key[1:] != key[:-1], [True]])
         rank[suffixes] = np.maximum.accumulate(unsettled * new[:-1])
         tied = np.flatnonzero(~(new[:-1] & new[1:]))
         unsettled, suffixes = unsettled[tied], suffixes[tied]
-        key, compared = rank[suffixes] * size + rank[suffixes + compared], 2 * compared
+        key, compared = rank[suffixes] * np.int64(size) + rank[suffixes + compared], 2 * compared
     return order
 
 
@@ -49,7 +49,7 @@ class WaveletTree:
     """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels, symbols = [], symbols.astype(np.uint32)
+        self._levels = []
         for level in range(int(symbols.max()).bit_length()):
             bits = symbols & (1 << level) > 0
             self._levels.append(BitVector(bits))
@@ -69,12 +69,12 @@ class FMIndex:
 
     def __init__(self, words: Words):
         self._n_texts = len(words.counts)
-        self._vocabulary, symbols = np.unique(words.hashes, return_inverse=True)
+        self._vocabulary, symbols = factorize(words.hashes)
         text = np.insert(symbols + self._n_texts, words.offsets[1:], np.arange(self._n_texts))
         suffixes = suffix_array(text)
         sampled = suffixes % SAMPLE_RATE == 0
         self._text_starts = offsets_of(words.counts + 1)
-        self._transform = WaveletTree(text[suffixes - 1])
+        self._transform = WaveletTree(text.astype(np.uint32)[suffixes - 1])
         self._sampled, self._samples = BitVector(sampled), suffixes[sampled]
 
     def search(self, hashes: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,16 @@ from ratemill.llm.packed import (
     unpack_keys,
 )
 from ratemill.llm.seating import PitmanYor
-from ratemill.llm.shards import GOLDEN, SHARD_BYTES, distinct, map_shards, offsets_of, run_starts, split_words
+from ratemill.llm.shards import (
+    GOLDEN,
+    SHARD_BYTES,
+    distinct,
+    factorize,
+    map_shards,
+    offsets_of,
+    run_starts,
+    split_words,
+)
 from ratemill.operators.frames import union_all
 
 # What the unigram baseline adds to every count.
@@ -76,7 +85,7 @@ class _Layout:
     def pair_words(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct ids in some pairs, and for each pair the places of its context and its dish among them."""
         plain = keys * pow(GOLDEN, -1, 1 << 64) & (4**self.id_bits - 1)
-        ids, places = np.unique(np.concatenate(np.divmod(plain, 1 << self.id_bits)), return_inverse=True)
+        ids, places = factorize(np.concatenate([plain >> self.id_bits, plain & (2**self.id_bits - 1)]))
         return ids, places.reshape(2, -1)
 
     def token_pairs(self, shard: dict) -> np.ndarray:
@@ -103,7 +112,7 @@ class _Seating:
 def _split(shard: pa.RecordBatch) -> dict:
     """One row for a shard: its distinct word hashes, and its tokens as places among those."""
     words = split_words(shard["text"])
-    hashes, tokens = np.unique(np.insert(words.hashes, words.offsets[1:], _END_HASH), return_inverse=True)
+    hashes, tokens = factorize(np.insert(words.hashes, words.offsets[1:], _END_HASH))
     documents = {name: [shard[name].to_pylist()] for name in ("doc_id", "trained")} | {"n_tokens": [words.counts + 1]}
     return documents | {"size": [len(tokens)], "words": [pack_keys(hashes)], "tokens": [pack(tokens)]}
 
@@ -270,7 +279,7 @@ def _score_shards(shards: DataFrame, seatings: list[_Seating], sampler: Sampler,
         counts, *sampled = answered(shard["word_answers"])
         customers, further = answered(shard["pair_answers"])
         own = customers - prior.discount * (np.minimum(customers, 1) + further / n_samples)
-        weights = own[np.unique(layout.token_pairs(shard), return_inverse=True)[1]]
+        weights = own[factorize(layout.token_pairs(shard))[1]]
         for index, (passed_on, root_weight) in enumerate(root_terms):
             tables, root_customers, root_tables = sampled[3 * index : 3 * index + 3]
             in_root = (root_customers - sampler.root.discount * root_tables + passed_on) / root_weight

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratemill.llm.shards import run_starts
+from ratemill.llm.shards import run_starts, sort_with_order
 
 # About how many keys one task sorts at a time.
 BUCKET_KEYS = 2_000_000
@@ -28,10 +28,13 @@ _HEADER = "<cqq"
 Entries = tuple[np.ndarray, np.ndarray]
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values if values.dtype.kind == "f" else values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress a vector or matrix of floats or non-negative integers, with bytes of equal significance together."""
-    if values.dtype.kind != "f":
-        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    values = _narrowed(values)
     planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
     rows = len(values) if values.ndim == 2 else -1
     header = struct.pack(_HEADER, values.dtype.char.encode(), rows, values.shape[-1])
@@ -119,11 +122,10 @@ def add_up(
 
     def run(rows: pa.Table) -> pa.Table:
         bucket = rows["bucket"][0].as_py()
-        keys = np.concatenate([unpack_keys(part) for part in rows["keys"].to_pylist()])
+        keys, order = sort_with_order(np.concatenate([unpack_keys(part) for part in rows["keys"].to_pylist()]))
         values = np.hstack([unpack(part) for part in rows["values"].to_pylist()])
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        keys, sums = keys[order[starts]], np.add.reduceat(values[:, order], starts, axis=1)
+        starts = run_starts(keys)
+        keys, sums = keys[starts], np.add.reduceat(values.take(order, axis=1), starts, axis=1)
         row = {"bucket": bucket, "keys": keys, "values": sums} | (finish(bucket, keys, sums) if finish else {})
         sizes = {"n_keys": len(row["keys"]), "totals": row["values"].sum(axis=1)}
         packed = {"keys": pack_keys(row["keys"]), "values": pack(row["values"])}
@@ -149,16 +151,20 @@ def look_up(
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(asked):
+            return schema.empty_table()
         nothing = np.zeros(0, np.uint64), np.zeros((n_values, 0), np.int64)
-        known, values = read(list(_records(held))) if len(held) and len(asked) else nothing
-        padded_keys, values = np.pad(known, (0, 1)), np.pad(values, [(0, 0), (0, 1)])
-        replies = []
-        for part in _records(asked):
-            keys = unpack_keys(part["keys"])
-            places = np.searchsorted(known, keys)
-            places[padded_keys[places] != keys] = len(known)
-            replies.append({"block": part["block"], "bucket": part["bucket"], "values": pack(values[:, places])})
-        return pa.Table.from_pylist(replies, schema)
+        known, values = read(list(_records(held))) if len(held) else nothing
+        wanted = [unpack_keys(part) for part in asked["keys"].to_pylist()]
+        keys, order = sort_with_order(np.concatenate(wanted))
+        places = np.searchsorted(known, keys)
+        places[np.pad(known, (0, 1))[places] != keys] = len(known)
+        values = np.pad(_narrowed(values), [(0, 0), (0, 1)])
+        found = np.empty((n_values, len(keys)), values.dtype)
+        for answers, row in zip(found, values, strict=True):
+            answers[order] = row[places]
+        replies = np.split(found, np.cumsum([len(part) for part in wanted[:-1]], dtype=int), axis=1)
+        return pa.table([asked["block"], asked["bucket"], [pack(reply) for reply in replies]], schema=schema)
 
     questions = parts.select("block", "bucket", "keys").groupBy("bucket")
     replies = questions.cogroup(table.groupBy("bucket")).applyInArrow(run, ddl)

@@ -78,6 +78,33 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in stable order, and the place that each came from.
+
+    The places ride in the keys' low bits through a plain sort, which, unlike `argsort`, reads memory in sequence.
+    """
+    place_bits = len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    tagged = keys.view(np.uint64) >> dropped
+    tagged <<= place_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & ((1 << place_bits) - 1)).view(np.int64)
+    ordered = keys.take(order) if dropped else (tagged >> place_bits).view(keys.dtype)
+    if dropped and (ordered[1:] < ordered[:-1]).any():
+        by_low_bits = np.argsort(ordered, kind="stable")
+        return ordered[by_low_bits], order[by_low_bits]
+    return ordered, order
+
+
+def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the place of each key among those."""
+    ordered, order = sort_with_order(keys)
+    starts, places = run_starts(ordered), np.empty(len(keys), np.int32)
+    places[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(keys)))
+    return ordered[starts], places.astype(np.int64)
+
+
 def reduce_runs(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, dtype: type) -> np.ndarray:
     """Reduce each run of values between two offsets; an empty run gives zero."""
     filled = np.flatnonzero(np.diff(offsets))

@@ -23,7 +23,16 @@ from ratemill.llm.packed import (
     unpack,
     unpack_keys,
 )
-from ratemill.llm.shards import distinct, expand, map_shards, mix, offsets_of, reduce_runs, split_words
+from ratemill.llm.shards import (
+    expand,
+    map_shards,
+    mix,
+    offsets_of,
+    reduce_runs,
+    run_starts,
+    sort_with_order,
+    split_words,
+)
 from ratemill.operators.frames import input_bytes
 
 # Bands of min-hashes suggest which documents to group. They decide how much work a join is, never what it finds.
@@ -54,9 +63,12 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _as_sets(hashes: np.ndarray, counts: np.ndarray) -> ShingleSets:
-    union, tokens = np.unique(hashes, return_inverse=True)
-    held = distinct(tokens * len(counts) + np.repeat(np.arange(len(counts)), counts))
-    return ShingleSets(union, *np.divmod(held, len(counts)))
+    ordered, order = sort_with_order(hashes)
+    owners = np.repeat(np.arange(len(counts), dtype=np.min_scalar_type(len(counts))), counts).take(order)
+    starts = run_starts(ordered)
+    tokens = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ordered)))
+    held = run_starts(tokens * len(counts) + owners)
+    return ShingleSets(ordered[starts], tokens[held], owners[held].astype(np.int64))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:

@@ -11,7 +11,7 @@ from ratemill.llm import packed, quality_classifier
 from ratemill.llm.fm_index import FMIndex, suffix_array
 from ratemill.llm.packing import best_fit
 from ratemill.llm.seating import TABULATED, PitmanYor
-from ratemill.llm.shards import in_shards, split_words
+from ratemill.llm.shards import in_shards, sort_with_order, split_words
 from ratemill.llm.tokens import Encoder, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, prose, words_of
 
@@ -44,6 +44,13 @@ def test_packing_an_array_loses_nothing(values):
     np.testing.assert_array_equal(packed.unpack(packed.pack(np.array(values))), np.array(values), strict=True)
 
 
+@MANY
+@given(st.lists(st.sampled_from([0, 1, 2**63, 2**64 - 3, 2**64 - 2, 2**64 - 1]) | st.integers(0, 9)))
+def test_keys_that_differ_only_in_their_last_bits_are_sorted_too(keys):
+    ordered, order = sort_with_order(np.array(keys, np.uint64))
+    assert (ordered.tolist(), order.tolist()) == (sorted(keys), sorted(range(len(keys)), key=keys.__getitem__))
+
+
 def test_keys_may_use_all_64_bits():
     keys = np.array([0, 0, 7, 2**64 - 1], np.uint64)
     assert packed.unpack_keys(packed.pack_keys(keys)).tolist() == keys.tolist()
@@ -76,6 +83,7 @@ def encoders(request):
 @MANY
 @given(TEXTS)
 @example([*ODD_TEXTS, prose(1, 2000, 7), "trailing  ", "next"])
+@example([f"e{each}s 1{each}0 .{each}. {each}\n\n{each}" for each in map(chr, [*range(0x800), *range(0x2000, 0x2070)])])
 def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(encoders, texts):
     plain, encoder = encoders
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))

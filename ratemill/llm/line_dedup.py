@@ -87,7 +87,7 @@ def _fingerprints(hashed: DataFrame, rule: Winnowing) -> DataFrame:
 
 
 def _extensions(fingerprints: DataFrame, rule: Winnowing) -> DataFrame:
-    """Grow each fingerprint both ways into every run of up to a window that counts: (run, position, last_line).
+    """Grow each fingerprint both ways into every run of up to a window that counts: (run, position, numbers).
 
     Longer repeats are chains of these. A run is left out where two shorter ones that count already cover it.
     """
@@ -100,7 +100,7 @@ def _extensions(fingerprints: DataFrame, rule: Winnowing) -> DataFrame:
     needed = F.when(run.isNotNull(), rule.counts(run) & ~covered)
     position = F.struct("key", F.array_min(run.number).alias("first_line"))
     runs = with_computed(grown, "lines", fitting).where(needed)
-    return runs.select(F.xxhash64(run.hash), position, F.array_max(run.number)).toDF("run", "position", "last_line")
+    return runs.select(F.xxhash64(run.hash), position, run.number).toDF("run", "position", "numbers")
 
 
 def _repeated_lines(docs: DataFrame, rule: Winnowing) -> DataFrame:
@@ -115,7 +115,7 @@ def _repeated_lines(docs: DataFrame, rule: Winnowing) -> DataFrame:
         runs = work.keep(_extensions(matches, rule))
         firsts = runs.groupBy("run").agg(F.min("position").alias("first"), F.count("*").alias("occurrences"))
         later = lookup(runs, firsts.where("occurrences > 1"), "run").where("position > first")
-        numbers = F.flatten(F.collect_set(F.sequence("position.first_line", "last_line")))
+        numbers = F.flatten(F.collect_set("numbers"))
         return stored(later.groupBy("position.key").agg(F.sort_array(F.array_distinct(numbers)).alias("removed")))
 
 

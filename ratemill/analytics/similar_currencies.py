@@ -1,8 +1,8 @@
 """The currencies that move most alike worldwide, found by random-hyperplane hashing (Charikar, 2002).
 
 The number of hyperplanes grows with the number of currencies, so that a bucket stays about one block
-large, and the number of hash tables grows to keep the recall. With few currencies there is one bucket
-and the search is exact. A crowded bucket is tiled, never cut short.
+large, and the number of hash tables grows to keep the recall. The method is the same at every size.
+A crowded bucket is tiled, never cut short.
 """
 
 import math
@@ -24,6 +24,7 @@ MIN_SIMILARITY = 0.8
 NEIGHBOURS = 5
 # The chance that a pair of the least admissible similarity shares a bucket. Closer pairs fare better.
 RECALL = 0.97
+MIN_HYPERPLANES = 4
 HYPERPLANE_SEED = 20060101
 
 _FOUND = "country_code string, neighbour_code string, similarity double"
@@ -31,11 +32,9 @@ _FOUND = "country_code string, neighbour_code string, similarity double"
 
 def hashing_shape(count: int, block_size: int) -> tuple[int, int]:
     """The number of hash tables, and of hyperplanes per table, for `count` vectors."""
-    bits = max(0, math.ceil(math.log2(max(count, 1) / block_size)))
+    bits = max(MIN_HYPERPLANES, math.ceil(math.log2(max(count, 1) / block_size)))
     same_bucket = (1 - math.acos(MIN_SIMILARITY) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - same_bucket)) if bits else 1
-    # Hashing pays only once it copies each vector less often than tiling a single bucket would.
-    return (tables, bits) if tables * block_size < count else (1, 0)
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - same_bucket)), bits
 
 
 def _buckets(tables: int, bits: int) -> Column:
@@ -47,7 +46,7 @@ def _buckets(tables: int, bits: int) -> Column:
         sides = (to_matrix(block) @ planes[used_positions(block)] > 0).reshape(len(block), tables, bits)
         return pd.Series(list(sides @ (1 << np.arange(bits))))
 
-    return F.pandas_udf(hash_block, "array<long>")("positions", "values") if bits else F.lit([0])
+    return F.pandas_udf(hash_block, "array<long>")("positions", "values")
 
 
 def _best_per_row(cosines: np.ndarray, own: np.ndarray, others: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -85,7 +84,8 @@ def similar_currencies(returns: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     of_later_copies = vectors.join(searched, "country_code", "left_anti").join(first_copies, identity)
 
     buckets = _buckets(*hashing_shape(searched.count(), block_size))
-    hashed = searched.select("country_code", *identity, F.posexplode(buckets).alias("table", "bucket"))
+    signed = materialize(searched.withColumn("buckets", buckets))
+    hashed = signed.select("country_code", *identity, F.posexplode("buckets").alias("table", "bucket"))
     found = compare_in_tiles(hashed, ["table", "bucket"], "country_code", _nearest_in_tile, _FOUND, block_size)
     best_first = Window.partitionBy("country_code").orderBy(F.desc("similarity"), "neighbour_code")
     nearest = (

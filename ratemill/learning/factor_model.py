@@ -1,7 +1,8 @@
 """Factor analysis of standardised variables, most of which are missing in any one case.
 
-The model starts from the pairwise correlations and is then refined by expectation-maximisation
-(Rubin and Thayer, 1982). Each pass sums one small matrix per variable over all cases.
+The model is fitted by expectation-maximisation (Rubin and Thayer, 1982), sped up by parameter expansion
+(Liu, Rubin and Wu, 1998). Each pass sums one small matrix per variable over the values that are present,
+so nothing is ever as large as variables times variables, or cases times variables.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.comoments import pairwise_correlations
-from ratemill.operators.vectors import repeatable, sum_over_blocks, to_matrix
+from ratemill.operators.vectors import repeatable, sum_over_blocks
 
 TRAITS = 4
-PASSES = 4
+MAX_PASSES = 500
+# The fit ends when a pass adds less than this to the penalised log-likelihood of the average value.
+TOLERANCE = 1e-3
 # No variable is taken to be free of noise of its own.
 MIN_NOISE = 0.05
 # A variable is assumed to be pure noise, with the weight of this many cases.
 PRIOR_CASES = 30.0
 
-_STARTING_SWEEPS = 100
 # The sums of a pass are products of a case's traits, a constant and the variable's score.
 _TERMS = TRAITS + 2
 
@@ -44,64 +45,82 @@ class FactorModel:
     offsets: np.ndarray
     noise: np.ndarray
 
-    def _posterior(self, cases: pd.DataFrame) -> tuple[np.ndarray, ...]:
-        """The cases' scores, which of them are known, and the mean and covariance of their traits."""
-        scores = to_matrix(cases, self.variables, missing=np.nan)
-        known, scores = ~np.isnan(scores), np.nan_to_num(scores)
-        weights = known / self.noise
-        covariance = np.linalg.inv(np.tensordot(weights, _outer(self.loadings), 1) + np.eye(TRAITS))
-        traits = np.einsum("nij,nj->ni", covariance, (weights * (scores - self.offsets)) @ self.loadings)
-        return scores, known, traits, covariance
+    @classmethod
+    def initial(cls, variables: Sequence[str]) -> "FactorModel":
+        """Arbitrary but repeatable loadings that account for half of each variable's variance."""
+        loadings = np.random.default_rng(0).normal(0, np.sqrt(0.5 / TRAITS), (len(variables), TRAITS))
+        return cls(variables, loadings, np.zeros(len(variables)), np.full(len(variables), 0.5))
+
+    def _present(self, cases: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many values each case has, and the variable and score of each of them."""
+        variable = pd.Index(self.variables).get_indexer(np.concatenate(cases["positions"].to_list()))
+        return cases["positions"].map(len).to_numpy(), variable, np.concatenate(cases["values"].to_list())
+
+    def _posterior(self, sizes: np.ndarray, variable: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The mean and covariance of each case's traits, and the log-likelihood of all scores up to a constant."""
+        starts, noise, residuals = np.cumsum(sizes) - sizes, self.noise[variable], scores - self.offsets[variable]
+        information = (_outer(self.loadings) / self.noise[:, None, None])[variable]
+        covariance = np.linalg.inv(np.add.reduceat(information, starts) + np.eye(TRAITS))
+        pull = np.add.reduceat(self.loadings[variable] * (residuals / noise)[:, None], starts)
+        traits = np.einsum("nij,nj->ni", covariance, pull)
+        explained = (traits * pull).sum() + np.linalg.slogdet(covariance)[1].sum()
+        return traits, covariance, (explained - (residuals**2 / noise + np.log(noise)).sum()) / 2
 
     def expected_sums(self, cases: pd.DataFrame) -> np.ndarray:
-        """Per variable, the expected products of (traits, 1, score) over the cases that have it."""
-        scores, known, traits, covariance = self._posterior(cases)
+        """Per variable, the expected products of (traits, 1, score) over the cases that have it.
+
+        One more matrix has the products of (traits, 1) over all cases, and the log-likelihood in its last cell.
+        """
+        sizes, variable, scores = self._present(cases)
+        traits, covariance, log_likelihood = self._posterior(sizes, variable, scores)
         inputs = np.column_stack([traits, np.ones(len(traits))])
         products = _outer(inputs)
         products[:, :TRAITS, :TRAITS] += covariance
-        sums = np.zeros((len(self.variables), _TERMS, _TERMS))
-        sums[:, :-1, :-1] = np.tensordot(known.T, products, 1)
-        sums[:, -1] = np.column_stack([scores.T @ inputs, (scores**2).sum(axis=0)])
+        sums, size = np.zeros((len(self.variables) + 1, _TERMS, _TERMS)), len(self.variables)
+        for row, column in np.ndindex(products.shape[1:]):
+            sums[:-1, row, column] = np.bincount(variable, products[:, row, column].repeat(sizes), size)
+        for column, term in enumerate([*inputs.repeat(sizes, axis=0).T, scores]):
+            sums[:-1, -1, column] = np.bincount(variable, term * scores, size)
+        sums[-1, :-1, :-1], sums[-1, -1, -1] = products.sum(axis=0), log_likelihood
         return sums
 
     def refitted(self, sums: np.ndarray) -> "FactorModel":
-        """The most likely model given the `expected_sums`."""
+        """The most likely model given the `expected_sums`, restated for traits of unit covariance."""
+        sums, overall = sums[:-1], sums[-1]
         with_score, squares, count = sums[:, -1, :-1], sums[:, -1, -1], sums[:, TRAITS, TRAITS]
         weights = _solve_each(sums[:, :-1, :-1] + PRIOR_CASES * np.eye(TRAITS + 1), with_score)
         noise = (squares - (weights * with_score).sum(axis=1) + PRIOR_CASES) / (count + PRIOR_CASES)
-        weights, noise = repeatable(weights), repeatable(noise.clip(MIN_NOISE))
-        return FactorModel(self.variables, weights[:, :TRAITS], weights[:, TRAITS], noise)
+        loadings, noise = weights[:, :TRAITS], noise.clip(MIN_NOISE)
+
+        # The traits' own spread moves into the loadings, as far as the penalty on those allows.
+        loadings = loadings @ np.linalg.cholesky(overall[:TRAITS, :TRAITS] / overall[TRAITS, TRAITS])
+        penalties, axes = np.linalg.eigh(PRIOR_CASES * (loadings.T / noise) @ loadings / overall[TRAITS, TRAITS])
+        loadings = loadings @ (axes * np.sqrt(2 / (1 + np.sqrt(1 + 4 * penalties.clip(0))))) @ axes.T
+        return FactorModel(self.variables, *map(repeatable, (loadings, weights[:, TRAITS], noise)))
+
+    def penalty(self) -> float:
+        """What the prior takes off the log-likelihood."""
+        squares = (self.loadings**2).sum(axis=1) + self.offsets**2 + 1
+        return PRIOR_CASES * (squares / self.noise + np.log(self.noise)).sum() / 2
 
     def traits(self) -> Column:
         """The expected traits of a case, given the scores in its vector."""
 
         def expected(positions: pd.Series, values: pd.Series) -> pd.Series:
-            return pd.Series(list(self._posterior(pd.DataFrame({"positions": positions, "values": values}))[2]))
+            present = self._present(pd.DataFrame({"positions": positions, "values": values}))
+            return pd.Series(list(self._posterior(*present)[0]))
 
         return F.pandas_udf(expected, "array<double>")("positions", "values")
 
 
-def _matching_loadings(correlation: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-    """Loadings whose products match the correlations, each weighted by the cases behind it."""
-    eigenvalues, eigenvectors = np.linalg.eigh(correlation * overlap / (overlap + PRIOR_CASES) + np.eye(len(overlap)))
-    leading = (eigenvectors * np.sqrt(eigenvalues.clip(0)))[:, -TRAITS:]
-    loadings = np.pad(leading, ((0, 0), (0, TRAITS - leading.shape[1])))
-    for _ in range(_STARTING_SWEEPS):
-        normal = np.tensordot(overlap, _outer(loadings), 1) + PRIOR_CASES * np.eye(TRAITS)
-        loadings = (loadings + _solve_each(normal, (overlap * correlation) @ loadings)) / 2
-        loadings /= np.maximum(1, np.linalg.norm(loadings, axis=1, keepdims=True) / np.sqrt(1 - 2 * MIN_NOISE))
-    return loadings
-
-
 def fit_factors(cases: DataFrame, variables: Sequence[str]) -> FactorModel:
-    """Fit the model to vectors of scores whose positions are among the `variables`."""
-    pairs = pairwise_correlations(cases).dropna().toArrow().to_pandas()
-    x, y = (pd.Index(variables).get_indexer(pairs[side]) for side in "xy")
-    correlation, overlap = np.zeros((2, len(variables), len(variables)))
-    correlation[x, y], overlap[x, y] = repeatable(pairs["correlation"].to_numpy()), pairs["pairs"]
-    loadings = _matching_loadings(correlation + correlation.T, overlap + overlap.T)
-
-    model = FactorModel(variables, loadings, np.zeros(len(variables)), 1 - (loadings**2).sum(axis=1))
-    for _ in range(PASSES):
-        model = model.refitted(sum_over_blocks(cases, model.expected_sums, (len(variables), _TERMS, _TERMS)))
-    return model
+    """Fit the model to non-empty vectors of scores whose positions are among the `variables`."""
+    model, best = FactorModel.initial(variables), -np.inf
+    for _ in range(MAX_PASSES):
+        sums = sum_over_blocks(cases, model.expected_sums, (len(variables) + 1, _TERMS, _TERMS))
+        n_values = sums[:-1, TRAITS, TRAITS].sum()
+        fit = sums[-1, -1, -1] - model.penalty()
+        if not n_values or fit - best < TOLERANCE * n_values:
+            return model
+        model, best = model.refitted(sums), fit
+    raise RuntimeError(f"The factor model did not converge in {MAX_PASSES} passes.")

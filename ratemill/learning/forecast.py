@@ -4,6 +4,7 @@ The same forecast is made from the end of every earlier year, and the bands are
 to have held 80% of those forecasts' outcomes, so they do not rest on returns being normal.
 """
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,11 +24,11 @@ RETURN_LIMIT = 0.1
 # Monthly volatility for a currency with too few returns to tell, and the floor for a hard peg.
 DEFAULT_VOLATILITY = 0.02
 MIN_VOLATILITY = 1e-4
-# Past errors are counted in bins of a hundredth of a standard deviation, up to ten of them.
-ERROR_BINS_PER_UNIT = 100
-MAX_ERROR_BIN = 1000
-MIN_PAST_ERRORS = 100
+# Past errors, in standard deviations, are counted by log(1 + error), so that few bins hold errors of any size.
+ERROR_BINS_PER_UNIT = 200
+# The band of normal returns is the prior, and weighs as much as this many past errors.
 NORMAL_BAND_WIDTH = 1.2816
+PRIOR_ERRORS = 50
 # Where nearly all currencies are pegged, past errors would leave the few others no band at all.
 MIN_BAND_WIDTH = NORMAL_BAND_WIDTH / 2
 
@@ -73,18 +74,16 @@ def _projection() -> tuple[Column, Column]:
 
 
 def _band_width(history: DataFrame, origins: DataFrame) -> float:
-    """How many standard deviations held `COVERAGE` of past outcomes, from an exact histogram of errors."""
+    """How many standard deviations held `COVERAGE` of past outcomes, from a histogram of all of them and a prior."""
     forecast, spread = _projection()
     outcomes = history.withColumn("target_year", F.year("month_start")).join(origins, ["country_code", "target_year"])
     error = F.abs(F.log(F.col("rate") / forecast)) / spread
-    error_bin = F.least(F.ceil(error * ERROR_BINS_PER_UNIT), F.lit(MAX_ERROR_BIN))
-    counts = dict(sorted(outcomes.groupBy(error_bin).count().collect()))
+    counts = dict(sorted(outcomes.groupBy(F.ceil(F.log1p(error) * ERROR_BINS_PER_UNIT)).count().collect()))
     total = sum(counts.values())
-    if total < MIN_PAST_ERRORS:
-        return NORMAL_BAND_WIDTH
     held = zip(counts, accumulate(counts.values()))
-    edge = next(edge for edge, count in held if count >= COVERAGE * total)
-    return max(edge / ERROR_BINS_PER_UNIT, MIN_BAND_WIDTH)
+    edge = next((edge for edge, count in held if count >= COVERAGE * total), 0) / ERROR_BINS_PER_UNIT
+    blended = (total * edge + PRIOR_ERRORS * math.log1p(NORMAL_BAND_WIDTH)) / (total + PRIOR_ERRORS)
+    return max(math.expm1(blended), MIN_BAND_WIDTH)
 
 
 def forecast_rates(series: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:

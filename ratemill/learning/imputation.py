@@ -6,6 +6,7 @@ report reveal its traits, and it is then given the values of countries with such
 that reports nothing takes the traits of its region.
 """
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,6 @@ from ratemill.sources.inputs import Inputs
 SCORE_LIMIT = 4.0
 # A non-negative indicator that is typically above this is a level, such as GDP, and not a percentage.
 LEVEL_FROM = 100
-# The model is a matrix over the indicator list, which is short and does not grow with the data.
-MAX_INDICATORS = 2000
 
 
 def _scaled(value: Column, is_level: Column) -> Column:
@@ -78,7 +77,7 @@ def _with_silent_countries(profiles: DataFrame, countries: DataFrame) -> DataFra
 def _unreported(profiles: DataFrame, values: DataFrame, codes: list[str]) -> DataFrame:
     """Each profile once for every listed indicator that its country never reports."""
     reported = values.groupBy("country_code").agg(F.collect_set("indicator_code").alias("reported"))
-    lacking = F.array_except(F.lit(codes).cast("array<string>"), F.coalesce("reported", F.array()))
+    lacking = F.array_except(F.from_json(F.lit(json.dumps(codes)), "array<string>"), F.coalesce("reported", F.array()))
     return profiles.join(reported, "country_code", "left").withColumn("indicator_code", F.explode(lacking))
 
 
@@ -96,10 +95,9 @@ def impute_series(values: DataFrame, countries: DataFrame, indicators: DataFrame
     `known_indicators` counts the country's own values behind an estimate, and `explained_share` tells
     how much of the indicator's variation the traits account for. Estimates stay within the seen range.
     """
-    codes = sorted(row[0] for row in indicators.select("indicator_code").take(MAX_INDICATORS + 1))
-    if len(codes) > MAX_INDICATORS:
-        raise ValueError(f"One factor model covers at most {MAX_INDICATORS} indicators; impute them topic by topic.")
-    values = materialize(values.where(F.col("indicator_code").isin(codes)).select(*VALUE_KEY, "indicator_value"))
+    # The model has six numbers for each listed indicator, and is all that is collected.
+    codes = sorted(indicators.select("indicator_code").toArrow()[0].to_pylist())
+    values = materialize(values.join(indicators, "indicator_code").select(*VALUE_KEY, "indicator_value"))
     norms = materialize(_yearly_norms(values))
     cases = materialize(_scored_cases(values, norms))
 

@@ -15,7 +15,8 @@ from ratemill.plans.panel import by_country_in_years
 
 FEATURES = ("recent_inflation", "usual_inflation", "slide", "previous_slide", "usual_slide", "previous_growth")
 HUBER_THRESHOLD = 2.0
-MIN_EXAMPLES = 10 * len(FEATURES)
+# The fit is drawn towards "no change" as if by this many examples, which matters only where there are few.
+PRIOR_EXAMPLES = 10.0
 
 
 def examples(panel: DataFrame) -> DataFrame:
@@ -38,12 +39,10 @@ def examples(panel: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame) -> LinearModel:
-    """Fit the change in inflation. With too few published values to learn from, predict no change."""
+    """Fit the change in inflation. The fewer published values there are, the closer it stays to none."""
     changes = rows.dropna(subset="inflation").withColumn("change", F.col("inflation") - F.col("previous_inflation"))
-    if changes.count() < MIN_EXAMPLES:
-        return LinearModel(0.0, {})
-    fit = fit_huber(changes, "change", FEATURES, HUBER_THRESHOLD)
-    return LinearModel.from_fit(fit.intercept, FEATURES, fit.coefficients)
+    fit = fit_huber(changes, "change", FEATURES, HUBER_THRESHOLD, PRIOR_EXAMPLES)
+    return LinearModel.from_fit(fit.intercept, FEATURES, fit.coefficients) if fit else LinearModel(0.0, {})
 
 
 def predict(rows: DataFrame, model: LinearModel) -> DataFrame:

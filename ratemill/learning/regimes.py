@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.analytics.rate_risk import with_spike_flag
-from ratemill.functions.periods import month_start
+from ratemill.functions.periods import month_start, value_at
 from ratemill.operators.vectors import repeatable, sum_over_blocks, to_matrix, used_positions
-from ratemill.plans.rate_series import log_returns, read_series, return_vectors
+from ratemill.plans.rate_series import RATE_SERIES_KEY, by_country_in_time, read_series, with_returns
 from ratemill.scratch import materialize
 
 # The ranges of each regime's mean and standard deviation of monthly log returns. Learning stays within
@@ -26,7 +26,7 @@ REGIMES = {
     "floating": ((-0.01, 0.02), (0.008, 0.05)),
     "crisis": ((0.0, 0.4), (0.08, 0.5)),
 }
-MAX_PASSES = 40
+MAX_PASSES = 500
 # Learning ends when a pass adds less than this to the log-likelihood of the average month.
 TOLERANCE = 1e-3
 
@@ -110,13 +110,13 @@ def learn_regimes(vectors: DataFrame) -> RegimeModel:
         counts = sum_over_blocks(vectors, model.expected_counts, _COUNTS_SHAPE)
         model, fit = RegimeModel.from_counts(counts), counts[0, 0] / max(counts[2].sum(), 1)
         if fit - best < TOLERANCE:
-            break
+            return model
         best = fit
-    return model
+    raise RuntimeError(f"The regime model did not converge in {MAX_PASSES} passes.")
 
 
 def label_regimes(vectors: DataFrame, model: RegimeModel) -> DataFrame:
-    """Each month's most probable regime in the light of its currency's whole series."""
+    """Each month's most probable regime in the light of its currency's whole series, `suspects` included."""
 
     def label(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks:
@@ -129,24 +129,35 @@ def label_regimes(vectors: DataFrame, model: RegimeModel) -> DataFrame:
                     "log_return": np.concatenate(block["values"].to_list()),
                     "state": belief.argmax(axis=1),
                     "probability": belief.max(axis=1).round(6),
+                    "is_suspect": np.concatenate(block["suspects"].to_list()),
                 }
             )
 
-    schema = "country_code string, month int, log_return double, state int, probability double"
+    schema = "country_code string, month int, log_return double, state int, probability double, is_suspect boolean"
     return vectors.mapInPandas(label, schema).select(
         "country_code",
         month_start(F.col("month")).alias("month_start"),
         "log_return",
         F.lit(list(REGIMES))[F.col("state")].alias("regime"),
         "probability",
+        "is_suspect",
     )
 
 
 def detect_regimes(series: DataFrame) -> DataFrame:
-    """Learn the regimes and label every month that has a return. Keying errors count as missing months."""
-    returns = log_returns(with_spike_flag(series).where(~F.col("is_spike")))
-    vectors = materialize(return_vectors(returns))
-    return label_regimes(vectors, learn_regimes(vectors))
+    """Learn the regimes and label every month that has a return.
+
+    A return into or out of a spike may be a keying error, or the devaluation that has only just happened.
+    It is kept out of the learning, but labelled like any other and marked `is_suspect`.
+    """
+    is_suspect = F.col("is_spike") | value_at(F.col("is_spike"), by_country_in_time(), -1)
+    returns = with_returns(with_spike_flag(series)).withColumn("is_suspect", is_suspect).dropna(subset="log_return")
+    months = F.sort_array(F.collect_list(F.struct("month_number", "log_return", "is_suspect")))
+    currencies = materialize(returns.groupBy(*RATE_SERIES_KEY).agg(months.alias("months")))
+    sound = currencies.withColumn("months", F.filter("months", lambda month: ~month["is_suspect"]))
+    vector = ("months.month_number AS positions", "months.log_return AS values")
+    model = learn_regimes(sound.where(F.size("months") > 0).selectExpr(*vector))
+    return label_regimes(currencies.selectExpr("country_code", *vector, "months.is_suspect AS suspects"), model)
 
 
 def fx_regime_detection(spark: SparkSession, data_dir: str) -> DataFrame:

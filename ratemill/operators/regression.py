@@ -104,10 +104,13 @@ def _descend(evaluate: Callable[[np.ndarray], list[np.ndarray]], width: int) ->
     raise RuntimeError(f"The Huber fit did not converge in {MAX_PASSES} passes.")
 
 
-def fit_huber(rows: DataFrame, target: str, features: Sequence[str], threshold: float) -> HuberFit | None:
+def fit_huber(
+    rows: DataFrame, target: str, features: Sequence[str], threshold: float, ridge: float = 0.0
+) -> HuberFit | None:
     """Minimise the summed Huber loss of a linear model over non-null rows; None if there are none.
 
-    The rows are stored once, and each step is one distributed pass over them.
+    The rows are stored once, and each step is one distributed pass over them. A `ridge` adds that
+    multiple of half the squared weights, taken on standardised features, to the loss.
     """
     width = len(features) + 1
     with Scratch(rows.sparkSession) as scratch:
@@ -124,7 +127,9 @@ def fit_huber(rows: DataFrame, target: str, features: Sequence[str], threshold:
                 return _huber_terms(design, values[:, 0] - design @ weights, threshold)
 
             totals = sum_over_blocks(points, terms, (1 + width + 2 * width**2,))
-            return [totals[0], totals[1 : width + 1], *totals[width + 1 :].reshape(2, width, width)]
+            loss, downhill = totals[0] + ridge * weights @ weights / 2, totals[1 : width + 1] - ridge * weights
+            inlying, outlying = totals[width + 1 :].reshape(2, width, width)
+            return [loss, downhill, inlying + ridge * np.eye(width), outlying]
 
         weights, loss = _descend(evaluate, width)
 

@@ -49,8 +49,12 @@ def true_neighbours(returns):
     return cosines, [(own, other, value) for own in best for other, value in best[own].items() if value >= 0.8]
 
 
-def test_few_currencies_are_searched_exactly(spark, folder):
-    assert_rows(QUERIES["fx_similar_currencies"](spark, folder), true_neighbours(return_matrix(folder))[1])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_hashing_finds_nine_in_ten_neighbours_at_every_size(spark, data_root, size):
+    expected = {pair[:2]: pair[2] for pair in true_neighbours(return_matrix(data_root / size))[1]}
+    found = {pair[:2]: pair[2] for pair in QUERIES["fx_similar_currencies"](spark, str(data_root / size)).collect()}
+    assert min(hashing_shape(1, 1500)) > 1
+    assert sum(found.get(pair) == pytest.approx(value) for pair, value in expected.items()) >= 0.9 * len(expected)
 
 
 def test_hashing_finds_nine_in_ten_neighbours_beside_a_crowd_of_copies(spark):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill.learning import devaluation_warning, nowcast
+from ratemill.learning.factor_model import fit_factors
 from ratemill.learning.forecast import forecast_rates
 from ratemill.learning.imputation import impute_series
 from ratemill.learning.linear_model import LinearModel
@@ -167,6 +168,28 @@ def test_planted_regimes_are_recovered(spark):
     assert (labels["regime"] == planted).groupby(planted).mean().min() >= 0.85
 
 
+def test_every_return_is_labelled_even_a_fourfold_jump_in_the_newest_month(spark):
+    rows = [("EGY", "EGP", date(2024 + k // 12, k % 12 + 1, 1), k, Decimal(40 if k == 23 else 10)) for k in range(24)]
+    ddl = "country_code string, currency_code string, month_start date, month_number int, rate decimal(8,3)"
+    labels = detect_regimes(small_frame(spark, rows, ddl)).select("regime", "is_suspect")
+    assert_rows(labels, [("pegged", False)] * 22 + [("crisis", True)])
+
+
+def test_the_factor_model_converges_on_thousands_of_variables(spark):
+    draw, names = np.random.default_rng(0), np.array([f"V{number:04d}" for number in range(2500)])
+    signs = draw.choice([-1, 1], len(names))
+    present = [np.sort(draw.choice(len(names), 200, replace=False)) for _ in range(1000)]
+    rows = [(names[some], 0.9 * draw.normal() * signs[some] + 0.4 * draw.normal(size=200)) for some in present]
+    model = fit_factors(small_frame(spark, rows, "positions array<string>, values array<double>").coalesce(2), list(names))
+    assert (np.sign(model.loadings @ model.loadings[0]) == signs * signs[0]).mean() >= 0.99
+
+
+def test_a_nowcast_learns_a_little_from_a_few_examples(spark):
+    rows = spark.range(5).selectExpr("0d AS previous_inflation", "1.5d AS inflation")
+    model = nowcast.train(rows.withColumns(dict.fromkeys(nowcast.FEATURES, F.lit(0.0))))
+    assert model.intercept == pytest.approx(1.5 * 5 / (5 + nowcast.PRIOR_EXAMPLES))
+
+
 def test_smoothing_equals_a_sum_over_all_paths():
     model, returns = RegimeModel.initial(), np.array([0.001, np.nan, 0.01, 0.2])
     density = np.nan_to_num(np.exp(-(((returns[:, None] - model.mean) / model.spread) ** 2) / 2) / model.spread, nan=1)

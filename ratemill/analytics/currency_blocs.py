@@ -24,10 +24,12 @@ MIN_CORRELATION = 0.9
 _TILE_RESULT = "node string, other string, links long"
 
 
-def _is_linked(x: np.ndarray, y: np.ndarray) -> bool:
-    shared = ~np.isnan(x + y)
-    x, y = x[shared], y[shared]
-    return np.ptp(x) > 0 and np.ptp(y) > 0 and np.corrcoef(x, y)[0, 1] >= MIN_CORRELATION
+def _are_linked(series: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether a series is linked to each of some others, by centring both on the months that they share."""
+    sides = np.where(np.isnan(series + others), np.nan, np.broadcast_arrays(series, others))
+    both_vary = (np.nanmin(sides, axis=2) < np.nanmax(sides, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(sides - np.nanmean(sides, axis=2, keepdims=True))
+    return both_vary & ((x * y).sum(axis=1) >= MIN_CORRELATION * np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1)))
 
 
 def link_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,11 +45,12 @@ def link_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     possible = (shared >= MIN_SHARED_MONTHS) & (scale_x > 0) & (scale_y > 0)
     linked = possible & (correlation >= MIN_CORRELATION)
 
-    # Sums of squares cannot settle near-constant series or near-ties, so those few are worked out singly.
+    # Sums of squares cannot settle near-constant series or near-ties, so those are worked out again.
     nearly_constant = (spread_x < 1e-6 * scale_x) | (spread_y < 1e-6 * scale_y)
     nearly_tied = np.abs(correlation - MIN_CORRELATION) < 1e-7
-    for row, column in np.argwhere(possible & (nearly_constant | nearly_tied)):
-        linked[row, column] = _is_linked(left[row], right[column])
+    doubtful = possible & (nearly_constant | nearly_tied)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        linked[row, doubtful[row]] = _are_linked(left[row], right[doubtful[row]])
     return linked
 
 
@@ -64,16 +67,18 @@ def _link_tile(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.Da
 
 def currency_blocs(returns: DataFrame, countries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every country with its bloc's smallest code, the bloc's size and its own number of links."""
-    identity = ["region_name", "positions", "values"]
+    identity, series = ["region_name", "digest"], F.struct("positions", "values")
     linkable = materialize(
         return_vectors(returns)
         .where((F.size("values") >= MIN_SHARED_MONTHS) & (F.array_min("values") < F.array_max("values")))
         .join(countries.dropna(subset="region_name"), "country_code")
-        .select("country_code", *identity)
+        .select("country_code", "region_name", series.alias("series"), F.sha2(F.to_json(series), 256).alias("digest"))
     )
     # Identical series, as in a currency union, are linked to each other and are compared only once.
-    nodes = linkable.groupBy(*identity).agg(F.min("country_code").alias("node"), F.count("*").alias("copies"))
-    nodes = materialize(nodes)
+    nodes = linkable.groupBy(*identity).agg(
+        F.min("country_code").alias("node"), F.count("*").alias("copies"), F.first("series").alias("series")
+    )
+    nodes = materialize(nodes.select(*identity, "node", "copies", "series.*"))
     found = materialize(compare_in_tiles(nodes, ["region_name"], "node", _link_tile, _TILE_RESULT, block_size))
     placed = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -23,14 +23,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def rate(column: str) -> str:
-    """A decimal(8,3), rounded from the exact text with halves away from zero; null if too large."""
-    exact = f"try_cast({column} AS DECIMAL(8,3))"
+def rate(column: str, precision: int = 8, scale: int = 3) -> str:
+    """A decimal, rounded from the exact text with halves away from zero; null if too large."""
+    exact, zero = (f"try_cast({text} AS DECIMAL({precision},{scale}))" for text in (column, "0"))
     # Rescaling 1e-999999999 as a decimal would take minutes, so vanishing numbers skip the cast.
-    vanishes = f"abs(try_cast({column} AS DOUBLE)) < 1e-4"
+    vanishes = f"abs(try_cast({column} AS DOUBLE)) < 1e-{scale + 1}"
     return (
         f"CASE WHEN {_is(column, f' *{_DECIMAL} *')} THEN {exact} "
-        f"WHEN {_is(column, f' *{_DECIMAL}{_EXPONENT} *')} THEN IF({vanishes}, 0.000, {exact}) END"
+        f"WHEN {_is(column, f' *{_DECIMAL}{_EXPONENT} *')} THEN IF({vanishes}, {zero}, {exact}) END"
     )
 
 

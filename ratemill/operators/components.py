@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.joins import lookup
-from ratemill.scratch import Scratch
+from ratemill.scratch import Scratch, materialize
 
 
 def local_components(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -50,8 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Passes grow with the logarithm of a component's size, not with the length of its chains. No pass
     gathers a node's neighbours, and each is written to shared storage.
     """
-    scratch = Scratch(edges.sparkSession)
-    edges = edges.where("node != other")
-    while not _is_star_forest(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)))
-    return edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS component").distinct()
+    with Scratch(edges.sparkSession) as passes:
+        edges = edges.where("node != other")
+        while not _is_star_forest(edges):
+            edges = passes.keep(_small_star(_large_star(edges)))
+        stars = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS component")
+        return materialize(stars.distinct())

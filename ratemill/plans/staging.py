@@ -35,9 +35,10 @@ def _select_list(columns: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in columns.items()]
 
 
-def typed_rates(raw_rates: DataFrame) -> DataFrame:
+def typed_rates(raw_rates: DataFrame, precision: int = 8, scale: int = 3) -> DataFrame:
     """Staged rates without their country code, for jobs that can aggregate before they look it up."""
-    return raw_rates.selectExpr(*_select_list(_RATE_COLUMNS))
+    rate = {"exchange_rate": parsing.rate("usd_exchange_rate", precision, scale)}
+    return raw_rates.selectExpr(*_select_list(_RATE_COLUMNS | rate))
 
 
 def with_country_code(rows: DataFrame, countries: DataFrame, how: str = "left") -> DataFrame:
@@ -50,9 +51,9 @@ def with_country_code(rows: DataFrame, countries: DataFrame, how: str = "left")
     return rows.join(codes, "country_currency_code", how).select("country_code", *rows.columns)
 
 
-def stage_rates(raw_rates: DataFrame, countries: DataFrame) -> DataFrame:
-    """Raw rates with their country code, a three-place rate and the parts of their date."""
-    return with_country_code(typed_rates(raw_rates), countries)
+def stage_rates(raw_rates: DataFrame, countries: DataFrame, precision: int = 8, scale: int = 3) -> DataFrame:
+    """Raw rates with their country code, a decimal rate and the parts of their date. The marts use the defaults."""
+    return with_country_code(typed_rates(raw_rates, precision, scale), countries)
 
 
 def stage_rates_sql(raw_table: str, countries_table: str) -> str:

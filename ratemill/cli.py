@@ -3,21 +3,24 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill import folders
-from ratemill.jobs import build, exports, fetch, file_loads, reporting, training, workflow
+from ratemill.jobs import build, compaction, cycle, exports, fetch, file_loads, reporting, scorecard, training, workflow
 from ratemill.jobs.indicator_refresh import merge_indicators, refresh_indicators
 from ratemill.jobs.intake import FEEDS
 from ratemill.jobs.rate_backfill import backfill_rates
 from ratemill.jobs.rate_refresh import refresh_rates, refresh_rates_incrementally
+from ratemill.operators.frames import union_all
 from ratemill.quality.profiles import store_load_sketches
 from ratemill.queries import QUERIES
 from ratemill.session import build_session
-from ratemill.sources.inputs import Inputs, stream_files
+from ratemill.sources.inputs import Inputs
+from ratemill.sources.load_folders import read_load_files
 from ratemill.sources.requests import rate_requests
 from ratemill.sources.transports import HttpTransport
 from ratemill.streaming import indicators, monitoring, rates
@@ -33,11 +36,11 @@ from ratemill.warehouse.tables import (
 
 SHOWN_ROWS = 50
 
-# Each stream and the input table that it follows; `provider-health` follows the replies of every feed.
+# Each stream and the table that it follows; `provider-health` follows the replies of every feed.
 STREAMS = {
     "rate-upserts": (rates.start_rate_upserts, "fx_responses"),
     "rate-quarantine": (rates.start_rate_quarantine, "fx_responses"),
-    "yearly-averages": (rates.start_yearly_averages, "exchange_rate_raw"),
+    "yearly-averages": (rates.start_stored_averages, "exchange_rate_raw"),
     "move-alerts": (rates.start_move_alerts, "fx_responses"),
     "indicator-appends": (indicators.start_indicator_appends, "indicator_responses"),
     "newest-readings": (indicators.start_newest_readings, "indicator_raw"),
@@ -81,6 +84,18 @@ def _refresh_all(warehouse: Warehouse, inputs: Inputs, _: Namespace) -> None:
     _show(workflow.refresh_everything(warehouse, inputs))
 
 
+def _run_cycle(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> int:
+    """Fetch both feeds, load what is newly landed and rebuild all models."""
+    build.prepare(warehouse, inputs, *build.RAW_TABLES)
+    # The access key is the rate provider's, and must not reach the other.
+    transports = _transport(options), replace(_transport(options), key_variable=None)
+    providers = cycle.Providers(*transports, options.rate_api, options.indicator_api, options.retry_pause)
+    cycle.run_cycle(warehouse, providers, rate_requests(inputs.countries, options.run_date, options.until))
+    _show(warehouse.read(cycle.MISSING_PAGES))
+    _show(warehouse.read(cycle.FAILED_RATE_REQUESTS))
+    return 0 if warehouse.read(cycle.FAILED_RATE_REQUESTS).isEmpty() else 1
+
+
 def _fetch_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> int:
     """Fetch the rates of one or more months and land the replies in the warehouse."""
     requests = rate_requests(inputs.countries, options.run_date, options.until)
@@ -114,9 +129,13 @@ def _backfill_rates(warehouse: Warehouse, inputs: Inputs, options: Namespace) ->
 
 
 def _refresh_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
-    """Append indicator replies to the raw table and rebuild the indicator models."""
+    """Append indicator replies to the raw table, landed ones only once, and rebuild the indicator models."""
     build.prepare(warehouse, inputs, RAW_INDICATORS)
-    refresh_indicators(warehouse, _replies(warehouse, inputs, options, LANDED_INDICATOR_REPLIES), options.load_id)
+    if options.landed:
+        cycle.load_landed_indicators(warehouse, options.fetched_since)
+        build.build_models(warehouse, build.INDICATORS.view)
+    else:
+        refresh_indicators(warehouse, _replies(warehouse, inputs, options, LANDED_INDICATOR_REPLIES), options.load_id)
 
 
 def _merge_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
@@ -127,15 +146,22 @@ def _merge_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace)
 
 
 def _load_files(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
-    """Bulk-load the staged files, or the given folders of CSV files, into the raw tables."""
+    """Bulk-load the staged files, or the given folders of CSV files, rebuild the models and show all rejects."""
     build.prepare(warehouse, inputs, *build.RAW_TABLES)
-    if options.rate_csv:
-        file_loads.load_rate_csv(warehouse, options.rate_csv)
-    if options.indicator_csv:
-        file_loads.load_indicator_csv(warehouse, options.indicator_csv)
-    if not (options.rate_csv or options.indicator_csv):
-        file_loads.load_rate_files(warehouse, inputs.staged_files)
-        file_loads.load_indicator_files(warehouse, inputs.staged_files)
+    given = {RAW_RATES.name: options.rate_csv, RAW_INDICATORS.name: options.indicator_csv, None: options.listed_csv}
+    files = [read_load_files(inputs.spark, folder, target) for target, folder in given.items() if folder]
+    file_loads.load_files(warehouse, union_all(files or [inputs.staged_files]))
+    _show(warehouse.read(file_loads.REJECTED_FILES))
+
+
+def _compact(warehouse: Warehouse, _: Inputs, options: Namespace) -> None:
+    """Rewrite the small loads of one appended table, or of all, as a few large files."""
+    compaction.compact_tables(warehouse, options.table)
+
+
+def _scorecard(warehouse: Warehouse, *_) -> None:
+    """Bring the live tables up to date with the raw ones, and publish each country's newest figures."""
+    _show(scorecard.publish_scorecard(warehouse))
 
 
 def _export_indicators(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
@@ -177,14 +203,13 @@ def _check(warehouse: Warehouse, *_) -> int:
 
 def _stream(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     """Run streams until they have caught up, or at an interval until they are stopped."""
-    landed = {table.name: table for table in (LANDED_RATE_REPLIES, LANDED_INDICATOR_REPLIES) if options.landed}
+    followed = (*build.RAW_TABLES, *((LANDED_RATE_REPLIES, LANDED_INDICATOR_REPLIES) if options.landed else ()))
+    stored = {table.name: table for table in followed}
 
     def follow(name: str) -> DataFrame:
-        if name in landed:
-            return stream_files(inputs.spark, f"{warehouse.path(landed[name])}/part_*", landed[name].ddl)
-        return inputs.stream(name)
+        return warehouse.stream(stored[name]) if name in stored else inputs.stream(name)
 
-    build.prepare(warehouse, inputs, RAW_RATES)
+    build.prepare(warehouse, inputs, *build.RAW_TABLES)
     started = []
     for start, table in map(STREAMS.get, options.streams):
         source = follow(table) if table else {feed.name: follow(feed.input_table) for feed in FEEDS}
@@ -192,9 +217,9 @@ def _stream(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
     wait_for(*started)
 
 
-def _query(_: Warehouse, inputs: Inputs, options: Namespace) -> None:
-    """Run one query on the input tables, and show its first rows or save all of them."""
-    _deliver(QUERIES[options.name](inputs.spark, inputs.folder), options)
+def _query(warehouse: Warehouse, inputs: Inputs, options: Namespace) -> None:
+    """Run one query on a warehouse, or else on the input tables, and show its first rows or save all of them."""
+    _deliver(QUERIES[options.name](inputs.spark, warehouse.root if options.warehouse else inputs.folder), options)
 
 
 _ARGUMENTS = {
@@ -204,6 +229,8 @@ _ARGUMENTS = {
     "--select": dict(choices=build.MODELS, help="build only this model and its descendants"),
     "--reset": dict(action="store_true", help="drop the stored raw rows first"),
     "--api": dict(help="base URL of the provider"),
+    "--rate-api": dict(help="base URL of the rate provider"),
+    "--indicator-api": dict(help="base URL of the indicator provider"),
     "--key-variable": dict(help="the executors' environment variable that holds the access key"),
     "--requests-per-second": dict(type=float, default=HttpTransport.requests_per_second),
     "--connections": dict(type=int, default=HttpTransport.connections),
@@ -212,10 +239,12 @@ _ARGUMENTS = {
     "--until": dict(type=date.fromisoformat, help="go on through this day's month"),
     "--landed": dict(action="store_true", help="read the replies that a fetch landed in the warehouse"),
     "--fetched-since": dict(type=date.fromisoformat, help="leave out replies from before this day"),
-    "--incremental": dict(action="store_true", help="update only the touched yearly averages"),
+    "--incremental": dict(action="store_true", help="update the marts from the touched rows only"),
     "--load-id": dict(help="name of this load; a rerun under the same name replaces it"),
     "--rate-csv": dict(help="folder of rate load files"),
     "--indicator-csv": dict(help="folder of indicator load files"),
+    "--listed-csv": dict(help="folder of load files of both kinds, with a manifest"),
+    "--table": dict(choices=list(compaction.APPENDED_TABLES), help="compact only this table"),
     "--output": dict(help="folder in which the export gets a subfolder"),
     "--from-year": dict(type=int, help="first year to score"),
     "--train": dict(action="store_true", help="first train the model on the years before"),
@@ -233,6 +262,11 @@ _REPLIES = "--landed --fetched-since"
 _COMMANDS = {
     "init": (_init, "--input", ""),
     "refresh-all": (_refresh_all, "--input --warehouse", ""),
+    "run-cycle": (
+        _run_cycle,
+        "--input --warehouse --rate-api --indicator-api --run-date",
+        f"--until --retry-pause {_HTTP}",
+    ),
     "build": (_build, "--input --warehouse", "--select --reset"),
     "fetch-rates": (_fetch_rates, "--input --warehouse --api --run-date", f"--until --retry-pause {_HTTP}"),
     "fetch-indicators": (_fetch_indicators, "--input --warehouse --api", _HTTP),
@@ -240,14 +274,16 @@ _COMMANDS = {
     "backfill-rates": (_backfill_rates, "--input --warehouse", "--landed"),
     "refresh-indicators": (_refresh_indicators, "--input --warehouse", f"--load-id {_REPLIES}"),
     "merge-indicators": (_merge_indicators, "--input --warehouse", _REPLIES),
-    "load-files": (_load_files, "--input --warehouse", "--rate-csv --indicator-csv"),
+    "load-files": (_load_files, "--input --warehouse", "--rate-csv --indicator-csv --listed-csv"),
+    "compact": (_compact, "--warehouse", "--table"),
+    "scorecard": (_scorecard, "--warehouse", ""),
     "export-indicators": (_export_indicators, "--input --output", f"--warehouse {_REPLIES}"),
     "export-rates": (_export_rates, "--warehouse --output", ""),
     "publish-reports": (_publish_reports, "--warehouse", ""),
     "predict": (_predict, "model --warehouse --from-year", "--train --save"),
     "check": (_check, "--warehouse", ""),
     "stream": (_stream, "streams --input --warehouse", "--every --landed"),
-    "query": (_query, "name --input", "--save"),
+    "query": (_query, "name", "--input --warehouse --save"),
 }
 
 
@@ -266,6 +302,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if not (options.input or options.warehouse):
+        parser.error("give --input or --warehouse")
     spark = SparkSession.getActiveSession() or build_session()
     if not options.input and not folders.exists(spark, options.warehouse):
         parser.error(f"there is no warehouse at {options.warehouse}")

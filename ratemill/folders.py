@@ -1,11 +1,13 @@
-"""Folder lookups through Hadoop, so that they work on any storage that Spark can write to."""
+"""Folders and small files through Hadoop, so that they work on any storage that Spark can write to."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,3 +33,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     storage, location = locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; an absent one is empty."""
+    storage, location = locate(spark, path)
+    if not storage.exists(location):
+        return ""
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file."""
+    storage, location = locate(spark, path)
+    with closing(storage.create(location, True)) as stream:
+        stream.write(text.encode())

@@ -6,16 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill import folders
 from ratemill.operators.frames import union_all
 from ratemill.plans import marts, staging
 from ratemill.sources.inputs import Inputs
 from ratemill.warehouse import Table, Warehouse
+from ratemill.warehouse.table import BY_LOAD
 from ratemill.warehouse.tables import (
     COUNTRIES,
     DIM_COUNTRIES,
     DIM_INDICATORS,
     FCT_INDICATOR,
     FCT_USD_AVG,
+    INDICATOR_LIST,
+    LOADED_INDICATOR_FETCHES,
+    LOADED_RATE_FETCHES,
     MERGED_RATE_FILES,
     RATE_LEDGER,
     RAW_INDICATORS,
@@ -77,21 +82,28 @@ def set_up(warehouse: Warehouse) -> None:
 
 def reset_raw(warehouse: Warehouse) -> None:
     """Empty the raw tables and the records of what was loaded into them."""
-    for table in (RATE_LEDGER, MERGED_RATE_FILES, *RAW_TABLES):
+    warehouse.recover(RAW_RATES)
+    for table in (RATE_LEDGER, MERGED_RATE_FILES, LOADED_RATE_FETCHES, LOADED_INDICATOR_FETCHES, *RAW_TABLES):
         warehouse.truncate(table)
 
 
 def seed_raw(warehouse: Warehouse, inputs: Inputs, *tables: Table) -> None:
     """Copy raw tables from the inputs, unless the warehouse already holds rows for them."""
     for table in tables:
-        if not warehouse.partitions(table):
-            warehouse.replace(table, inputs.read(table.name).withColumn("load_id", F.lit("initial")))
+        if warehouse.partitions(table):
+            continue
+        if table.layout == BY_LOAD:
+            warehouse.append(table, inputs.read(table.name), "initial")
+        else:
+            warehouse.replace(table, inputs.read(table.name))
 
 
 def prepare(warehouse: Warehouse, inputs: Inputs, *raw_tables: Table) -> None:
-    """Get a new or used warehouse ready for a load: its layers, the current code list and the earlier raw rows."""
+    """Get a new or used warehouse ready for a load: its layers, the current code lists and the earlier raw rows."""
     set_up(warehouse)
     warehouse.replace(COUNTRIES, inputs.countries)
+    if folders.exists(inputs.spark, inputs.path(INDICATOR_LIST.name)):
+        warehouse.replace(INDICATOR_LIST, inputs.indicators)
     seed_raw(warehouse, inputs, *raw_tables)
 
 
@@ -108,9 +120,10 @@ def build_models(warehouse: Warehouse, select: str | None = None) -> None:
         whole_branch = select in (None, branch.view)
         if whole_branch:
             publish_view(warehouse, branch)
-        for mart in branch.marts:
-            if whole_branch or select == mart.table.name:
-                warehouse.replace(mart.table, mart.plan(warehouse.read(branch.raw), warehouse.read(COUNTRIES)))
+        if chosen := [mart for mart in branch.marts if whole_branch or select == mart.table.name]:
+            raw, countries = warehouse.read(branch.raw), warehouse.read(COUNTRIES)
+            for mart in chosen:
+                warehouse.replace(mart.table, mart.plan(raw, countries))
 
 
 def build_warehouse(warehouse: Warehouse, inputs: Inputs, select: str | None = None, reset: bool = False) -> None:

@@ -1,14 +1,16 @@
 """Send requests to the providers through a transport, and land every reply before it is used."""
 
 import uuid
+from functools import reduce
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratemill.operators.frames import union_all
 from ratemill.operators.merge import latest_per_key
-from ratemill.scratch import materialize
-from ratemill.sources.indicator_replies import missing_pages, open_envelopes
+from ratemill.scratch import Scratch, materialize
+from ratemill.sources.indicator_replies import announced_pages, open_envelopes
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import FETCH_ORDER, parse_rate_replies
 from ratemill.sources.replies import distinct_replies
@@ -20,6 +22,8 @@ from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPL
 RETRIES = 3
 RETRY_PAUSE_SECONDS = 300.0
 PAGE_KEY = ("country_code", "indicator_code", "page")
+# One wave asks for at most this many further pages of a series, so an absurd count cannot flood the provider.
+PAGES_PER_WAVE = 10_000
 
 
 def fetch_rates(
@@ -62,6 +66,18 @@ def fetch_rates(
     )
 
 
+def _next_pages(asked: DataFrame, replies: DataFrame, pages_per_wave: int) -> DataFrame:
+    """The series that have announced more `pages` than the `last` one asked for, each with its next range.
+
+    `abandoned` marks those whose previous range brought no data at all.
+    """
+    announced = announced_pages(replies).selectExpr("request_id", "pages AS announced", "false AS abandoned")
+    series = asked.drop("abandoned").join(announced, "request_id", "left").fillna({"abandoned": True})
+    unfinished = series.withColumn("pages", F.greatest("pages", "announced")).where("pages > last").drop("announced")
+    last = F.col("last") + F.least(F.col("pages") - F.col("last"), F.lit(pages_per_wave))
+    return unfinished.withColumns({"first": F.col("last") + 1, "last": last})
+
+
 def fetch_indicators(
     warehouse: Warehouse,
     countries: DataFrame,
@@ -69,24 +85,35 @@ def fetch_indicators(
     transport: Transport,
     all_pages: bool = True,
     api: str = INDICATOR_API,
+    pages_per_wave: int = PAGES_PER_WAVE,
 ) -> DataFrame:
     """Request every indicator of every country, and report the `outcome` of each page asked for.
 
-    With `all_pages`, a second wave asks for the further pages that first pages announce. No failure
-    stops the job; failed requests stay visible as rows.
+    With `all_pages`, waves follow until every page that any fetched page announces has been asked for.
+    If a whole wave brings a series no data although it announces yet more, its next page is reported
+    as `abandoned`. No failure stops the job; failed requests stay visible as rows.
     """
-    requests = with_indicator_url(indicator_requests(countries, indicators, uuid.uuid4().hex), api)
-    loads = [warehouse.append(LANDED_INDICATOR_REPLIES, transport(requests))]
-    if all_pages:
-        announced = missing_pages(warehouse.read(LANDED_INDICATOR_REPLIES, loads))
-        further = with_indicator_url(announced.withColumn("page", F.explode("missing")), api).select(*requests.columns)
-        loads.append(warehouse.append(LANDED_INDICATOR_REPLIES, transport(further)))
-        requests = requests.unionByName(further)
+    first_pages = indicator_requests(countries, indicators, uuid.uuid4().hex)
+    series = first_pages.withColumns(dict.fromkeys(("first", "last", "pages"), F.col("page"))).drop("page")
+    scratch, waves, loads, given_up = Scratch(warehouse.spark), [], [], []
+    while True:
+        pages = series.withColumn("page", F.explode(F.sequence("first", "last"))).select(*first_pages.columns)
+        waves.append(with_indicator_url(pages, api))
+        loads.append(warehouse.append(LANDED_INDICATOR_REPLIES, transport(waves[-1])))
+        if not all_pages:
+            break
+        series = scratch.keep(_next_pages(series, warehouse.read(LANDED_INDICATOR_REPLIES, loads[-1:]), pages_per_wave))
+        unreached = series.where("abandoned").withColumn("page", F.col("first")).select(*PAGE_KEY)
+        given_up.append(with_indicator_url(unreached, api).withColumn("outcome", F.lit("abandoned")))
+        series = series.where("NOT abandoned")
+        if series.isEmpty():
+            break
 
     outcome = F.when(F.col("has_data"), "has_data").when(F.col("is_json"), "no_data").otherwise("failed")
     replies = open_envelopes(warehouse.read(LANDED_INDICATOR_REPLIES, loads))
     answers = replies.select(*PAGE_KEY, "response_id", "http_status", outcome.alias("outcome"))
-    return requests.drop("request_id").join(answers, list(PAGE_KEY), "left").fillna({"outcome": "no_reply"})
+    report = union_all(waves).drop("request_id").join(answers, list(PAGE_KEY), "left").fillna({"outcome": "no_reply"})
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), given_up, report)
 
 
 def recorded_attempts(responses: DataFrame) -> DataFrame:
@@ -96,17 +123,25 @@ def recorded_attempts(responses: DataFrame) -> DataFrame:
     return numbered.where(F.col("attempt") <= RETRIES + 1)
 
 
+def replayed_rate_requests(inputs: Inputs) -> tuple[DataFrame, Transport]:
+    """The recorded rate requests, and a transport that answers them as they were answered."""
+    recorded = materialize(recorded_attempts(inputs.rate_responses))
+    requests = recorded.where(F.col("attempt") == 1).select("request_id", "run_date", "symbols")
+    return requests, replay(recorded, ("request_id", "attempt"))
+
+
+def replayed_indicator_pages(inputs: Inputs) -> Transport:
+    """A transport that answers each page with its last recorded reply."""
+    return replay(latest_per_key(inputs.indicator_responses, PAGE_KEY, FETCH_ORDER), PAGE_KEY)
+
+
 def fx_source_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rate fetch against the recorded replies, and report how each request ended."""
-    recorded = materialize(recorded_attempts(Inputs(spark, data_dir).rate_responses))
-    requests = recorded.where(F.col("attempt") == 1).select("request_id", "run_date", "symbols")
-    transport = replay(recorded, ("request_id", "attempt"))
-    return fetch_rates(Warehouse.temporary(spark), requests, transport, retry_pause=0)
+    return fetch_rates(Warehouse.temporary(spark), *replayed_rate_requests(Inputs(spark, data_dir)), retry_pause=0)
 
 
 def _replayed_indicator_fetch(inputs: Inputs, all_pages: bool) -> DataFrame:
-    transport = replay(latest_per_key(inputs.indicator_responses, PAGE_KEY, FETCH_ORDER), PAGE_KEY)
-    warehouse = Warehouse.temporary(inputs.spark)
+    warehouse, transport = Warehouse.temporary(inputs.spark), replayed_indicator_pages(inputs)
     return fetch_indicators(warehouse, inputs.countries, inputs.indicators, transport, all_pages)
 
 

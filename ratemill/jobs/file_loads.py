@@ -6,14 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.jobs.build import trial_warehouse
-from ratemill.jobs.rate_refresh import upsert_rates
-from ratemill.operators.merge import all_present, require_unique
-from ratemill.scratch import Scratch, cached
-from ratemill.sources.csv_files import read_csv
+from ratemill.jobs.build import build_models, trial_warehouse
+from ratemill.operators.merge import all_present, merge, with_action
+from ratemill.scratch import Scratch
 from ratemill.sources.inputs import Inputs
+from ratemill.sources.load_folders import read_load_files
 from ratemill.sources.rate_replies import RATE_KEY, RATE_VALUES
-from ratemill.sources.staged_files import parse_files, validate_files
+from ratemill.sources.staged_files import for_unknown_tables, parse_files, validate_files
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.table import BY_LOAD
 from ratemill.warehouse.tables import MERGED_RATE_FILES, RAW_INDICATORS, RAW_RATES
@@ -38,34 +37,51 @@ def _accepted(warehouse: Warehouse, parsed_files: DataFrame) -> Iterator[DataFra
         yield files.where(is_sound)
 
 
-def net_effect(records: DataFrame) -> DataFrame:
-    """One batch that does what merging the records' files one by one, in staging order, would do.
-
-    A key takes its name from its first file and its values from its last. A record with a null key
-    matches nothing, so each one stays.
-    """
-    keyed = all_present(RATE_KEY)
-    keys = (
-        records.where(keyed)
-        .groupBy(*RATE_KEY)
-        .agg(
-            F.min(F.struct(*STAGING_ORDER, "country_name")).alias("first"),
-            F.max(F.struct(*STAGING_ORDER, *RATE_VALUES)).alias("last"),
-        )
+def _net_effect(records: DataFrame, merged_before: DataFrame) -> DataFrame:
+    """Per key: the name of its first record and the values of its last, and which of them beat all earlier runs."""
+    order = F.struct(*STAGING_ORDER)
+    keys = records.groupBy(*RATE_KEY).agg(
+        F.min(F.struct(order.alias("staging"), "country_name")).alias("first"),
+        F.max(F.struct(order.alias("staging"), *RATE_VALUES)).alias("last"),
+    )
+    earlier = merged_before.join(records, list(RATE_KEY), "left_semi").groupBy(*RATE_KEY)
+    extent = F.min(order).alias("earliest"), F.max(order).alias("latest"), F.bool_or("inserted").alias("named_by_file")
+    return keys.join(earlier.agg(*extent), list(RATE_KEY), "left").selectExpr(
+        *RATE_KEY,
+        "first.country_name",
+        *(f"last.{column}" for column in RATE_VALUES),
+        "latest IS NULL OR last.staging > latest AS sets_values",
+        "named_by_file AND first.staging < earliest AS sets_name",
     )
-    return keys.select(*RATE_KEY, "first.country_name", "last.*").unionByName(records.where(~keyed))
+
+
+def _renamed(raw_rates: DataFrame, names: DataFrame) -> DataFrame:
+    new_names = names.select(*RATE_KEY, F.struct("country_name").alias("new"))
+    name = F.when(F.col("new").isNull(), F.col("country_name")).otherwise(F.col("new.country_name"))
+    return raw_rates.join(new_names, list(RATE_KEY), "left").withColumn("country_name", name).drop("new")
 
 
 def load_rate_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
-    """Merge the staged rate files that no earlier run has merged, all in one pass.
+    """Merge the rate files that no earlier run has merged, all in one pass.
 
-    After a stop between the merge and its record, the files are merged again. That changes nothing,
-    except that records without a key are inserted a second time.
+    However the files fall into runs, the table ends as if they had been merged one by one in staging order: a key has
+    the values of its last file and, if a file brought it, the name of its first. A record with a null key matches
+    nothing and is inserted. The merge and its record take effect together, so a rerun after a stop doubles nothing.
     """
-    waiting = staged_files.join(warehouse.read(MERGED_RATE_FILES), "file_id", "left_anti")
-    with _accepted(warehouse, parse_files(waiting, RAW_RATES.name)) as files:
-        upsert_rates(warehouse, net_effect(files.select(*STAGING_ORDER, F.inline("records"))))
-        warehouse.append(MERGED_RATE_FILES, files)
+    warehouse.recover(RAW_RATES)
+    merged_before, keyed = warehouse.read(MERGED_RATE_FILES), all_present(RATE_KEY)
+    waiting = staged_files.join(merged_before.select("file_id").distinct(), "file_id", "left_anti")
+    with _accepted(warehouse, parse_files(waiting, RAW_RATES.name)) as files, Scratch(warehouse.spark) as scratch:
+        records = files.select(*STAGING_ORDER, F.inline("records"))
+        months = warehouse.partitions_of(RAW_RATES, records)
+        if not months:
+            return
+        stored, keys = warehouse.read(RAW_RATES, months), scratch.keep(_net_effect(records.where(keyed), merged_before))
+        merged = merge(_renamed(stored, keys.where("sets_name")), keys.where("sets_values"), RATE_KEY, RATE_VALUES)
+        merged = merged.unionByName(records.where(~keyed).select(*merged.columns))
+        receipts = with_action(records, stored, RATE_KEY).withColumn("inserted", F.col("action") == "inserted")
+        warehouse.replace(RAW_RATES, merged, months, receipt=(MERGED_RATE_FILES, receipts))
+    warehouse.register(MERGED_RATE_FILES)
 
 
 def load_indicator_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
@@ -75,7 +91,8 @@ def load_indicator_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
     if its load is in the raw table, so a stop between the two steps neither loses nor doubles a file.
     """
     identity = ["file_name", "digest"]
-    loaded = warehouse.read(INDICATOR_FILE_CLAIMS, warehouse.partitions(RAW_INDICATORS))
+    appended = warehouse.read_loads(RAW_INDICATORS).select("load_id").distinct()
+    loaded = warehouse.read_loads(INDICATOR_FILE_CLAIMS).join(appended, "load_id", "left_semi")
     digested = staged_files.withColumn("digest", F.sha2("csv_text", 256))
     waiting = digested.dropDuplicates(["target_table", *identity]).join(loaded, identity, "left_anti")
     with _accepted(warehouse, parse_files(waiting, RAW_INDICATORS.name)) as files:
@@ -83,16 +100,17 @@ def load_indicator_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
         warehouse.append(RAW_INDICATORS, files.select(F.inline("records")), load_id)
 
 
-def load_rate_csv(warehouse: Warehouse, path: str) -> None:
-    """Merge a folder of rate load files as one batch. A bad record or a repeated key fails the load."""
-    with cached(read_csv(warehouse.spark, path, RAW_RATES.ddl)) as batch:
-        require_unique(batch, RATE_KEY)
-        upsert_rates(warehouse, batch)
+def load_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
+    """Load files into both raw tables, each file once, and publish all models anew."""
+    load_rate_files(warehouse, staged_files)
+    load_indicator_files(warehouse, staged_files)
+    warehouse.append_new(REJECTED_FILES, for_unknown_tables(staged_files), ["file_id"])
+    build_models(warehouse)
 
 
-def load_indicator_csv(warehouse: Warehouse, path: str) -> None:
-    """Append a folder of indicator load files as one load. A bad record fails the load."""
-    warehouse.append(RAW_INDICATORS, read_csv(warehouse.spark, path, RAW_INDICATORS.ddl))
+def load_folder(warehouse: Warehouse, folder: str, target: str | None = None) -> None:
+    """`load_files` for the plain and gzip CSV files of a folder, as `read_load_files` finds them."""
+    load_files(warehouse, read_load_files(warehouse.spark, folder, target))
 
 
 def staged_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ratemill.sources.indicator_replies import indicator_rows
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.replies import distinct_replies
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.table import BY_LOAD, by_hash
+from ratemill.warehouse.table import BY_LOAD
 from ratemill.warehouse.tables import FCT_INDICATOR, RAW_INDICATORS
 
 CURRENT_VALUES = Table(
@@ -21,27 +21,35 @@ CURRENT_VALUES = Table(
     "indicator_current",
     "country_code string, indicator_code string, year int, indicator_value double, "
     "retrieved_at timestamp_ntz, response_id bigint",
-    by_hash("country_code"),
+    BY_LOAD,
+    keys=VALUE_KEY,
+    # In a tie, a row that came from the raw table has no reply id and stays.
+    precedence=(*LOAD_ORDER, "response_id IS NULL", "response_id"),
 )
 UNKEYED_OBSERVATIONS = Table("audit", "unkeyed_observations", f"response_id bigint, {schemas.INDICATOR_RAW}", BY_LOAD)
 
 
+def append_indicators(warehouse: Warehouse, responses: DataFrame, load_id: str | None = None) -> None:
+    """Append the observations of some replies to the raw table as one load. Failed replies go to quarantine."""
+    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
+        warehouse.append(RAW_INDICATORS, indicator_rows(replies), load_id)
+
+
 def refresh_indicators(warehouse: Warehouse, responses: DataFrame, load_id: str | None = None) -> None:
     """Append all observations as one load, then rebuild the indicator models, even if there were none.
 
     Each run appends again. A scheduler that retries should pass its run's id as `load_id`.
     """
-    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
-        warehouse.append(RAW_INDICATORS, indicator_rows(replies), load_id)
+    append_indicators(warehouse, responses, load_id)
     build_models(warehouse, INDICATORS.view)
 
 
 def _improvements(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch rows that are new or beat the stored row, each with its `action`."""
-    # In a tie, a row that came from the raw table has no reply id and stays.
-    precedence = F.struct(*LOAD_ORDER, F.col("response_id").isNull().alias("is_original"), "response_id")
+    """The batch rows that are new or beat all stored rows of their key, each with its `action`."""
+    precedence = F.struct(*map(F.expr, CURRENT_VALUES.precedence))
     standing = F.col("standing")
-    paired = batch.join(stored.select(*VALUE_KEY, precedence.alias("standing")), list(VALUE_KEY), "left")
+    contested = stored.join(batch, list(VALUE_KEY), "left_semi").groupBy(*VALUE_KEY)
+    paired = batch.join(contested.agg(F.max(precedence).alias("standing")), list(VALUE_KEY), "left")
     action = F.when(standing.isNull(), "inserted").when(precedence > standing, "updated")
     return paired.withColumn("action", action).dropna(subset="action").drop("standing")
 
@@ -54,13 +62,13 @@ def merge_indicators(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """
     if not warehouse.partitions(CURRENT_VALUES):
         original = latest_values(warehouse.read(RAW_INDICATORS))
-        warehouse.replace(CURRENT_VALUES, original.withColumn("response_id", F.lit(None)))
+        warehouse.append(CURRENT_VALUES, original.withColumn("response_id", F.lit(None)))
     with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
         rows = indicator_rows(replies)
         warehouse.append_new(UNKEYED_OBSERVATIONS, rows.where(~is_valid_reading()), ["response_id"])
         batch = latest_per_key(valid_readings(rows, "response_id"), VALUE_KEY, (*LOAD_ORDER, "response_id"))
-        changes = materialize(_improvements(batch, warehouse.read(CURRENT_VALUES)))
-    warehouse.upsert(CURRENT_VALUES, changes, VALUE_KEY)
+        changes = materialize(_improvements(batch, warehouse.read_loads(CURRENT_VALUES)))
+    warehouse.append(CURRENT_VALUES, changes)
     return changes
 
 

@@ -12,20 +12,26 @@ from ratemill.functions.numbers import finite_number
 from ratemill.jobs.build import RATES, build_models, trial_warehouse
 from ratemill.jobs.intake import RATE_FEED, taken_in
 from ratemill.operators.merge import with_action
-from ratemill.plans.marts import yearly_averages
+from ratemill.plans.marts import country_dimension, yearly_averages
 from ratemill.plans.staging import stage_rates
 from ratemill.scratch import cached, materialize
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import RATE_KEY, RATE_VALUES, latest_rates, with_country_name
 from ratemill.warehouse import Warehouse
-from ratemill.warehouse.tables import COUNTRIES, FCT_USD_AVG, RAW_RATES
+from ratemill.warehouse.tables import COUNTRIES, DIM_COUNTRIES, FCT_USD_AVG, RAW_RATES
 
 AVERAGE_KEY = ("country_code", "year")
 
 
-def upsert_rates(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge rates on currency and date. A match takes the new rate, timestamp and source but keeps its name."""
-    warehouse.upsert(RAW_RATES, batch, RATE_KEY, RATE_VALUES)
+def upsert_rates(warehouse: Warehouse, batch: DataFrame) -> set[str]:
+    """Merge rates on currency and date, and return the touched partitions. A match keeps nothing but its name."""
+    return warehouse.upsert(RAW_RATES, batch, RATE_KEY, RATE_VALUES)
+
+
+def _rates_of_years(warehouse: Warehouse, years: set[str]) -> DataFrame:
+    """The stored raw rates of some year partitions."""
+    months = {partition for partition in warehouse.partitions(RAW_RATES) if partition.split("/")[0] in years}
+    return warehouse.read(RAW_RATES, months)
 
 
 @contextmanager
@@ -54,11 +60,15 @@ def refresh_rates(warehouse: Warehouse, responses: DataFrame, run_date: date | N
 
 
 def refresh_rates_incrementally(warehouse: Warehouse, responses: DataFrame, run_date: date | None = None) -> DataFrame:
-    """Load like `refresh_rates`, but update only the touched yearly averages, and return how they moved."""
-    if not warehouse.partitions(FCT_USD_AVG):
-        build_models(warehouse, FCT_USD_AVG.name)
+    """Load like `refresh_rates`, but update both marts from the touched rows only. Returns how the averages moved."""
+    for mart in (FCT_USD_AVG, DIM_COUNTRIES):
+        if not warehouse.partitions(mart):
+            build_models(warehouse, mart.name)
     with rate_batch(warehouse, _for_month_of(responses, run_date)) as batch:
-        upsert_rates(warehouse, batch)
+        months = upsert_rates(warehouse, batch)
+        # A merge neither deletes a row nor renames one, so the dimension can only grow.
+        spellings = country_dimension(warehouse.read(RAW_RATES, months), warehouse.read(COUNTRIES))
+        warehouse.upsert(DIM_COUNTRIES, spellings, spellings.columns, nulls_match=True)
         return _refresh_touched_averages(warehouse, batch)
 
 
@@ -68,11 +78,10 @@ def _refresh_touched_averages(warehouse: Warehouse, batch: DataFrame) -> DataFra
     group = F.struct(*AVERAGE_KEY).alias("group")
     touched = stage_rates(batch, countries)
     years = warehouse.partitions_of(FCT_USD_AVG, touched)
-    months = {partition for partition in warehouse.partitions(RAW_RATES) if partition.split("/")[0] in years}
 
     old_avg, new_avg, average = F.col("old_avg"), F.col("new_avg"), F.col("avg_usd_exchange_rate")
     before = warehouse.read(FCT_USD_AVG, years).select(group, average.alias("old_avg"), F.lit(True).alias("known"))
-    after = yearly_averages(warehouse.read(RAW_RATES, months), countries).select(group, average.alias("new_avg"))
+    after = yearly_averages(_rates_of_years(warehouse, years), countries).select(group, average.alias("new_avg"))
     change = F.when(F.col("known").isNull(), "new").when(old_avg.eqNullSafe(new_avg), "same").otherwise("changed")
     moves = touched.select(group).distinct().join(after, "group").join(before, "group", "left")
     moves = materialize(moves.select("group.*", old_avg, new_avg, change.alias("change")))

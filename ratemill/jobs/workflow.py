@@ -1,14 +1,12 @@
 """The whole workflow from one entry point: set up, refresh both feeds, check and report."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.jobs.build import inventory, prepare, seed_raw
-from ratemill.jobs.indicator_refresh import refresh_indicators
-from ratemill.jobs.rate_refresh import refresh_rates
+from ratemill.jobs.build import INDICATORS, RATES, build_models, inventory, prepare, seed_raw
+from ratemill.jobs.cycle import load_landed_indicators, load_landed_rates, side_by_side
+from ratemill.jobs.indicator_refresh import append_indicators
+from ratemill.jobs.rate_refresh import rate_batch, upsert_rates
 from ratemill.quality.checks import all_passed
 from ratemill.quality.suites import rate_report
 from ratemill.sources.inputs import Inputs
@@ -29,25 +27,25 @@ def check_rates(warehouse: Warehouse) -> bool:
 def refresh_everything(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """Refresh both feeds, and return the rows of each relation and the failing rows of each check.
 
-    The feeds share no table that they write, so they run side by side. If one fails, the other still
-    runs to its end before the error is raised.
+    Each feed loads the replies among the inputs, and then those that were landed and not loaded yet.
     """
 
     def rates() -> None:
         seed_raw(warehouse, inputs, RAW_RATES)
-        refresh_rates(warehouse, inputs.rate_responses)
+        with rate_batch(warehouse, inputs.rate_responses) as batch:
+            upsert_rates(warehouse, batch)
+        load_landed_rates(warehouse)
+        build_models(warehouse, RATES.view)
         check_rates(warehouse)
 
     def indicators() -> None:
         seed_raw(warehouse, inputs, RAW_INDICATORS)
-        refresh_indicators(warehouse, inputs.indicator_responses)
+        append_indicators(warehouse, inputs.indicator_responses)
+        load_landed_indicators(warehouse)
+        build_models(warehouse, INDICATORS.view)
 
     prepare(warehouse, inputs)
-    with ThreadPoolExecutor() as pool:
-        feeds = [pool.submit(inheritable_thread_target(warehouse.spark)(feed)) for feed in (rates, indicators)]
-    errors = [feed.exception() for feed in feeds if feed.exception()]
-    if errors:
-        raise ExceptionGroup("Not every feed could be refreshed.", errors)
+    side_by_side(warehouse, rates, indicators)
 
     relations = inventory(warehouse).selectExpr("'relation' AS kind", "relation AS item", "row_count")
     item = F.concat_ws(".", "column_name", "check_name")

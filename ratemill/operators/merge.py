@@ -24,13 +24,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
-def require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
-    """Raise if two rows share a complete key, because a merge could not tell which is meant."""
-    repeated = batch.where(all_present(keys)).groupBy(*keys).count().where("count > 1").first()
-    if repeated:
-        raise ValueError(f"The batch holds a key more than once: {repeated.asDict()}")
-
-
 def _same_key(keys: Sequence[str], other: str, nulls_match: bool) -> Column:
     equals = "<=>" if nulls_match else "="
     return F.expr(" AND ".join(f"`{key}` {equals} {other}.`{key}`" for key in keys))

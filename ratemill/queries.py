@@ -14,9 +14,11 @@ from ratemill.analytics import (
     rate_risk,
     regressions,
     similar_currencies,
+    strategies,
 )
 from ratemill.jobs import (
     build,
+    cycle,
     exports,
     fetch,
     file_loads,
@@ -25,6 +27,7 @@ from ratemill.jobs import (
     rate_backfill,
     rate_refresh,
     reporting,
+    scorecard,
     training,
     workflow,
 )
@@ -66,6 +69,8 @@ QUERIES: dict[str, Query] = {
         reporting.indicator_history,
         reporting.fx_quality_gate,
         workflow.full_refresh,
+        cycle.fetch_to_marts,
+        scorecard.warehouse_scorecard,
         indicator_series.indicator_latest,
         rate_series.fx_monthly_series,
         rate_series.fx_returns,
@@ -111,6 +116,7 @@ QUERIES: dict[str, Query] = {
         regressions.fx_robust_regression,
         regressions.fx_fixed_effects,
         similar_currencies.fx_similar_currencies,
+        strategies.fx_strategy_backtest,
         training.devaluation_classifier,
         forecast.fx_forecast,
         imputation.indicator_imputation,

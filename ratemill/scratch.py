@@ -23,15 +23,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder on shared storage, removed after its `with` block or when the application ends."""
+    """A new folder on shared storage, removed after its `with` block or when the application ends.
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    A `lasting` one is removed only if its block ends without an error, so that a later run can still read it.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None, lasting: bool = False):
+        self._spark, self._lasting = spark, lasting
         self.name = uuid.uuid4().hex[:16]
-        self.path = f"{shared_folder(spark).rstrip('/')}/ratemill-{self.name}"
+        self.path = f"{(parent or shared_folder(spark)).rstrip('/')}/ratemill-{self.name}"
         self._storage, self._location = folders.locate(spark, self.path)
         self._storage.mkdirs(self._location)
-        self._storage.deleteOnExit(self._location)
+        if not lasting:
+            self._storage.deleteOnExit(self._location)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows once and read them back, which cuts their lineage and tells Spark their size."""
@@ -42,9 +46,10 @@ class Scratch:
     def __enter__(self) -> "Scratch":
         return self
 
-    def __exit__(self, *_) -> None:
-        self._storage.cancelDeleteOnExit(self._location)
-        self._storage.delete(self._location, True)
+    def __exit__(self, error_type: type | None, *_) -> None:
+        if not (self._lasting and error_type):
+            self._storage.cancelDeleteOnExit(self._location)
+            self._storage.delete(self._location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

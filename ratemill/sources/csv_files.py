@@ -13,8 +13,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Files with quoted line breaks or gzip cannot be split, so no file may grow beyond one task's share.
-RECORDS_PER_FILE = 2_000_000
+# A load accepts or rejects a file whole, so one task must be able to hold all its records.
+RECORDS_PER_FILE = 200_000
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, compression: str = "gzip") -> str:

@@ -1,42 +1,65 @@
 """The input tables of a data folder."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill import schemas
+from ratemill import folders, schemas
 from ratemill.codes import HOME_COUNTRIES, MAIN_INDICATORS
 from ratemill.operators.frames import small_frame
 
 # Bounds one micro-batch, and with it the share of a hot key that one task can receive.
 BYTES_PER_TRIGGER = 16 << 30
 
+# The layer in which a warehouse keeps each input table that it has.
+WAREHOUSE_LAYERS = {"countries": "lists", "indicators": "lists", "exchange_rate_raw": "raw", "indicator_raw": "raw"}
 
-def stream_files(spark: SparkSession, pattern: str, ddl: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
-    """Follow the Parquet files and folders that match a pattern, in batches of bounded size."""
-    reader = spark.readStream.schema(ddl).option("maxBytesPerTrigger", bytes_per_trigger)
+
+def stream_files(
+    spark: SparkSession, pattern: str, ddl: str, bytes_per_trigger: int = BYTES_PER_TRIGGER, rewritten: bool = False
+) -> DataFrame:
+    """Follow the Parquet files and folders that match a pattern, in batches of bounded size.
+
+    Where files get `rewritten`, one that has gone is skipped, because its rows will come in its successor.
+    """
+    reader = spark.readStream.schema(ddl).options(maxBytesPerTrigger=bytes_per_trigger, ignoreMissingFiles=rewritten)
     # By default, Spark passes over a file that is a week older than the newest one it has seen.
     return reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(pattern)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with a Parquet file or folder `<table>.parquet` for each table that a job reads."""
+    """A folder with a Parquet file or folder `<table>.parquet` for each table that a job reads.
+
+    The folder of a warehouse serves as well. The tables are then its code lists, the raw rows loaded so far and
+    the landed replies, so every query can be run on what was loaded.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def is_warehouse(self) -> bool:
+        return folders.exists(self.spark, f"{self.folder}/lists/countries")
+
     def path(self, table: str) -> str:
+        if self.is_warehouse:
+            return f"{self.folder}/{WAREHOUSE_LAYERS.get(table, 'landing')}/{table}"
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """Scan a table with its declared schema."""
-        return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.path(table))
+        ddl, path = schemas.INPUTS[table], self.path(table)
+        if self.is_warehouse and not folders.exists(self.spark, path):
+            return small_frame(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).parquet(path, recursiveFileLookup=self.is_warehouse)
 
     def stream(self, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """Follow a table as files are added to it."""
         # A stream accepts a single file only if the path is written as a pattern.
-        return stream_files(self.spark, self.path(f"{{{table}}}"), schemas.INPUTS[table], bytes_per_trigger)
+        pattern = f"{self.path(table)}/*=*" if self.is_warehouse else self.path(f"{{{table}}}")
+        return stream_files(self.spark, pattern, schemas.INPUTS[table], bytes_per_trigger)
 
     def create_missing(self) -> None:
         """Add the tables that the folder lacks: the home countries, the main indicators, and the rest empty."""

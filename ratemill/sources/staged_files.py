@@ -51,7 +51,8 @@ def parse_files(files: DataFrame, target: str) -> DataFrame:
         lambda fields: F.struct(*(fields[index].alias(column) for index, column in enumerate(columns))),
     )
     verdict = (
-        F.when(csv_text.has_no_records(text), "empty")
+        F.when(text.isNull(), "unreadable")
+        .when(csv_text.has_no_records(text), "empty")
         .when(records.isNull(), "malformed")
         .when(rule.applies(records), rule.verdict)
         .otherwise("ok")
@@ -62,9 +63,13 @@ def parse_files(files: DataFrame, target: str) -> DataFrame:
     return assessed.withColumn("records", F.when(F.col("verdict") == "ok", records)).drop("csv_text")
 
 
+def for_unknown_tables(files: DataFrame) -> DataFrame:
+    """The files that are staged for neither raw table, with that as their `verdict`."""
+    return files.where(~F.col("target_table").isin(*_TARGETS)).selectExpr(*FILE_COLUMNS, "'unknown_target' AS verdict")
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """Every staged file with its `verdict` and the number of `records` that it would load."""
     count = F.coalesce(F.array_size("records"), F.lit(0)).cast("long").alias("records")
     known = [parse_files(files, target).select(*FILE_COLUMNS, "verdict", count) for target in _TARGETS]
-    unknown = files.where(~F.col("target_table").isin(*_TARGETS))
-    return union_all([*known, unknown.selectExpr(*FILE_COLUMNS, "'unknown_target' AS verdict", "0L AS records")])
+    return union_all([*known, for_unknown_tables(files).selectExpr("*", "0L AS records")])

@@ -5,20 +5,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemill import schemas
 from ratemill.jobs.intake import INDICATOR_FEED, quarantine_failed
-from ratemill.plans.indicator_series import SERIES_KEY, newest_readings
+from ratemill.plans.indicator_series import LOAD_ORDER, SERIES_KEY, newest_readings
 from ratemill.sources.indicator_replies import indicator_rows, parse_indicator_replies
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.replies import distinct_replies
 from ratemill.streaming.runner import start, wait_for
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.table import BY_LOAD, by_hash
+from ratemill.warehouse.table import BY_LOAD
 
 OBSERVATIONS = Table("live", "indicator_observations", f"response_id bigint, {schemas.INDICATOR_RAW}", BY_LOAD)
 NEWEST_READINGS = Table(
     "live",
     "indicator_newest",
     "country_code string, indicator_code string, year int, indicator_value double, retrieved_at timestamp_ntz",
-    by_hash("country_code"),
+    BY_LOAD,
+    keys=SERIES_KEY,
+    precedence=("year", *LOAD_ORDER),
 )
 
 
@@ -36,10 +38,10 @@ def start_indicator_appends(warehouse: Warehouse, responses: DataFrame, every: s
 
 
 def start_newest_readings(warehouse: Warehouse, raw_indicators: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the newest reading of every series. An old load that arrives late never displaces a newer one."""
+    """Keep the newest reading of every series. Neither a late old load nor a repeated row displaces a newer one."""
 
     def write(readings: DataFrame, _: int) -> None:
-        warehouse.upsert(NEWEST_READINGS, readings, SERIES_KEY)
+        warehouse.append(NEWEST_READINGS, readings)
 
     return start(warehouse, "newest_readings", newest_readings(raw_indicators), write, every)
 

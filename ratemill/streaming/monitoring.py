@@ -15,7 +15,7 @@ from ratemill.sources.inputs import Inputs
 from ratemill.sources.replies import FIRST_ERROR_STATUS, call_succeeded, distinct_replies
 from ratemill.streaming.runner import start, wait_for
 from ratemill.warehouse import Table, Warehouse
-from ratemill.warehouse.table import BY_LOAD, by_year
+from ratemill.warehouse.table import BY_LOAD, by_day, by_year
 
 OUTAGE_MIN_RESPONSES = 3
 RECOVERY_WINDOW = timedelta(minutes=20)
@@ -31,13 +31,16 @@ RATE_CALLS = Table(
     "live",
     "rate_calls",
     "response_id bigint, request_id bigint, fetched_at timestamp_ntz, succeeded boolean, slot bigint",
-    BY_LOAD,
+    by_day(f"date_from_unix_date(int(floor(slot / {timedelta(days=1) // RECOVERY_WINDOW})))"),
 )
 RECOVERIES = Table(
     "live",
     "rate_call_recoveries",
     "response_id bigint, request_id bigint, failed_at timestamp_ntz, recovery_id bigint, recovered_at timestamp_ntz",
-    by_year("year(failed_at)"),
+    BY_LOAD,
+    keys=("response_id",),
+    # A late reply can only bring a recovery, or an earlier one, or a smaller id for it.
+    precedence=("failed_at - recovered_at", "~recovery_id"),
 )
 
 
@@ -102,17 +105,16 @@ def _match_recoveries(slotted_calls: DataFrame) -> DataFrame:
 def start_recovery_watch(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every failed rate call matched with the retry that recovered it, if there is one.
 
-    A join of two streams would need a watermark and lose late replies. Instead, calls are appended to
-    a log, and each batch matches again only the request slots that it touches.
+    A join of two streams would need a watermark and lose late replies. Instead, calls are kept in a
+    log by day. Each batch opens only its own days, and matches again only the slots that it touches.
     """
 
-    def write(calls: DataFrame, batch_id: int) -> None:
-        load = warehouse.append(RATE_CALLS, _in_slots(distinct_replies(calls)), f"batch-{batch_id}")
-        touched = warehouse.read(RATE_CALLS, [load]).select("request_id", "slot")
-        first, last = touched.agg(F.min("slot"), F.max("slot")).first()
-        nearby = warehouse.read(RATE_CALLS).where(F.col("slot").between(first, last))
-        logged = lookup(nearby, touched.distinct(), touched.columns).distinct()
-        warehouse.upsert(RECOVERIES, _match_recoveries(logged), ["response_id"])
+    def write(calls: DataFrame, _: int) -> None:
+        slotted = _in_slots(distinct_replies(calls))
+        days = warehouse.upsert(RATE_CALLS, slotted, ["response_id", "slot"])
+        touched = slotted.select("request_id", "slot").distinct()
+        logged = lookup(warehouse.read(RATE_CALLS, days), touched, touched.columns)
+        warehouse.append(RECOVERIES, _match_recoveries(logged))
 
     calls = responses.select("response_id", "request_id", "fetched_at", call_succeeded().alias("succeeded"))
     return start(warehouse, "rate_call_recoveries", calls, write, every)

@@ -65,6 +65,25 @@ def start_yearly_averages(warehouse: Warehouse, raw_rates: DataFrame, every: str
     return start(warehouse, "yearly_averages", currency_year_totals(typed_rates(raw_rates)), write, every)
 
 
+def start_stored_averages(warehouse: Warehouse, raw_rates: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the same averages current from a stream of the warehouse's own raw rates, which merges rewrite.
+
+    New files tell only which years have changed. Those are averaged again from the table, so a rewritten rate
+    replaces its earlier value and nothing counts twice.
+    """
+
+    def write(changed: DataFrame, _: int) -> None:
+        years = warehouse.partitions_of(LIVE_AVERAGES, changed)
+        # A date that does not exist has no year, although it is stored under the year that it starts with.
+        months = {partition for partition in warehouse.partitions(RAW_RATES) if years & {*partition.split("/")}}
+        totals = currency_year_totals(typed_rates(warehouse.read(RAW_RATES, months)))
+        averages = averages_from_totals(totals, warehouse.read(COUNTRIES))
+        [(_, year_partition)] = LIVE_AVERAGES.layout
+        warehouse.replace(LIVE_AVERAGES, averages.where(F.expr(year_partition).isin(list(years))), years)
+
+    return start(warehouse, "stored_averages", typed_rates(raw_rates).select("year"), write, every)
+
+
 def month_on_month(responses: DataFrame) -> DataFrame:
     """Per currency and month, the last fetched `rate` and `previous_rate`; either may be null.
 

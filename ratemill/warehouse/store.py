@@ -9,24 +9,48 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill import folders
 from ratemill.operators.frames import input_bytes, small_frame
+from ratemill.operators.joins import lookup
 from ratemill.operators.merge import merge
 from ratemill.scratch import Scratch, cached
+from ratemill.sources.inputs import stream_files
+from ratemill.warehouse.journal import Journal, Overwrite
 from ratemill.warehouse.table import BY_LOAD, WHOLE, Table
 
 SMALL_WRITE_BYTES = 32 << 20
+# A compacted generation of loads that has reached this size is never rewritten.
+GENERATION_BYTES = 4 << 30
+# Up to this many partitions are opened by name, so that the rest of their table is not even listed.
+NAMED_PARTITIONS = 32
+
+_COMPACTED = "~compacted"
+
+
+def load_name(load_id: str) -> str:
+    """The form in which a load's id is stored."""
+    return re.sub(r"[^A-Za-z0-9_.-]", lambda odd: f"~{ord(odd[0]):x}~", load_id)
+
+
+def _folder(levels: Sequence[str], partition: str) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(levels, partition.split("/")))
+
+
+def _partition(levels: Sequence[str]) -> Column:
+    return F.concat_ws("/", *levels)
 
 
 class Warehouse:
     """Reads and writes the tables under `root`, kept in folders named `layer/table`.
 
-    Every write is a dynamic partition overwrite: Spark writes the new files aside and moves them in
-    when the job has succeeded, so a failed job leaves the table as it was. The moves happen one
-    partition after another, and a table must have only one writer at a time.
+    Every write is one of Spark's overwrites, which moves the new files in only when its job has
+    succeeded. A `Journal` covers a stop during those moves, so `read` gives a table as it was before
+    a write or as it is after it. A table must have only one writer at a time.
+
+    An appended table has a folder per load, inside its newest `generation` folder.
 
     Layers are catalog databases under their own names. Give a `prefix` to keep several warehouses
     in one catalog.
@@ -73,13 +97,17 @@ class Warehouse:
 
     def register(self, table: Table) -> str:
         """Make a table and its current files visible to SQL, and return its catalog name."""
-        name = f"{self.create_layer(table.layer)}.{table.name}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
-            return name
-        if table not in self._linked:
-            folders.create(self.spark, self.path(table))
-        self.spark.catalog.createTable(name, self.path(table), "parquet", table.schema, recursiveFileLookup="true")
+        catalog, name = self.spark.catalog, f"{self.create_layer(table.layer)}.{table.name}"
+        files = f"{name}_changes" if table.keys else name
+        if catalog.tableExists(files):
+            catalog.refreshTable(files)
+        else:
+            if table not in self._linked:
+                folders.create(self.spark, self.path(table))
+            catalog.createTable(files, self.path(table), "parquet", table.schema, recursiveFileLookup="true")
+        if table.keys and not catalog.tableExists(name):
+            winners = f"SELECT {table.winner} FROM {files} GROUP BY {', '.join(table.keys)}"
+            self.publish_view(table.layer, table.name, f"SELECT winner.* FROM ({winners})")
         return name
 
     def link(self, table: Table, path: str) -> None:
@@ -100,9 +128,13 @@ class Warehouse:
 
     def partitions(self, table: Table) -> set[str]:
         """The stored partitions of a table, each named by its values joined with slashes."""
-        levels = table.partition_columns
-        found = folders.matching(self.spark, "/".join([self.path(table), *(f"{name}=*" for name in levels)]))
-        return {"/".join(part.partition("=")[2] for part in path.split("/")[-len(levels) :]) for path in found}
+        levels, unfinished = table.partition_columns, self._unfinished(table)
+        if unfinished and not unfinished.copy:
+            return set()
+        parent = f"{self.path(table)}/generation=*" if table.layout == BY_LOAD else self.path(table)
+        found = folders.matching(self.spark, "/".join([parent, *(f"{name}=*" for name in levels)]))
+        stored = {"/".join(part.partition("=")[2] for part in path.split("/")[-len(levels) :]) for path in found}
+        return stored.union(unfinished.written if unfinished else ())
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The partitions to which rows belong. The table's layout bounds their number."""
@@ -110,38 +142,91 @@ class Warehouse:
         return set(rows.agg(F.collect_set(partition)).first()[0])
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table's rows, or those of some partitions. A table that was never written is empty."""
+        """A table's rows, or those of some partitions or loads. A table that was never written is empty."""
         if table in self._linked:
-            return self.spark.read.schema(table.ddl).parquet(self.path(table))
-        if not folders.exists(self.spark, self.path(table)):
-            return small_frame(self.spark, [], table.ddl)
-        levels = table.partition_columns
-        ddl = ", ".join([table.ddl, *(f"{name} string" for name in levels)])
-        rows = self.spark.read.schema(ddl).parquet(self.path(table))
-        if partitions is not None:
-            rows = rows.where(F.concat_ws("/", *levels).isin(sorted(partitions)))
+            return self.spark.read.schema(table.ddl).parquet(self.path(table), recursiveFileLookup=True)
+        if table.layout != BY_LOAD:
+            return self._stored(table, table.ddl, table.partition_columns, partitions).drop(*table.partition_columns)
+        rows = self.read_loads(table, partitions).drop("load_id")
+        return rows.groupBy(*table.keys).agg(F.expr(table.winner)).select("winner.*") if table.keys else rows
+
+    def read_loads(self, table: Table, loads: Collection[str] | None = None) -> DataFrame:
+        """The rows of an appended table, or of some loads, each with the `load_name` that brought it as `load_id`."""
+        levels = ["generation", "part_load"]
+        rows = self._stored(table, f"{table.ddl}, load_id string", levels)
+        rows = rows.withColumn("load_id", F.coalesce("load_id", "part_load"))
+        if loads is not None:
+            rows = rows.where(F.col("part_load").isin(_COMPACTED, *loads) & F.col("load_id").isin(list(loads)))
         return rows.drop(*levels)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Replace the whole table, or only the given partitions, to which the rows must belong."""
-        stored = self.partitions(table)
-        self._write(table, rows, superseded=stored if partitions is None else stored & set(partitions))
+    def stream(self, table: Table) -> DataFrame:
+        """Follow a table's files. Rows come again when their partition is rewritten or their load is compacted."""
+        return stream_files(self.spark, f"{self.path(table)}/*=*", table.ddl, rewritten=True)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        receipt: tuple[Table, DataFrame] | None = None,
+    ) -> None:
+        """Replace the whole table, or only the given partitions, to which the rows must belong.
+
+        A `receipt` is an appended table with rows that it gets if and only if the replacement takes effect.
+        Call `recover` on the replaced table before relying on its receipts.
+        """
+        if table.layout == BY_LOAD:
+            raise ValueError(f"{table.name} can only be appended to.")
+        self.recover(table)
+        stored, rows = self.partitions(table), self._with_partitions(table, rows)
+        levels, target = table.partition_columns, self.path(table)
+        if stored or receipt:
+            with Scratch(self.spark, self._pending, lasting=True) as copies:
+                replaced = stored if partitions is None else stored & set(partitions)
+                overwrites = [self._copied(rows, table.ddl, levels, target, replaced, copies)]
+                if receipt:
+                    ledger, entries = receipt
+                    entries = self._with_partitions(ledger, entries.withColumn("load_id", F.lit(copies.name)))
+                    overwrites.append(self._copied(entries, ledger.ddl, ["part_load"], self._newest(ledger), (), copies))
+                self._commit(table, overwrites)
+        elif table.layout == WHOLE:
+            self._overwrite(rows, levels, target)
+        else:
+            self._journal(table).note([Overwrite(target, table.ddl, levels, None, [], None)])
+            self._overwrite(self._clustered(rows, levels), levels, target)
+            self._journal(table).clear()
+        self.register(table)
 
     def truncate(self, table: Table) -> None:
         """Leave a table without rows and partitions."""
-        self._require_writable(table)
-        nothing = self._with_partitions(table, small_frame(self.spark, [], f"{table.ddl}, load_id string"))
-        writer = nothing.write.option("partitionOverwriteMode", "static").partitionBy(*table.partition_columns)
-        writer.parquet(self.path(table), mode="overwrite")
+        self.recover(table)
+        self._commit(table, [Overwrite(self.path(table), table.ddl, table.partition_columns, None, [], None)])
         self.register(table)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> str:
-        """Append rows as one load and return its partition. Writing a named load again replaces it."""
-        if table.layout != BY_LOAD:
-            raise ValueError(f"{table.name} is not partitioned by load.")
-        partition = re.sub(r"[^A-Za-z0-9_.-]", lambda odd: f"~{ord(odd[0]):x}~", load_id or uuid.uuid4().hex)
-        self._write(table, rows.withColumn("load_id", F.lit(partition)))
-        return partition
+        """Append rows as one load, which appears all at once, and return its `load_name`.
+
+        Writing a named load again replaces it, or, once it has been compacted, changes nothing.
+        """
+        self._require_loads(table)
+        self.recover(table)
+        name, target = load_name(load_id or uuid.uuid4().hex), self._newest(table)
+        rows = self._with_partitions(table, rows.withColumn("load_id", F.lit(name)))
+        if load_id and folders.exists(self.spark, f"{target}/part_load={name}"):
+            with Scratch(self.spark, self._pending, lasting=True) as copies:
+                self._commit(table, [self._copied(rows, table.ddl, ["part_load"], target, [name], copies)])
+        elif not load_id or table.keys or not self._is_compacted(table, name):
+            self._overwrite(rows, ["part_load"], target)
+        self.register(table)
+        return name
+
+    def append_loads(self, table: Table, rows: DataFrame) -> None:
+        """Append many loads in one pass, leaving out those that the table has. `load_id` holds their `load_name`."""
+        self._require_loads(table)
+        self.recover(table)
+        new = lookup(rows, self.read_loads(table).select("load_id").distinct(), "load_id", "left_anti")
+        self._overwrite(self._clustered(self._with_partitions(table, new), ["part_load"]), ["part_load"], self._newest(table))
+        self.register(table)
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key the table lacks, so that a repeat adds nothing."""
@@ -162,12 +247,82 @@ class Warehouse:
         with cached(batch):
             touched = self.partitions_of(table, batch)
             if touched:
-                self._write(table, merge(self.read(table, touched), batch, keys, updated, nulls_match))
+                self.replace(table, merge(self.read(table, touched), batch, keys, updated, nulls_match), touched)
         return touched
 
-    def _require_writable(self, table: Table) -> None:
+    def compact(self, table: Table, generation_bytes: int = GENERATION_BYTES) -> None:
+        """Rewrite the newest generation of an appended table as one folder of large files.
+
+        Every row keeps its load's name. If the result is large enough, later loads start a new generation, so a
+        compaction rewrites at most `generation_bytes` beyond the loads that came since the last one.
+        """
+        self._require_loads(table)
+        self.recover(table)
+        if self.partitions(table) <= {_COMPACTED}:
+            return
+        target, ddl = self._newest(table), f"{table.ddl}, load_id string"
+        rows = self._scan(ddl, ["part_load"], target).withColumn("load_id", F.coalesce("load_id", "part_load"))
+        if table.keys:
+            load_id = F.expr(f"max_by(load_id, struct({', '.join(table.precedence)})) AS load_id")
+            rows = rows.groupBy(*table.keys).agg(F.expr(table.winner), load_id).select("winner.*", "load_id")
+        rows = rows.withColumn("part_load", F.lit(_COMPACTED)).hint("rebalance", "load_id")
+        with Scratch(self.spark, self._pending, lasting=True) as copies:
+            self._commit(table, [self._copied(rows, ddl, ["part_load"], target, None, copies)])
+        if folders.size(self.spark, target) >= generation_bytes:
+            folders.create(self.spark, self._newest(table, ahead=1))
+        self.register(table)
+
+    def recover(self, table: Table) -> None:
+        """Finish the write of a table that was stopped midway, if there is one. Every write begins with this."""
         if table in self._linked:
             raise ValueError(f"{table.name} is linked to files outside the warehouse and is read-only.")
+        if overwrites := self._journal(table).unfinished():
+            self._finish(table, overwrites)
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.root}/pending"
+
+    def _journal(self, table: Table) -> Journal:
+        return Journal(self.spark, f"{self._pending}/{table.layer}.{table.name}.json")
+
+    def _unfinished(self, table: Table) -> Overwrite | None:
+        return next(iter(self._journal(table).unfinished()), None)
+
+    @staticmethod
+    def _require_loads(table: Table) -> None:
+        if table.layout != BY_LOAD:
+            raise ValueError(f"{table.name} is not partitioned by load.")
+
+    def _newest(self, table: Table, ahead: int = 0) -> str:
+        """The folder of the generation that takes an appended table's new loads."""
+        found = folders.matching(self.spark, f"{self.path(table)}/generation=*")
+        number = max((int(path.rpartition("=")[2]) for path in found), default=0)
+        return f"{self.path(table)}/generation={number + ahead}"
+
+    def _is_compacted(self, table: Table, name: str) -> bool:
+        compacted = folders.matching(self.spark, f"{self.path(table)}/generation=*/part_load={_COMPACTED}")
+        return bool(compacted) and not self._scan("load_id string", [], *compacted).where(F.col("load_id") == name).isEmpty()
+
+    def _scan(self, ddl: str, levels: Sequence[str], *paths: str, **options: str) -> DataFrame:
+        ddl = ", ".join([ddl, *(f"{name} string" for name in levels)])
+        present = [path for path in paths if path and folders.exists(self.spark, path)]
+        if not present:
+            return small_frame(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).options(**options).parquet(*present)
+
+    def _stored(self, table: Table, ddl: str, levels: list[str], partitions: Collection[str] | None = None) -> DataFrame:
+        """A table's rows with their folder levels, as they will be once an unfinished write has finished."""
+        root, unfinished = self.path(table), self._unfinished(table)
+        by_name = partitions is not None and len(partitions) <= NAMED_PARTITIONS
+        paths = [f"{root}/{_folder(levels, partition)}" for partition in partitions] if by_name else [root]
+        rows = self._scan(ddl, levels, *paths, basePath=root)
+        if unfinished:
+            stale = F.lit(True) if unfinished.replaced is None else _partition(unfinished.levels).isin(unfinished.replaced)
+            if unfinished.target != root:
+                stale &= F.col("generation") == unfinished.target.rpartition("=")[2]
+            rows = rows.where(~stale).unionByName(self._scan(ddl, levels, unfinished.copy))
+        return rows if partitions is None else rows.where(_partition(levels).isin(sorted(partitions)))
 
     @staticmethod
     def _with_partitions(table: Table, rows: DataFrame) -> DataFrame:
@@ -181,20 +336,29 @@ class Warehouse:
         # Here the cost lies in creating files, and rebalancing would leave them all to one task.
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *levels)
 
-    def _write(self, table: Table, rows: DataFrame, superseded: Collection[str] = ()) -> None:
-        """Overwrite the partitions that the rows belong to, and empty the other `superseded` ones."""
-        self._require_writable(table)
-        levels = table.partition_columns
-        rows = self._with_partitions(table, rows)
-        if table.layout not in (WHOLE, BY_LOAD):
-            rows = self._clustered(rows, levels)
-        written = Observation()
-        if superseded:
-            rows = rows.observe(written, F.collect_set(F.concat_ws("/", *levels)).alias("partitions"))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*levels)
-        writer.parquet(self.path(table), mode="overwrite")
-        if superseded:
-            for partition in set(superseded).difference(written.get["partitions"]):
-                folder = "/".join(f"{name}={value}" for name, value in zip(levels, partition.split("/")))
-                small_frame(self.spark, [], table.ddl).write.parquet(f"{self.path(table)}/{folder}", "overwrite")
-        self.register(table)
+    @staticmethod
+    def _overwrite(rows: DataFrame, levels: Sequence[str], target: str, mode: str = "dynamic") -> None:
+        rows.write.option("partitionOverwriteMode", mode).partitionBy(*levels).parquet(target, mode="overwrite")
+
+    @staticmethod
+    def _copied(
+        rows: DataFrame, ddl: str, levels: list[str], target: str, replaced: Collection[str] | None, copies: Scratch
+    ) -> Overwrite:
+        """Keep the new rows, which may have been computed from the very folders that they are to replace."""
+        copy, seen = f"{copies.path}/{uuid.uuid4().hex}", Observation()
+        rows.observe(seen, F.collect_set(_partition(levels)).alias("written")).write.parquet(copy)
+        written = sorted(seen.get["written"])
+        return Overwrite(target, ddl, levels, copy, written, None if replaced is None else sorted({*replaced, *written}))
+
+    def _commit(self, table: Table, overwrites: list[Overwrite]) -> None:
+        self._journal(table).note(overwrites)
+        self._finish(table, overwrites)
+
+    def _finish(self, table: Table, overwrites: list[Overwrite]) -> None:
+        for each in overwrites:
+            rows = self._scan(each.ddl, each.levels, each.copy)
+            rows = self._clustered(rows, each.levels) if len(each.written) > 1 else rows
+            self._overwrite(rows, each.levels, each.target, "static" if each.replaced is None else "dynamic")
+            for emptied in set(each.replaced or ()).difference(each.written):
+                self._scan(each.ddl, []).write.parquet(f"{each.target}/{_folder(each.levels, emptied)}", "overwrite")
+        self._journal(table).clear()

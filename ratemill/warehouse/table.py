@@ -28,19 +28,26 @@ def by_month(date_text: str) -> Layout:
     return (*by_year(year), ("part_month", f"IF({is_month}, substr({date_text}, 6, 2), 'other')"))
 
 
-def by_hash(column: str, buckets: int = 8) -> Layout:
-    """A fixed number of partitions, chosen by the hash of a column."""
-    return (("part_bucket", f"string(pmod(xxhash64({column}), {buckets}))"),)
+def by_day(instant: str) -> Layout:
+    """Within each partition of `by_year`, one per month and day."""
+    within_year = ((f"part_{unit}", f"coalesce(string({unit}({instant})), 'other')") for unit in ("month", "day"))
+    return (*by_year(f"year({instant})"), *within_year)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. Its partitions are derived from its rows, and readers never see them."""
+    """A Parquet table. Its partitions are derived from its rows, and readers never see them.
+
+    A table with `keys` is changed by appending, so a change costs only what its rows cost. Of the rows of one key,
+    readers see the one that is greatest in the `precedence` expressions, and compaction drops the others.
+    """
 
     layer: str
     name: str
     ddl: str
     layout: Layout = WHOLE
+    keys: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -49,3 +56,8 @@ class Table:
     @property
     def partition_columns(self) -> list[str]:
         return [name for name, _ in self.layout]
+
+    @property
+    def winner(self) -> str:
+        """An SQL aggregate that picks a key's visible row, as the struct `winner`."""
+        return f"max_by(struct({', '.join(self.schema.names)}), struct({', '.join(self.precedence)})) AS winner"

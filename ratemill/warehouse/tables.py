@@ -4,6 +4,7 @@ from ratemill import schemas
 from ratemill.warehouse.table import BY_LOAD, Table, by_month, by_year
 
 COUNTRIES = Table("lists", "countries", schemas.COUNTRIES)
+INDICATOR_LIST = Table("lists", "indicators", schemas.INPUTS["indicators"])
 
 LANDED_RATE_REPLIES = Table("landing", "fx_responses", schemas.FX_RESPONSES, BY_LOAD)
 LANDED_INDICATOR_REPLIES = Table("landing", "indicator_responses", schemas.INDICATOR_RESPONSES, BY_LOAD)
@@ -18,7 +19,16 @@ RATE_LEDGER = Table(
     "date string, state string, responses bigint, fingerprint bigint, original_rows bigint, "
     "failed_responses bigint, merged_rows bigint, stored_rows bigint",
 )
-MERGED_RATE_FILES = Table("audit", "merged_rate_files", "file_id bigint", BY_LOAD)
+MERGED_RATE_FILES = Table(
+    "audit",
+    "merged_rate_files",
+    "file_id bigint, staged_at timestamp_ntz, country_currency_code string, date string, inserted boolean",
+    BY_LOAD,
+)
+
+# The landed fetches whose replies have reached the raw tables.
+LOADED_RATE_FETCHES = Table("audit", "loaded_rate_fetches", "landed_load string", BY_LOAD)
+LOADED_INDICATOR_FETCHES = Table("audit", "loaded_indicator_fetches", "landed_load string", BY_LOAD)
 
 FCT_USD_AVG = Table(
     "marts", "fct_usd_avg", "country_code string, avg_usd_exchange_rate decimal(10,3), year int", by_year("year")

@@ -11,11 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratemill import schemas, statements
 from ratemill.codes import HOME_COUNTRIES, MAIN_INDICATORS
 from ratemill.operators.frames import small_frame
+from ratemill.warehouse import Warehouse
 
 COUNTRY_ROWS = [(*country, "Home") for country in HOME_COUNTRIES]
 GDP, UNEMPLOYMENT, INFLATION = MAIN_INDICATORS.values()
@@ -169,3 +171,21 @@ def settings_changed(spark: SparkSession, changes: dict[str, str]) -> Iterator[N
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_while_overwriting(monkeypatch: pytest.MonkeyPatch, table_name: str) -> Iterator[None]:
+    """Stop the block at the worst moment of a table's commit: its old files are gone, and no new one is there."""
+    overwrite = Warehouse._overwrite
+
+    def interrupted(rows: DataFrame, levels: Sequence[str], target: str, mode: str = "dynamic") -> None:
+        before = data_files(target)
+        overwrite(rows, levels, target, mode)
+        if f"/{table_name}/" in f"{target}/":
+            for path in data_files(target) - before:
+                path.unlink()
+            raise OSError("stopped in the middle of a commit")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="middle of a commit"):
+        patch.setattr(Warehouse, "_overwrite", staticmethod(interrupted))
+        yield

@@ -52,16 +52,42 @@ def test_layers_have_their_own_names_and_failed_checks_set_the_exit_status(spark
     assert cli.main(["check", *store]) == 0
     cli.main(["load-files", *data, *store])
     assert spark.table("staging.stg_exchange_rate").count() == spark.table("raw.exchange_rate_raw").count() == 3
+    assert spark.table("marts.dim_countries").count() == spark.table("marts.fct_usd_avg").count() == 2
     assert cli.main(["check", *store]) == 1
 
 
-def test_a_new_user_gets_from_the_providers_to_the_panel(spark, tmp_path, store, prefix, monkeypatch):
+def quote_pounds_at(monkeypatch, rate):
+    """Stand in for both providers, with one rate and one observation for every series."""
     series = json.dumps([{"pages": 1}, [observation(2026, 5)]])
 
     def provider(url, timeout):
-        return 200, series if "/countries/" in url else '{"timestamp": 1, "rates": {"EGP": 50}}'
+        return 200, series if "/countries/" in url else json.dumps({"timestamp": 1, "rates": {"EGP": rate}})
 
     monkeypatch.setattr(cli, "_transport", lambda _: HttpTransport(1000, 1, get=provider))
+
+
+def test_each_fetch_is_loaded_once_and_reaches_queries_and_streams(spark, tmp_path, store, prefix, monkeypatch):
+    data, api = ["--input", str(tmp_path / "new")], "https://provider.example"
+    cli.main(["init", *data])
+    for rate, facts in [(50, 15), (60, 30)]:
+        quote_pounds_at(monkeypatch, rate)
+        cycle = ["--rate-api", api, "--indicator-api", api, "--run-date", "2026-03-09"]
+        assert cli.main(["run-cycle", *data, *store, *cycle]) == 0
+        assert spark.table(f"{prefix}marts.fct_indicator").count() == facts
+        cli.main(["scorecard", *store])
+        egypt = spark.table(f"{prefix}marts.country_scorecard").where("country_code = 'EGY'")
+        assert_rows(egypt.select("rate", "year_avg", "rate_count", "gdp"), [(rate, rate, 1, 5.0)])
+    cli.main(["compact", *store])
+    cli.main(["fetch-indicators", *data, *store, "--api", api])
+    for command in (["refresh-all"], ["refresh-indicators", "--landed"]):
+        cli.main([*command, *data, *store])
+        assert spark.table(f"{prefix}marts.fct_indicator").count() == 45
+    cli.main(["query", "fx_monthly_series", *store, "--save", str(tmp_path / "series")])
+    assert_rows(spark.read.parquet(str(tmp_path / "series")).select("country_code", "rate"), [("EGY", 60)])
+
+
+def test_a_new_user_gets_from_the_providers_to_the_panel(spark, tmp_path, store, prefix, monkeypatch):
+    quote_pounds_at(monkeypatch, 50)
     data, api = ["--input", str(tmp_path / "new")], ["--api", "https://provider.example"]
     cli.main(["init", *data])
     assert cli.main(["fetch-rates", *data, *store, *api, "--run-date", "2026-03-09"]) == 0

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from ratemill import schemas
 from ratemill.jobs.exports import export_indicators, export_rates
-from ratemill.jobs.file_loads import load_indicator_csv, load_rate_csv
+from ratemill.jobs.file_loads import REJECTED_FILES, load_folder
 from ratemill.sources.csv_files import read_csv
 from ratemill.warehouse.tables import FAILED_INDICATOR_REPLIES, RAW_INDICATORS, RAW_RATES
 from tests.support import assert_rows, indicator_reply, observation, raw_rate, table
@@ -42,25 +42,41 @@ def test_a_record_of_the_wrong_width_fails_even_a_narrow_read(spark, tmp_path, r
 
 def test_files_from_elsewhere_load_by_position(warehouse, tmp_path):
     (tmp_path / "load.csv").write_bytes(b'a,b,c,d,e,f\r\n"Egypt, Rep.",EGP,50.1,1,2026-04-01,file\r\n')
-    load_rate_csv(warehouse, str(tmp_path))
+    load_folder(warehouse, str(tmp_path), RAW_RATES.name)
     assert_rows(warehouse.read(RAW_RATES), [("Egypt, Rep.", "EGP", "50.1", "1", "2026-04-01", "file")])
 
 
-def test_a_repeated_key_fails_the_load_and_keeps_the_files(spark, warehouse, tmp_path):
+def test_a_repeated_key_rejects_its_file_and_keeps_it(spark, warehouse, tmp_path):
     rows = table(spark, "exchange_rate_raw", [raw_rate("EGP", "2026-04-01", rate) for rate in (1, 2)])
-    path = export_rates(rows, str(tmp_path))
-    with pytest.raises(ValueError, match="more than once"):
-        load_rate_csv(warehouse, path)
+    path = export_rates(rows.coalesce(1), str(tmp_path))
+    load_folder(warehouse, path, RAW_RATES.name)
+    assert_rows(warehouse.read(REJECTED_FILES).select("verdict"), [("duplicate_key",)])
     assert warehouse.read(RAW_RATES).isEmpty()
     assert read_csv(spark, path, schemas.EXCHANGE_RATE_RAW).count() == 2
 
 
+def test_broken_files_are_rejected_whole_and_sound_ones_load_once(warehouse, tmp_path):
+    # The damage is made up for the test.
+    sound = b'header\r\nEGY,"two\r\nlines",X,x,2020,1.5,now\r\n'
+    endings = {"sound": b"", "cut": b'EGY,"Egy', "quoted": b'EGY,"a"b,X,x,2021,1,now', "nan": b"EGY,a,X,x,2021,NaN,now"}
+    files = {name: gzip.compress(sound + ending) for name, ending in endings.items()}
+    for name, content in (files | {"truncated": files["sound"][:-9], "latin": gzip.compress(sound + b"\xe9")}).items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(content)
+    for _ in range(2):
+        load_folder(warehouse, str(tmp_path), RAW_INDICATORS.name)
+    assert_rows(warehouse.read(RAW_INDICATORS), [("EGY", "two\r\nlines", "X", "x", "2020", 1.5, "now")])
+    assert_rows(warehouse.published("marts", "fct_indicator"), [("EGY", "X", 2020, 1.5)])
+    verdicts = {"malformed": ["cut", "quoted"], "bad_value": ["nan"], "unreadable": ["truncated", "latin"]}
+    rejected = [(f"{name}.csv.gz", verdict) for verdict, names in verdicts.items() for name in names]
+    assert_rows(warehouse.read(REJECTED_FILES).select("file_name", "verdict"), rejected)
+
+
 def test_an_export_replaces_only_the_earlier_export(spark, warehouse, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for year in (2020, 2021):
         replies = table(spark, "indicator_responses", [indicator_reply(year, [observation(year, 0.1 + 0.2)])])
         path = export_indicators(warehouse, replies, str(tmp_path))
-    load_indicator_csv(warehouse, path)
+    load_folder(warehouse, path, RAW_INDICATORS.name)
     assert warehouse.read(RAW_INDICATORS).select("year", "value").collect() == [("2021", 0.1 + 0.2)]
     assert (tmp_path / "notes.txt").exists()
 

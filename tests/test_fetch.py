@@ -11,7 +11,7 @@ from ratemill.jobs import fetch
 from ratemill.sources import requests, transports
 from ratemill.sources.transports import HttpTransport, replay
 from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPLIES
-from tests.support import COUNTRY_ROWS, assert_rows, rate_reply, table
+from tests.support import COUNTRY_ROWS, assert_rows, indicator_reply, rate_reply, table
 
 MADE_UP_KEY = "made-up/key"
 
@@ -107,3 +107,16 @@ def test_all_announced_pages_are_fetched_and_failures_stay_visible(spark, wareho
     others = [("EMPTY", 1, "no_data"), ("BROKEN", 1, "failed")]
     assert_rows(report.select("indicator_code", "page", "outcome"), long_series + others)
     assert warehouse.read(LANDED_INDICATOR_REPLIES).count() == 5
+
+
+def test_pages_announced_later_are_fetched_and_an_absurd_count_is_reported(spark, warehouse, countries):
+    announced = [("GROWS", 1, 2), ("GROWS", 2, 3), ("GROWS", 3, 3), ("ABSURD", 1, 2**31 - 1)]
+    replies = [
+        indicator_reply(number, [{"value": 1}], page=page, pages=pages, series=("EGY", code))
+        for number, (code, page, pages) in enumerate(announced, 1)
+    ]
+    indicators = table(spark, "indicators", [("GROWS", "label"), ("ABSURD", "label")])
+    transport = replay(table(spark, "indicator_responses", replies), fetch.PAGE_KEY)
+    report = fetch.fetch_indicators(warehouse, countries.where("country_code = 'EGY'"), indicators, transport, pages_per_wave=2)
+    absurd = [("ABSURD", *page) for page in enumerate(["has_data", "no_reply", "no_reply", "abandoned"], 1)]
+    assert_rows(report.select("indicator_code", "page", "outcome"), absurd + [("GROWS", page, "has_data") for page in (1, 2, 3)])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import csv_text
 from ratemill.jobs import file_loads
-from ratemill.warehouse.tables import RAW_INDICATORS, RAW_RATES
-from tests.support import assert_rows, evaluate, rows_of, run_sql, staged_file, table
+from ratemill.warehouse.tables import MERGED_RATE_FILES, RAW_INDICATORS, RAW_RATES
+from tests.support import assert_rows, evaluate, raw_rate, rows_of, run_sql, staged_file, stopped_while_overwriting, table
 
 WIDTHS = {"exchange_rate_raw": 6, "indicator_raw": 7}
 
@@ -141,3 +141,20 @@ def test_a_rerun_does_not_insert_keyless_rates_again(spark, warehouse):
     for _ in range(2):
         file_loads.load_rate_files(warehouse, files)
     assert_rows(warehouse.read(RAW_RATES), [("Egypt", None, "1.5", "1", "2026-01-01", "file")])
+
+
+def test_an_older_file_that_arrives_late_gives_its_name_but_not_its_rate(spark, warehouse):
+    warehouse.replace(RAW_RATES, table(spark, "exchange_rate_raw", [raw_rate("SAR", "2026-01-01", 1, "Stored")]))
+    for month, rate in [(5, 55), (1, 11), (3, 33)]:
+        records = "\n".join(f"Month {month},{currency},{rate},1,2026-01-01,file" for currency in ("EGP", "SAR"))
+        staged = staged_file(month, "exchange_rate_raw", records, f"2026-0{month}-01T00:00")
+        file_loads.load_rate_files(warehouse, table(spark, "staged_files", [staged]))
+    assert_rows(warehouse.read(RAW_RATES).select("country_name", "usd_exchange_rate"), [("Month 1", "55"), ("Stored", "55")])
+
+
+def test_a_stop_between_the_merge_and_its_record_doubles_nothing(spark, warehouse, monkeypatch):
+    files = table(spark, "staged_files", [staged_file(1, "exchange_rate_raw", "Egypt,,1.5,1,2026-01-01,file")])
+    with stopped_while_overwriting(monkeypatch, MERGED_RATE_FILES.name):
+        file_loads.load_rate_files(warehouse, files)
+    file_loads.load_rate_files(warehouse, files)
+    assert_rows(warehouse.read(RAW_RATES), [("Egypt", None, "1.5", "1", "2026-01-01", "file")])

@@ -120,6 +120,8 @@ def test_the_incremental_mart_equals_a_rebuild_and_leaves_other_years(seeded, in
     rate_refresh.refresh_rates_incrementally(seeded, inputs.rate_responses)
     assert_rows(seeded.read(tables.FCT_USD_AVG), REFRESHED)
     assert [path.parent.name for path in before - data_files(seeded.path(tables.FCT_USD_AVG))] == ["part_year=2025"]
+    spellings = [("EGY", "Egypt", "EGP"), ("SAU", "Egypt", "SAR"), ("SAU", "Saudi Arabia", "SAR")]
+    assert_rows(seeded.read(tables.DIM_COUNTRIES), spellings)
 
 
 @pytest.mark.parametrize("stopped", ["before the raw write", "after the raw write", "before the marts"])

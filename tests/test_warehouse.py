@@ -11,7 +11,7 @@ from ratemill.scratch import Scratch, shared_folder
 from ratemill.warehouse import Table, Warehouse, store
 from ratemill.warehouse.table import BY_LOAD, WHOLE, by_year
 from ratemill.warehouse.tables import RAW_RATES
-from tests.support import assert_rows, data_files, raw_rate, table
+from tests.support import assert_rows, data_files, raw_rate, stopped_while_overwriting, table
 
 STORED = [
     raw_rate("EGP", "2026-03-01", 49.0),
@@ -76,6 +76,61 @@ def test_appending_a_named_load_again_replaces_it(spark, warehouse):
     assert_rows(warehouse.read(target), [(1,), (1,), (3,), (4,)])
 
 
+@pytest.mark.parametrize("layout", [WHOLE, by_year("year")])
+def test_a_stop_in_the_middle_of_a_commit_loses_nothing(spark, warehouse, monkeypatch, layout):
+    target = Table("marts", "years", "year int, name string", layout)
+    stored, batch = [(2020, "a"), (2021, "b")], small_frame(spark, [(2021, "c")], target.ddl)
+    warehouse.replace(target, small_frame(spark, stored, target.ddl))
+    with stopped_while_overwriting(monkeypatch, "years"):
+        warehouse.upsert(target, batch, batch.columns)
+    reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
+    assert_rows(reopened.read(target), [*stored, (2021, "c")])
+    reopened.upsert(target, batch, batch.columns)
+    assert_rows(reopened.published("marts", "years"), [*stored, (2021, "c")])
+
+
+def test_a_first_write_that_was_stopped_does_not_count(spark, warehouse, monkeypatch):
+    target = Table("marts", "years", "year int", by_year("year"))
+    with stopped_while_overwriting(monkeypatch, "years"):
+        warehouse.replace(target, years(spark, 2020, 2021))
+    assert not warehouse.partitions(target) and warehouse.read(target).isEmpty()
+    warehouse.replace(target, years(spark, 2022))
+    assert warehouse.partitions(target) == {"2022"}
+
+
+def test_compaction_keeps_rows_and_loads_through_a_stop_and_leaves_full_generations(spark, warehouse, monkeypatch):
+    target = Table("raw", "years", "year int", BY_LOAD)
+    loaded = [(1, "a"), (1, "a"), (None, "b"), (3, "c")]
+    warehouse.append_loads(target, small_frame(spark, loaded, "year int, load_id string"))
+    with stopped_while_overwriting(monkeypatch, "years"):
+        warehouse.compact(target)
+    assert_rows(warehouse.read_loads(target), loaded)
+    warehouse.append(target, years(spark, 9), "a")
+    warehouse.append_loads(target, small_frame(spark, [(9, "b"), (4, "d")], "year int, load_id string"))
+    warehouse.compact(target, generation_bytes=1)
+    full = data_files(warehouse.path(target))
+    warehouse.append(target, years(spark, 5), "e")
+    warehouse.compact(target)
+    files = data_files(warehouse.path(target))
+    assert full < files and len({path.parent for path in files}) == 2
+    assert_rows(warehouse.read_loads(target), [*loaded, (4, "d"), (5, "e")])
+    assert_rows(warehouse.read(target, ["c", "e"]), [(3,), (5,)])
+    assert warehouse.published("raw", "years").count() == 6
+
+
+def test_a_change_to_a_keyed_table_touches_no_stored_file(spark, warehouse):
+    target = Table("marts", "versions", "id bigint, version int", BY_LOAD, keys=("id",), precedence=("version",))
+    warehouse.append(target, spark.range(1000).withColumn("version", F.lit(1)))
+    before = data_files(warehouse.path(target))
+    for version in (2, 0):
+        warehouse.append(target, spark.range(30).withColumn("version", F.lit(version)))
+    assert before < data_files(warehouse.path(target))
+    expected = [(key, 2 if key < 30 else 1) for key in range(1000)]
+    assert_rows(warehouse.published("marts", "versions"), expected)
+    warehouse.compact(target)
+    assert_rows(warehouse.read_loads(target).drop("load_id"), expected)
+
+
 def test_linked_files_cannot_be_changed(spark, warehouse, tmp_path):
     target = Table("raw", "years", "year int")
     years(spark, 2020).write.parquet(str(tmp_path / "input"))

@@ -180,7 +180,8 @@ def _without(text: Column, spans: Column, marker: str) -> Column:
         return F.substr(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
     gaps = F.sequence(F.lit(0), F.size(spans))
-    return F.array_join(let(text.cast("binary"), lambda data: F.transform(gaps, lambda gap: between(data, gap))), marker)
+    kept = let(text.cast("binary"), lambda data: F.transform(gaps, lambda gap: between(data, gap)))
+    return F.array_join(kept, marker)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search(), marker: str = "") -> DataFrame:

@@ -57,7 +57,8 @@ def _side_by_side(chosen: DataFrame, rejected: DataFrame, part_turns: int) -> Da
     message = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias("message")
     part = F.floor(turn / part_turns).alias("part")
     one, other = (
-        rows.select("conv_id", part, F.lit(side).alias("side"), message) for side, rows in zip(SIDES, (chosen, rejected))
+        rows.select("conv_id", part, F.lit(side).alias("side"), message)
+        for side, rows in zip(SIDES, (chosen, rejected))
     )
     gathered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))) for side in SIDES)
     grouped = one.unionByName(other).where("conv_id IS NOT NULL").groupBy("conv_id", "part")

@@ -149,7 +149,8 @@ def date_format(layout: str) -> Format:
         fields = (F.substring(match, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
         day = F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(_FIRST_DAY))
         parts = F.array(symbol(F.floor(day / more), 0, fewer), symbol(day % more, 0, more))
-        new_day = let(cipher(parts, "date"), lambda new: F.date_add(F.lit(_FIRST_DAY), (new[0] * more + new[1]).cast("int")))
+        new_number = let(cipher(parts, "date"), lambda new: (new[0] * more + new[1]).cast("int"))
+        new_day = F.date_add(F.lit(_FIRST_DAY), new_number)
         return F.when(day.between(0, fewer * more - 1), let(new_day, written))
 
     def written(day: Column) -> Column:
@@ -183,7 +184,8 @@ def _rewrite(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> Dat
 
     def replaced(match: Column) -> Column:
         def attempt(each: Format) -> Column:
-            outcome = F.struct(F.lit(each.kind).alias("kind"), match.alias("old"), each.rewrite(match, cipher).alias("new"))
+            new = each.rewrite(match, cipher)
+            outcome = F.struct(F.lit(each.kind).alias("kind"), match.alias("old"), new.alias("new"))
             return F.when(match.rlike(rf"\A(?:{each.pattern})\z"), outcome)
 
         return F.coalesce(*map(attempt, formats))

@@ -33,7 +33,7 @@ N_FEATURES = STATISTICS + METADATA_SLOTS + WORD_SLOTS
 _COUNTED = (b"#*$%&|<>{}[]~^=_\\", string.ascii_uppercase.encode(), string.digits.encode(), b"!?", b".,;:", b"\n")
 # Before it sees any label, the model takes four of five documents to be good.
 _PRIOR_GOOD, _PRIOR_BAD = 4, 1
-_FEATURES = "indices array<int>, values array<float>"
+_EXAMPLES = "draw long, label double, indices array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -182,7 +182,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     texts = wrap(docs, key=document_key(), text=F.col("text"), **_inputs(training.metadata)).drop("row")
     chosen = texts.join(F.broadcast(_sample(docs, labels, training)), "key")
     once = chosen.groupBy("draw").agg(F.min(F.struct("metadata", "label", "weight", "text")).alias("first"))
-    examples = map_shards(once.select("draw", "first.*"), featurise, f"draw long, label double, {_FEATURES}", SHARD_BYTES)
+    examples = map_shards(once.select("draw", "first.*"), featurise, _EXAMPLES, SHARD_BYTES)
     fitted = examples.repartition(1).sortWithinPartitions("draw").mapInArrow(learn, "value double").toArrow()
     if not len(fitted):
         return fit(Features(np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0)), np.zeros(0), training)

@@ -48,7 +48,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three lines or fifty words that occurred earlier, and the numbers of those lines."""
+    """Each text without the runs of three lines or fifty words that occurred earlier, and their line numbers."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 

@@ -31,7 +31,8 @@ def by_scanning(rows, items):
 
 @pytest.mark.parametrize("search", [Search(), Search(shard_bytes=500, block_bytes=200)])
 def test_every_occurrence_is_found(spark, search):
-    items = [(10, " ".join(ITEM)), (9, " ".join(ITEM[5:20])), (9, "ONE"), (2, "Ärger"), (None, "b c"), (3, None), (4, "?!")]
+    items = [(10, " ".join(ITEM)), (9, " ".join(ITEM[5:20])), (9, "ONE"), (2, "Ärger")]
+    items += [(None, "b c"), (3, None), (4, "?!")]
     texts = [*ODD_TEXTS, " ".join(ITEM[:9]), " ".join(ITEM[9:18]), ",\n".join(ITEM[3:14]).upper(), "one " * 3000]
     texts += [f"{prose(2, 30_000)} {' '.join(ITEM[20:])}", " ".join(ITEM[:12] + ["gap"] + ITEM[12:])]
     rows = [*enumerate(texts), (None, "one"), (3, "one")]
@@ -44,7 +45,8 @@ def test_every_occurrence_is_found(spark, search):
 def test_merged_spans_are_cut_and_nothing_else_changes(spark):
     passage = " ".join(ITEM)
     rows = [(1, f"Été \U0001f600: {passage}. Fin; {passage} {passage}"), (2, f"({passage})"), (3, "clean"), (4, None)]
-    cleaned = decontaminate(documents(spark, rows, "n_words"), small_frame(spark, [(1, passage)], BENCHMARK), marker="_")
+    benchmark = small_frame(spark, [(1, passage)], BENCHMARK)
+    cleaned = decontaminate(documents(spark, rows, "n_words"), benchmark, marker="_")
     assert_rows(cleaned, [(1, "Été \U0001f600: _. Fin; _", "n_words"), (3, "clean", "n_words"), (4, None, "n_words")])
 
 
@@ -55,9 +57,13 @@ def test_empty_tables(spark):
 
 
 def test_the_sample(spark, sample):
-    rows, items = sample_rows(sample, "documents", "doc_id", "text"), sample_rows(sample, "benchmark", "item_id", "text")
+    def digest(ids):
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+    rows = sample_rows(sample, "documents", "doc_id", "text")
+    items = sample_rows(sample, "benchmark", "item_id", "text")
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(ids), digest(ids), n_hit > 0)
         for doc_id, n_words, n_hit, ids in by_scanning(rows, items)
     ]
     assert any(row[-1] for row in expected)

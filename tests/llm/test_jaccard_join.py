@@ -9,7 +9,8 @@ from tests.support import assert_rows, rows_of
 
 
 def by_all_pairs(rows):
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in (words_of(text) for _, text in rows)]
+    texts = [words_of(text) for _, text in rows]
+    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in texts]
     links = [
         {j for j, other in enumerate(sets) if i != j and own and 100 * len(own & other) >= 75 * len(own | other)}
         for i, own in enumerate(sets)

@@ -70,7 +70,7 @@ def test_the_index_locates_every_occurrence(texts, phrases):
     asked = split_words(pa.array([" ".join(phrase) for phrase in phrases], pa.string()))
     found = zip(*index.locate(*index.search(asked.hashes, asked.offsets[1:], asked.counts)))
     places = [(number, at) for number, text in enumerate(texts) for at in range(len(text))]
-    expected = [(k, number, at) for k, phrase in enumerate(phrases) for number, at in places if texts[number].startswith(phrase, at)]
+    expected = [(k, n, at) for k, phrase in enumerate(phrases) for n, at in places if texts[n].startswith(phrase, at)]
     assert sorted(found) == expected
 
 

@@ -35,8 +35,8 @@ def test_no_repeated_run_escapes_the_fingerprints(spark, built_in_only, rule):
 
 
 def test_winnowing_selects_a_fraction_of_short_lines_and_one_in_every_window(spark):
-    lines = spark.range(1).selectExpr("transform(sequence(1, 1000), n -> struct(xxhash64(n) AS hash, 1 AS words)) AS all")
-    places = sorted(lines.select(winnow(F.col("all"), Winnowing(min_lines=7))).first()[0])
+    lines = spark.sql("SELECT transform(sequence(1, 1000), n -> struct(xxhash64(n) AS hash, 1 AS words)) AS lines")
+    places = sorted(lines.select(winnow(F.col("lines"), Winnowing(min_lines=7))).first()[0])
     assert len(places) < 300 and max(after - before for before, after in zip([-1, *places], [*places, 1000])) <= 7
 
 

@@ -22,7 +22,8 @@ PLANTED = {
 
 def write_corpus(spark, folder, **tables):
     for name in ("documents", "labels", "benchmark"):
-        small_frame(spark, tables.get(name, []), corpus.TABLES[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        rows = small_frame(spark, tables.get(name, []), corpus.TABLES[name])
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -59,7 +60,12 @@ def test_each_stage_changes_its_own_cases_and_no_other(stage_inputs):
         {doc_id: after.get(doc_id, "gone") for doc_id, text in before.items() if after.get(doc_id, "gone") != text}
         for before, after in zip(texts, texts[1:])
     ]
-    assert changes == [dict.fromkeys(JUNK, "gone"), {61: prose(61, 40), 62: "gone"}, {63: "gone"}, {64: f"{prose(64, 40)} "}]
+    assert changes == [
+        dict.fromkeys(JUNK, "gone"),
+        {61: prose(61, 40), 62: "gone"},
+        {63: "gone"},
+        {64: f"{prose(64, 40)} "},
+    ]
     assert [rows["doc_id"].to_pylist().count(0) for rows in stage_inputs[:5]] == [2, 2, 2, 1, 1]
 
 

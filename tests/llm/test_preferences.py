@@ -24,10 +24,11 @@ def formatted(spark, chosen, rejected, **options):
 def test_pairs_worked_by_hand(spark, built_in_only):
     chosen = turns(1, "hi", "yo", "and", "good", "ok", "bye") + turns(2, "same", "same") + turns(3, "a", LONG)
     rejected = turns(1, "hi", "yo", "and", "bad", "ok") + turns(2, "same", "same") * 2 + turns(3, "b", "")
-    chosen += turns(4, "alone") + [(5, None, None, None), (5, 1, "bot", "y"), (5, 1, "bot", "x"), (None, 0, "me", "lost")]
+    chosen += turns(4, "alone") + turns(None, "lost") + [(5, None, None, None), (5, 1, "bot", "y"), (5, 1, "bot", "x")]
     rejected += [(5, 0, None, ""), (5, 1, "bot", "x")]
+    completions = "[bot]good. [me]ok. [bot]bye. ", "[bot]bad. [me]ok. "
     expected = [
-        (1, 0, "[me]hi. [bot]yo. [me]and. ", "[bot]good. [me]ok. [bot]bye. ", "[bot]bad. [me]ok. ", [(5, 10), (24, 28)], [(5, 9)], 3, 3, 2, True),
+        (1, 0, "[me]hi. [bot]yo. [me]and. ", *completions, [(5, 10), (24, 28)], [(5, 9)], 3, 3, 2, True),
         (2, 0, "[me]same. [bot]same. ", "", "", [], [], 2, 0, 0, False),
         (3, 0, "", f"[me]a. [bot]{LONG}. ", "[me]b. [bot]. ", [(12, 100_013)], [(12, 13)], 0, 2, 2, True),
         (4, 0, "", "[me]alone. ", "", [], [], 0, 1, 0, False),

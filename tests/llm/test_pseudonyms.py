@@ -38,6 +38,10 @@ def new(result):
     return {TEXTS[doc_id]: text for doc_id, text, *_ in rows_of(result) if doc_id is not None}
 
 
+def shape(text):
+    return re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+
+
 def digits(text):
     return re.sub(r"\D", "", text)
 
@@ -47,8 +51,7 @@ def test_valid_values_change_within_their_format_and_stay_apart(result, new):
     for kind, values in VALUES.items():
         assert len({new[value] for value in values}) == len(values)
         for value in values:
-            shape = re.sub("[0-9]|[a-z]|[A-Z]|.", lambda m: r"\d" if m[0].isdigit() else "[a-z]" if m[0].islower() else "[A-Z]" if m[0].isupper() else re.escape(m[0]), value)
-            assert kinds[value] == [kind] and new[value] != value and re.fullmatch(shape, new[value])
+            assert kinds[value] == [kind] and new[value] != value and shape(new[value]) == shape(value)
 
 
 def test_pseudonyms_validate(new):
@@ -94,5 +97,6 @@ def test_no_address_or_phone_number_of_the_sample_is_left(spark, sample, built_i
     rewritten = built_in_only(queries.pseudonymised_documents(spark, sample))
     assert "Exchange" not in plan_of(rewritten)
     after, private = dict(rows_of(rewritten.select("doc_id", "text"))), r"\S+@\S+\.com|\(\d+\) \d+-\d+|(?:\d+\.){3}\d+"
-    found = [(doc_id, value) for doc_id, text in sample_rows(sample, "documents", "doc_id", "text") for value in re.findall(private, text)]
+    before = sample_rows(sample, "documents", "doc_id", "text")
+    found = [(doc_id, value) for doc_id, text in before for value in re.findall(private, text)]
     assert found and not any(value in after[doc_id] for doc_id, value in found)

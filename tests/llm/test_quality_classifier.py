@@ -34,8 +34,10 @@ def test_without_labels_nothing_is_rejected_and_an_empty_table_stays_empty(spark
 
 
 def test_held_out_documents_of_the_sample_are_classified(spark, sample):
-    scored, labels = queries.quality_scores(spark, sample).collect(), dict(sample_rows(sample, "labels", "doc_id", "quality"))
+    scored = queries.quality_scores(spark, sample).collect()
+    labels = dict(sample_rows(sample, "labels", "doc_id", "quality"))
     assert len(scored) == len(sample_rows(sample, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) >= 0.95
+        tested = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) >= 0.95

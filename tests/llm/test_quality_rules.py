@@ -31,8 +31,10 @@ def test_odd_rows_are_measured_and_limits_follow_their_source(spark, built_in_on
     # Markup is made up here: it is usual in one source, and an outlier in the other.
     marked_up = [prose(seed, 80).replace("a ", "a| ") for seed in range(301)]
     rows += [(100 + seed, marked_up[seed], "en", "tables") for seed in range(300)]
-    rows += [(1000 + seed, prose(seed, 80), "en", "essays") for seed in range(300)] + [(99, marked_up[300], "en", "essays")]
-    docs = with_extras(small_frame(spark, rows, DOCUMENTS).coalesce(2), "row", "group", "value", "a.b", "kept", "n_words")
+    rows += [(1000 + seed, prose(seed, 80), "en", "essays") for seed in range(300)]
+    rows += [(99, marked_up[300], "en", "essays")]
+    clashing = ("row", "group", "value", "a.b", "kept", "n_words")
+    docs = with_extras(small_frame(spark, rows, DOCUMENTS).coalesce(2), *clashing)
 
     judged = built_in_only(judge_documents(docs)).toArrow()
     assert_rows(judged.select(BASE), [(row[0], *base_measures(row[1])) for row in rows])

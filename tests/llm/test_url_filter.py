@@ -29,7 +29,8 @@ BY_HAND = {
 
 
 def test_rules_decide_first_and_the_models_carry_them_over_to_other_hosts(spark, built_in_only):
-    ruled = [f"http://{name}{n}.{site}{n}" for n in range(60) for name, site in [("casino", "net/win"), ("library", "org/fr/books")]]
+    ruled = [f"http://casino{n}.net/win{n}" for n in range(60)]
+    ruled += [f"http://library{n}.org/fr/books{n}" for n in range(60)]
     unruled = {"http://casino7.info/win3": "block", "http://library7.info/books3": "allow"}
     urls = [*BY_HAND, *ruled, *unruled, *unruled]
     rules = [*corpus.URL_RULES, ("allow", "tied.example", "/"), ("block", "Tied.example", "/"), ("maybe", "info", "/")]
@@ -73,7 +74,8 @@ def test_scores_equal_those_of_plain_witten_bell_models(spark, sample):
 
     assert len(judged) == len(urls)
     for row in judged:
-        ratios = [math.log(probability("block", *event) / probability("allow", *event)) for event in events(urls[row.page_id])]
+        steps = events(urls[row.page_id])
+        ratios = [math.log(probability("block", *event) / probability("allow", *event)) for event in steps]
         assert row.log_ratio == pytest.approx(sum(ratios) / len(ratios))
     held_out = [row for row in judged if row.rule and not zlib.crc32(urls[row.page_id].encode()) % 5]
     assert sum((row.block_probability > 0.5) == (row.verdict == "block") for row in held_out) >= 0.7 * len(held_out)

@@ -127,7 +127,7 @@ def replayed_rate_requests(inputs: Inputs) -> tuple[DataFrame, Transport]:
     """The recorded rate requests, and a transport that answers them as they were answered."""
     recorded = materialize(recorded_attempts(inputs.rate_responses))
     requests = recorded.where(F.col("attempt") == 1).select("request_id", "run_date", "symbols")
-    return requests, replay(recorded, ("request_id", "attempt"))
+    return requests, replay(recorded, ("request_id", "attempt"), "run_date")
 
 
 def replayed_indicator_pages(inputs: Inputs) -> Transport:

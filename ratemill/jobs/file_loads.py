@@ -94,10 +94,10 @@ def load_indicator_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
     appended = warehouse.read_loads(RAW_INDICATORS).select("load_id").distinct()
     loaded = warehouse.read_loads(INDICATOR_FILE_CLAIMS).join(appended, "load_id", "left_semi")
     digested = staged_files.withColumn("digest", F.sha2("csv_text", 256))
-    waiting = digested.dropDuplicates(["target_table", *identity]).join(loaded, identity, "left_anti")
+    waiting = digested.join(loaded, identity, "left_anti")
     with _accepted(warehouse, parse_files(waiting, RAW_INDICATORS.name)) as files:
         load_id = warehouse.append(INDICATOR_FILE_CLAIMS, files)
-        warehouse.append(RAW_INDICATORS, files.select(F.inline("records")), load_id)
+        warehouse.append(RAW_INDICATORS, files.dropDuplicates(identity).select(F.inline("records")), load_id)
 
 
 def load_files(warehouse: Warehouse, staged_files: DataFrame) -> None:

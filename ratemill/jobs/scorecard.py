@@ -29,7 +29,8 @@ SCORECARD = Table(
 def scorecard(countries: DataFrame, raw_rates: DataFrame, averages: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per listed country, from its monthly series, its yearly averages and its newest readings."""
     returns = with_returns(monthly_series(raw_rates, countries))
-    latest = latest_per_key(returns["country_code", "month_start", "rate", "yearly_change_pct"], ["country_code"], ["month_start"])
+    months = returns.select("country_code", "month_start", "rate", "yearly_change_pct")
+    latest = latest_per_key(months, ["country_code"], ["month_start"])
 
     years_back = F.year("month_start") - F.col("year")
     by_year = averages.dropna(subset="country_code").join(latest, "country_code", "left")
@@ -59,7 +60,8 @@ def catch_up(warehouse: Warehouse) -> None:
 def publish_scorecard(warehouse: Warehouse) -> DataFrame:
     """Catch up, then publish and return the scorecard."""
     catch_up(warehouse)
-    warehouse.replace(SCORECARD, scorecard(*map(warehouse.read, (COUNTRIES, RAW_RATES, LIVE_AVERAGES, NEWEST_READINGS))))
+    sources = map(warehouse.read, (COUNTRIES, RAW_RATES, LIVE_AVERAGES, NEWEST_READINGS))
+    warehouse.replace(SCORECARD, scorecard(*sources))
     return warehouse.read(SCORECARD)
 
 

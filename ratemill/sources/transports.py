@@ -28,10 +28,13 @@ REPLY_COLUMNS = ("response_id", "fetched_at", "http_status", "error_text", "body
 TIMEOUT_SECONDS = 10.0
 
 
-def replay(recorded: DataFrame, keys: Sequence[str]) -> Transport:
-    """A transport that answers from recorded replies, one per key, without using the network."""
-    replies = recorded.select(*keys, *REPLY_COLUMNS)
-    return lambda requests: requests.join(replies, list(keys))
+def replay(recorded: DataFrame, keys: Sequence[str], *as_recorded: str) -> Transport:
+    """A transport that answers from recorded replies, one per key, without using the network.
+
+    The request columns named `as_recorded` come back with the values that the reply was recorded with.
+    """
+    replies = recorded.select(*keys, *as_recorded, *REPLY_COLUMNS)
+    return lambda requests: requests.drop(*as_recorded).join(replies, list(keys))
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:

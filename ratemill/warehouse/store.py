@@ -187,7 +187,8 @@ class Warehouse:
                 if receipt:
                     ledger, entries = receipt
                     entries = self._with_partitions(ledger, entries.withColumn("load_id", F.lit(copies.name)))
-                    overwrites.append(self._copied(entries, ledger.ddl, ["part_load"], self._newest(ledger), (), copies))
+                    folder = self._newest(ledger)
+                    overwrites.append(self._copied(entries, ledger.ddl, ["part_load"], folder, (), copies))
                 self._commit(table, overwrites)
         elif table.layout == WHOLE:
             self._overwrite(rows, levels, target)
@@ -225,7 +226,8 @@ class Warehouse:
         self._require_loads(table)
         self.recover(table)
         new = lookup(rows, self.read_loads(table).select("load_id").distinct(), "load_id", "left_anti")
-        self._overwrite(self._clustered(self._with_partitions(table, new), ["part_load"]), ["part_load"], self._newest(table))
+        new = self._clustered(self._with_partitions(table, new), ["part_load"])
+        self._overwrite(new, ["part_load"], self._newest(table))
         self.register(table)
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -302,7 +304,9 @@ class Warehouse:
 
     def _is_compacted(self, table: Table, name: str) -> bool:
         compacted = folders.matching(self.spark, f"{self.path(table)}/generation=*/part_load={_COMPACTED}")
-        return bool(compacted) and not self._scan("load_id string", [], *compacted).where(F.col("load_id") == name).isEmpty()
+        if not compacted:
+            return False
+        return not self._scan("load_id string", [], *compacted).where(F.col("load_id") == name).isEmpty()
 
     def _scan(self, ddl: str, levels: Sequence[str], *paths: str, **options: str) -> DataFrame:
         ddl = ", ".join([ddl, *(f"{name} string" for name in levels)])
@@ -311,14 +315,17 @@ class Warehouse:
             return small_frame(self.spark, [], ddl)
         return self.spark.read.schema(ddl).options(**options).parquet(*present)
 
-    def _stored(self, table: Table, ddl: str, levels: list[str], partitions: Collection[str] | None = None) -> DataFrame:
+    def _stored(
+        self, table: Table, ddl: str, levels: list[str], partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """A table's rows with their folder levels, as they will be once an unfinished write has finished."""
         root, unfinished = self.path(table), self._unfinished(table)
         by_name = partitions is not None and len(partitions) <= NAMED_PARTITIONS
         paths = [f"{root}/{_folder(levels, partition)}" for partition in partitions] if by_name else [root]
         rows = self._scan(ddl, levels, *paths, basePath=root)
         if unfinished:
-            stale = F.lit(True) if unfinished.replaced is None else _partition(unfinished.levels).isin(unfinished.replaced)
+            replaced = unfinished.replaced
+            stale = F.lit(True) if replaced is None else _partition(unfinished.levels).isin(replaced)
             if unfinished.target != root:
                 stale &= F.col("generation") == unfinished.target.rpartition("=")[2]
             rows = rows.where(~stale).unionByName(self._scan(ddl, levels, unfinished.copy))
@@ -348,7 +355,8 @@ class Warehouse:
         copy, seen = f"{copies.path}/{uuid.uuid4().hex}", Observation()
         rows.observe(seen, F.collect_set(_partition(levels)).alias("written")).write.parquet(copy)
         written = sorted(seen.get["written"])
-        return Overwrite(target, ddl, levels, copy, written, None if replaced is None else sorted({*replaced, *written}))
+        replaced = None if replaced is None else sorted({*replaced, *written})
+        return Overwrite(target, ddl, levels, copy, written, replaced)
 
     def _commit(self, table: Table, overwrites: list[Overwrite]) -> None:
         self._journal(table).note(overwrites)

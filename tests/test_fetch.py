@@ -117,6 +117,8 @@ def test_pages_announced_later_are_fetched_and_an_absurd_count_is_reported(spark
     ]
     indicators = table(spark, "indicators", [("GROWS", "label"), ("ABSURD", "label")])
     transport = replay(table(spark, "indicator_responses", replies), fetch.PAGE_KEY)
-    report = fetch.fetch_indicators(warehouse, countries.where("country_code = 'EGY'"), indicators, transport, pages_per_wave=2)
+    egypt = countries.where("country_code = 'EGY'")
+    report = fetch.fetch_indicators(warehouse, egypt, indicators, transport, pages_per_wave=2)
     absurd = [("ABSURD", *page) for page in enumerate(["has_data", "no_reply", "no_reply", "abandoned"], 1)]
-    assert_rows(report.select("indicator_code", "page", "outcome"), absurd + [("GROWS", page, "has_data") for page in (1, 2, 3)])
+    growing = [("GROWS", page, "has_data") for page in (1, 2, 3)]
+    assert_rows(report.select("indicator_code", "page", "outcome"), absurd + growing)

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from ratemill.functions import csv_text
 from ratemill.jobs import file_loads
 from ratemill.warehouse.tables import MERGED_RATE_FILES, RAW_INDICATORS, RAW_RATES
-from tests.support import assert_rows, evaluate, raw_rate, rows_of, run_sql, staged_file, stopped_while_overwriting, table
+from tests.support import (
+    assert_rows,
+    evaluate,
+    raw_rate,
+    rows_of,
+    run_sql,
+    staged_file,
+    stopped_while_overwriting,
+    table,
+)
 
 WIDTHS = {"exchange_rate_raw": 6, "indicator_raw": 7}
 
@@ -136,10 +145,12 @@ def test_a_restart_loads_each_indicator_file_once(spark, warehouse, monkeypatch)
     assert_rows(warehouse.read(file_loads.REJECTED_FILES).select("file_id", "verdict"), [(3, "malformed")])
 
 
-def test_a_rerun_does_not_insert_keyless_rates_again(spark, warehouse):
-    files = table(spark, "staged_files", [staged_file(1, "exchange_rate_raw", "Egypt,,1.5,1,2026-01-01,file")])
+def test_a_rerun_neither_inserts_keyless_rates_nor_lists_rejected_files_again(spark, warehouse):
+    texts = {1: "Egypt,,1.5,1,2026-01-01,file", 2: "too,few"}
+    files = table(spark, "staged_files", [staged_file(key, "exchange_rate_raw", text) for key, text in texts.items()])
     for _ in range(2):
         file_loads.load_rate_files(warehouse, files)
+    assert_rows(warehouse.read(file_loads.REJECTED_FILES).select("file_id", "verdict"), [(2, "malformed")])
     assert_rows(warehouse.read(RAW_RATES), [("Egypt", None, "1.5", "1", "2026-01-01", "file")])
 
 
@@ -149,7 +160,8 @@ def test_an_older_file_that_arrives_late_gives_its_name_but_not_its_rate(spark,
         records = "\n".join(f"Month {month},{currency},{rate},1,2026-01-01,file" for currency in ("EGP", "SAR"))
         staged = staged_file(month, "exchange_rate_raw", records, f"2026-0{month}-01T00:00")
         file_loads.load_rate_files(warehouse, table(spark, "staged_files", [staged]))
-    assert_rows(warehouse.read(RAW_RATES).select("country_name", "usd_exchange_rate"), [("Month 1", "55"), ("Stored", "55")])
+    merged = warehouse.read(RAW_RATES).select("country_name", "usd_exchange_rate")
+    assert_rows(merged, [("Month 1", "55"), ("Stored", "55")])
 
 
 def test_a_stop_between_the_merge_and_its_record_doubles_nothing(spark, warehouse, monkeypatch):

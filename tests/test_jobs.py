@@ -99,6 +99,16 @@ def test_unreadable_texts_are_reported(seeded):
     assert_rows(seeded.read(build.UNREADABLE_RATES), [("date", "x", 1), ("usd_exchange_rate", "N/A", 1)])
 
 
+def test_unreadable_years_and_revised_values_are_published(spark, seeded):
+    later = [raw_indicator("EGY", GDP, year, 5.0, "2026-01-01T00:00:00") for year in (2024, "FY20", "FY20", None)]
+    seeded.append(tables.RAW_INDICATORS, table(spark, "indicator_raw", later))
+    build.report_unreadable_indicators(seeded)
+    reporting.publish_history(seeded)
+    assert_rows(seeded.read(build.UNREADABLE_INDICATORS), [("year", "FY20", 2)])
+    versions = seeded.published("snapshots", "indicator_history").select("version", "indicator_value", "is_current")
+    assert_rows(versions, [(1, 4.0, False), (2, 5.0, True)])
+
+
 def test_a_second_rate_refresh_changes_nothing_and_leaves_no_scratch(spark, seeded, inputs):
     scratch, indicator_files = set(Path(shared_folder(spark)).iterdir()), data_files(seeded.path(tables.RAW_INDICATORS))
     for _ in range(2):

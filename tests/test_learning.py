@@ -21,6 +21,7 @@ from ratemill.plans.indicator_series import VALUE_KEY, read_listed_values
 from ratemill.plans.panel import MACRO_MEASURES, read_panel
 from ratemill.plans.rate_series import read_series
 from ratemill.queries import QUERIES
+from ratemill.scratch import materialize
 from ratemill.sources.inputs import Inputs
 from tests.support import assert_rows, rows_of, settings_changed, stated
 
@@ -180,7 +181,8 @@ def test_the_factor_model_converges_on_thousands_of_variables(spark):
     signs = draw.choice([-1, 1], len(names))
     present = [np.sort(draw.choice(len(names), 200, replace=False)) for _ in range(1000)]
     rows = [(names[some], 0.9 * draw.normal() * signs[some] + 0.4 * draw.normal(size=200)) for some in present]
-    model = fit_factors(small_frame(spark, rows, "positions array<string>, values array<double>").coalesce(2), list(names))
+    cases = small_frame(spark, rows, "positions array<string>, values array<double>")
+    model = fit_factors(materialize(cases.coalesce(2)), list(names))
     assert (np.sign(model.loadings @ model.loadings[0]) == signs * signs[0]).mean() >= 0.99
 
 

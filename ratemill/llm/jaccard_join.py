@@ -29,7 +29,7 @@ from ratemill.operators.joins import lookup
 
 _GROUP = "nodes array<long>, copies array<long>, sizes array<long>, tokens array<long>, membership binary"
 _GROUP_COLUMNS = ("nodes", "copies", "sizes", "tokens", "membership")
-_LINKS = "node long, other long, links long"
+_LINKS = "node long, other long, links long, within_group boolean"
 # Overlaps are summed in single precision over this many tokens at a time, which is exact.
 _PRODUCT_TOKENS = 1 << 14
 
@@ -160,7 +160,7 @@ def _find_links(queries: _Group, group: _Group, percent: int) -> Iterator[dict]:
     links = np.bincount(ends, np.concatenate([group.copies[members], queries.copies[rows]]))
     roots = nodes[local_components(len(nodes), *ends.reshape(2, -1))]
     for node, root, count in zip(nodes.tolist(), roots.tolist(), links.tolist()):
-        yield {"node": node, "other": root, "links": int(count)}
+        yield {"node": node, "other": root, "links": int(count), "within_group": queries is group}
 
 
 def _links(docs: DataFrame, candidates: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
@@ -178,6 +178,13 @@ def _links(docs: DataFrame, candidates: DataFrame, join: JaccardJoin, work: Work
     return map_blocks(groups.where(F.size("nodes") > 1), within, _LINKS).union(map_blocks(meetings, between, _LINKS))
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Edges with the same components, in which one node stands for all that it reaches within its group."""
+    roots = links.where("within_group").selectExpr("node", "other AS root")
+    edges = links.join(roots, "node", "left").selectExpr("IF(within_group, node, nvl(root, node)) AS node", "other")
+    return edges.distinct()
+
+
 def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """For each row: its key, n_shingles, n_links, and as `first` the least key that it reaches."""
     with Workspace(docs.sparkSession) as work:
@@ -188,7 +195,7 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         links = work.keep(_links(docs, sets.where("reach > copies"), join, work))
 
         linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(sets["node", "key"], "node")
-        linked = linked.join(connected_components(links["node", "other"]), "node", "left")
+        linked = linked.join(connected_components(work.keep(_contracted(links))), "node", "left")
         linked = work.keep(linked.withColumn("component", F.coalesce("component", "node")))
         firsts = lookup(linked.drop("key"), linked.groupBy("component").agg(F.min("key").alias("first")), "component")
         by_set = sets.join(firsts, "node", "left").selectExpr(

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.llm.packing import Packing
+from ratemill.llm.packing import Packing, pack_documents
 from ratemill.llm.quality_classifier import Training
-from ratemill.llm.tokens import token_pieces, tokenizer_path
+from ratemill.llm.tokens import tokenizer_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -41,6 +41,6 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
-    """The documents as pieces of byte-level BPE ids that fit a sequence."""
-    return token_pieces(docs, tokenizer_path(TOKENIZER_FILE), PACKING.capacity, END_ID)
+def packed_for_training(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The documents as pieces of byte-level BPE ids, each with its place in a sequence."""
+    return pack_documents(docs, tokenizer_path(TOKENIZER_FILE), END_ID, PACKING, with_ids)

@@ -1,30 +1,32 @@
-"""Pack token pieces into training sequences by hierarchical best fit.
+"""Pack documents into training sequences by hierarchical best fit.
 
-Each partition packs its own pieces where they lie, so token ids are not shuffled. Bins that are nearly full are
+Each partition encodes and packs its own documents, so token ids are not shuffled. Bins that are nearly full are
 final. The underfull ones go up a tree as items of their own size, and every node of it packs them by best fit again.
 """
 
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
-from ratemill.llm.frames import Workspace, broadcast_if_small, stored, unwrap, wrap
-from ratemill.llm.shards import map_shards
+from ratemill.llm.frames import Workspace, broadcast_if_small, stored
+from ratemill.llm.shards import SHARD_BYTES, map_shards
+from ratemill.llm.tokens import PIECES, Encoder, cut_pieces
 
 _PLACEMENT = "node long, bin long, offset long, residual long"
+_PLACE_BITS = 36
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences hold `capacity` tokens, and one that is filled to the share `nearly_full` takes no more.
 
-    A leaf of the tree packs `leaf_bytes` of pieces. A node has about `fan_in` children, each of which passes up its
+    A leaf of the tree packs `leaf_bytes` of text. A node has about `fan_in` children, each of which passes up its
     `residuals` emptiest bins and emits the rest as they are. That bounds a node's work and costs next to nothing: best
     fit leaves at most one bin half empty, and only such a bin can take in or join another.
     """
@@ -33,7 +35,7 @@ class Packing:
     nearly_full: float = 0.99
     fan_in: int = 64
     residuals: int = 1024
-    leaf_bytes: int = 48 << 20
+    leaf_bytes: int = SHARD_BYTES
 
     def __post_init__(self):
         if self.capacity < 1 or self.fan_in < 2:
@@ -72,21 +74,6 @@ def _place(names: np.ndarray, sizes: np.ndarray, packing: Packing) -> dict:
     return {"node": node, "bin": names[bins], "offset": offsets, "residual": pa.array(fills, mask=final)}
 
 
-def _pack_partitions(pieces: DataFrame, packing: Packing) -> DataFrame:
-    """Pack each leaf. A bin is named after its first piece."""
-
-    def pack_leaf(shard: pa.RecordBatch) -> dict:
-        sizes = shard["size"].fill_null(0).to_numpy()
-        if sizes.min() < 0 or sizes.max() > packing.capacity:
-            raise ValueError(f"A piece must have 0 to {packing.capacity} tokens.")
-        return _place(shard["name"].to_numpy(), sizes, packing)
-
-    wide = [field.name for field in pieces.schema if isinstance(field.dataType, (BinaryType, StringType))]
-    weight = sum((F.coalesce(F.octet_length(F.col("row")[name]), F.lit(0)) for name in wide), F.lit(64))
-    rows = wrap(pieces, size=F.col("length").cast("long"), name=F.monotonically_increasing_id())
-    return map_shards(rows.withColumn("weight", weight), pack_leaf, _PLACEMENT, packing.leaf_bytes, carry="row")
-
-
 def _merge_level(children: DataFrame, n_nodes: int, packing: Packing) -> DataFrame:
     """Pack the residual bins of one level into `n_nodes` parents; `item` is the name that a bin had before."""
 
@@ -116,22 +103,48 @@ def _moves(leaves: DataFrame, packing: Packing) -> DataFrame:
         return stored(moves.where("bin != target"))
 
 
-def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
-    """Add to each row, which has a `length` in tokens, its `sequence_id` and its `offset` in that sequence.
+def _pack_leaves(docs: DataFrame, encoder: Encoder, end_id: int, packing: Packing) -> DataFrame:
+    """Encode and pack each shard. A bin is named after its first piece, by that piece's place in its partition."""
+    n_pieces = 0
 
-    A sequence's pieces lie end to end from offset 0 and fit the capacity. Every row is placed once, repeated rows
-    included. A null length takes no room, and one beyond the capacity raises. Pieces of equal length are taken in the
-    order of their partition, so the layout of the input decides which share a sequence. The placement is stored, and
-    stays the same however often the result is read. An empty table gives an empty result.
+    def pack_leaf(shard: pa.RecordBatch) -> dict:
+        nonlocal n_pieces
+        owners, pieces = cut_pieces(*encoder.encode(shard["text"]), packing.capacity, end_id)
+        names = (shard["partition"][0].as_py() << _PLACE_BITS) + n_pieces + np.arange(len(owners))
+        n_pieces += len(owners)
+        return {"doc_id": shard["doc_id"].take(owners)} | pieces | _place(names, pieces["length"], packing)
+
+    text, weight = F.make_valid_utf8("text").alias("text"), F.octet_length("text").alias("weight")
+    texts = docs.select("doc_id", text, weight, F.spark_partition_id().alias("partition"))
+    ddl = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {PIECES}, {_PLACEMENT}"
+    return map_shards(texts, pack_leaf, ddl, packing.leaf_bytes)
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, packing: Packing = Packing(), with_ids: bool = True
+) -> DataFrame:
+    """Encode each document, add `end_id`, and place its pieces in sequences.
+
+    Only a document that exceeds the capacity is cut: its first piece takes the remainder, and all others are full.
+    Each piece is a row of `doc_id`, its number `piece`, the document's tokens before it as `start`, its `length`, its
+    `ids` as little-endian unsigned 32-bit numbers, their `ids_crc32`, and its `sequence_id` and `offset` there. The
+    pieces of a sequence lie end to end from offset 0. Without `with_ids`, only this plan is stored and returned.
+
+    A null or empty text is the end token alone, and a long one is encoded whole. Every row is packed, even if it
+    repeats or its id is null, and other columns are ignored. Pieces of equal length are taken in the order of their
+    partition; the placement is stored, and stays the same however often the result is read. An empty table gives an
+    empty result. The tokenizer file is read where the application runs, and sent to the executors.
     """
-    leaves = stored(_pack_partitions(pieces, packing))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    pieces = _pack_leaves(docs, encoder, end_id, packing).withColumn("ids_crc32", F.crc32("ids"))
+    leaves = stored(pieces if with_ids else pieces.drop("ids"))
     placed = leaves.join(broadcast_if_small(_moves(leaves, packing), 64), "bin", "left")
-    offset = F.col("offset") + F.coalesce("shift", F.lit(0))
-    return unwrap(placed, {"sequence_id": F.coalesce("target", "bin"), "offset": offset})
+    described = leaves.drop("node", "bin", "offset", "residual").columns
+    return placed.selectExpr(*described, "nvl(target, bin) AS sequence_id", "offset + nvl(shift, 0) AS offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed `token_pieces`: its `ids`, its `length`, and the `pieces` that it is made of."""
+    """One row per sequence of `pack_documents`: its `ids`, its `length`, and the `pieces` that it is made of."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))

@@ -9,7 +9,6 @@ from ratemill.llm.decontamination import find_contamination
 from ratemill.llm.jaccard_join import similarity_classes
 from ratemill.llm.language_model import score_documents
 from ratemill.llm.line_dedup import remove_repeated_lines
-from ratemill.llm.packing import pack_pieces
 from ratemill.llm.pseudonyms import pseudonymise
 from ratemill.llm.quality_classifier import classify, train_classifier
 from ratemill.llm.quality_rules import judge_documents
@@ -54,8 +53,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = corpus.training_pieces(_texts(spark, data_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), corpus.PACKING)
+    return corpus.packed_for_training(_texts(spark, data_dir), with_ids=False)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

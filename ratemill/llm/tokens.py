@@ -1,22 +1,19 @@
-"""Turn documents into pieces of token ids that fit a training sequence."""
+"""Turn the texts of a shard into pieces of token ids that fit a training sequence."""
 
 import json
 import os
 import re
 from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from ratemill.llm.shards import among, expand, map_shards, offsets_of, text_bytes
+from ratemill.llm.shards import among, expand, offsets_of, text_bytes
+
+PIECES = "piece int, start long, length long, ids binary"
 
-# Larger shards repeat more of their words, and each distinct word is encoded once per shard.
-TOKEN_SHARD_BYTES = 16 << 20
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # How a byte-level tokenizer splits a text before it merges bytes.
@@ -129,29 +126,11 @@ def _strings(data: bytes, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, shard_bytes: int = TOKEN_SHARD_BYTES
-) -> DataFrame:
-    """Encode each document, add `end_id`, and cut it into pieces: (doc_id, piece, start, length, ids).
-
-    Only a document of more than `capacity` tokens is cut. Its first piece takes the remainder and all others are
-    full. `start` counts the document's tokens before the piece, and `ids` holds little-endian unsigned 32-bit ids.
-    A null or empty text is the end token alone. Every row is encoded, whether or not its id is null or repeats, and
-    other columns are ignored. The tokenizer file is read where the application runs and sent to the executors.
-    """
-    if capacity < 1:
-        raise ValueError("A sequence needs room for at least one token.")
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-
-    def cut(shard: pa.RecordBatch) -> dict:
-        ids, offsets = encoder.encode(shard["text"])
-        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        owners, pieces = expand(-(-sizes // capacity))
-        ends = (sizes[owners] - 1) % capacity + 1 + pieces * capacity
-        lengths = np.minimum(ends, capacity)
-        places = {"piece": pieces.astype(np.int32), "start": ends - lengths, "length": lengths}
-        return {"doc_id": shard["doc_id"].take(owners), **places, "ids": _id_bytes(ids, offsets_of(lengths))}
-
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.octet_length("text").alias("weight"))
-    ddl = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
-    return map_shards(texts, cut, ddl, shard_bytes)
+def cut_pieces(ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> tuple[np.ndarray, dict]:
+    """End each encoded text with `end_id` and cut it to fit. Gives each piece's text, and the columns of `PIECES`."""
+    ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    owners, pieces = expand(-(-sizes // capacity))
+    ends = (sizes[owners] - 1) % capacity + 1 + pieces * capacity
+    lengths = np.minimum(ends, capacity)
+    places = {"piece": pieces.astype(np.int32), "start": ends - lengths, "length": lengths}
+    return owners, places | {"ids": _id_bytes(ids, offsets_of(lengths))}

@@ -6,10 +6,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from ratemill.llm import corpus, queries
-from ratemill.llm.packing import Packing, assemble_sequences, pack_pieces
-from ratemill.llm.tokens import token_pieces, tokenizer_path
-from ratemill.operators.frames import small_frame
-from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows, with_extras
+from ratemill.llm.packing import Packing, assemble_sequences, pack_documents
+from ratemill.llm.tokens import tokenizer_path
+from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import assert_rows
 
 
@@ -32,8 +31,8 @@ def fills(packed, capacity):
 
 def test_sequences_hold_every_token_of_odd_documents(spark):
     rows = [*enumerate([*ODD_TEXTS, " a" * 15, " a" * 16, prose(1, 5000, 9)]), (None, "one"), (3, "one")]
-    pieces = token_pieces(documents(spark, rows, "ids", "weight"), tokenizer_path(corpus.TOKENIZER_FILE), 16, end_id=2)
-    packed = pack_pieces(pieces, Packing(capacity=16))
+    docs = documents(spark, rows, "ids", "weight", "bin", "offset")
+    packed = pack_documents(docs, tokenizer_path(corpus.TOKENIZER_FILE), 2, Packing(capacity=16))
     placed = packed.toArrow()
     assert_rows(placed.select(range(5)), cut_by_hand(rows, 16))
     sequences = {row["sequence_id"]: row["ids"] for row in assemble_sequences(packed).toArrow().to_pylist()}
@@ -43,21 +42,21 @@ def test_sequences_hold_every_token_of_odd_documents(spark):
 
 def test_underfull_bins_merge_over_several_levels(spark):
     draw = random.Random(0)
-    rows = [(index % 500, draw.randrange(1, 12)) for index in range(600)] + [(None, None), (0, 100), (0, 100)]
-    pieces = with_extras(small_frame(spark, rows, "doc_id long, length int").coalesce(2), "bin", "row", "offset")
-    packed = pack_pieces(pieces, Packing(capacity=100, fan_in=6, residuals=3, leaf_bytes=300)).toArrow()
-    assert_rows(packed.select(range(4)), [(*row, "bin", "row") for row in rows])
+    rows = [(index % 500, " a" * draw.randrange(11)) for index in range(600)] + [(0, " a" * 99)] * 2
+    packing = Packing(capacity=100, fan_in=6, residuals=3, leaf_bytes=200)
+    packed = pack_documents(documents(spark, rows), tokenizer_path(corpus.TOKENIZER_FILE), 2, packing).toArrow()
+    assert_rows(packed.select(range(5)), cut_by_hand(rows, 100))
     # Some 200 leaves each left a bin that was a fifth full.
     assert fills(packed, 100).mean() >= 85
 
 
 def test_an_empty_table(spark):
-    assert pack_pieces(corpus.training_pieces(documents(spark, []))).isEmpty()
+    assert corpus.packed_for_training(documents(spark, [])).isEmpty()
 
 
-def test_a_piece_that_cannot_fit_is_refused(spark):
-    with pytest.raises(Exception, match="0 to 1024 tokens"):
-        pack_pieces(small_frame(spark, [(1025,)], "length int"))
+def test_a_sequence_without_room_is_refused():
+    with pytest.raises(ValueError, match="room"):
+        Packing(capacity=0)
 
 
 def test_the_sample_is_packed_close_to_the_lower_bound(spark, sample):

@@ -16,7 +16,6 @@ from ratemill.llm.decontamination import decontaminate
 from ratemill.llm.frames import Workspace, stored
 from ratemill.llm.jaccard_join import keep_one_per_class
 from ratemill.llm.line_dedup import deduplicate_lines
-from ratemill.llm.packing import pack_pieces
 from ratemill.llm.quality_classifier import keep_good, train_classifier
 from ratemill.session import build_session
 
@@ -49,7 +48,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token `ids` and its place in a sequence. A null or empty text is one end token."""
-    return pack_pieces(corpus.training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), corpus.PACKING)
+    return corpus.packed_for_training(docs)
 
 
 STAGES = [

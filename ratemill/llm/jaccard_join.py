@@ -17,19 +17,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.frames import Workspace, broadcast_if_small, document_key, stored, wrap
 from ratemill.llm.packed import BUCKET_KEYS, map_blocks
-from ratemill.llm.shards import SHARD_BYTES
+from ratemill.llm.shards import SHARD_BYTES, factorize
 from ratemill.llm.shingles import least_overlap, shingle_sets, summarise_sets
 from ratemill.operators.components import connected_components, local_components
 from ratemill.operators.joins import lookup
 
 _GROUP = "nodes array<long>, copies array<long>, sizes array<long>, tokens array<long>, membership binary"
 _GROUP_COLUMNS = ("nodes", "copies", "sizes", "tokens", "membership")
-_LINKS = "node long, other long, links long, within_group boolean"
+_LINKS = "node long, other long, links long"
 # Overlaps are summed in single precision over this many tokens at a time, which is exact.
 _PRODUCT_TOKENS = 1 << 14
 
@@ -42,6 +43,7 @@ class JaccardJoin:
     percent: int = 75
     group_documents: int = 128
     group_tokens: int = 200_000
+    task_links: int = 1_000_000
     shard_bytes: int = SHARD_BYTES
     bucket_keys: int = BUCKET_KEYS
 
@@ -160,7 +162,7 @@ def _find_links(queries: _Group, group: _Group, percent: int) -> Iterator[dict]:
     links = np.bincount(ends, np.concatenate([group.copies[members], queries.copies[rows]]))
     roots = nodes[local_components(len(nodes), *ends.reshape(2, -1))]
     for node, root, count in zip(nodes.tolist(), roots.tolist(), links.tolist()):
-        yield {"node": node, "other": root, "links": int(count), "within_group": queries is group}
+        yield {"node": node, "other": root, "links": int(count)}
 
 
 def _links(docs: DataFrame, candidates: DataFrame, join: JaccardJoin, work: Workspace) -> DataFrame:
@@ -178,11 +180,21 @@ def _links(docs: DataFrame, candidates: DataFrame, join: JaccardJoin, work: Work
     return map_blocks(groups.where(F.size("nodes") > 1), within, _LINKS).union(map_blocks(meetings, between, _LINKS))
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    """Edges with the same components, in which one node stands for all that it reaches within its group."""
-    roots = links.where("within_group").selectExpr("node", "other AS root")
-    edges = links.join(roots, "node", "left").selectExpr("IF(within_group, node, nvl(root, node)) AS node", "other")
-    return edges.distinct()
+def _components(links: DataFrame, task_links: int, work: Workspace) -> DataFrame:
+    """Each `node` that reaches a smaller one, with the smallest as `component`.
+
+    Tasks first reduce about `task_links` edges each to stars, which leaves little for the distributed search to join.
+    """
+
+    def stars(edges: pa.Table) -> pa.Table:
+        nodes, ends = factorize(np.concatenate([edges["node"], edges["other"]]))
+        roots = nodes[local_components(len(nodes), *ends.reshape(2, -1))]
+        return pa.table({"node": nodes[roots < nodes], "other": roots[roots < nodes]})
+
+    n_tasks = links.count() // task_links + 1
+    dealt = links.select("node", "other", F.pmod(F.xxhash64("node"), F.lit(n_tasks)).alias("task"))
+    forest = work.keep(dealt.groupBy("task").applyInArrow(stars, "node long, other long"))
+    return connected_components(forest) if n_tasks > 1 else forest.toDF("node", "component")
 
 
 def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -195,7 +207,7 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         links = work.keep(_links(docs, sets.where("reach > copies"), join, work))
 
         linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(sets["node", "key"], "node")
-        linked = linked.join(connected_components(work.keep(_contracted(links))), "node", "left")
+        linked = linked.join(_components(links, join.task_links, work), "node", "left")
         linked = work.keep(linked.withColumn("component", F.coalesce("component", "node")))
         firsts = lookup(linked.drop("key"), linked.groupBy("component").agg(F.min("key").alias("first")), "component")
         by_set = sets.join(firsts, "node", "left").selectExpr(

@@ -46,7 +46,7 @@ def crowded_corpus():
 
 def test_classes_and_links_equal_those_of_all_pairs(spark):
     rows = crowded_corpus()
-    in_small_pieces = JaccardJoin(group_documents=4, shard_bytes=20_000, bucket_keys=9_000)
+    in_small_pieces = JaccardJoin(group_documents=4, task_links=300, shard_bytes=20_000, bucket_keys=9_000)
     assert_rows(similarity_classes(documents(spark, rows, "key", "node"), in_small_pieces), by_all_pairs(rows))
 
 

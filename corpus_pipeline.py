@@ -7,13 +7,14 @@ lost executor never repeats an earlier stage. All stages but the last return the
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm import corpus
 from ratemill.llm.decontamination import decontaminate
-from ratemill.llm.frames import Workspace, stored
+from ratemill.llm.frames import Workspace
 from ratemill.llm.jaccard_join import keep_one_per_class
 from ratemill.llm.line_dedup import deduplicate_lines
 from ratemill.llm.quality_classifier import keep_good, train_classifier
@@ -64,10 +65,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. An empty table gives an empty result."""
     *cleaning, (_, last) = STAGES
     docs = corpus.read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as work:
+    with ExitStack() as held:
         for _, stage in cleaning:
-            docs = work.keep(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+            # Each copy of the corpus is given up as soon as the next one is written.
+            with held.pop_all():
+                docs = held.enter_context(Workspace(spark)).keep(stage(spark, docs, sf_dir))
+        # Packing stores its own result, which therefore outlives the last copy.
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:

@@ -1,7 +1,7 @@
 """Format pairs of conversations for preference training: one prompt and two masked completions.
 
 Built-in functions only. Both sides meet in one shuffle, in parts of a bounded number of turns, so no task has to
-hold a conversation of unbounded length.
+hold a conversation of unbounded length. A turn that a task reads on both sides is shuffled once.
 """
 
 from dataclasses import dataclass
@@ -50,25 +50,38 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance).spans
 
 
-def _side_by_side(chosen: DataFrame, rejected: DataFrame, part_turns: int) -> DataFrame:
-    """For each pair and part: both sides' turns in order, how many of them are `common`, and whether it `forks`."""
+def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn of a pair as (conv_id, part, side, message), with its nulls filled in."""
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(0))
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     message = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text")).alias("message")
-    part = F.floor(turn / part_turns).alias("part")
-    one, other = (
-        rows.select("conv_id", part, F.lit(side).alias("side"), message)
-        for side, rows in zip(SIDES, (chosen, rejected))
-    )
-    gathered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))) for side in SIDES)
-    grouped = one.unionByName(other).where("conv_id IS NOT NULL").groupBy("conv_id", "part")
-    parts = grouped.agg(*(turns.alias(side) for side, turns in zip(SIDES, gathered)))
+    paired = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES))
+    return paired.select("conv_id", F.floor(turn / part_turns).alias("part"), "side", message)
+
+
+def _side_by_side(messages: DataFrame) -> DataFrame:
+    """For each pair and part: both sides' turns in order, how many of them are `common`, and whether it `forks`."""
+
+    def turns_of(side: str) -> Column:
+        return F.filter("messages", lambda message: F.array_contains(side, F.xxhash64(message))).alias(side)
+
+    hashes = (F.collect_set(F.when(F.col("side") == side, F.xxhash64("message"))).alias(side) for side in SIDES)
+    either = F.sort_array(F.collect_set("message")).alias("messages")
+    parts = messages.groupBy("conv_id", "part").agg(either, *hashes).select("conv_id", "part", *map(turns_of, SIDES))
 
     agree = F.zip_with(*SIDES, lambda left, right: left.role.eqNullSafe(right.role) & left.text.eqNullSafe(right.text))
     common = (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
     return parts.withColumns({"common": common, "forks": F.array_contains(agree, False)})
 
 
+def _early_forks(messages: DataFrame) -> DataFrame:
+    """The first part that forks, of the pairs that have several. Only those pairs' texts are compared for this."""
+    row_bytes = 64 + F.octet_length(F.col("conv_id").cast("string"))
+    long_pairs = broadcast_if_small(stored(messages.where("part != 0").select("conv_id").distinct()), row_bytes)
+    forking = _side_by_side(messages.join(long_pairs, "conv_id", "left_semi")).where("forks")
+    return broadcast_if_small(stored(forking.groupBy("conv_id").agg(F.min("part").alias("fork"))), row_bytes)
+
+
 def format_preferences(
     chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
 ) -> DataFrame:
@@ -85,12 +98,20 @@ def format_preferences(
     by role and text. A row without a `conv_id` belongs to no pair. Texts are rendered whole and verbatim, other
     columns are ignored, and empty tables give an empty result.
     """
-    parts = stored(_side_by_side(chosen, rejected, part_turns))
-    fork = F.min(F.when(F.col("forks"), F.col("part"))).alias("fork")
-    extents = parts.groupBy("conv_id").agg(fork, F.max("part").alias("last"))
-    forked_early = stored(extents.where("fork < last").select("conv_id", "fork"))
-    row_bytes = 64 + F.octet_length(F.col("conv_id").cast("string"))
-    parts = parts.join(broadcast_if_small(forked_early, row_bytes), "conv_id", "left")
+    one, other = (
+        rows.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, rows in zip(SIDES, (chosen, rejected))
+    )
+    return format_sides(one.unionByName(other), template, part_turns)
+
+
+def format_sides(both: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+    """`format_preferences` for one table whose `side` is "chosen" or "rejected"; rows of any other side are ignored.
+
+    Where a pair's sides are stored together, this shuffles their equal turns once.
+    """
+    messages = _messages(both, part_turns)
+    parts = _side_by_side(messages).join(_early_forks(messages), "conv_id", "left")
 
     in_prompt = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
     after_prompt = (F.slice(side, in_prompt + 1, F.size(side)).alias(f"{side}_turns") for side in SIDES)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratemill.llm.preferences import ChatTemplate, format_preferences
+from ratemill.llm.preferences import ChatTemplate, format_preferences, format_sides
 from ratemill.operators.frames import small_frame
 from tests.llm.samples import with_extras
 from tests.support import assert_rows
@@ -57,3 +57,14 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark, part_turns):
 
 def test_empty_tables(spark):
     assert formatted(spark, [], []).isEmpty()
+
+
+def test_one_table_of_both_sides_forks_at_the_first_difference(spark):
+    # These turns are made up for the test.
+    shared = [(0, "user", "ask"), (2, "user", "thanks")]
+    rows = [(1, side, *turn) for side in ("chosen", "rejected") for turn in shared]
+    rows += [(1, side, 1, "assistant", text) for side, text in (("chosen", "yes"), ("rejected", "no"), (None, "odd"))]
+    both = spark.createDataFrame(rows, "conv_id long, side string, turn int, role string, text string")
+    [pair] = format_sides(both, ChatTemplate("", ":", ".", " ")).collect()
+    assert pair.prompt == "user:ask. "
+    assert (pair.chosen, pair.rejected) == ("assistant:yes. user:thanks. ", "assistant:no. user:thanks. ")

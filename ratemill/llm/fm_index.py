@@ -11,13 +11,14 @@ SAMPLE_RATE = 16
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text that ends in a unique symbol, by doubling the prefixes of those still tied."""
     size = len(text)
-    order, rank = np.arange(size), np.zeros(size, np.int32)
-    unsettled = suffixes = np.arange(size)
-    key, compared = text * (text.max() + 1) + np.roll(text, -1), 2
+    order, rank = np.empty(size, np.int32), np.zeros(size, np.int32)
+    unsettled = suffixes = np.arange(size, dtype=np.int32)
+    key, compared = text * np.int64(text.max() + 1) + np.roll(text, -1), 2
     while len(unsettled):
         key, by_key = sort_with_order(key)
-        order[unsettled] = suffixes = suffixes[by_key] if compared > 2 else by_key
+        order[unsettled] = suffixes = suffixes[by_key]
         new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        del key, by_key
         rank[suffixes] = np.maximum.accumulate(unsettled * new[:-1])
         tied = np.flatnonzero(~(new[:-1] & new[1:]))
         unsettled, suffixes = unsettled[tied], suffixes[tied]
@@ -69,12 +70,12 @@ class FMIndex:
 
     def __init__(self, words: Words):
         self._n_texts = len(words.counts)
-        self._vocabulary, symbols = factorize(words.hashes)
-        text = np.insert(symbols + self._n_texts, words.offsets[1:], np.arange(self._n_texts))
+        self._vocabulary, text = factorize(words.hashes)
+        text = np.insert(text.astype(np.int32) + self._n_texts, words.offsets[1:], np.arange(self._n_texts))
         suffixes = suffix_array(text)
         sampled = suffixes % SAMPLE_RATE == 0
         self._text_starts = offsets_of(words.counts + 1)
-        self._transform = WaveletTree(text.astype(np.uint32)[suffixes - 1])
+        self._transform = WaveletTree(text[suffixes - 1])
         self._sampled, self._samples = BitVector(sampled), suffixes[sampled]
 
     def search(self, hashes: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratemill.llm.shards import run_starts, sort_with_order
+from ratemill.llm.shards import release_memory, run_starts, sort_with_order
 
 # About how many keys one task sorts at a time.
 BUCKET_KEYS = 2_000_000
@@ -90,7 +90,7 @@ def map_blocks(blocks: DataFrame, compute: Callable[[dict], Iterable[dict]], ddl
             for start in range(0, len(batch), step):
                 rows = [row for block in _records(batch.slice(start, step)) for row in compute(block)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return blocks.mapInArrow(run, ddl)
 

@@ -20,6 +20,7 @@ from ratemill.llm.shards import (
     among,
     distinct,
     expand,
+    in_slices,
     map_shards,
     offsets_of,
     reduce_runs,
@@ -116,6 +117,10 @@ def text_features(texts: pa.Array, metadata: pa.Array) -> Features:
     return Features(offsets_of(n_slots + fixed_indices.shape[1]), indices, values)
 
 
+def _features_in_slices(texts: pa.Array, metadata: pa.Array) -> Iterator[Features]:
+    return (text_features(texts[some], metadata[some]) for some in in_slices(texts))
+
+
 def fit(rows: Features, labels: np.ndarray, training: Training) -> FactorisationMachine:
     """Fit a model to rows in memory. Each step reads and changes only the features that its batch has."""
     random = np.random.default_rng(training.seed)
@@ -167,9 +172,11 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     """
 
     def featurise(shard: pa.RecordBatch) -> dict:
-        rows = text_features(shard["text"], shard["metadata"])
-        lists = {"indices": rows.indices.astype(np.int32), "values": rows.values.astype(np.float32)}
-        lists = {name: pa.ListArray.from_arrays(rows.offsets, values) for name, values in lists.items()}
+        indices, values = [], []
+        for rows in _features_in_slices(shard["text"], shard["metadata"]):
+            indices.append(pa.ListArray.from_arrays(rows.offsets, rows.indices.astype(np.int32)))
+            values.append(pa.ListArray.from_arrays(rows.offsets, rows.values.astype(np.float32)))
+        lists = {"indices": pa.concat_arrays(indices), "values": pa.concat_arrays(values)}
         return {"draw": shard["draw"], "label": shard["label"], **lists}
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +213,7 @@ def keep_good(docs: DataFrame, model: FactorisationMachine, threshold: float) ->
 
 def _scored(docs: DataFrame, model: FactorisationMachine, shard_bytes: int) -> DataFrame:
     def score(shard: pa.RecordBatch) -> dict:
-        logits, _ = model.logits(text_features(shard["row"].field("text"), shard["metadata"]))
-        return {"score": _sigmoid(logits)}
+        slices = _features_in_slices(shard["row"].field("text"), shard["metadata"])
+        return {"score": _sigmoid(np.concatenate([model.logits(rows)[0] for rows in slices]))}
 
     return map_shards(wrap(docs, **_inputs(model.metadata)), score, "score double", shard_bytes, carry="row")

@@ -1,18 +1,24 @@
 """Shards: runs of rows of bounded size that one task handles at a time, and their words as NumPy arrays."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A task needs about twenty times a shard's text in working memory.
+# A task needs about ten times a shard's text in working memory.
 SHARD_BYTES = 8 << 20
 # Counted for every row besides its `weight`, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
+# Steps that treat each text by itself take this much at a time, which keeps their temporary arrays small.
+_SLICE_BYTES = 256 << 10
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -39,6 +45,19 @@ def in_shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
         yield pa.concat_batches(pending)
 
 
+def in_slices(texts: pa.Array) -> list[slice]:
+    """Cut a shard into at least one run of whole texts. A run exceeds `_SLICE_BYTES` by no more than its first text."""
+    ends = np.cumsum(pc.binary_length(texts.cast(pa.large_binary())).fill_null(0).to_numpy())
+    return [slice(*bounds) for bounds in pairwise([0, *run_starts(ends // _SLICE_BYTES)[1:], len(texts)])]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the GNU C library keep it otherwise, and workers are reused."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_shards(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], ddl: str, limit: int, carry: str | None = None
 ) -> DataFrame:
@@ -51,7 +70,7 @@ def map_shards(
         for shard in in_shards(batches, limit):
             result = pa.RecordBatch.from_pydict(compute(shard), computed)
             yield pa.record_batch([*shard.select(carried).columns, *result.columns], names=schema.names)
-        pa.default_memory_pool().release_unused()
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -90,8 +109,11 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     tagged |= np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
     order = (tagged & ((1 << place_bits) - 1)).view(np.int64)
-    ordered = keys.take(order) if dropped else (tagged >> place_bits).view(keys.dtype)
-    if dropped and (ordered[1:] < ordered[:-1]).any():
+    if not dropped:
+        tagged >>= place_bits
+        return tagged.view(keys.dtype), order
+    ordered = keys.take(order, out=tagged.view(keys.dtype), mode="clip")
+    if (ordered[1:] < ordered[:-1]).any():
         by_low_bits = np.argsort(ordered, kind="stable")
         return ordered[by_low_bits], order[by_low_bits]
     return ordered, order
@@ -100,9 +122,11 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and the place of each key among those."""
     ordered, order = sort_with_order(keys)
-    starts, places = run_starts(ordered), np.empty(len(keys), np.int32)
+    starts = run_starts(ordered)
+    # The places take over the memory of the sorted keys.
+    values, places = ordered[starts], ordered.view(np.int64)
     places[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(keys)))
-    return ordered[starts], places.astype(np.int64)
+    return values, places
 
 
 def reduce_runs(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, dtype: type) -> np.ndarray:
@@ -162,8 +186,8 @@ def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return np.add.reduceat(mix(values), offsets_of(chunks)[:-1])
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Lower-case A to Z and split at ASCII separators. Starts and lengths count UTF-8 bytes within each text."""
+def _split_slice(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, ...]:
+    """The words' hashes, each text's number of words, and the words' starts and lengths."""
     data, bounds = text_bytes(texts)
     data = data.lower().translate(bytes.maketrans(separators, b" " * len(separators))) + b" " * 8
     inside = np.frombuffer(data, np.uint8) != ord(" ")
@@ -171,6 +195,13 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     opens, closes = inside > after, after > inside
     opens[bounds], closes[bounds] = inside[bounds], after[bounds]
     starts = np.flatnonzero(opens)
-    lengths, offsets = np.flatnonzero(closes) - starts, np.searchsorted(starts, bounds)
-    hashes = _hash_spans(data, starts, lengths)
-    return Words(hashes, offsets, starts - np.repeat(bounds[:-1], np.diff(offsets)), lengths)
+    lengths, counts = np.flatnonzero(closes) - starts, np.diff(np.searchsorted(starts, bounds))
+    within_text = starts - np.repeat(bounds[:-1], counts)
+    return _hash_spans(data, starts, lengths), counts, within_text.astype(np.int32), lengths.astype(np.int32)
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+    """Lower-case A to Z and split at ASCII separators. Starts and lengths count UTF-8 bytes within each text."""
+    slices = (_split_slice(texts[some], separators) for some in in_slices(texts))
+    hashes, counts, starts, lengths = map(np.concatenate, zip(*slices))
+    return Words(hashes, offsets_of(counts), starts, lengths)

@@ -25,6 +25,7 @@ from ratemill.llm.packed import (
 )
 from ratemill.llm.shards import (
     expand,
+    in_slices,
     map_shards,
     mix,
     offsets_of,
@@ -49,8 +50,7 @@ class ShingleSets:
     owners: np.ndarray
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles, text by text, and how many each text has. A shorter text is one shingle."""
+def _slice_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     counts = np.maximum(words.counts - width + 1, np.sign(words.counts))
     owners, places = expand(counts)
@@ -62,13 +62,21 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, counts
 
 
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text by text, and how many each text has. A shorter text is one shingle."""
+    hashes, counts = zip(*(_slice_shingles(texts[some], width) for some in in_slices(texts)))
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
 def _as_sets(hashes: np.ndarray, counts: np.ndarray) -> ShingleSets:
     ordered, order = sort_with_order(hashes)
     owners = np.repeat(np.arange(len(counts), dtype=np.min_scalar_type(len(counts))), counts).take(order)
-    starts = run_starts(ordered)
-    tokens = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ordered)))
-    held = run_starts(tokens * len(counts) + owners)
-    return ShingleSets(ordered[starts], tokens[held], owners[held].astype(np.int64))
+    del order
+    new_token, held = np.ones((2, len(ordered)), bool)
+    new_token[1:] = ordered[1:] != ordered[:-1]
+    held[1:] = new_token[1:] | (owners[1:] != owners[:-1])
+    ordered = ordered[new_token]
+    return ShingleSets(ordered, np.cumsum(new_token[held], dtype=np.int32) - 1, owners[held].astype(np.int32))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
@@ -89,6 +97,7 @@ def _summarise(shard: pa.RecordBatch, width: int, key_bits: int) -> dict:
     for digest, terms in zip(digests, (sets.union, mix(sets.union))):
         np.add.at(digest, sets.owners, terms[sets.tokens])
     bands, short = np.zeros((_BANDS, len(shard)), np.uint64), hashes.astype(np.uint32)
+    del hashes, terms
     for index, factor in enumerate(mix(np.arange(1, _BANDS * _BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | 1):
         bands[index % _BANDS] = mix(bands[index % _BANDS] + reduce_runs(np.minimum, short * factor, offsets, np.uint32))
     return {

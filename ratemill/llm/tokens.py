@@ -10,7 +10,7 @@ import pyarrow as pa
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from ratemill.llm.shards import among, expand, offsets_of, text_bytes
+from ratemill.llm.shards import among, expand, offsets_of, release_memory, text_bytes
 
 PIECES = "piece int, start long, length long, ids binary"
 
@@ -84,13 +84,19 @@ class Encoder:
         """The ids of all texts, end to end, and the texts' offsets in them. A null text has none."""
         if not self._merges:
             return self._encode_whole(texts.fill_null(""))
+        words, first_words = self._cut_into_words(texts)
+        release_memory()
+        _, offsets, ids = self._encode_words(words.dictionary).take(words.indices).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[first_words] // 4
+        return np.frombuffer(ids, "<u4", offsets[-1]), offsets
+
+    def _cut_into_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, end to end, and the texts' offsets in them."""
         data, bounds = text_bytes(texts)
         cuts = self._word_starts(data, bounds)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
-        words = _strings(data, cuts).dictionary_encode()
-        ids, offsets = text_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return np.frombuffer(ids, "<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
+        return _strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def _word_starts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         """For each position up to the end, whether a space is there and the next byte of its text leads a word."""

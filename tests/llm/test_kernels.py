@@ -11,7 +11,7 @@ from ratemill.llm import packed, quality_classifier
 from ratemill.llm.fm_index import FMIndex, suffix_array
 from ratemill.llm.packing import best_fit
 from ratemill.llm.seating import TABULATED, PitmanYor
-from ratemill.llm.shards import in_shards, sort_with_order, split_words
+from ratemill.llm.shards import in_shards, in_slices, sort_with_order, split_words
 from ratemill.llm.tokens import Encoder, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, prose, words_of
 
@@ -130,3 +130,14 @@ def test_interactions_learn_what_no_linear_model_can():
     rows = quality_classifier.text_features(pa.array(["same text"] * 4), pa.array(tags))
     model = quality_classifier.fit(rows, np.array([0.0, 1, 1, 0]), quality_classifier.Training())
     assert (model.logits(rows)[0] * [-1, 1, 1, -1] > 2).all()
+
+
+def test_slices_of_a_shard_hold_every_text_whole_and_change_no_word():
+    texts = pa.array(["Long text " * 60_000, None, "", *(f"text {number} " * 500 for number in range(200)), None])
+    slices = in_slices(texts)
+    assert len(slices) > 2
+    assert pa.concat_arrays([texts[some] for some in slices]).equals(texts)
+    together, apart = split_words(texts), [split_words(texts[row : row + 1]) for row in range(len(texts))]
+    for field in ("hashes", "counts", "starts", "lengths"):
+        assert np.array_equal(getattr(together, field), np.concatenate([getattr(words, field) for words in apart]))
+    assert in_slices(texts[:0]) == [slice(0, 0)]

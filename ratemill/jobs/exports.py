@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill import schemas
-from ratemill.jobs.intake import INDICATOR_FEED, taken_in
+from ratemill.jobs.intake import INDICATOR_FEED, taken_in_once
 from ratemill.operators.frames import small_frame
 from ratemill.scratch import Scratch
 from ratemill.sources.csv_files import read_csv, write_csv
 from ratemill.sources.indicator_replies import indicator_rows
 from ratemill.sources.inputs import Inputs
-from ratemill.sources.replies import call_succeeded, distinct_replies
+from ratemill.sources.replies import call_succeeded
 from ratemill.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def export_indicators(warehouse: Warehouse, responses: DataFrame, folder: str) -
     An earlier export is replaced. Without any observation nothing is written, and there is no path.
     Failed requests are skipped and listed in the warehouse's quarantine.
     """
-    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
+    with taken_in_once(warehouse, INDICATOR_FEED, responses) as replies:
         rows = indicator_rows(replies.where(call_succeeded())).drop("response_id")
         return None if rows.isEmpty() else write_csv(rows, folder, "indicator_observations", compression="none")
 

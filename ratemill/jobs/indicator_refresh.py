@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from ratemill import schemas
 from ratemill.jobs.build import INDICATORS, build_models, trial_warehouse
-from ratemill.jobs.intake import INDICATOR_FEED, taken_in
+from ratemill.jobs.intake import INDICATOR_FEED, taken_in_once
 from ratemill.operators.merge import latest_per_key
 from ratemill.plans.indicator_series import LOAD_ORDER, VALUE_KEY, is_valid_reading, latest_values, valid_readings
 from ratemill.scratch import materialize
 from ratemill.sources.indicator_replies import indicator_rows
 from ratemill.sources.inputs import Inputs
-from ratemill.sources.replies import distinct_replies
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.table import BY_LOAD
 from ratemill.warehouse.tables import FCT_INDICATOR, RAW_INDICATORS
@@ -31,7 +30,7 @@ UNKEYED_OBSERVATIONS = Table("audit", "unkeyed_observations", f"response_id bigi
 
 def append_indicators(warehouse: Warehouse, responses: DataFrame, load_id: str | None = None) -> None:
     """Append the observations of some replies to the raw table as one load. Failed replies go to quarantine."""
-    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
+    with taken_in_once(warehouse, INDICATOR_FEED, responses) as replies:
         warehouse.append(RAW_INDICATORS, indicator_rows(replies), load_id)
 
 
@@ -63,7 +62,7 @@ def merge_indicators(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     if not warehouse.partitions(CURRENT_VALUES):
         original = latest_values(warehouse.read(RAW_INDICATORS))
         warehouse.append(CURRENT_VALUES, original.withColumn("response_id", F.lit(None)))
-    with taken_in(warehouse, INDICATOR_FEED, distinct_replies(responses)) as replies:
+    with taken_in_once(warehouse, INDICATOR_FEED, responses) as replies:
         rows = indicator_rows(replies)
         warehouse.append_new(UNKEYED_OBSERVATIONS, rows.where(~is_valid_reading()), ["response_id"])
         batch = latest_per_key(valid_readings(rows, "response_id"), VALUE_KEY, (*LOAD_ORDER, "response_id"))

@@ -13,7 +13,7 @@ from ratemill.scratch import Scratch
 from ratemill.sources.indicator_replies import indicator_rows, parse_indicator_replies
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import parse_rate_replies, rate_rows, with_country_name
-from ratemill.sources.replies import distinct_replies
+from ratemill.sources.replies import distinct_replies, without_copies
 from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.tables import FAILED_INDICATOR_REPLIES, FAILED_RATE_REPLIES, RAW_RATES
 
@@ -51,9 +51,17 @@ def taken_in(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Iterator
         yield _take_in(warehouse, feed, responses, scratch)
 
 
+@contextmanager
+def taken_in_once(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Iterator[DataFrame]:
+    """Like `taken_in`, with one row for a reply however often it was delivered."""
+    with Scratch(warehouse.spark) as scratch:
+        yield _take_in(warehouse, feed, without_copies(responses, scratch), scratch)
+
+
 def _trial_intake(inputs: Inputs, feed: Feed) -> DataFrame:
-    responses = distinct_replies(inputs.read(feed.input_table))
-    return _take_in(Warehouse.temporary(inputs.spark), feed, responses, Scratch(inputs.spark))
+    scratch = Scratch(inputs.spark)
+    responses = without_copies(inputs.read(feed.input_table), scratch)
+    return _take_in(Warehouse.temporary(inputs.spark), feed, responses, scratch)
 
 
 def fx_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

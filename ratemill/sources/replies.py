@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.frames import input_bytes
+from ratemill.scratch import Scratch
+
 FIRST_ERROR_STATUS = 400
+# Up to this stored size a batch has few splits, and the shuffle is what spreads its parsing over the cores.
+SHUFFLED_BYTES = 256 << 20
+BROADCAST_IDS = 2_000_000
 
 
 def distinct_replies(responses: DataFrame) -> DataFrame:
@@ -11,6 +17,25 @@ def distinct_replies(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def without_copies(
+    responses: DataFrame, scratch: Scratch, shuffled_bytes: int = SHUFFLED_BYTES, broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """The `distinct_replies` of a stored batch, moving only the bodies of replies that came more than once.
+
+    Repeated ids are found from the id column alone, and broadcast. A batch of at most `shuffled_bytes`, or one with
+    more than `broadcast_ids` repeated ids, is shuffled whole instead. The rows are the same either way.
+    """
+    if input_bytes(responses) <= shuffled_bytes:
+        return distinct_replies(responses)
+    deliveries = responses.groupBy(F.col("response_id").alias("_repeated")).count()
+    repeated = scratch.keep(deliveries.where("count > 1").select("_repeated"))
+    if repeated.count() > broadcast_ids:
+        return distinct_replies(responses)
+    is_repeated = F.col("response_id").eqNullSafe(F.col("_repeated"))
+    once, copies = (responses.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(distinct_replies(copies))
+
+
 def call_succeeded() -> Column:
     """Whether the provider answered with a status that is no error; never null."""
     return F.col("http_status").isNotNull() & (F.col("http_status") < FIRST_ERROR_STATUS)

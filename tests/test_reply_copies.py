@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from ratemill.scratch import Scratch
+from ratemill.sources.inputs import Inputs
 from ratemill.sources.replies import without_copies
 
 SCHEMA = "response_id long, body string"
@@ -38,3 +39,10 @@ def test_repeated_ids_are_broadcast_only_within_their_bound(spark, scratch, caps
     plan = capsys.readouterr().out
     assert plan.count("BroadcastHashJoin") == joins
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("table", ["fx_responses", "indicator_responses"])
+def test_landed_replies_lose_nothing_but_their_copies(spark, scratch, folder, table):
+    landed = Inputs(spark, folder).read(table)
+    kept = without_copies(landed, scratch, shuffled_bytes=0)
+    assert sorted(map(repr, kept.collect())) == sorted(set(map(repr, landed.collect())))

@@ -76,10 +76,14 @@ def load_rate_files(warehouse: Warehouse, staged_files: DataFrame) -> None:
         months = warehouse.partitions_of(RAW_RATES, records)
         if not months:
             return
-        stored, keys = warehouse.read(RAW_RATES, months), scratch.keep(_net_effect(records.where(keyed), merged_before))
-        merged = merge(_renamed(stored, keys.where("sets_name")), keys.where("sets_values"), RATE_KEY, RATE_VALUES)
+        stored, is_new = warehouse.read(RAW_RATES, months), F.col("action") == "inserted"
+        keys = scratch.keep(_net_effect(records.where(keyed), merged_before))
+        keys = scratch.keep(with_action(keys, stored, RATE_KEY))
+        renamed, changes = _renamed(stored, keys.where("sets_name")), keys.where("sets_values")
+        merged = merge(renamed, changes, RATE_KEY, RATE_VALUES, inserted=changes.where(is_new))
         merged = merged.unionByName(records.where(~keyed).select(*merged.columns))
-        receipts = with_action(records, stored, RATE_KEY).withColumn("inserted", F.col("action") == "inserted")
+        actions = keys.select(*RATE_KEY, is_new.alias("inserted"))
+        receipts = records.join(actions, list(RATE_KEY), "left").fillna({"inserted": True})
         warehouse.replace(RAW_RATES, merged, months, receipt=(MERGED_RATE_FILES, receipts))
     warehouse.register(MERGED_RATE_FILES)
 

@@ -1,19 +1,28 @@
 """Folders of real load files, read as one row of text each, so that they get the verdicts of staged files."""
 
 import gzip
+import math
 import zlib
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill import folders
+from ratemill.operators.frames import input_bytes
 from ratemill.sources.staged_files import FILE_COLUMNS
 
 # A Parquet table inside a folder that says what each file is. `stored_as` is the file's own name in the folder.
 MANIFEST = "manifest.parquet"
 MANIFEST_DDL = "stored_as string, file_id bigint, file_name string, target_table string, staged_at timestamp_ntz"
 
+# Spark counts every file as megabytes, which would give each handful of small files a task of its own.
+BYTES_PER_TASK = 4 << 20
+
 _GZIP_MAGIC = b"\x1f\x8b"
+# The names that a listing finds: no paths and no hidden files.
+_LOAD_FILE_NAME = r"\A[^/._][^/]*\.csv(\.gz)?\z"
 
 
 def _text(content: bytes) -> str | None:
@@ -27,6 +36,39 @@ def _texts(contents: pd.Series) -> pd.Series:
     return contents.map(_text)
 
 
+def _tasks(spark: SparkSession, stored_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / BYTES_PER_TASK))
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    """The load files at any depth of a folder on any storage."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
+    files = reader.load(folder).withColumn("stored_as", F.substring_index("path", "/", -1))
+    return files.coalesce(_tasks(spark, input_bytes(files)))
+
+
+def _opened_by_name(manifest: DataFrame, folder: str) -> DataFrame | None:
+    """A manifest's files, opened by the tasks without a listing. None unless all lie directly in a mounted folder."""
+    scheme, _, mount = folders.qualified(manifest.sparkSession, folder).partition(":")
+    if scheme != "file":
+        return None
+
+    @F.pandas_udf("long")
+    def sizes(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: file.stat().st_size if (file := Path(mount, name)).is_file() else 0)
+
+    @F.pandas_udf("string")
+    def texts(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: _text(Path(mount, name).read_bytes()))
+
+    named = manifest.where(F.col("stored_as").rlike(_LOAD_FILE_NAME))
+    least, total = named.select(sizes("stored_as").alias("size")).agg(F.min("size"), F.sum("size")).first()
+    if not least:
+        return None
+    dealt = named.repartition(_tasks(manifest.sparkSession, total), "stored_as")
+    return dealt.select(*FILE_COLUMNS, texts("stored_as").alias("csv_text"))
+
+
 def read_load_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The `*.csv` and `*.csv.gz` files under a folder, with the columns of `staged_files`.
 
@@ -34,8 +76,6 @@ def read_load_files(spark: SparkSession, folder: str, target: str | None = None)
     is identified by its name and content, and counts as staged when it was last modified. A file that is no sound
     gzip or UTF-8 has a null text, where Spark's own readers would fail the job or repair it silently.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
-    files = reader.load(folder).withColumn("stored_as", F.substring_index("path", "/", -1))
     if target:
         described = {
             "file_id": F.xxhash64("stored_as", "content"),
@@ -43,7 +83,10 @@ def read_load_files(spark: SparkSession, folder: str, target: str | None = None)
             "target_table": F.lit(target),
             "staged_at": F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"),
         }
-        files = files.withColumns(described).dropDuplicates(["file_id"])
+        files = _listed(spark, folder).withColumns(described).dropDuplicates(["file_id"])
     else:
-        files = files.join(spark.read.schema(MANIFEST_DDL).parquet(f"{folder}/{MANIFEST}"), "stored_as")
+        manifest = spark.read.schema(MANIFEST_DDL).parquet(f"{folder}/{MANIFEST}")
+        if (opened := _opened_by_name(manifest, folder)) is not None:
+            return opened
+        files = _listed(spark, folder).join(manifest, "stored_as")
     return files.select(*FILE_COLUMNS, F.pandas_udf(_texts, "string")("content").alias("csv_text"))

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill import folders
@@ -347,14 +347,19 @@ class Warehouse:
     def _overwrite(rows: DataFrame, levels: Sequence[str], target: str, mode: str = "dynamic") -> None:
         rows.write.option("partitionOverwriteMode", mode).partitionBy(*levels).parquet(target, mode="overwrite")
 
-    @staticmethod
     def _copied(
-        rows: DataFrame, ddl: str, levels: list[str], target: str, replaced: Collection[str] | None, copies: Scratch
+        self,
+        rows: DataFrame,
+        ddl: str,
+        levels: list[str],
+        target: str,
+        replaced: Collection[str] | None,
+        copies: Scratch,
     ) -> Overwrite:
         """Keep the new rows, which may have been computed from the very folders that they are to replace."""
-        copy, seen = f"{copies.path}/{uuid.uuid4().hex}", Observation()
-        rows.observe(seen, F.collect_set(_partition(levels)).alias("written")).write.parquet(copy)
-        written = sorted(seen.get["written"])
+        copy = f"{copies.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(copy)
+        written = sorted("/".join(names) for names in self._scan(ddl, levels, copy).select(levels).distinct().collect())
         replaced = None if replaced is None else sorted({*replaced, *written})
         return Overwrite(target, ddl, levels, copy, written, replaced)
 
@@ -365,7 +370,11 @@ class Warehouse:
     def _finish(self, table: Table, overwrites: list[Overwrite]) -> None:
         for each in overwrites:
             rows = self._scan(each.ddl, each.levels, each.copy)
-            rows = self._clustered(rows, each.levels) if len(each.written) > 1 else rows
+            if len(each.written) > 1:
+                rows = self._clustered(rows, each.levels)
+            elif each.written:
+                # Spark sorts rows by their partition before it writes them, unless that is a constant.
+                rows = rows.withColumns(dict(zip(each.levels, map(F.lit, each.written[0].split("/")))))
             self._overwrite(rows, each.levels, each.target, "static" if each.replaced is None else "dynamic")
             for emptied in set(each.replaced or ()).difference(each.written):
                 self._scan(each.ddl, []).write.parquet(f"{each.target}/{_folder(each.levels, emptied)}", "overwrite")

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 from ratemill import schemas
 from ratemill.jobs.exports import export_indicators, export_rates
 from ratemill.jobs.file_loads import REJECTED_FILES, load_folder
+from ratemill.operators.frames import small_frame
 from ratemill.sources.csv_files import read_csv
+from ratemill.sources.load_folders import MANIFEST, MANIFEST_DDL, read_load_files
 from ratemill.warehouse.tables import FAILED_INDICATOR_REPLIES, RAW_INDICATORS, RAW_RATES
 from tests.support import assert_rows, indicator_reply, observation, raw_rate, table
 
@@ -71,6 +74,42 @@ def test_broken_files_are_rejected_whole_and_sound_ones_load_once(warehouse, tmp
     assert_rows(warehouse.read(REJECTED_FILES).select("file_name", "verdict"), rejected)
 
 
+def write_load_files(spark, folder, names, also_listed=()):
+    """Made-up files that hold their own name, and their manifest."""
+    for name in names:
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(name.encode()))
+    listed = [*(Path(name).name for name in names), *also_listed]
+    rows = [(name, number, "load.csv", RAW_RATES.name, datetime(2026, 1, 1)) for number, name in enumerate(listed)]
+    small_frame(spark, rows, MANIFEST_DDL).write.parquet(str(folder / MANIFEST))
+
+
+@pytest.mark.parametrize("target", [None, RAW_RATES.name])
+def test_many_small_files_share_few_tasks(spark, tmp_path, target):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"{number}.csv.gz" for number in range(200 * cores)]
+    write_load_files(spark, tmp_path, names)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_rows(read_load_files(spark, str(tmp_path), target).select("csv_text"), list(zip(names)))
+    stages = (stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= max(cores, 8)
+
+
+def test_a_manifest_spares_the_listing_and_cannot_point_outside_its_folder(spark, tmp_path):
+    (tmp_path / "outside.csv").write_text("outside")
+    write_load_files(spark, tmp_path / "new files", ["a.csv.gz"], ["../outside.csv", None])
+    files = read_load_files(spark, str(tmp_path / "new files"))
+    assert all(MANIFEST in path for path in files.inputFiles())
+    assert_rows(files.select("csv_text"), [("a.csv.gz",)])
+
+
+def test_a_manifest_also_finds_files_in_subfolders(spark, tmp_path):
+    names = ["a.csv.gz", "april/b.csv.gz"]
+    write_load_files(spark, tmp_path, names, ["absent.csv"])
+    assert_rows(read_load_files(spark, str(tmp_path)).select("csv_text"), list(zip(names)))
+
+
 def test_an_export_replaces_only_the_earlier_export(spark, warehouse, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for year in (2020, 2021):

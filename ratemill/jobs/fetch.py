@@ -16,7 +16,7 @@ from ratemill.sources.rate_replies import FETCH_ORDER, parse_rate_replies
 from ratemill.sources.replies import distinct_replies
 from ratemill.sources.requests import INDICATOR_API, RATE_API, indicator_requests, with_indicator_url, with_rate_url
 from ratemill.sources.transports import Transport, replay
-from ratemill.warehouse import Warehouse
+from ratemill.warehouse import Table, Warehouse
 from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPLIES
 
 RETRIES = 3
@@ -25,6 +25,15 @@ PAGE_KEY = ("country_code", "indicator_code", "page")
 # One wave asks for at most this many further pages of a series, so an absurd count cannot flood the provider.
 PAGES_PER_WAVE = 10_000
 
+# What later waves and the report need of a reply. It is kept, so that a fetch parses each body once.
+_ATTEMPT = ("request_id", "attempt", "response_id", "http_status", "failed")
+_ANSWER = ("request_id", *PAGE_KEY, "response_id", "http_status", "is_json", "has_data", "pages")
+
+
+def _landed(warehouse: Warehouse, landing: Table, replies: DataFrame) -> DataFrame:
+    """Land replies as one load, and read them back."""
+    return warehouse.read(landing, [warehouse.append(landing, replies)])
+
 
 def fetch_rates(
     warehouse: Warehouse,
@@ -38,20 +47,18 @@ def fetch_rates(
     Failed requests are retried together, so the pause is spent once per wave and no task sleeps
     through it. A request that fails for good does not affect the others.
     """
-    pending, loads = requests, []
+    pending, scratch, tried = requests, Scratch(warehouse.spark), []
     for attempt in range(1, RETRIES + 2):
         if attempt > 1:
-            replies = parse_rate_replies(warehouse.read(LANDED_RATE_REPLIES, loads[-1:]))
-            pending = replies.where("failed").select("request_id", "run_date", "symbols")
+            pending = tried[-1].where("failed").select("request_id", "run_date", "symbols")
             if pending.isEmpty():
                 break
             sleep(retry_pause)
         wave = with_rate_url(pending, api).withColumn("attempt", F.lit(attempt))
-        loads.append(warehouse.append(LANDED_RATE_REPLIES, transport(wave)))
+        replies = parse_rate_replies(_landed(warehouse, LANDED_RATE_REPLIES, transport(wave)))
+        tried.append(scratch.keep(replies.select(*_ATTEMPT, "run_date", "symbols")))
 
-    tried = parse_rate_replies(warehouse.read(LANDED_RATE_REPLIES, loads))
-    attempts = tried.select("request_id", "attempt", "response_id", "http_status", "failed")
-    last = latest_per_key(attempts, ["request_id"], ["attempt"])
+    last = latest_per_key(union_all(tried).select(*_ATTEMPT), ["request_id"], ["attempt"])
     return (
         with_rate_url(requests, api)
         .join(last, "request_id", "left")
@@ -66,12 +73,12 @@ def fetch_rates(
     )
 
 
-def _next_pages(asked: DataFrame, replies: DataFrame, pages_per_wave: int) -> DataFrame:
+def _next_pages(asked: DataFrame, answers: DataFrame, pages_per_wave: int) -> DataFrame:
     """The series that have announced more `pages` than the `last` one asked for, each with its next range.
 
     `abandoned` marks those whose previous range brought no data at all.
     """
-    announced = announced_pages(replies).selectExpr("request_id", "pages AS announced", "false AS abandoned")
+    announced = announced_pages(answers).selectExpr("request_id", "pages AS announced", "false AS abandoned")
     series = asked.drop("abandoned").join(announced, "request_id", "left").fillna({"abandoned": True})
     unfinished = series.withColumn("pages", F.greatest("pages", "announced")).where("pages > last").drop("announced")
     last = F.col("last") + F.least(F.col("pages") - F.col("last"), F.lit(pages_per_wave))
@@ -95,14 +102,16 @@ def fetch_indicators(
     """
     first_pages = indicator_requests(countries, indicators, uuid.uuid4().hex)
     series = first_pages.withColumns(dict.fromkeys(("first", "last", "pages"), F.col("page"))).drop("page")
-    scratch, waves, loads, given_up = Scratch(warehouse.spark), [], [], []
+    scratch, waves, answers, given_up = Scratch(warehouse.spark), [], [], []
     while True:
         pages = series.withColumn("page", F.explode(F.sequence("first", "last"))).select(*first_pages.columns)
-        waves.append(with_indicator_url(pages, api))
-        loads.append(warehouse.append(LANDED_INDICATOR_REPLIES, transport(waves[-1])))
+        # Every wave moves on by a page or more. Saying so lets a transport that joins pass over the earlier pages.
+        waves.append(pages.where(F.col("page") > len(waves)))
+        replies = _landed(warehouse, LANDED_INDICATOR_REPLIES, transport(with_indicator_url(waves[-1], api)))
+        answers.append(scratch.keep(open_envelopes(replies).select(*_ANSWER)))
         if not all_pages:
             break
-        series = scratch.keep(_next_pages(series, warehouse.read(LANDED_INDICATOR_REPLIES, loads[-1:]), pages_per_wave))
+        series = scratch.keep(_next_pages(series, answers[-1], pages_per_wave))
         unreached = series.where("abandoned").withColumn("page", F.col("first")).select(*PAGE_KEY)
         given_up.append(with_indicator_url(unreached, api).withColumn("outcome", F.lit("abandoned")))
         series = series.where("NOT abandoned")
@@ -110,9 +119,9 @@ def fetch_indicators(
             break
 
     outcome = F.when(F.col("has_data"), "has_data").when(F.col("is_json"), "no_data").otherwise("failed")
-    replies = open_envelopes(warehouse.read(LANDED_INDICATOR_REPLIES, loads))
-    answers = replies.select(*PAGE_KEY, "response_id", "http_status", outcome.alias("outcome"))
-    report = union_all(waves).drop("request_id").join(answers, list(PAGE_KEY), "left").fillna({"outcome": "no_reply"})
+    outcomes = union_all(answers).select(*PAGE_KEY, "response_id", "http_status", outcome.alias("outcome"))
+    asked = union_all(waves).join(outcomes, list(PAGE_KEY), "left").fillna({"outcome": "no_reply"})
+    report = with_indicator_url(asked, api).select(*PAGE_KEY, "url", "response_id", "http_status", "outcome")
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), given_up, report)
 
 

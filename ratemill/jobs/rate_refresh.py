@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ratemill.functions.numbers import finite_number
 from ratemill.jobs.build import RATES, build_models, trial_warehouse
 from ratemill.jobs.intake import RATE_FEED, taken_in
-from ratemill.operators.merge import with_action
+from ratemill.operators.merge import changes_only, with_action
 from ratemill.plans.marts import country_dimension, yearly_averages
 from ratemill.plans.staging import stage_rates
-from ratemill.scratch import cached, materialize
+from ratemill.scratch import Scratch, cached, materialize
 from ratemill.sources.inputs import Inputs
 from ratemill.sources.rate_replies import RATE_KEY, RATE_VALUES, latest_rates, with_country_name
 from ratemill.warehouse import Warehouse
@@ -24,8 +24,17 @@ AVERAGE_KEY = ("country_code", "year")
 
 
 def upsert_rates(warehouse: Warehouse, batch: DataFrame) -> set[str]:
-    """Merge rates on currency and date, and return the touched partitions. A match keeps nothing but its name."""
-    return warehouse.upsert(RAW_RATES, batch, RATE_KEY, RATE_VALUES)
+    """Merge rates on currency and date, and return the touched partitions. A match keeps nothing but its name.
+
+    A month is rewritten only if one of its rates is new or differs from the stored one.
+    """
+    warehouse.recover(RAW_RATES)
+    with cached(batch), Scratch(warehouse.spark) as scratch:
+        if touched := warehouse.partitions_of(RAW_RATES, batch):
+            changes = scratch.keep(changes_only(batch, warehouse.read(RAW_RATES, touched), RATE_KEY, RATE_VALUES))
+            warehouse.upsert(RAW_RATES, changes, RATE_KEY, RATE_VALUES, inserted=changes.where("action = 'inserted'"))
+            warehouse.register(RAW_RATES)
+    return touched
 
 
 def _rates_of_years(warehouse: Warehouse, years: set[str]) -> DataFrame:

@@ -102,10 +102,9 @@ def indicator_rows(replies: DataFrame) -> DataFrame:
     )
 
 
-def announced_pages(responses: DataFrame) -> DataFrame:
-    """Per fetch of a series that has a reply with data: the greatest number of `pages` that such a reply announces."""
-    with_data = with_computed(open_envelopes(responses), "is_usable", F.col("has_data")).where("is_usable")
-    return with_data.groupBy("request_id").agg(F.max("pages").alias("pages"))
+def announced_pages(opened: DataFrame) -> DataFrame:
+    """Per fetch of a series that has an opened envelope with data: the most `pages` that such a one announces."""
+    return opened.where("has_data").groupBy("request_id").agg(F.max("pages").alias("pages"))
 
 
 def missing_pages(responses: DataFrame) -> DataFrame:

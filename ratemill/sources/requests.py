@@ -53,7 +53,9 @@ def indicator_requests(countries: DataFrame, indicators: DataFrame, fetch_id: st
     """
     chunks, count = _in_chunks(indicators, "indicator_code", INDICATORS_PER_CHUNK)
     per_chunk = countries.select("country_code", F.explode(F.expr(f"sequence(0L, {count - 1}L)")).alias("chunk"))
-    pairs = lookup(per_chunk, chunks, "chunk").select("country_code", F.explode("codes").alias("indicator_code"))
+    # The country list is so small on disk that one task would otherwise make all requests.
+    dealt = lookup(per_chunk, chunks, "chunk").repartition(countries.sparkSession.sparkContext.defaultParallelism)
+    pairs = dealt.select("country_code", F.explode("codes").alias("indicator_code"))
     request_id = F.xxhash64(F.lit(fetch_id), "country_code", "indicator_code")
     return pairs.withColumns({"request_id": request_id, "page": F.lit(1)})
 

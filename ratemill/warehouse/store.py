@@ -241,6 +241,7 @@ class Warehouse:
         keys: Sequence[str],
         updated: Sequence[str] | None = None,
         nulls_match: bool = False,
+        inserted: DataFrame | None = None,
     ) -> set[str]:
         """Merge in a batch with one row per key; see `merge`. The keys must determine the partition.
 
@@ -249,7 +250,8 @@ class Warehouse:
         with cached(batch):
             touched = self.partitions_of(table, batch)
             if touched:
-                self.replace(table, merge(self.read(table, touched), batch, keys, updated, nulls_match), touched)
+                merged = merge(self.read(table, touched), batch, keys, updated, nulls_match, inserted)
+                self.replace(table, merged, touched)
         return touched
 
     def compact(self, table: Table, generation_bytes: int = GENERATION_BYTES) -> None:

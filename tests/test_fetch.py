@@ -8,10 +8,11 @@ from urllib.error import HTTPError
 import pytest
 
 from ratemill.jobs import fetch
+from ratemill.jobs.rate_refresh import upsert_rates
 from ratemill.sources import requests, transports
 from ratemill.sources.transports import HttpTransport, replay
-from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPLIES
-from tests.support import COUNTRY_ROWS, assert_rows, indicator_reply, rate_reply, table
+from ratemill.warehouse.tables import LANDED_INDICATOR_REPLIES, LANDED_RATE_REPLIES, RAW_RATES
+from tests.support import COUNTRY_ROWS, assert_rows, data_files, indicator_reply, plan_of, rate_reply, raw_rate, table
 
 MADE_UP_KEY = "made-up/key"
 
@@ -122,3 +123,25 @@ def test_pages_announced_later_are_fetched_and_an_absurd_count_is_reported(spark
     absurd = [("ABSURD", *page) for page in enumerate(["has_data", "no_reply", "no_reply", "abandoned"], 1)]
     growing = [("GROWS", page, "has_data") for page in (1, 2, 3)]
     assert_rows(report.select("indicator_code", "page", "outcome"), absurd + growing)
+
+
+def test_the_reports_of_a_fetch_parse_no_body_again(spark, folders):
+    for report in (fetch.fx_source_fetch, fetch.indicator_paged_fetch):
+        assert "from_json" not in plan_of(report(spark, folders["awkward"]))
+
+
+def test_the_requests_of_a_one_file_country_list_are_made_by_all_cores(spark, countries):
+    planned = requests.indicator_requests(countries.coalesce(1), table(spark, "indicators", [("A", "label")]), "run")
+    assert planned.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_rates_fetched_again_rewrite_only_the_months_that_change(spark, warehouse):
+    def rates(*pairs):
+        return [raw_rate("EGP", f"2026-0{month}-01", rate) for month, rate in pairs]
+
+    warehouse.replace(RAW_RATES, table(spark, "exchange_rate_raw", rates((1, 1), (2, 2), (2, 9), (3, 3))))
+    before = data_files(warehouse.path(RAW_RATES))
+    touched = upsert_rates(warehouse, table(spark, "exchange_rate_raw", rates((1, 1), (2, 2), (3, None), (4, 4))))
+    assert touched == {"2026/01", "2026/02", "2026/03", "2026/04"}
+    assert {path.parent.name for path in before & data_files(warehouse.path(RAW_RATES))} == {"part_month=01"}
+    assert_rows(warehouse.read(RAW_RATES), rates((1, 1), (2, 2), (2, 2), (3, None), (4, 4)))

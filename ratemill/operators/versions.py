@@ -1,5 +1,6 @@
 """Turn timestamped readings into numbered versions with the span in which each was current."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +10,9 @@ from ratemill.functions.periods import epoch_seconds
 from ratemill.operators.slicing import ROWS_PER_TASK, with_slice
 from ratemill.scratch import materialize
 
+# Keys are first counted in this many hashed slots, so that no task holds a counter for every key.
+KEY_SLOTS = 1 << 16
+
 
 def _versions_within(readings: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     in_time = Window.partitionBy(*group).orderBy("valid_from")
@@ -66,6 +70,18 @@ def _versions_by_slice(readings: DataFrame, keys: Sequence[str], value: str, row
     )
 
 
+def _census(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> tuple[int, DataFrame | None]:
+    """The number of rows, and the keys that have more than `rows_per_task` of them, if there are any."""
+    slotted = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).alias("_slot"))
+    slots, too_many = materialize(slotted.groupBy("_slot").count()), F.col("count") > rows_per_task
+    total, crowded = slots.agg(F.sum("count"), F.bool_or(too_many)).first()
+    if not crowded:
+        return total or 0, None
+    suspects = slotted.join(slots.where(too_many), "_slot", "left_semi")
+    hot = materialize(suspects.groupBy(*keys).count().where(too_many))
+    return total, None if hot.isEmpty() else hot
+
+
 def versions(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -73,15 +89,18 @@ def versions(
 
     Each change of value starts a version; of two values at one instant, the greater counts. Keys,
     times and values must not be null. Keys with more rows than one task should sort are split by time.
+    The number of tasks grows with the rows, so that each sorts about `rows_per_task` of them.
     """
 
     def readings(some: DataFrame) -> DataFrame:
         return some.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
 
-    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > rows_per_task))
+    total, hot = _census(rows, keys, rows_per_task)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    remaining = rows if hot is None else rows.join(hot, list(keys), "left_anti")
     # No remaining key is hot, so one shuffle by key serves both the aggregate and the windows.
-    usual = _versions_within(readings(rows.join(hot, list(keys), "left_anti").repartition(*keys)), keys, value)
-    if hot.isEmpty():
+    usual = _versions_within(readings(remaining.repartition(tasks, *keys)), keys, value)
+    if hot is None:
         return usual
     hot_readings = readings(rows.join(hot, list(keys), "left_semi"))
     return usual.union(_versions_by_slice(hot_readings, keys, value, rows_per_task))

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratemill.operators.comoments import pairwise_correlations
 from ratemill.operators.components import connected_components, local_components
@@ -82,6 +83,14 @@ def test_versions(spark, rows_per_task):
     assert_rows(versions(frame, ["key"], "seen", "value", rows_per_task), expected)
 
 
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_a_task_versions_no_more_rows_when_the_table_grows(spark, size):
+    rows = spark.range(size).selectExpr("id AS key", "TIMESTAMP_NTZ '2026-01-01' AS seen", "1D AS value")
+    history = versions(rows, ["key"], "seen", "value", rows_per_task=1000)
+    shares = [share for _, share in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == size and max(shares) < 1200
+
+
 def smallest_connected(size, edges):
     label = list(range(size))
     for first, second in edges:

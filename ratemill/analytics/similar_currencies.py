@@ -3,10 +3,13 @@
 The number of hyperplanes grows with the number of currencies, so that a bucket stays about one block
 large, and the number of hash tables grows to keep the recall. The method is the same at every size.
 A crowded bucket is tiled, never cut short.
+
+A vector is shuffled once per table and tile, so blocks are as large as a task can hold. Their cosines
+would not fit at once, and are computed strip by strip.
 """
 
 import math
-from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.codes import MONTH_SPAN
-from ratemill.operators.tiles import BLOCK_SIZE, compare_in_tiles
+from ratemill.operators.tiles import compare_in_tiles
 from ratemill.operators.vectors import to_matrix, used_positions
 from ratemill.plans.rate_series import log_returns, read_series, return_vectors
 from ratemill.scratch import materialize
@@ -26,6 +29,11 @@ NEIGHBOURS = 5
 RECALL = 0.97
 MIN_HYPERPLANES = 4
 HYPERPLANE_SEED = 20060101
+# About 60 MB as a dense matrix of twenty years.
+VECTORS_PER_BLOCK = 30_000
+VECTORS_PER_STRIP = 1000
+# Far more than single precision can be off in a cosine.
+_SCREENING_MARGIN = 1e-3
 
 _FOUND = "country_code string, neighbour_code string, similarity double"
 
@@ -49,39 +57,65 @@ def _buckets(tables: int, bits: int) -> Column:
     return F.pandas_udf(hash_block, "array<long>")("positions", "values")
 
 
-def _best_per_row(cosines: np.ndarray, own: np.ndarray, others: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Each row's best column, then its second best, and so on. Ties go to the first column."""
-    remaining, rows = cosines.copy(), np.arange(len(own))
-    for _ in range(NEIGHBOURS):
-        best = remaining.argmax(axis=1)
-        yield pd.DataFrame({"country_code": own, "neighbour_code": others[best], "similarity": remaining[rows, best]})
-        remaining[rows, best] = -1
+def _strips(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / VECTORS_PER_STRIP))
+
+
+def _unit_vectors(tile: pd.DataFrame) -> np.ndarray:
+    strips = _strips(np.arange(len(tile)))
+    positions = np.unique(np.concatenate([used_positions(tile.iloc[strip]) for strip in strips]))
+    matrix = np.empty((len(tile), len(positions)))
+    for strip in strips:
+        dense = to_matrix(tile.iloc[strip], positions)
+        matrix[strip] = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    return matrix
 
 
 def _nearest_in_tile(tile: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-    matrix, codes = to_matrix(tile), tile["country_code"].to_numpy()
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    # Rounding lets equal similarities tie, whatever the order in which their terms were summed.
-    cosines = (matrix[left] @ matrix[right].T).round(13)
-    cosines[left[:, None] == right] = -1
-    found = list(_best_per_row(cosines, codes[left], codes[right]))
-    if left[0] != right[0]:
-        found += _best_per_row(cosines.T, codes[right], codes[left])
-    nearest = pd.concat(found)
-    return nearest[nearest["similarity"] >= MIN_SIMILARITY]
-
-
-def similar_currencies(returns: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    matrix, codes = _unit_vectors(tile), tile["country_code"].to_numpy()
+    similarities, neighbours = np.full((len(tile), NEIGHBOURS), -1.0), np.zeros((len(tile), NEIGHBOURS), int)
+
+    def keep_best(cosines: np.ndarray, own: np.ndarray, others: np.ndarray) -> None:
+        """Ties go to the earlier candidate, and a row meets its candidates in the order of their codes."""
+        remaining = np.ascontiguousarray(np.hstack([similarities[own], cosines]))
+        held, rows = neighbours[own], np.arange(len(own))
+        for place in range(NEIGHBOURS):
+            best = remaining.argmax(axis=1)
+            newcomer = others[np.maximum(best - NEIGHBOURS, 0)]
+            neighbours[own, place] = np.where(best < NEIGHBOURS, held[rows, best % NEIGHBOURS], newcomer)
+            similarities[own, place] = remaining[rows, best]
+            remaining[rows, best] = -1
+
+    rough, one_block = matrix.astype(np.float32), left[0] == right[0]
+    pairs = combinations_with_replacement(_strips(left), 2) if one_block else product(_strips(left), _strips(right))
+    for own, others in pairs:
+        near = rough[own] @ rough[others].T >= MIN_SIMILARITY - _SCREENING_MARGIN
+        if own[0] == others[0]:
+            np.fill_diagonal(near, False)
+        rows, columns = own[near.any(axis=1)], others[near.any(axis=0)]
+        # Rounding lets equal similarities tie, whatever the order in which their terms were summed.
+        cosines = (matrix[rows] @ matrix[columns].T).round(13)
+        cosines[rows[:, None] == columns] = -1
+        keep_best(cosines, rows, columns)
+        if own[0] != others[0]:
+            keep_best(cosines.T, columns, rows)
+    found = np.nonzero(similarities >= MIN_SIMILARITY)
+    return pd.DataFrame(
+        {"country_code": codes[found[0]], "neighbour_code": codes[neighbours[found]], "similarity": similarities[found]}
+    )
+
+
+def similar_currencies(returns: DataFrame, block_size: int = VECTORS_PER_BLOCK) -> DataFrame:
     """Up to five neighbours per country, by the cosine of their monthly returns."""
     moves = return_vectors(returns.where(F.col("log_return") != 0))
-    vectors = materialize(moves.where(F.size("values") >= MIN_MOVES))
 
     # Ties go to the smaller code, so only the first few of many identical series can be anyone's neighbour.
     identity = ["positions", "values"]
     copy = F.row_number().over(Window.partitionBy(*identity).orderBy("country_code"))
-    searched = materialize(vectors.withColumn("copy", copy).where(F.col("copy") <= NEIGHBOURS + 1))
+    vectors = materialize(moves.where(F.size("values") >= MIN_MOVES).withColumn("copy", copy))
+    searched = vectors.where(F.col("copy") <= NEIGHBOURS + 1)
     first_copies = searched.where(F.col("copy") <= NEIGHBOURS).withColumnRenamed("country_code", "neighbour_code")
-    of_later_copies = vectors.join(searched, "country_code", "left_anti").join(first_copies, identity)
+    of_later_copies = vectors.where(F.col("copy") > NEIGHBOURS + 1).join(first_copies, identity)
 
     buckets = _buckets(*hashing_shape(searched.count(), block_size))
     signed = materialize(searched.withColumn("buckets", buckets))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.joins import lookup
+from ratemill.scratch import materialize
 
 BLOCK_SIZE = 1500
 
@@ -31,7 +32,8 @@ def compare_in_tiles(
         return kernel(tile, left, right) if len(left) and len(right) else pd.DataFrame()
 
     sizes = members.groupBy(*groups).count().where(F.col("count") > 1)
-    blocks = sizes.select(*groups, F.ceil(F.col("count") / block_size).alias("_blocks"))
+    # Unless Spark knows beforehand that this is small, it shuffles all members once more just to look it up.
+    blocks = materialize(sizes.select(*groups, F.ceil(F.col("count") / block_size).alias("_blocks")))
     tile = [*groups, "_left", "_right"]
     # Tiles are small in bytes but heavy in work, so their partitions must not be coalesced.
     spark = members.sparkSession

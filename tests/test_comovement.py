@@ -1,11 +1,13 @@
 """Analyses of currencies that move together, against dense matrices of all returns."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from ratemill.analytics.currency_blocs import currency_blocs, link_matrix
-from ratemill.analytics.similar_currencies import hashing_shape, similar_currencies
+from ratemill.analytics.similar_currencies import _nearest_in_tile, hashing_shape, similar_currencies
 from ratemill.operators.frames import small_frame
 from ratemill.plans.rate_series import log_returns, read_series
 from ratemill.queries import QUERIES
@@ -74,3 +76,24 @@ def test_hashing_finds_nine_in_ten_neighbours_beside_a_crowd_of_copies(spark):
         assert own != other and 0.8 <= value == pytest.approx(cosines[own][other])
     for crowded in (False, True):
         assert np.mean([pair[:2] in pairs for pair in expected if (pair[0] >= "C0800") == crowded]) >= 0.9
+
+
+@pytest.mark.parametrize("one_block", [True, False])
+def test_a_large_tile_is_searched_exactly_without_holding_all_its_cosines(one_block):
+    draw, members = np.random.default_rng(5), np.arange(8000)
+    series = draw.normal(size=(40, 48))[draw.integers(40, size=2000)] + 0.5 * draw.normal(size=(2000, 48))
+    series = series[draw.integers(2000, size=len(members))]
+    tile = pd.DataFrame({"country_code": members, "positions": [np.arange(48)] * len(members), "values": list(series)})
+    left, right = (members, members) if one_block else (members[::2], members[1::2])
+    tracemalloc.start()
+    found = _nearest_in_tile(tile, left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+    unit = series / np.linalg.norm(series, axis=1, keepdims=True)
+    for own in members[::37]:
+        others = np.setdiff1d(left if own % 2 else right, own)
+        cosines = (unit[others] @ unit[own]).round(12)
+        expected = [others[best] for best in np.argsort(-cosines, kind="stable")[:5] if cosines[best] >= 0.8]
+        assert found["neighbour_code"][found["country_code"] == own].tolist() == expected

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill.operators.joins import lookup
 from ratemill.operators.merge import latest_per_key, merge
+from ratemill.operators.tiles import compare_in_tiles
 from ratemill.plans.marts import yearly_averages
 from ratemill.plans.staging import with_country_code
 from ratemill.queries import QUERIES
@@ -95,6 +96,12 @@ def test_later_filters_do_not_parse_a_body_again(inputs):
         assert plan_of(filtered).count("from_json") <= plan_of(replies).count("from_json")
 
 
+def test_members_are_shuffled_only_into_their_tiles(spark):
+    members = spark.range(3_000_000).selectExpr("id", "id % 7 AS bucket")
+    tiles = compare_in_tiles(members, ["bucket"], "id", lambda tile, *_: tile[["id"]], "id long")
+    assert plan_of(tiles).count("Exchange hashpartitioning") == 1
+
+
 def test_reading_some_partitions_prunes_the_others(spark, warehouse):
     warehouse.replace(RAW_RATES, table(spark, "exchange_rate_raw", [raw_rate("EGP", "2026-04-01", 1)]))
     assert re.search(r"PartitionFilters: \[[^]]*2026/04", plan_of(warehouse.read(RAW_RATES, ["2026/04"])))

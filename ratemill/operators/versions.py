@@ -14,10 +14,14 @@ from ratemill.scratch import materialize
 KEY_SLOTS = 1 << 16
 
 
-def _versions_within(readings: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    in_time = Window.partitionBy(*group).orderBy("valid_from")
+def _versions_within(readings: DataFrame, group: Sequence[str], value: str, tasks: int) -> DataFrame:
+    """Each group's versions. One shuffle and one sort serve all the windows, so a task holds its rows only once."""
+    in_time = Window.partitionBy(*group).orderBy("valid_from", F.desc(value))
     return (
-        readings.withColumn("_unchanged", F.lag(value).over(in_time).eqNullSafe(F.col(value)))
+        readings.repartition(tasks, *group)
+        .withColumn("_outranked", F.lag("valid_from").over(in_time).eqNullSafe(F.col("valid_from")))
+        .where(~F.col("_outranked"))
+        .withColumn("_unchanged", F.lag(value).over(in_time).eqNullSafe(F.col(value)))
         .where(~F.col("_unchanged"))
         .select(
             *group,
@@ -52,13 +56,27 @@ def _seams(local: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _versions_by_slice(readings: DataFrame, keys: Sequence[str], value: str, rows_per_task: int) -> DataFrame:
+def _thinned(readings: DataFrame, keys: Sequence[str], value: str, tasks: int) -> DataFrame:
+    """The greatest value per key, instant and input partition, so that no single instant can crowd a slice.
+
+    The shuffle comes first because one input partition may hold more readings than a task should aggregate.
+    """
+    group = [*keys, "valid_from", "_origin"]
+    spread = readings.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *group)
+    return spread.groupBy(*group).agg(F.max(value).alias(value)).drop("_origin")
+
+
+def _versions_by_slice(
+    readings: DataFrame, keys: Sequence[str], value: str, rows_per_task: int, tasks: int
+) -> DataFrame:
     """Find versions within slices of time, then stitch the slices together."""
     timed = readings.withColumn("_seconds", epoch_seconds(F.col("valid_from")).cast("double"))
     cell, version = [*keys, "slice"], F.col("version") - F.col("continued")
-    local = materialize(_versions_within(with_slice(materialize(timed), "_seconds", rows_per_task), cell, value))
+    sliced = with_slice(materialize(timed), "_seconds", rows_per_task)
+    local = materialize(_versions_within(sliced, cell, value, tasks))
     return (
-        local.join(_seams(local, keys, value), cell)
+        local.repartition(tasks, *cell)
+        .join(materialize(_seams(local, keys, value)), cell)
         .where(version > 0)
         .select(
             *keys,
@@ -91,16 +109,11 @@ def versions(
     times and values must not be null. Keys with more rows than one task should sort are split by time.
     The number of tasks grows with the rows, so that each sorts about `rows_per_task` of them.
     """
-
-    def readings(some: DataFrame) -> DataFrame:
-        return some.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
-
+    readings = rows.select(*keys, F.col(time).alias("valid_from"), value)
     total, hot = _census(rows, keys, rows_per_task)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
-    remaining = rows if hot is None else rows.join(hot, list(keys), "left_anti")
-    # No remaining key is hot, so one shuffle by key serves both the aggregate and the windows.
-    usual = _versions_within(readings(remaining.repartition(tasks, *keys)), keys, value)
     if hot is None:
-        return usual
-    hot_readings = readings(rows.join(hot, list(keys), "left_semi"))
-    return usual.union(_versions_by_slice(hot_readings, keys, value, rows_per_task))
+        return _versions_within(readings, keys, value, tasks)
+    usual = _versions_within(readings.join(hot, list(keys), "left_anti"), keys, value, tasks)
+    hot_readings = _thinned(readings.join(hot, list(keys), "left_semi"), keys, value, tasks)
+    return usual.union(_versions_by_slice(hot_readings, keys, value, rows_per_task, tasks))

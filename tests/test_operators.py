@@ -21,7 +21,8 @@ from ratemill.operators.slicing import with_slice
 from ratemill.operators.tiles import compare_in_tiles
 from ratemill.operators.vectors import to_vectors
 from ratemill.operators.versions import versions
-from tests.support import assert_rows, settings_changed
+from ratemill.scratch import materialize
+from tests.support import assert_rows, plan_of, settings_changed
 
 SMALL = st.none() | st.integers(0, 3)
 
@@ -91,6 +92,44 @@ def test_a_task_versions_no_more_rows_when_the_table_grows(spark, size):
     assert sum(shares) == size and max(shares) < 1200
 
 
+def largest_share(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("size", [30_000, 60_000])
+def test_a_task_versions_no_more_rows_when_hot_keys_grow(spark, monkeypatch, size):
+    shares = []
+
+    def measured(rows):
+        shares.append(largest_share(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("ratemill.operators.versions.materialize", measured)
+    seen = "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 SECOND AS seen"
+    rows = spark.range(size).selectExpr("id % 20 AS key", seen, "double(id) AS value")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        history = measured(versions(rows, ["key"], "seen", "value", rows_per_task=1000))
+    assert history.count() == history.where("version = floor(value / 20) + 1").count() == size
+    assert max(shares) < 2000
+
+
+@pytest.mark.parametrize("rows_per_task", [10_000, 100])
+def test_the_greatest_value_of_a_crowded_instant_counts_across_partitions(spark, rows_per_task):
+    seen = "TIMESTAMP_NTZ '2026-01-01' + id % 3 * INTERVAL 1 DAY AS seen"
+    value = "CASE WHEN id IN (0, 2998) THEN 7D WHEN id = 1502 THEN 6D ELSE id % 5 END AS value"
+    rows = spark.range(3000, numPartitions=6).selectExpr("'busy' AS key", seen, value)
+    first, third = datetime(2026, 1, 1), datetime(2026, 1, 3)
+    expected = [("busy", 1, 7.0, first, third), ("busy", 2, 6.0, third, None)]
+    assert_rows(versions(rows, ["key"], "seen", "value", rows_per_task), expected)
+
+
+def test_a_task_holds_the_rows_that_it_versions_only_once(spark):
+    seen = "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 SECOND AS seen"
+    rows = spark.range(100).selectExpr("id % 20 AS key", seen, "double(id) AS value")
+    plan = plan_of(versions(rows, ["key"], "seen", "value"))
+    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("Aggregate")) == (1, 1, 0)
+
+
 def smallest_connected(size, edges):
     label = list(range(size))
     for first, second in edges:
